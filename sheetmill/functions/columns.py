@@ -29,11 +29,6 @@ def switch(key: ColumnOrName, values: Mapping[Any, Any]) -> Column:
     return first_match((key == candidate, value) for candidate, value in values.items())
 
 
-def nulls_last(*order: ColumnOrName) -> Column:
-    """One value that sorts as the columns do, each ascending with nulls last."""
-    return F.struct(*[part for value in order for part in (F.isnull(value), value)])
-
-
 def row_hash(seed: int, *values: ColumnOrName) -> Column:
     """A repeatable 64-bit hash of the values. Different seeds give independent hashes.
 
@@ -41,3 +36,23 @@ def row_hash(seed: int, *values: ColumnOrName) -> Column:
     of the nulls are hashed too.
     """
     return F.xxhash64(F.lit(seed), *values, *map(F.isnull, values))
+
+
+def group_digest(*values: ColumnOrName) -> Column:
+    """An aggregate that is equal for groups with the same rows in any order; repeats count.
+
+    It adds up two independent hashes of every row, so tasks can digest parts of a group on their
+    own. With 128 bits, a chance collision is far less likely than a hardware fault.
+    """
+    sums = [F.sum(row_hash(seed, *values).cast("decimal(20, 0)")) for seed in (1, 2)]
+    return F.concat_ws(":", *sums)
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition holds, joined by commas."""
+    return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
+
+
+def count_distinct(*values: ColumnOrName) -> Column:
+    """An aggregate that counts distinct combinations, those with nulls included."""
+    return F.count_distinct(F.struct(*values))

@@ -20,7 +20,7 @@ _SHEET = f"sheetData struct<row: array<struct<_r: string, c: array<{_CELL}>>>>"
 # The format spells characters that XML cannot hold as _xHHHH_, and so also the underscore that
 # starts a literal text of that form.
 _ESCAPE = "_x[0-9A-Fa-f]{4}_"
-_NEEDS_ESCAPE = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]|_(?=x[0-9A-Fa-f]{4}_)"
+_NEEDS_ESCAPE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]|_(?=x[0-9A-Fa-f]{4}_)"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 
@@ -103,7 +103,7 @@ def _escaped(text: Column) -> Column:
     )
     for char, entity in _ENTITIES.items():
         escaped = F.replace(escaped, F.lit(char), F.lit(entity))
-    return F.when(text.rlike(r"[&<>\x00-\x1F￾￿]|_x"), escaped).otherwise(text)
+    return F.when(text.rlike(r"[&<>\x00-\x1F\uFFFE\uFFFF]|_x"), escaped).otherwise(text)
 
 
 def text_cell(address: Column, text: Column) -> Column:
@@ -112,8 +112,13 @@ def text_cell(address: Column, text: Column) -> Column:
     return F.concat(F.lit('<c r="'), address, opening, _escaped(text), F.lit("</t></is></c>"))
 
 
-def value_cell(address: Column, text: Column, style: int | None = None) -> Column:
-    """The XML of a number cell if the text is a plain number, else of a string cell."""
+def number_cell(address: Column, text: Column, style: int | None = None) -> Column:
+    """The XML of a cell that holds a number; null for null."""
     opening = F.lit('"><v>' if style is None else f'" s="{style}"><v>')
-    number = F.concat(F.lit('<c r="'), address, opening, text, F.lit("</v></c>"))
-    return F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z"), number).otherwise(text_cell(address, text))
+    return F.concat(F.lit('<c r="'), address, opening, text, F.lit("</v></c>"))
+
+
+def value_cell(address: Column, text: Column) -> Column:
+    """The XML of a number cell if the text is a plain number, else of a string cell."""
+    is_plain = text.rlike(rf"\A{NUMBER_PATTERN}\z")
+    return F.when(is_plain, number_cell(address, text)).otherwise(text_cell(address, text))

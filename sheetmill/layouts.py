@@ -10,6 +10,7 @@ EMPLOYMENT_TYPES = ("CASUAL", "CONTRACT", "PART_TIME", "FULL_TIME", "TEMPORARY")
 # Fields that hold both names in one cell: "Last, First" and "First Last".
 LAST_COMMA_FIRST = "last_comma_first"
 FIRST_LAST = "first_last"
+NAME_STYLES = (LAST_COMMA_FIRST, FIRST_LAST)
 
 # The fields that sheets and JSON files print under another name than their own.
 _PRINTED_NAMES = {
@@ -45,6 +46,11 @@ class Layout:
         """The grid column of each field."""
         return dict(zip(self.fields, CELLS))
 
+    @property
+    def name_style(self) -> str | None:
+        """The field that holds both names, if the layout has one."""
+        return next((field for field in self.fields if field in NAME_STYLES), None)
+
 
 LAYOUTS = (
     Layout(

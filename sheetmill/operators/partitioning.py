@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.columns import ColumnOrName, column
+from sheetmill.storage.scratch import checkpoint_measured
 
 # A long sheet is cut into bands of this many row numbers, and the bands go to different tasks.
 BAND_ROWS = 16_384
 MAX_SALTS = 65_536
+# In a many-to-many join, a row meets about this many partners in any one task.
+LANE_ROWS = 256
+BROADCAST_BYTES = 32 << 20
 
 Fold = Callable[[ColumnOrName], Column]
 
@@ -48,6 +52,37 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and measure one side of a join, and broadcast it only if it turns out small.
+
+    Left to itself, Spark would shuffle the other side before it learns the size of this one.
+    """
+    rows, measured = checkpoint_measured(rows, size=F.expr("sum(octet_length(to_json(struct(*))))"))
+    return F.broadcast(rows) if (measured["size"] or 0) <= BROADCAST_BYTES else rows
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that spreads the result of a busy key over many tasks.
+
+    Adaptive execution judges skew by the input, which may be tiny while the result is huge. So a
+    busy key's right rows are dealt out to lanes, and its left rows are repeated in each lane.
+    """
+    busy = (
+        right.groupBy(*keys)
+        .agg(F.expr(f"int(ceil(count(*) / {LANE_ROWS})) AS lanes"))
+        .where("lanes > 1")
+    )
+    lanes = F.coalesce("lanes", F.lit(1))
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        placed = join_nulls_equal(rows, busy, keys, "left").select(*rows.columns, lane.alias("lane"))
+        return spread(placed, *keys, "lane")
+
+    repeated = in_lanes(left, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt = in_lanes(right, F.pmod(F.hash(*right.columns), lanes))
+    return repeated.join(dealt, [*keys, "lane"]).drop("lane")
+
+
 def with_sheet_totals(
     rows: DataFrame, sheet_key: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:

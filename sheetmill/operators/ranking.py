@@ -1,4 +1,4 @@
-"""Numbering rows in a global order without sorting them in one task."""
+"""Row numbers, ranks and medians that never sort a large group in one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmill.operators.partitioning import join_nulls_equal
+from sheetmill.operators.partitioning import join_nulls_equal, running
 from sheetmill.storage.scratch import checkpoint
 
 # The largest group that one task numbers on its own.
@@ -67,3 +67,23 @@ def number_within(
     return join_nulls_equal(numbered, starts, group).selectExpr(
         *rows.columns, f"row_no - group_start + 1 AS {name}"
     )
+
+
+def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """The median of each group's non-null values; of an even number, the mean of the middle two.
+
+    Spark's own median gathers a group's values in one task. Here the distinct values are counted
+    and sorted over the cluster, and a running count finds the middle.
+    """
+    counts = rows.groupBy(*group, value).agg(F.count(value).alias("n")).where("n > 0")
+    ranges = checkpoint(
+        counts.repartitionByRange(*group, value).withColumn("range_no", F.spark_partition_id())
+    )
+    sizes = ranges.groupBy(*group).agg(F.sum("n").alias("size"))
+    counted = running(ranges, group, value, {"up_to": (F.sum, "n")}, band=ranges["range_no"])
+    return (
+        join_nulls_equal(counted, sizes, group)
+        .where("size BETWEEN 2 * (up_to - n) AND 2 * up_to")
+        .groupBy(*group)
+        .agg(F.avg(value).alias(name))
+    )

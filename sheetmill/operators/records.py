@@ -15,7 +15,7 @@ from sheetmill.functions.cells import is_employment_type
 from sheetmill.functions.columns import first_match
 from sheetmill.functions.names import split_name
 from sheetmill.functions.numbers import serial_to_date
-from sheetmill.layouts import FIRST_LAST, LAST_COMMA_FIRST, LAYOUTS, Layout
+from sheetmill.layouts import LAST_COMMA_FIRST, LAYOUTS, Layout
 from sheetmill.operators.dedupe import keep_first
 from sheetmill.operators.headers import first_header_rows, header_layout, lenient_header_layout
 from sheetmill.operators.partitioning import with_sheet_totals
@@ -61,7 +61,7 @@ def has_type_marker(layout: Layout) -> Column:
 
 def _layout_fields(layout: Layout, rules: Rules) -> dict[str, Column]:
     fields = {field: F.col(cell) for field, cell in layout.cells.items()}
-    for style in fields.keys() & {LAST_COMMA_FIRST, FIRST_LAST}:
+    if style := layout.name_style:
         first_name, last_name = split_name(fields[style], style)
         if rules.keep_empty_names and style == LAST_COMMA_FIRST:
             first_name = F.when(fields[style] == "", "").otherwise(first_name)

@@ -5,3 +5,8 @@ workspace in the shared checkpoint folder and return what they stored. Where pla
 query's result, the ``*_sql`` module beside it holds that statement, in DuckDB's dialect, for the
 tests to compare with.
 """
+
+from datetime import date
+
+# The day up to which these queries count open-ended employment.
+AS_OF = date(2024, 12, 31)

@@ -15,6 +15,7 @@ RECORD = (*ROW, "layout")
 
 PERSON = ("first_name", "last_name", "dob")
 PERSON_DAY = (*PERSON, "work_date")
+PERIOD = ("pay_year", "fortnight")
 TERMS = ("emp_start", "emp_type", "hourly_rate", "job_position")
 DATE_FIELDS = ("dob", "emp_start", "work_date")
 FIELDS = (

@@ -1 +1 @@
-"""Writers for the file formats that Spark lacks: workbooks and zip archives."""
+"""Writers for what Spark cannot write itself: workbooks, zip archives and ragged Parquet files."""

@@ -10,6 +10,7 @@ from sheetmill.functions.paths import is_workbook_name
 from sheetmill.operators.partitioning import spread
 from sheetmill.sources import unzip
 from sheetmill.sources.files import find_files
+from sheetmill.sources.tables import is_table, read_as
 from sheetmill.sources.task_rows import map_rows
 
 # Archives up to this size are read whole. Larger ones are read member by member, by many tasks.
@@ -43,8 +44,8 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """The workbooks in a zip, in all zips below a folder, or in a Parquet table of archives."""
-    if str(location).rstrip("/").endswith(".parquet"):
-        return unpack_archives(spark.read.parquet(str(location)))
+    if is_table(location):
+        return unpack_archives(read_as(spark, location, "zip_archives"))
 
     found = find_files(spark, location, "*.zip").withColumnRenamed("filepath", "archive_path")
     is_small = found["size_bytes"] <= WHOLE_ARCHIVE_BYTES

@@ -11,6 +11,7 @@ from sheetmill.functions.paths import (
     stem_of,
 )
 from sheetmill.operators.partitioning import join_nulls_equal
+from sheetmill.sources.tables import is_table, read_as
 from sheetmill.storage.filesystem import Location
 from sheetmill.storage.scratch import checkpoint
 
@@ -34,8 +35,8 @@ def find_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFr
 
 def find_workbooks(spark: SparkSession, location: str) -> DataFrame:
     """The files named ``*.xlsx`` below a folder, or in a Parquet table of files."""
-    if str(location).rstrip("/").endswith(".parquet"):
-        return only_workbooks(spark.read.parquet(str(location)))
+    if is_table(location):
+        return only_workbooks(read_as(spark, location, "workbook_files"))
     if not Location(spark, location).is_folder():
         raise NotADirectoryError(location)
     return find_files(spark, location, f"*{WORKBOOK_SUFFIX}")

@@ -5,13 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetmill.schemas import TABLE_SCHEMAS
 from sheetmill.storage.filesystem import Location
 
+_SUFFIX = ".parquet"
+
 
 def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}{_SUFFIX}"
+
+
+def is_table(location: str) -> bool:
+    """Whether a location names a Parquet table, as opposed to raw files."""
+    return str(location).rstrip("/").endswith(_SUFFIX)
+
+
+def read_as(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The Parquet files at a location, with the schema of the named table."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(str(location))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,4 +32,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not Location(spark, path).is_folder():
         # A stream watches a folder or a pattern, so a single file is given as a pattern.
         path = path.removesuffix("t") + "[t]"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(path)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(path)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a batch takes on at most, so that a backlog is committed in steps."""
+    return spark.sparkContext.defaultParallelism * (512 << 20)

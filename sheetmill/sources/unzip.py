@@ -41,7 +41,9 @@ def _problem(path: str, problem: str, reason: object, **details) -> dict:
     return {"filepath": path, "problem": problem, "message": message, **details}
 
 
-def _open_zip(source) -> zipfile.ZipFile:
+def _open_zip(path: str, content: bytes | None = None) -> zipfile.ZipFile:
+    """Open a zip from its bytes or, without them, in place."""
+    source = open_file(path) if content is None else io.BytesIO(content)
     starts_with_member = source.read(4) == b"PK\x03\x04"
     package = zipfile.ZipFile(source)
     # In a zip that was cut short, zipfile can find the directory of a zip stored inside it.
@@ -50,17 +52,11 @@ def _open_zip(source) -> zipfile.ZipFile:
     return package
 
 
-def _open_archive(row: dict) -> zipfile.ZipFile:
-    """Open an archive from its bytes or, where the row has none, in place."""
-    content = row.get("file_bytes")
-    return _open_zip(open_file(row["archive_path"]) if content is None else io.BytesIO(content))
-
-
 def _examine_archive(row: dict) -> tuple[zipfile.ZipFile | None, list[str], dict | None]:
     """The open archive, the names of its workbooks, and its problem if it has one."""
     path = row["archive_path"]
     try:
-        archive = _open_archive(row)
+        archive = _open_zip(path, row.get("file_bytes"))
     except _DAMAGE as error:
         return None, [], _problem(path, "unreadable_archive", error)
     names = [name for name in dict.fromkeys(archive.namelist()) if name.endswith(".xlsx")]
@@ -108,7 +104,7 @@ def fetch_workbooks(members: Rows) -> Rows:
         if path is None:
             yield from rows
         else:
-            archive = _open_archive({"archive_path": path})
+            archive = _open_zip(path)
             yield from (_extract(archive, path, row["member_name"]) for row in rows)
 
 
@@ -181,7 +177,7 @@ class _XmlPart:
             for (begin, start), (end, stop) in pairwise(bounds):
                 xml = (head + stream.read(end - begin)).decode(self._encoding or "utf-8")
                 tail = "" if stop is None else self._closing_tags
-                yield {"start": start, "stop": stop, "xml": xml.lstrip("﻿") + tail}
+                yield {"start": start, "stop": stop, "xml": xml.lstrip("\N{BYTE ORDER MARK}") + tail}
 
 
 def _relationships(package: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -213,9 +209,10 @@ def _contents(package: zipfile.ZipFile) -> tuple[list[tuple[str, str | None]], s
     return sheets, strings if strings in package.namelist() else None
 
 
-def _cut_workbook(filepath: str, content: bytes, chunk_bytes: int, pack_bytes: int) -> Rows:
+def _cut_workbook(file: dict, chunk_bytes: int, pack_bytes: int) -> Rows:
+    filepath = file["filepath"]
     try:
-        package = _open_zip(io.BytesIO(content))
+        package = _open_zip(file.get("location"), file.get("file_bytes"))
         sheets, strings_part = _contents(package)
         strings = strings_part and _XmlPart(package, strings_part, "si", chunk_bytes)
     except _DAMAGE as error:
@@ -256,7 +253,7 @@ def cut_workbooks(files: Rows, chunk_bytes: int, pack_bytes: int) -> Rows:
         if row.get("problem"):
             yield row
         else:
-            yield from _cut_workbook(row["filepath"], row["file_bytes"], chunk_bytes, pack_bytes)
+            yield from _cut_workbook(row, chunk_bytes, pack_bytes)
 
 
 ship_with_tasks(__name__)

@@ -38,25 +38,22 @@ _CHUNK = [*_SHEET, "start"]
 class Workbooks:
     """Some workbooks, unzipped once, and the tables that can be read from them.
 
-    ``files`` has ``filepath`` and ``file_bytes``. An unreadable file gives no rows, and a workbook
-    stops at its first unreadable sheet; both are logged by the tasks and listed by ``problems``.
+    ``files`` has ``filepath`` and either ``file_bytes`` or a ``location`` for the tasks to open.
+    An unreadable file gives no rows, and a workbook stops at its first unreadable sheet; both are
+    logged by the tasks and listed by ``problems``.
     """
 
     def __init__(self, files: DataFrame):
-        wanted = [c for c in ("filepath", "file_bytes", "problem", "message") if c in files.columns]
-        cut = partial(unzip.cut_workbooks, chunk_bytes=CHUNK_BYTES, pack_bytes=PACK_BYTES)
-        parts = map_rows(spread(files.select(*wanted), "filepath"), cut, _PARTS)
-        self._parts = checkpoint(spread(parts, "filepath", "part_no"))
+        self._parts = checkpoint(spread(_cut(files), "filepath", "part_no"))
+
+    @staticmethod
+    def check(files: DataFrame) -> DataFrame:
+        """The ``problems`` of some files, found without keeping their content."""
+        return _problems(_cut(files))
 
     def problems(self) -> DataFrame:
         """One row per item that was skipped or cut short, with the number of sheets kept."""
-        return self._parts.where("problem IS NOT NULL").selectExpr(
-            "filepath AS item_path",
-            "problem",
-            "sheet",
-            "coalesce(sheets_kept, 0) AS sheets_kept",
-            "message",
-        )
+        return _problems(self._parts)
 
     def sheets(self) -> DataFrame:
         """Every sheet in workbook order, hidden and empty ones too, with its used range."""
@@ -73,7 +70,7 @@ class Workbooks:
             F.expr("coalesce(last_column - first_column + 1, 0) AS n_columns"),
         )
 
-    def grid(self) -> DataFrame:
+    def grid(self, with_sheet_no: bool = False) -> DataFrame:
         """The raw grid: every row of every used range, numbered from its top, blank ones too."""
         cell = """
             CASE WHEN {0} BETWEEN first_column AND last_column
@@ -83,6 +80,7 @@ class Workbooks:
         overflow = f"transform(sequence({len(CELLS) + 1}, {width}), n -> {cell.format('n')})"
         return self._rows().selectExpr(
             *ROW,
+            *(["sheet_no"] if with_sheet_no else []),
             *[f"{cell.format(number)} AS {name}" for number, name in enumerate(CELLS, 1)],
             f"CASE WHEN texts IS NOT NULL AND {width} > {len(CELLS)} THEN {overflow} END {OVERFLOW}",
         )
@@ -194,6 +192,23 @@ def count_wide_cells(grid: DataFrame) -> DataFrame:
     return grid.select(*ROW, *CELLS, count_filled(OVERFLOW).alias("wide_cells"))
 
 
+def _cut(files: DataFrame) -> DataFrame:
+    known = ("filepath", "file_bytes", "location", "problem", "message")
+    wanted = [name for name in known if name in files.columns]
+    cut = partial(unzip.cut_workbooks, chunk_bytes=CHUNK_BYTES, pack_bytes=PACK_BYTES)
+    return map_rows(spread(files.select(*wanted), "filepath"), cut, _PARTS)
+
+
+def _problems(parts: DataFrame) -> DataFrame:
+    return parts.where("problem IS NOT NULL").selectExpr(
+        "filepath AS item_path",
+        "problem",
+        "sheet",
+        "coalesce(sheets_kept, 0) AS sheets_kept",
+        "message",
+    )
+
+
 def _parsed(chunks: DataFrame) -> DataFrame:
     """Add the row elements of each chunk, ``rows``, and their numbers, ``row_nos``."""
     parsed = computed_once(chunks, "rows", sheet_xml.parse_rows("xml"))

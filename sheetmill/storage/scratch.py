@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,6 +32,19 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them, with their partitions and order, in the shared folder."""
+    """Compute the rows once and keep them in the shared folder, partitions and order included."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and some aggregates over them that their first action takes on the way."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return rows.observe(observation, *named), observation
+
+
+def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """As :func:`checkpoint`, and return some aggregates over the rows, taken in the same pass."""
+    rows, observation = observed(rows, **measures)
+    return checkpoint(rows), observation.get

@@ -14,13 +14,15 @@ A store has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from copy import deepcopy
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheetmill.storage.filesystem import Location
+from sheetmill.storage.scratch import checkpoint_measured, observed
 
 _SLICE = "slice"
 _UNSLICED = "all"
@@ -59,16 +61,26 @@ class Store:
 
     def read(self, table: str, slices: Iterable[int] | None = None) -> DataFrame:
         """A Parquet table, or some of its slices; the files of other slices are not even listed."""
-        schema = StructType.fromJson(self._entry(table)["schema"])
-        folders = self.folders(table, slices)
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+        return self._scan(table, self.folders(table, slices))
+
+    def read_partition(self, table: str, **values: str | int) -> DataFrame:
+        """The one folder of a partitioned table that has these values, outermost column first."""
+        root = self.folder(table)
+        folder = "/".join([root, *[f"{name}={value}" for name, value in values.items()]])
+        folders = [folder] if Location(self.spark, folder).exists() else []
+        return self._scan(table, folders, basePath=root)
 
     def begin(self, batch_id: int | None = None) -> "Change":
         """Start a change. Used in a ``with`` block, it commits unless the block raises."""
         return Change(self, batch_id)
 
+    def _scan(self, table: str, folders: Sequence[str], **options: str) -> DataFrame:
+        schema = StructType.fromJson(self._entry(table)["schema"])
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).options(**options)
+        return reader.parquet(*folders).select(*schema.names)
+
     def _entry(self, table: str) -> dict:
         if not self.has(table):
             raise FileNotFoundError(f"no table '{table}' has been committed at {self.location}")
@@ -115,21 +127,37 @@ class Change(Store):
         rows.write.parquet(self.replace_folder(table), partitionBy=list(partition_by) or None)
         self._entry(table)["schema"] = rows.schema.jsonValue()
 
-    def append(self, table: str, rows: DataFrame, slice_by: Column | None = None) -> None:
-        """Add ``rows`` to the table."""
-        for key, folder in self._write(table, rows, slice_by).items():
-            self._entry(table)["folders"].setdefault(key, []).append(folder)
-
-    def replace_slices(self, table: str, rows: DataFrame, slice_by: Column) -> None:
-        """Make ``rows`` the content of the slices they fall in; other slices stay as they are.
+    def replace_counted(self, table: str, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table, and return their number."""
+        rows, observation = observed(rows, n_rows=F.count("*"))
+        self.replace(table, rows)
+        return observation.get["n_rows"]
 
-        Rows that were stored without slices belong to every slice that is read, so they are
-        replaced too.
-        """
+    def append(self, table: str, rows: DataFrame, slice_by: Column | None = None) -> DataFrame:
+        """Add ``rows`` to the table, and return them as stored."""
         written = self._write(table, rows, slice_by)
-        by_slice = self._entry(table)["folders"]
-        by_slice.pop(_UNSLICED, None)
-        by_slice.update({key: [folder] for key, folder in written.items()})
+        for key, folder in written.items():
+            self._entry(table)["folders"].setdefault(key, []).append(folder)
+        return self._scan(table, [f"{self.location}/{folder}" for folder in written.values()])
+
+    def merge(
+        self,
+        table: str,
+        rows: DataFrame,
+        slice_by: Column,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Replace the slices that ``rows`` fall in by ``combine(stored, rows)``, and return them.
+
+        Rows that were stored without slices may belong to any slice, so they always take part.
+        """
+        rows, slices = with_slices(rows, slice_by)
+        stored = rows.limit(0)
+        if self.has(table):
+            stored = self.read(table, slices)
+            for key in [_UNSLICED, *map(str, slices)]:
+                self._entry(table)["folders"].pop(key, None)
+        return self.append(table, combine(stored, rows), slice_by)
 
     def _new_folder(self, table: str) -> str:
         return f"{table}/{self.version:010d}-{uuid.uuid4().hex[:8]}"
@@ -153,6 +181,7 @@ class Change(Store):
         }
 
 
-def slices_of(rows: DataFrame, slice_by: Column) -> list[int]:
-    """The slices that the rows fall in. The expression, not the data, bounds their number."""
-    return [row[0] for row in rows.select(slice_by).distinct().collect()]
+def with_slices(rows: DataFrame, slice_by: Column) -> tuple[DataFrame, list[int]]:
+    """The rows, computed once, and the slices they fall in, whose number ``slice_by`` bounds."""
+    rows, measured = checkpoint_measured(rows, slices=F.collect_set(slice_by))
+    return rows, list(measured["slices"])

@@ -1,5 +1,6 @@
 """File access from inside Python tasks, where Hadoop's file systems are out of reach."""
 
+import re
 import sys
 import uuid
 from collections.abc import Iterator
@@ -9,12 +10,20 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
+# What a file system would refuse, hide, take for a pattern or follow out of its folder.
+_UNSAFE = re.compile(r"[%+:*?\\\[\]{}\x00-\x1f]|(?<![^/])[._/]")
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def safe_path(path: str) -> str:
+    """A relative path for a name that comes from the data. URL decoding gives the name back."""
+    return _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", path)
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a location qualified by Hadoop, which escapes nothing."""
     scheme, _, rest = location.partition(":")
