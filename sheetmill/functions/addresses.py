@@ -14,7 +14,7 @@ MAX_SHEET_COLUMNS = 16_384
 _LETTERS = len(ascii_uppercase)
 _BEFORE_A = ord("A") - 1
 # Seven letters name every 32-bit column number.
-_MAX_NAME_LENGTH = 7
+_INT_LETTERS = 7
 _ADDRESS = r"[A-Z]{1,3}[0-9]{1,7}"
 
 
@@ -30,17 +30,22 @@ def number_for(letters: str) -> int:
     return sum(digit * _LETTERS**place for place, digit in enumerate(digits))
 
 
-def column_letters(number: ColumnOrName) -> Column:
+def column_letters(number: ColumnOrName, max_letters: int = _INT_LETTERS) -> Column:
     """The name of a column: 1 is A, 26 is Z, 27 is AA."""
     number = column(number)
     letters = []
-    for place in reversed(range(_MAX_NAME_LENGTH)):
+    for place in reversed(range(max_letters)):
         beyond = number - number_for("A" * (place + 1))
         digit = F.floor(beyond / _LETTERS**place) % _LETTERS
         letters.append(F.when(beyond >= 0, F.char(digit + ord("A"))))
     return F.concat_ws("", *letters)
 
 
+def sheet_column_letters(number: ColumnOrName) -> Column:
+    """The name of a column that lies within the limits of a sheet."""
+    return column_letters(number, len(letters_for(MAX_SHEET_COLUMNS)))
+
+
 def address_column(address: ColumnOrName) -> Column:
     """The column number in a cell address."""
     first, second, third = (
@@ -52,10 +57,18 @@ def address_column(address: ColumnOrName) -> Column:
 
 def address_row(address: ColumnOrName) -> Column:
     """The row number in a cell address."""
-    return F.ltrim(address, F.lit(ascii_uppercase)).try_cast("bigint")
+    return F.btrim(address, F.lit(ascii_uppercase)).try_cast("bigint")
 
 
-def range_corners(text: ColumnOrName) -> Column:
-    """The one or two cell addresses of a range, or null if the text is no range."""
+def range_edges(text: ColumnOrName) -> Column:
+    """The first and last row and column of a range or single address; null for any other text."""
     plain = F.translate(text, "$", "")
-    return F.when(plain.rlike(rf"\A{_ADDRESS}(:{_ADDRESS})?\z"), F.split(plain, ":"))
+    corners = F.split(plain, ":")
+    rows, columns = F.transform(corners, address_row), F.transform(corners, address_column)
+    edges = F.struct(
+        F.array_min(rows).alias("first_row"),
+        F.array_max(rows).alias("last_row"),
+        F.array_min(columns).alias("first_column"),
+        F.array_max(columns).alias("last_column"),
+    )
+    return F.when(plain.rlike(rf"\A{_ADDRESS}(:{_ADDRESS})?\z"), edges)

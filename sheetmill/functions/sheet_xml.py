@@ -1,124 +1,53 @@
-"""The XML of sheets and string tables in Office Open XML workbooks, read and written by Spark."""
+"""Rendering cells as the XML of Office Open XML sheets.
 
-from collections.abc import Callable
+A cell's *content* is all of its XML that follows its address. It is null for an empty cell.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetmill.functions.addresses import address_column, address_row
-from sheetmill.functions.columns import ColumnOrName, column
 from sheetmill.functions.numbers import NUMBER_PATTERN
 
 # The number of the date format in the style sheet of written workbooks.
 DATE_STYLE = 1
 
-_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
-_TEXT = "struct<t: string, r: array<struct<t: string>>>"
-_CELL = f"struct<_r: string, _t: string, v: string, is: {_TEXT}>"
-_SHEET = f"sheetData struct<row: array<struct<_r: string, c: array<{_CELL}>>>>"
-
-# The format spells characters that XML cannot hold as _xHHHH_, and so also the underscore that
-# starts a literal text of that form.
-_ESCAPE = "_x[0-9A-Fa-f]{4}_"
-_NEEDS_ESCAPE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]|_(?=x[0-9A-Fa-f]{4}_)"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-
-
-def _replace_matches(text: Column, pattern: str, replacement: Callable[[Column], Column]) -> Column:
-    """Replace each match of a pattern by what a function makes of it."""
-    matches = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), replacement)
-    pieces = F.zip_with(F.split(text, pattern), matches, lambda a, b: F.concat_ws("", a, b))
-    return F.array_join(pieces, "")
-
-
-def _string_value(element: Column) -> Column:
-    """A string element's text: its runs joined, without phonetic hints."""
-    text = F.concat_ws("", element["t"], element["r"]["t"])
-    decoded = _replace_matches(
-        text, _ESCAPE, lambda code: F.decode(F.unhex(F.substring(code, 3, 4)), "UTF-16BE")
-    )
-    # An escaped surrogate is no character and cannot be decoded; such a text stays as it is.
-    return F.when(text.contains("_x") & ~text.rlike("_x[Dd][89A-Fa-f]"), decoded).otherwise(text)
-
-
-def parse_strings(xml: ColumnOrName) -> Column:
-    """A shared string table as an array."""
-    return F.transform(F.from_xml(xml, f"si array<{_TEXT}>", _OPTIONS)["si"], _string_value)
-
-
-def _count_on(numbers: Column, first: Column) -> Column:
-    """Fill in the numbers that rows and cells may leave out: each is one more than the last."""
-    counted = F.aggregate(
-        numbers,
-        F.slice(numbers, 1, 0),
-        lambda known, number: F.array_append(
-            known, F.coalesce(number, F.try_element_at(known, F.lit(-1)) + 1, first)
-        ),
-    )
-    return F.when(F.exists(numbers, F.isnull), counted).otherwise(numbers)
-
-
-def parse_rows(xml: ColumnOrName) -> Column:
-    """A sheet's row elements as an array, which is empty if it has none."""
-    return F.coalesce(F.from_xml(xml, _SHEET, _OPTIONS)["sheetData"]["row"], F.array())
-
-
-def row_numbers(rows: ColumnOrName, first: ColumnOrName) -> Column:
-    """The sheet row of each of the row elements."""
-    stated = F.transform(
-        rows,
-        lambda row: F.coalesce(row["_r"].try_cast("bigint"), address_row(F.get(row["c"], 0)["_r"])),
-    )
-    return _count_on(stated, column(first))
-
-
-def stated_columns(cells: ColumnOrName) -> Column:
-    """The column number in each cell element's address; null where it has none."""
-    return F.transform(column(cells)["_r"], address_column)
-
-
-def column_numbers(stated: ColumnOrName) -> Column:
-    """The column number of each cell element, from :func:`stated_columns`."""
-    return _count_on(column(stated), F.lit(1))
-
-
-def shared_index(cell: Column) -> Column:
-    """The place of a cell's text in the string table; null if the cell holds its own value."""
-    return F.when(cell["_t"] == "s", cell["v"].try_cast("int"))
-
-
-def stored_text(cell: Column, shared_string: Callable[[Column], Column]) -> Column:
-    """A cell's string, or else its value as written. ``shared_string`` looks up an index."""
-    kind, value = cell["_t"], cell["v"]
-    return (
-        F.when(kind == "s", shared_string(value.try_cast("int")))
-        .when(kind == "inlineStr", _string_value(cell["is"]))
-        .otherwise(value)
-    )
-
-
-def _escaped(text: Column) -> Column:
-    escaped = _replace_matches(
-        text, _NEEDS_ESCAPE, lambda char: F.format_string("_x%04X_", F.ascii(char))
-    )
+# The format spells characters that XML cannot hold as _xHHHH_, and so also the underscore that
+# starts a literal text of that form. These patterns find them in URL-encoded text.
+_ESCAPES = {
+    "_(?=x[0-9A-Fa-f]{4}[_%])": "_x005F_",
+    "%(0[0-8BCEF]|1[0-9A-F])": "_x00$1_",
+    "%EF%BF%B([EF])": "_xFFF$1_",
+}
+
+
+def text_content(text: Column) -> Column:
+    """The content of a cell that holds a string."""
+    escaped = F.url_encode(text)
+    for pattern, spelling in _ESCAPES.items():
+        escaped = F.regexp_replace(escaped, pattern, spelling)
+    escaped = F.url_decode(escaped)
     for char, entity in _ENTITIES.items():
         escaped = F.replace(escaped, F.lit(char), F.lit(entity))
-    return F.when(text.rlike(r"[&<>\x00-\x1F\uFFFE\uFFFF]|_x"), escaped).otherwise(text)
+    safe = F.when(text.rlike(r"[&<>\x00-\x1F￾￿]|_x"), escaped).otherwise(text)
+    return F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), safe, F.lit("</t></is>"))
 
 
-def text_cell(address: Column, text: Column) -> Column:
-    """The XML of a cell that holds a string; null for null."""
-    opening = F.lit('" t="inlineStr"><is><t xml:space="preserve">')
-    return F.concat(F.lit('<c r="'), address, opening, _escaped(text), F.lit("</t></is></c>"))
+def number_content(text: Column, style: int | None = None) -> Column:
+    """The content of a cell that holds a number."""
+    return F.concat(F.lit("><v>" if style is None else f' s="{style}"><v>'), text, F.lit("</v>"))
 
 
-def number_cell(address: Column, text: Column, style: int | None = None) -> Column:
-    """The XML of a cell that holds a number; null for null."""
-    opening = F.lit('"><v>' if style is None else f'" s="{style}"><v>')
-    return F.concat(F.lit('<c r="'), address, opening, text, F.lit("</v></c>"))
+def value_content(text: Column) -> Column:
+    """The content of a number cell if the text is a plain number, else of a string cell."""
+    is_plain = text.rlike(rf"\A{NUMBER_PATTERN}\z")
+    return F.when(is_plain, number_content(text)).otherwise(text_content(text))
 
 
-def value_cell(address: Column, text: Column) -> Column:
-    """The XML of a number cell if the text is a plain number, else of a string cell."""
-    is_plain = text.rlike(rf"\A{NUMBER_PATTERN}\z")
-    return F.when(is_plain, number_cell(address, text)).otherwise(text_cell(address, text))
+def row_xml(number: Column, contents: dict[str, Column]) -> Column:
+    """A row element from its number, as text, and the content of each column letter's cell."""
+    cells = [
+        F.concat(F.lit(f'<c r="{letter}'), number, F.lit('"'), content, F.lit("</c>"))
+        for letter, content in contents.items()
+    ]
+    return F.concat_ws("", F.lit('<row r="'), number, F.lit('">'), *cells, F.lit("</row>"))

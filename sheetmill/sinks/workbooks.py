@@ -31,6 +31,7 @@ ROWS_PER_SHEET = MAX_SHEET_ROWS - 1
 # A folder's workbooks go on in another archive, ``..._part2.zip``, after about this many bytes.
 ARCHIVE_BYTES = 2 << 30
 
+_PLACE = ("folder", "filepath", "unit", "fortnight", "row_id")
 _FRAGMENTS = """
     folder string, filepath string, unit string, fortnight int, row_id bigint,
     deflated binary, size bigint, crc bigint
@@ -56,10 +57,7 @@ def write_workbooks(
             "row_id": F.expr(f"(row_no - 1) % {ROWS_PER_SHEET} + 1"),
         }
     )
-    xml = switch("unit", {layout.unit: _row_xml(layout) for layout in LAYOUTS})
-    rendered = numbered.sortWithinPartitions(*SHEET_KEY, "row_no").select(
-        "folder", "filepath", "unit", "fortnight", "row_id", xml.alias("xml")
-    )
+    rendered = _render(numbered.sortWithinPartitions(*SHEET_KEY, "row_no"))
     schema = StructType.fromDDL(_FRAGMENTS)
     compress = partial(zipping.compress_rows, schema=to_arrow_schema(schema))
     fragments = rendered.mapInArrow(compress, schema)
@@ -114,17 +112,30 @@ def _header_xml(layout: Layout) -> str:
     return f'<row r="1">{cells}</row>'
 
 
-def _row_xml(layout: Layout) -> Column:
-    row = F.expr("string(row_id + 1)")
-    cells = []
-    for field, cell in layout.cells.items():
-        address, text = F.concat(F.lit(cell.upper()), row), printed_text(field)
-        if field in DATE_FIELDS:
-            cells.append(sheet_xml.number_cell(address, text, sheet_xml.DATE_STYLE))
-        elif field == "row_id":
-            cells.append(sheet_xml.number_cell(address, text))
-        elif field == "hourly_rate":
-            cells.append(sheet_xml.value_cell(address, text))
-        else:
-            cells.append(sheet_xml.text_cell(address, text))
-    return F.concat_ws("", F.lit('<row r="'), row, F.lit('">'), *cells, F.lit("</row>"))
+def _content(field: str) -> Column:
+    text = F.col(f"{field}_text")
+    if field in DATE_FIELDS:
+        return sheet_xml.number_content(text, sheet_xml.DATE_STYLE)
+    by_field = {"row_id": sheet_xml.number_content, "hourly_rate": sheet_xml.value_content}
+    return by_field.get(field, sheet_xml.text_content)(text)
+
+
+def _render(rows: DataFrame) -> DataFrame:
+    """Each row's place, and its ``xml`` in the layout of its unit."""
+    fields = dict.fromkeys(field for layout in LAYOUTS for field in layout.fields)
+    texts = {}
+    for field in fields:
+        units = [layout.unit for layout in LAYOUTS if field in layout.fields]
+        texts[f"{field}_text"] = F.when(rows["unit"].isin(units), printed_text(field))
+    by_unit = {
+        layout.unit: sheet_xml.row_xml(
+            F.col("sheet_row"),
+            {cell.upper(): F.col(f"{field}_xml") for field, cell in layout.cells.items()},
+        )
+        for layout in LAYOUTS
+    }
+    return (
+        rows.withColumns({**texts, "sheet_row": F.expr("string(row_id + 1)")})
+        .select(*_PLACE, "sheet_row", *[_content(field).alias(f"{field}_xml") for field in fields])
+        .select(*_PLACE, switch("unit", by_unit).alias("xml"))
+    )

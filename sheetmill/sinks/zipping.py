@@ -41,6 +41,9 @@ def _fragment(xml: bytes | pa.Buffer, ending: int = zlib.Z_SYNC_FLUSH) -> dict:
     return {"deflated": deflated, "size": len(xml), "crc": zlib.crc32(xml)}
 
 
+_CLOSING = _fragment(b"</sheetData></worksheet>", zlib.Z_FINISH)
+
+
 def compress_rows(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """One fragment for each run of consecutive rows of a sheet."""
     for batch in filter(len, batches):
@@ -61,8 +64,7 @@ def _add_sheet(package: zipfile.ZipFile, name: str, fragments: list[dict]) -> No
     last = fragments[-1]
     dimension = f'<dimension ref="A1:{last["last_column"]}{last["row_id"] + 1}"/>'
     opening = f"{_DECLARATION}<worksheet {_MAIN}>{dimension}<sheetData>{last['header_xml']}"
-    closing = _fragment(b"</sheetData></worksheet>", zlib.Z_FINISH)
-    fragments = [_fragment(opening.encode()), *filter(itemgetter("size"), fragments), closing]
+    fragments = [_fragment(opening.encode()), *filter(itemgetter("size"), fragments), _CLOSING]
 
     member = zipfile.ZipInfo(name)
     member.compress_type, member.header_offset, member.CRC = zipfile.ZIP_DEFLATED, package.fp.tell(), 0

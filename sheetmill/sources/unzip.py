@@ -35,10 +35,10 @@ _DAMAGE = (
 )
 
 
-def _problem(path: str, problem: str, reason: object, **details) -> dict:
+def _problem(path: str, problem: str, reason: object) -> dict:
     message = str(reason) or type(reason).__name__
     log.warning("%s: %s (%s)", path, problem, message)
-    return {"filepath": path, "problem": problem, "message": message, **details}
+    return {"filepath": path, "problem": problem, "message": message}
 
 
 def _open_zip(path: str, content: bytes | None = None) -> zipfile.ZipFile:
@@ -231,7 +231,8 @@ def _cut_workbook(file: dict, chunk_bytes: int, pack_bytes: int) -> Rows:
         try:
             rows = _XmlPart(package, part, "row", chunk_bytes)
         except _DAMAGE as error:
-            yield _problem(filepath, "unreadable_sheet", error, sheet=name, sheets_kept=sheet_no - 1)
+            details = {"bad_sheet": name, "sheets_kept": sheet_no - 1}
+            yield _problem(filepath, "unreadable_sheet", error) | details
             break
         for chunk in rows.chunks():
             pack.append({"sheet_no": sheet_no, "sheet": name, "dimension": rows.dimension, **chunk})

@@ -7,36 +7,36 @@ workbook no row or cell is ever shuffled. Joins are needed only for sheets that
 range and for string tables too large to travel with the packs.
 """
 
-from functools import cached_property, partial
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions import sheet_xml
-from sheetmill.functions.addresses import address_column, address_row, column_letters, range_corners
+from sheetmill.functions.addresses import address_column, range_edges, sheet_column_letters
 from sheetmill.functions.cells import count_filled
-from sheetmill.operators.partitioning import computed_once, spread
+from sheetmill.operators.partitioning import spread
 from sheetmill.schemas import CELLS, OVERFLOW, ROW
-from sheetmill.sources import unzip
+from sheetmill.sources import sheet_lines, unzip
+from sheetmill.sources.sheet_lines import END_OF_LETTERS, NEW_PIECE, NEW_ROW
 from sheetmill.sources.task_rows import map_rows
-from sheetmill.storage.scratch import checkpoint
+from sheetmill.storage.scratch import checkpoint_measured
 
 CHUNK_BYTES = 256 << 10
 PACK_BYTES = 1 << 20
 
-_PARTS = """
+_PACKS = """
     filepath string, part_no bigint, strings_apart boolean, strings_xml string,
     chunks array<struct<
         sheet_no: int, sheet: string, dimension: string, start: bigint, stop: bigint, xml: string
     >>,
-    problem string, message string, sheet string, sheets_kept int
+    problem string, message string, bad_sheet string, sheets_kept int
 """
 _SHEET = ["filepath", "sheet_no"]
 _CHUNK = [*_SHEET, "start"]
 
 
 class Workbooks:
-    """Some workbooks, unzipped once, and the tables that can be read from them.
+    """Some workbooks, unzipped and parsed once, and the tables that can be read from them.
 
     ``files`` has ``filepath`` and either ``file_bytes`` or a ``location`` for the tasks to open.
     An unreadable file gives no rows, and a workbook stops at its first unreadable sheet; both are
@@ -44,7 +44,26 @@ class Workbooks:
     """
 
     def __init__(self, files: DataFrame):
-        self._parts = checkpoint(spread(_cut(files), "filepath", "part_no"))
+        chunks = (
+            spread(_cut(files), "filepath", "part_no")
+            .withColumn("strings", sheet_lines.parse_strings("strings_xml"))
+            .selectExpr("* EXCEPT (chunks, strings_xml)", "inline_outer(chunks)")
+        )
+        applied = sheet_lines.apply_strings("lines", lambda index: F.get("strings", index))
+        parts = (
+            sheet_lines.with_lines(chunks)
+            .withColumn("lines", F.when(F.isnull("strings"), F.col("lines")).otherwise(applied))
+            .withColumn("strings", F.expr("if(lines IS NULL, strings, NULL)"))
+            .withColumn("edges", range_edges("dimension"))
+        )
+        self._parts, self._needs = checkpoint_measured(
+            parts,
+            measuring=F.expr("bool_or(lines IS NOT NULL AND edges IS NULL)"),
+            strings=F.bool_or("strings_apart"),
+        )
+        self._chunks = self._parts.where("lines IS NOT NULL").select(
+            *_CHUNK, "stop", "sheet", "strings_apart", "edges", "lines"
+        )
 
     @staticmethod
     def check(files: DataFrame) -> DataFrame:
@@ -59,7 +78,7 @@ class Workbooks:
         """Every sheet in workbook order, hidden and empty ones too, with its used range."""
         sheets = self._with_ranges(self._chunks.where("stop IS NULL"))
         corners = [
-            F.concat(column_letters(column), sheets[row].cast("string"))
+            F.concat(sheet_column_letters(column), sheets[row].cast("string"))
             for column, row in (("first_column", "first_row"), ("last_column", "last_row"))
         ]
         return sheets.select(
@@ -72,123 +91,85 @@ class Workbooks:
 
     def grid(self, with_sheet_no: bool = False) -> DataFrame:
         """The raw grid: every row of every used range, numbered from its top, blank ones too."""
-        cell = """
-            CASE WHEN {0} BETWEEN first_column AND last_column
-            THEN nullif(get(texts, int(array_position(column_nos, {0})) - 1), '') END
-        """
-        width = "least(array_max(column_nos), last_column)"
-        overflow = f"transform(sequence({len(CELLS) + 1}, {width}), n -> {cell.format('n')})"
-        return self._rows().selectExpr(
-            *ROW,
-            *(["sheet_no"] if with_sheet_no else []),
-            *[f"{cell.format(number)} AS {name}" for number, name in enumerate(CELLS, 1)],
-            f"CASE WHEN texts IS NOT NULL AND {width} > {len(CELLS)} THEN {overflow} END {OVERFLOW}",
-        )
 
-    def cells(self) -> DataFrame:
-        """One row per filled cell inside a used range, however wide the sheet."""
-        cells = (
-            self._rows()
-            .selectExpr("*", "inline(arrays_zip(column_nos, texts)) AS (column_no, cell_text)")
-            .where("cell_text != '' AND column_no BETWEEN first_column AND last_column")
-        )
-        address = F.concat(column_letters("column_no"), cells["sheet_row"].cast("string"))
-        return cells.select(
-            "filepath", "sheet", address.alias("cell_ref"), "row_num", "column_no", "cell_text"
-        )
+        def cell(number: int | str, keys: str, key: str) -> str:
+            text = f"nullif(texts[nullif(int(array_position({keys}, {key})), 0)], '')"
+            return f"CASE WHEN {number} BETWEEN first_column AND last_column THEN {text} END"
 
-    @cached_property
-    def _chunks(self) -> DataFrame:
-        """One row per chunk of a sheet, with the strings that came along and its declared range."""
-        packs = self._parts.where("chunks IS NOT NULL")
+        cells = [
+            cell(number, "pieces", f"'{name.upper()}{END_OF_LETTERS}'") + f" AS {name}"
+            for number, name in enumerate(CELLS, 1)
+        ]
+        column_nos = F.transform("pieces", lambda piece, n: F.when(n % 2 == 1, address_column(piece)))
+        width = "least(coalesce(array_max(column_nos), 0), last_column)"
+        wide = f"transform(sequence({len(CELLS) + 1}, {width}), n -> {cell('n', 'column_nos', 'n')})"
         return (
-            packs.withColumn("strings", sheet_xml.parse_strings("strings_xml"))
-            .select("filepath", "strings_apart", "strings", F.inline("chunks"))
-            .withColumn("corners", range_corners("dimension"))
+            self._rows()
+            .withColumn("column_nos", F.when(F.col("last_column") > len(CELLS), column_nos))
+            .selectExpr(
+                *ROW,
+                *(["sheet_no"] if with_sheet_no else []),
+                *cells,
+                f"CASE WHEN {width} > {len(CELLS)} THEN {wide} END AS {OVERFLOW}",
+            )
         )
 
-    @cached_property
-    def _needs(self) -> dict[str, bool]:
-        """Which of the two joins any of the workbooks needs."""
-        undeclared = F.exists("chunks.dimension", lambda text: range_corners(text).isNull())
-        needs = self._parts.agg(
-            F.bool_or(undeclared).alias("measuring"), F.bool_or("strings_apart").alias("strings")
+    def cells(self) -> DataFrame:
+        """One row per filled cell inside a used range, however wide the sheet."""
+        return (
+            _split_cells(self._rows())
+            .where("cell_text != '' AND column_no BETWEEN first_column AND last_column")
+            .withColumn("cell_ref", F.expr(f"replace(letters, '{END_OF_LETTERS}', sheet_row)"))
+            .select("filepath", "sheet", "cell_ref", "row_num", "column_no", "cell_text")
         )
-        return needs.first().asDict()
 
     def _with_ranges(self, chunks: DataFrame) -> DataFrame:
         """Add each sheet's used range: the declared one, else the rectangle around its cells."""
-        corner_rows = F.transform("corners", address_row)
-        corner_columns = F.transform("corners", address_column)
-        declared = chunks.where("corners IS NOT NULL").withColumns(
-            _extent(corner_rows, corner_columns)
-        )
-        if not self._needs["measuring"]:
-            return declared
-
-        rows = _explode_rows(_parsed(self._chunks.where("corners IS NULL")))
-        measured = (
-            rows.where("column_nos IS NOT NULL")
-            .withColumns(_extent(F.array("sheet_row"), F.col("column_nos")))
-            .groupBy(*_SHEET)
-            .agg(
-                *[F.min(edge).alias(edge) for edge in ("first_row", "first_column")],
-                *[F.max(edge).alias(edge) for edge in ("last_row", "last_column")],
-            )
-        )
-        return declared.unionByName(chunks.where("corners IS NULL").join(measured, _SHEET, "left"))
-
-    def _with_used_strings(self, chunks: DataFrame) -> DataFrame:
-        """Give each chunk whose string table was sent apart a map of just the strings it uses."""
-        strings = (
-            self._parts.where("strings_apart AND chunks IS NULL")
-            .select("filepath", "part_no", F.posexplode(sheet_xml.parse_strings("strings_xml")))
-            .selectExpr("filepath", "int(part_no + pos) AS string_no", "col AS text")
+        if self._needs["measuring"]:
+            around_cells = """struct(
+                min(sheet_row) AS first_row, max(sheet_row) AS last_row,
+                min(column_no) AS first_column, max(column_no) AS last_column
+            ) AS edges"""
+            cells = _split_cells(_split_rows(self._chunks.where("edges IS NULL")))
+            measured = cells.groupBy(*_SHEET).agg(F.expr(around_cells))
+            undeclared = chunks.where("edges IS NULL").drop("edges").join(measured, _SHEET, "left")
+            chunks = chunks.where("edges IS NOT NULL").unionByName(undeclared)
+        return chunks.selectExpr("* EXCEPT (edges)", "edges.*")
+
+    def _with_distant_strings(self, chunks: DataFrame) -> DataFrame:
+        """Apply the string tables that were sent apart; each chunk gets just the strings it uses."""
+        strings = self._parts.select("filepath", "part_no", F.posexplode("strings")).selectExpr(
+            "filepath", "int(part_no + pos) AS string_no", "col AS text"
         )
-        cells = F.flatten(F.array_compact(sheet_xml.parse_rows("xml")["c"]))
-        indexes = F.array_distinct(F.transform(cells, sheet_xml.shared_index))
+        waiting = chunks.where("strings_apart")
         used = (
-            self._chunks.where("strings_apart")
-            .select(*_CHUNK, F.explode(indexes).alias("string_no"))
+            waiting.select(*_CHUNK, F.explode(sheet_lines.string_indexes("lines")).alias("string_no"))
             .join(strings, ["filepath", "string_no"])
             .groupBy(*_CHUNK)
-            .agg(F.expr("map_from_entries(collect_list(struct(string_no, text))) AS used_strings"))
+            .agg(F.expr("map_from_entries(collect_list(struct(string_no, text))) AS used"))
         )
-        joined = chunks.where("strings_apart").join(used, _CHUNK, "left")
-        return joined.unionByName(chunks.where("NOT strings_apart"), allowMissingColumns=True)
+        lines = sheet_lines.apply_strings("lines", lambda index: F.try_element_at("used", index))
+        applied = waiting.join(used, _CHUNK, "left").withColumn("lines", lines).drop("used")
+        return chunks.where("NOT strings_apart").unionByName(applied)
 
     def _rows(self) -> DataFrame:
-        """Every row of every used range, with its cells as ``column_nos`` and ``texts``."""
-        chunks = self._with_ranges(self._chunks)
-        if self._needs["strings"]:
-            chunks = self._with_used_strings(chunks)
-        else:
-            chunks = chunks.withColumn("used_strings", F.lit(None).cast("map<int, string>"))
-
-        def shared_string(index: Column) -> Column:
-            return F.coalesce(F.get("strings", index), F.try_element_at("used_strings", index))
-
-        def texts(cells: Column) -> Column:
-            return F.transform(cells, lambda cell: sheet_xml.stored_text(cell, shared_string))
-
+        """Every row of every used range. A blank row is a line with nothing but its number."""
+        chunks = self._with_distant_strings(self._chunks) if self._needs["strings"] else self._chunks
         first, last = "greatest(start, first_row)", "least(stop - 1, last_row)"
-        covered = f"if({first} <= {last}, sequence({first}, {last}), array())"
-        # The blank rows come last, so zipping the arrays leaves them without cells.
-        rows = _parsed(chunks).withColumns(
-            {
-                "row_texts": F.transform("rows.c", texts),
-                "row_nos": F.expr(f"concat(row_nos, array_except({covered}, row_nos))"),
-            }
+        covered = f"cast(if({first} <= {last}, sequence({first}, {last}), NULL) AS array<string>)"
+        blank = f"array_except({covered}, regexp_extract_all(lines, '{NEW_ROW}0*([0-9]+)'))"
+        filled_up = self._with_ranges(chunks).withColumn(
+            "lines", F.expr(f"concat_ws('{NEW_ROW}', lines, {blank})")
         )
         return (
-            _explode_rows(rows, texts="row_texts")
+            _split_rows(filled_up)
             .where("sheet_row BETWEEN first_row AND last_row")
             .withColumn("row_num", F.expr("sheet_row - first_row + 1"))
         )
 
 
 def count_wide_cells(grid: DataFrame) -> DataFrame:
-    """The grid with the number of filled cells right of J, ``wide_cells``, in place of the cells."""
+    """The grid with ``wide_cells``, the number of filled cells right of J, in their place."""
     return grid.select(*ROW, *CELLS, count_filled(OVERFLOW).alias("wide_cells"))
 
 
@@ -196,40 +177,41 @@ def _cut(files: DataFrame) -> DataFrame:
     known = ("filepath", "file_bytes", "location", "problem", "message")
     wanted = [name for name in known if name in files.columns]
     cut = partial(unzip.cut_workbooks, chunk_bytes=CHUNK_BYTES, pack_bytes=PACK_BYTES)
-    return map_rows(spread(files.select(*wanted), "filepath"), cut, _PARTS)
+    return map_rows(spread(files.select(*wanted), "filepath"), cut, _PACKS)
 
 
 def _problems(parts: DataFrame) -> DataFrame:
     return parts.where("problem IS NOT NULL").selectExpr(
         "filepath AS item_path",
         "problem",
-        "sheet",
+        "bad_sheet AS sheet",
         "coalesce(sheets_kept, 0) AS sheets_kept",
         "message",
     )
 
 
-def _parsed(chunks: DataFrame) -> DataFrame:
-    """Add the row elements of each chunk, ``rows``, and their numbers, ``row_nos``."""
-    parsed = computed_once(chunks, "rows", sheet_xml.parse_rows("xml"))
-    return parsed.withColumn("row_nos", sheet_xml.row_numbers("rows", "start"))
-
-
-def _explode_rows(parsed: DataFrame, **others: str) -> DataFrame:
-    """One row per ``sheet_row``, with its ``column_nos`` and its element of each other array."""
-    arrays = {"sheet_row": "row_nos", "stated_columns": "row_columns", **others}
-    zipped = f"inline(arrays_zip({', '.join(arrays.values())})) AS ({', '.join(arrays)})"
+def _split_rows(chunks: DataFrame) -> DataFrame:
+    """One row per ``sheet_row``, with its line's ``pieces`` and, unescaped, the same as ``texts``."""
+    rows = chunks.selectExpr(
+        "* EXCEPT (lines)", f"posexplode_outer(split(lines, '{NEW_ROW}')) AS (line_no, line)"
+    )
+    unescaped = F.when(rows["line"].contains("_x"), F.transform("pieces", sheet_lines.unescape))
     return (
-        parsed.withColumn("row_columns", F.transform("rows.c", sheet_xml.stated_columns))
-        .selectExpr("*", zipped)
-        .withColumn("column_nos", sheet_xml.column_numbers("stated_columns"))
+        rows.where("line_no > 0")
+        .selectExpr(
+            "*",
+            f"try_cast(substring_index(line, '{NEW_PIECE}', 1) AS bigint) AS sheet_row",
+            f"split(line, '{NEW_PIECE}') AS pieces",
+        )
+        .withColumn("texts", F.coalesce(unescaped, "pieces"))
     )
 
 
-def _extent(row_nos: Column, column_nos: Column) -> dict[str, Column]:
-    return {
-        "first_row": F.array_min(row_nos),
-        "last_row": F.array_max(row_nos),
-        "first_column": F.array_min(column_nos),
-        "last_column": F.array_max(column_nos),
-    }
+def _split_cells(rows: DataFrame) -> DataFrame:
+    """One row per cell, empty ones too, with ``letters``, ``column_no`` and ``cell_text``."""
+    return (
+        rows.selectExpr("*", "posexplode_outer(texts) AS (piece_no, cell_text)")
+        .where("piece_no > 0 AND piece_no % 2 = 0")
+        .withColumn("letters", F.expr("get(pieces, piece_no - 1)"))
+        .withColumn("column_no", address_column("letters"))
+    )

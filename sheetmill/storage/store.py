@@ -133,12 +133,15 @@ class Change(Store):
         self.replace(table, rows)
         return observation.get["n_rows"]
 
-    def append(self, table: str, rows: DataFrame, slice_by: Column | None = None) -> DataFrame:
-        """Add ``rows`` to the table, and return them as stored."""
-        written = self._write(table, rows, slice_by)
-        for key, folder in written.items():
+    def append(self, table: str, rows: DataFrame, slice_by: Column | None = None) -> None:
+        """Add ``rows`` to the table."""
+        for key, folder in self._write(table, rows, slice_by).items():
             self._entry(table)["folders"].setdefault(key, []).append(folder)
-        return self._scan(table, [f"{self.location}/{folder}" for folder in written.values()])
+
+    def written(self, table: str) -> DataFrame:
+        """The rows that this change has written to the table."""
+        prefix = f"{self.location}/{table}/{self.version:010d}-"
+        return self._scan(table, [f for f in self.folders(table) if f.startswith(prefix)])
 
     def merge(
         self,
@@ -146,8 +149,8 @@ class Change(Store):
         rows: DataFrame,
         slice_by: Column,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Replace the slices that ``rows`` fall in by ``combine(stored, rows)``, and return them.
+    ) -> None:
+        """Replace the slices that ``rows`` fall in by ``combine(stored, rows)``.
 
         Rows that were stored without slices may belong to any slice, so they always take part.
         """
@@ -157,7 +160,7 @@ class Change(Store):
             stored = self.read(table, slices)
             for key in [_UNSLICED, *map(str, slices)]:
                 self._entry(table)["folders"].pop(key, None)
-        return self.append(table, combine(stored, rows), slice_by)
+        self.append(table, combine(stored, rows), slice_by)
 
     def _new_folder(self, table: str) -> str:
         return f"{table}/{self.version:010d}-{uuid.uuid4().hex[:8]}"

@@ -49,7 +49,8 @@ def maintain_payroll(
 
     def update(change: Change, batch: DataFrame) -> None:
         workbooks = Workbooks(unpack_archives(batch))
-        records = find_records(change.append(GRID, workbooks.grid()))
+        change.append(GRID, workbooks.grid())
+        records = find_records(change.written(GRID))
         texts = {"dob_text": records["dob"], "work_date_text": records["work_date"]}
         change.merge(PAYROLL, convert_dates(records.withColumns(texts)), day_slice(), keep_earliest)
         change.append(PROBLEMS, workbooks.problems())

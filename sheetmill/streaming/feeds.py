@@ -46,14 +46,15 @@ def _release_records(change: Change, batch: DataFrame) -> DataFrame:
     """
     rows = keep_first(batch.drop("sent_at", "received_at"), _FEED_ROW, ["row_num"])
     if not change.has(RECEIVED):
-        return _records(change.append(RECEIVED, rows, delivery_slice()))
+        change.append(RECEIVED, rows, delivery_slice())
+        return _records(change.written(RECEIVED))
 
     rows, slices = with_slices(rows, delivery_slice())
     sheets = rows.select(*DELIVERED_SHEET).distinct()
     earlier = change.read(RECEIVED, slices).join(sheets, list(DELIVERED_SHEET), "left_semi")
-    fresh = change.append(RECEIVED, rows.join(earlier, _FEED_ROW, "left_anti"), delivery_slice())
-    known = _records(earlier)
-    return _records(earlier.unionByName(fresh)).join(known, [*_FEED_ROW, "layout"], "left_anti")
+    change.append(RECEIVED, rows.join(earlier, _FEED_ROW, "left_anti"), delivery_slice())
+    known_now = _records(earlier.unionByName(change.written(RECEIVED)))
+    return known_now.join(_records(earlier), [*_FEED_ROW, "layout"], "left_anti")
 
 
 def _records(rows: DataFrame) -> DataFrame:

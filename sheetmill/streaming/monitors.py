@@ -48,12 +48,13 @@ def monitor_intake(feed: DataFrame, output: str, interval: str | None = None) ->
         return parts.groupBy("sent_day", "delivery_id").agg(*figures)
 
     def update(change: Change, batch: DataFrame) -> None:
-        deliveries = change.merge(
+        change.merge(
             DELIVERIES,
             by_delivery(batch),
             day_slice("sent_day"),
             lambda stored, new: by_delivery(stored.unionByName(new)),
         )
+        deliveries = change.written(DELIVERIES)
         days = deliveries.groupBy("sent_day").agg(F.count("*").alias("n_deliveries"), *figures)
         _refresh_totals(change, DAILY_INTAKE, days, ["sent_day"])
 
@@ -67,13 +68,14 @@ def monitor_fortnights(rows: DataFrame, output: str, interval: str | None = None
     """
 
     def update(change: Change, batch: DataFrame) -> None:
-        attendance = change.merge(
+        change.merge(
             ATTENDANCE,
             attendance_of(batch),
             period_slice(F.col("pay_year"), F.col("fortnight")),
             lambda stored, new: add_up_attendance(stored.unionByName(new)),
         )
-        _refresh_totals(change, FORTNIGHT_TOTALS, total_attendance(attendance), list(PERIOD))
+        totals = total_attendance(change.written(ATTENDANCE))
+        _refresh_totals(change, FORTNIGHT_TOTALS, totals, list(PERIOD))
 
     return maintain(rows, output, update, interval)
 
