@@ -1,15 +1,44 @@
 """The roster's categories and their code lists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions.columns import names_where, row_hash
 from sheetmill.functions.json_objects import set_members
 from sheetmill.layouts import printed_name
-from sheetmill.schemas import CATEGORIES
+from sheetmill.schemas import CATEGORIES, TABLE_SCHEMAS
 
 DEFAULT_SEED = 42
 
+# The labels of each category in the order of their codes, which count from 1.
+STANDARD_LABELS = {
+    "department": ("ENGINEERING", "SALES", "MARKETING", "FINANCE", "HUMAN_RESOURCES"),
+    "unit": ("BRISBANE", "SYDNEY", "MELBOURNE"),
+    "emp_type": ("FULL_TIME", "PART_TIME", "CASUAL", "CONTRACT", "TEMPORARY"),
+    "job_position": (
+        "SOFTWARE_ENGINEER",
+        "SALES_REPRESENTATIVE",
+        "MARKETING_SPECIALIST",
+        "FINANCIAL_ANALYST",
+        "HR_COORDINATOR",
+        "PRODUCT_MANAGER",
+        "DATA_SCIENTIST",
+        "CUSTOMER_SUPPORT",
+        "OPERATIONS_MANAGER",
+        "SENIOR_DEVELOPER",
+    ),
+}
+
+
+def standard_codes(spark: SparkSession) -> DataFrame:
+    """The standard code lists as a table, for sites that keep none of their own."""
+    rows = [
+        (category, code_no, label)
+        for category, labels in STANDARD_LABELS.items()
+        for code_no, label in enumerate(labels, 1)
+    ]
+    return spark.createDataFrame(rows, TABLE_SCHEMAS["code_labels"])
+
 
 def look_up_codes(roster: DataFrame, codes: DataFrame) -> DataFrame:
     """Every spell's codes, and the categories whose label is in no list as ``unknown_fields``."""

@@ -76,9 +76,12 @@ def write_workbooks(
 
 def pack_archives(manifest: DataFrame, root: str) -> DataFrame:
     """A list of zip archives, one per folder, which are written below ``root`` when it is computed."""
-    bytes_so_far = F.sum("size_bytes").over(Window.partitionBy("folder").orderBy("filepath"))
-    part = F.floor((bytes_so_far - manifest["size_bytes"]) / ARCHIVE_BYTES) + 1
-    files = manifest.withColumn("archive_path", F.concat("folder", _part_suffix(part), F.lit(".zip")))
+    of_folder = Window.partitionBy("folder")
+    offset = F.sum("size_bytes").over(of_folder.orderBy("filepath")) - manifest["size_bytes"]
+    part = F.dense_rank().over(of_folder.orderBy("archives_filled"))
+    files = manifest.withColumn("archives_filled", F.floor(offset / ARCHIVE_BYTES)).withColumn(
+        "archive_path", F.concat("folder", _part_suffix(part), F.lit(".zip"))
+    )
     return map_rows(
         spread(files, "archive_path").sortWithinPartitions("archive_path", "filepath"),
         partial(zipping.pack_files, root=root),

@@ -7,6 +7,7 @@ from sheetmill.functions import json_objects
 from sheetmill.operators.partitioning import computed_once
 from sheetmill.operators.ranking import number_within
 from sheetmill.sources.tables import is_table, read_as
+from sheetmill.storage.filesystem import Location
 
 # The declared schema of a roster line: its keys, and the one form that each may take.
 LINE_FIELDS = {
@@ -22,13 +23,17 @@ LINE_FIELDS = {
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of a text file, of all files below a folder, or in a Parquet table of lines.
 
-    A line of a text file gets its id from its file, its text and which repeat of that text it is.
-    So the id does not depend on how the file is split, nor on the other lines.
+    A text file is named by its path below the folder. Its lines get their ids from that name, their
+    text and which repeat of that text they are, so an id depends neither on how the file is split
+    nor on the other lines.
     """
     if is_table(location):
         return read_as(spark, location, "roster_lines")
-    lines = spark.read.text(str(location), recursiveFileLookup=True).selectExpr(
-        "_metadata.file_name AS source_file", "value AS line_text"
+    source = Location(spark, location)
+    root = source.qualified() if source.is_folder() else source.qualified().rpartition("/")[0]
+    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    lines = spark.read.text(str(location), recursiveFileLookup=True).select(
+        F.substr(path, F.lit(len(root) + 2)).alias("source_file"), F.col("value").alias("line_text")
     )
     return number_within(lines, lines.columns, ["source_file"], "repeat_no").selectExpr(
         "xxhash64(source_file, line_text, repeat_no) AS line_id", *lines.columns

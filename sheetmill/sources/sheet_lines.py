@@ -63,6 +63,11 @@ def with_lines(chunks: DataFrame) -> DataFrame:
     )
 
 
+def letters_in(piece: Column) -> Column:
+    """The column letters in the piece of a line that comes before a cell's text."""
+    return F.btrim(piece, F.lit(f"s{END_OF_LETTERS}"))
+
+
 def parse_strings(xml: ColumnOrName) -> Column:
     """A shared string table as an array."""
     return F.transform(F.from_xml(xml, f"si array<{_TEXT}>", _OPTIONS)["si"], _string_value)

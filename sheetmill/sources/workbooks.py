@@ -119,7 +119,7 @@ class Workbooks:
         return (
             _split_cells(self._rows())
             .where("cell_text != '' AND column_no BETWEEN first_column AND last_column")
-            .withColumn("cell_ref", F.expr(f"replace(letters, '{END_OF_LETTERS}', sheet_row)"))
+            .withColumn("cell_ref", F.expr("concat(letters, sheet_row)"))
             .select("filepath", "sheet", "cell_ref", "row_num", "column_no", "cell_text")
         )
 
@@ -212,6 +212,6 @@ def _split_cells(rows: DataFrame) -> DataFrame:
     return (
         rows.selectExpr("*", "posexplode_outer(texts) AS (piece_no, cell_text)")
         .where("piece_no > 0 AND piece_no % 2 = 0")
-        .withColumn("letters", F.expr("get(pieces, piece_no - 1)"))
+        .withColumn("letters", sheet_lines.letters_in(F.expr("get(pieces, piece_no - 1)")))
         .withColumn("column_no", address_column("letters"))
     )
