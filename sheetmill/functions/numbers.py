@@ -23,14 +23,8 @@ def to_number(text: ColumnOrName) -> Column:
     return F.when(is_number(text), column(text).try_cast("double"))
 
 
-def is_serial(text: ColumnOrName) -> Column:
-    """Whether the text is a number that stands for a date; null for null."""
-    text = column(text)
-    return is_number(text) & text.try_cast("double").between(0, LAST_SERIAL)
-
-
 def serial_to_date(text: ColumnOrName, truncate: bool = False) -> Column:
-    """The date of a serial, or null if the text is none.
+    """The date of a serial, or null if the text is no number in the range of serials.
 
     A fraction is a time of day. It is rounded half up, or dropped if ``truncate`` is set.
     """
@@ -38,7 +32,11 @@ def serial_to_date(text: ColumnOrName, truncate: bool = False) -> Column:
     serial = text.try_cast("double")
     # Counting half days is exact in binary floating point; adding 0.5 is not.
     days = serial.cast("int") if truncate else F.shiftright((serial * 2).cast("int") + 1, 1)
-    return F.when(is_serial(text), days_to_date(days))
+    # Nearly all serials are five plain digits, which need neither the pattern nor a double.
+    whole = text.try_cast("int")
+    is_plain = (F.octet_length(text) == 5) & text.between("10000", "99999") & (whole >= 10000)
+    is_serial = is_number(text) & serial.between(0, LAST_SERIAL)
+    return days_to_date(F.when(is_plain, whole).when(is_serial, days))
 
 
 def days_to_date(days: ColumnOrName) -> Column:

@@ -3,9 +3,12 @@
 A cell's *content* is all of its XML that follows its address. It is null for an empty cell.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sheetmill.functions.addresses import letters_for
 from sheetmill.functions.numbers import NUMBER_PATTERN
 
 # The number of the date format in the style sheet of written workbooks.
@@ -21,21 +24,30 @@ _ESCAPES = {
 }
 
 
-def text_content(text: Column) -> Column:
-    """The content of a cell that holds a string."""
+def needs_escaping(text: Column) -> Column:
+    return ~text.rlike(r"\A[^&<>\x00-\x1F￾￿]*+\z") | text.contains("_x")
+
+
+def escape(text: Column) -> Column:
+    """The text as it must be spelt inside a cell."""
     escaped = F.url_encode(text)
     for pattern, spelling in _ESCAPES.items():
         escaped = F.regexp_replace(escaped, pattern, spelling)
     escaped = F.url_decode(escaped)
     for char, entity in _ENTITIES.items():
         escaped = F.replace(escaped, F.lit(char), F.lit(entity))
-    safe = F.when(text.rlike(r"[&<>\x00-\x1F￾￿]|_x"), escaped).otherwise(text)
-    return F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), safe, F.lit("</t></is>"))
+    return escaped
+
+
+def text_content(text: Column) -> Column:
+    """The content of a cell that holds a string, which must be escaped already."""
+    return F.concat(F.lit('" t="inlineStr"><is><t>'), text, F.lit("</t></is></c>"))
 
 
 def number_content(text: Column, style: int | None = None) -> Column:
     """The content of a cell that holds a number."""
-    return F.concat(F.lit("><v>" if style is None else f' s="{style}"><v>'), text, F.lit("</v>"))
+    opening = '"><v>' if style is None else f'" s="{style}"><v>'
+    return F.concat(F.lit(opening), text, F.lit("</v></c>"))
 
 
 def value_content(text: Column) -> Column:
@@ -44,10 +56,10 @@ def value_content(text: Column) -> Column:
     return F.when(is_plain, number_content(text)).otherwise(text_content(text))
 
 
-def row_xml(number: Column, contents: dict[str, Column]) -> Column:
-    """A row element from its number, as text, and the content of each column letter's cell."""
+def row_xml(number: Column, contents: Iterable[Column]) -> Column:
+    """A row element from its number, as text, and the contents of its cells from column A on."""
     cells = [
-        F.concat(F.lit(f'<c r="{letter}'), number, F.lit('"'), content, F.lit("</c>"))
-        for letter, content in contents.items()
+        F.concat(F.lit(f'<c r="{letters_for(column_no)}'), number, content)
+        for column_no, content in enumerate(contents, 1)
     ]
     return F.concat_ws("", F.lit('<row r="'), number, F.lit('">'), *cells, F.lit("</row>"))

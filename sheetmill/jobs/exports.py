@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.functions.columns import switch
+from sheetmill.functions.cells import is_employment_type
+from sheetmill.functions.columns import first_match
 from sheetmill.functions.numbers import days_to_date
-from sheetmill.functions.paths import folder_of, path_unit
+from sheetmill.functions.paths import base_name, folder_of, path_unit
 from sheetmill.functions.periods import period_columns
 from sheetmill.jobs.rosters import store_enriched
 from sheetmill.layouts import LAYOUTS, UNITS
@@ -17,7 +18,7 @@ from sheetmill.operators.categories import DEFAULT_SEED
 from sheetmill.operators.headers import header_layout
 from sheetmill.operators.ledger import dated_rows, first_copies
 from sheetmill.operators.ranking import rank_rows
-from sheetmill.operators.records import has_type_marker
+from sheetmill.operators.records import record_fields
 from sheetmill.operators.spells import expand_spells
 from sheetmill.schemas import PERSON, PERSON_DAY, SHEET
 from sheetmill.sinks.workbooks import pack_archives, write_workbooks
@@ -92,25 +93,25 @@ def reissue_workbooks(ledger: DataFrame, output: str) -> DataFrame:
 def read_back(manifest: DataFrame) -> DataFrame:
     """What each written sheet holds, by its file alone: rows, records, dates and the sum of rates.
 
-    The header in the first row names the layout. Every layout's figures are taken on the way and
-    the right ones chosen afterwards, so no row needs to be joined with its header.
+    A file's name gives its layout, and a sheet has records only if it starts with that header.
     """
     grid = Workbooks(manifest.select("filepath", "location")).grid(with_sheet_no=True)
-    is_data = grid["row_num"] > 1
-    header = F.max(F.when(~is_data, header_layout(grid)))
-
-    def figure(aggregate, field: str, data_type: str):
-        values = {one.number: F.when(is_data, grid[one.cells[field]]) for one in LAYOUTS}
-        numbers = {n: F.when(v.rlike(r"\A-?[0-9]"), v.try_cast(data_type)) for n, v in values.items()}
-        return switch(header, {number: aggregate(value) for number, value in numbers.items()})
-
-    records = {layout.number: F.count_if(has_type_marker(layout)) for layout in LAYOUTS}
-    return grid.groupBy(*SHEET, "sheet_no").agg(
-        F.count_if(is_data).alias("data_rows"),
-        F.coalesce(switch(header, records), F.lit(0)).alias("records"),
-        days_to_date(figure(F.min, "work_date", "int")).alias("first_day"),
-        days_to_date(figure(F.max, "work_date", "int")).alias("last_day"),
-        figure(F.sum, "hourly_rate", "double").alias("rate_sum"),
+    name = base_name("filepath")
+    layout = first_match((name.startswith(one.workbook_prefix), one.number) for one in LAYOUTS)
+    rows = grid.withColumn("layout", layout).withColumns(record_fields())
+    is_first = rows["row_num"] == 1
+    has_header = F.bool_or(is_first & header_layout(grid).eqNullSafe(rows["layout"]))
+    records = F.when(has_header, F.count_if(is_employment_type("emp_type"))).otherwise(0)
+    return (
+        rows.withColumn("day", F.when(~is_first, days_to_date(rows["work_date"].try_cast("int"))))
+        .groupBy(*SHEET, "sheet_no")
+        .agg(
+            F.count_if(~is_first).alias("data_rows"),
+            records.alias("records"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.sum(F.when(~is_first, rows["hourly_rate"].try_cast("double"))).alias("rate_sum"),
+        )
     )
 
 

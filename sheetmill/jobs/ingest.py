@@ -84,27 +84,34 @@ def ingest_in_batches(
     can stop anywhere, and the next one neither loses nor doubles a row.
     """
     store = Store(spark, output)
-    files = find_workbooks(spark, location)
+    files, batch_key = find_workbooks(spark, location), "filepath"
     if not is_table(location):
         # Tasks then open the files by path, which leaves the finished ones unread.
         files = files.drop("file_bytes").withColumn("location", files["filepath"])
+    elif len(files.inputFiles()) > 1:
+        # A batch then scans only its own parts of the table.
+        batch_key = "_metadata.file_path"
+    files = files.withColumn("lot", F.xxhash64(batch_key))
     if modified_before:
         files = files.where(files["modified_at"] < modified_before)
-    if store.has(FILES):
-        files = files.join(store.read(FILES), "filepath", "left_anti")
 
-    names, pending = checkpoint_measured(files.select("filepath"), n_files=F.count("*"))
-    if not pending["n_files"] and store.has(GRID):
+    pending = files.select("filepath", "lot")
+    if store.has(FILES):
+        pending = pending.join(store.read(FILES), "filepath", "left_anti")
+    pending, measured = checkpoint_measured(pending, n_files=F.count("*"))
+    if not measured["n_files"] and store.has(GRID):
         return
+
     batch_files = BATCH_FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    n_batches = max(min_batches, ceil(pending["n_files"] / batch_files))
+    n_batches = max(min_batches, ceil(measured["n_files"] / batch_files))
     for batch_no in range(n_batches):
-        in_batch = f"pmod(xxhash64(filepath, {n_batches}), {n_batches}) = {batch_no}"
-        workbooks = Workbooks(files.where(in_batch))
+        in_batch = f"pmod(lot, {n_batches}) = {batch_no}"
+        names = pending.where(in_batch).drop("lot")
+        workbooks = Workbooks(files.where(in_batch).join(names, "filepath", "left_semi"))
         problems = workbooks.problems().withColumnRenamed("item_path", "filepath")
         with store.begin() as change:
             change.append(GRID, workbooks.grid())
-            change.append(FILES, names.where(in_batch).join(problems, "filepath", "left"))
+            change.append(FILES, names.join(problems, "filepath", "left"))
         yield store
 
 

@@ -9,19 +9,20 @@ from sheetmill.functions.columns import switch
 from sheetmill.functions.periods import period_columns
 from sheetmill.jobs.ingest import ingest_archives
 from sheetmill.layouts import LAYOUTS
-from sheetmill.operators.quality import check_records, unusable_dates
+from sheetmill.operators.quality import check_records, count_unusable_dates
 from sheetmill.operators.ranking import number_rows
 from sheetmill.operators.records import (
     LENIENT,
     convert_dates,
+    convert_keeping_texts,
     count_person_days,
     find_records,
     first_records,
     normalise,
 )
-from sheetmill.schemas import FIELDS, LEDGER, PERSON_DAY, RECORD
+from sheetmill.schemas import DATE_TEXTS, FIELDS, LEDGER, PERSON_DAY, RECORD
 from sheetmill.sources.grids import GRID, read_grid
-from sheetmill.storage.scratch import checkpoint_measured, observed
+from sheetmill.storage.scratch import observed
 from sheetmill.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -38,13 +39,13 @@ class UnusableDateError(ValueError):
 def build_payroll(spark: SparkSession, grid_location: str, output: str) -> DataFrame:
     """Store the payroll table of a grid, and log its size and how many of its dates are unusable."""
     kept, figures = observed(
-        first_records(find_records(read_grid(spark, grid_location))),
+        convert_keeping_texts(first_records(find_records(read_grid(spark, grid_location)))),
         n_rows=F.count("*"),
-        n_unusable=F.coalesce(F.sum(unusable_dates()), F.lit(0)),
+        n_unusable=count_unusable_dates(),
     )
     store = Store(spark, output)
     with store.begin() as change:
-        change.replace(PAYROLL, convert_dates(kept).select(*LEDGER))
+        change.replace(PAYROLL, kept.select(*LEDGER))
     log.info("%(n_rows)d payroll rows; %(n_unusable)d date cells are no serial", figures.get)
     return store.read(PAYROLL)
 
@@ -81,21 +82,24 @@ def validate_records(
 ) -> DataFrame:
     """Store the usable records, typed, and the others, raw; return this quarantine.
 
-    A ``strict`` run stores nothing and fails if a date cell is filled with anything but a serial.
+    A ``strict`` run commits nothing and fails if a date cell is filled with anything but a serial.
     """
-    checked, figures = checkpoint_measured(
+    checked, figures = observed(
         check_records(find_records(read_grid(spark, grid_location))),
         accepted=F.expr("count_if(n_faults = 0)"),
         quarantined=F.expr("count_if(n_faults > 0)"),
-        unusable=F.sum(F.when(F.col("n_faults") > 0, unusable_dates())),
+        unusable=count_unusable_dates(),
     )
-    if strict and figures["unusable"]:
-        raise UnusableDateError(f"{figures['unusable']} date cells are no serial")
+    columns = {
+        ACCEPTED: [*RECORD, *FIELDS],
+        QUARANTINE: [*RECORD, *FIELDS, *DATE_TEXTS, "field_name", "raw_value", "n_faults"],
+    }
     store = Store(spark, output)
     with store.begin() as change:
-        change.replace(ACCEPTED, convert_dates(checked.where("n_faults = 0").select(*RECORD, *FIELDS)))
-        change.replace(QUARANTINE, checked.where("n_faults > 0"))
-    log.info("%(accepted)d records accepted, %(quarantined)d quarantined", figures)
+        change.split(checked, checked["n_faults"] == 0, columns)
+        if strict and figures.get["unusable"]:
+            raise UnusableDateError(f"{figures.get['unusable']} date cells are no serial")
+    log.info("%(accepted)d records accepted, %(quarantined)d quarantined", figures.get)
     return store.read(QUARANTINE)
 
 

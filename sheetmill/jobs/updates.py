@@ -11,8 +11,8 @@ from sheetmill.functions.paths import path_unit, path_year, sheet_fortnight
 from sheetmill.functions.periods import day_slice, period_slice
 from sheetmill.jobs.payroll import QUARANTINE
 from sheetmill.operators import merges
-from sheetmill.operators.records import convert_dates, find_records
-from sheetmill.schemas import DATE_FIELDS, DELIVERED_SHEET, PERSON_DAY
+from sheetmill.operators.records import convert_dates, convert_keeping_texts, find_records
+from sheetmill.schemas import DATE_TEXTS, DELIVERED_SHEET, PERSON_DAY
 from sheetmill.sources.grids import GRID
 from sheetmill.storage.scratch import checkpoint
 from sheetmill.storage.store import Change, Store, with_slices
@@ -61,10 +61,9 @@ def merge_corrections(feed: DataFrame, output: str) -> DataFrame:
 
 def correct_ledger(change: Change, records: DataFrame) -> None:
     """Merge raw records into the ledger, and those without a whole person-day into a quarantine."""
-    texts = {f"{field}_text": F.col(field) for field in DATE_FIELDS}
-    records = checkpoint(convert_dates(records.withColumns(texts)))
+    records = checkpoint(convert_keeping_texts(records))
     is_whole = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in PERSON_DAY))
-    accepted = records.where(is_whole).drop(*texts)
+    accepted = records.where(is_whole).drop(*DATE_TEXTS)
     change.merge(LEDGER_TABLE, accepted, day_slice(), merges.apply_corrections)
     change.merge(QUARANTINE, records.where(~is_whole), delivery_slice(), merges.add_distinct)
 

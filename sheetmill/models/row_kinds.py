@@ -1,9 +1,11 @@
 """Telling headers, data, junk and blank rows apart by their looks, whatever the layout."""
 
-from pyspark.sql import Column, DataFrame
+import string
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.cells import is_employment_type
+from sheetmill.layouts import EMPLOYMENT_TYPES
 from sheetmill.models.trees import train_and_store
 from sheetmill.schemas import CELLS, ROW
 from sheetmill.storage.scratch import checkpoint
@@ -11,24 +13,28 @@ from sheetmill.storage.store import Store
 
 TREE_DEPTH = 5
 
-# Words without digits, as headers and names have; dates of our time; hexadecimal noise.
-_CELL_PATTERNS = (r"\A[\p{L} ,_-]++\z", r"\A *[0-9]{5}(?:\.[0-9]+)? *\z", r"\A[0-9a-f]++\z")
+# What a cell may start with: numbers, names and codes, and the letters of hexadecimal noise.
+_INITIALS = (string.digits, string.ascii_uppercase, "abcdef")
 
 
-def row_features() -> Column:
-    """How many of a row's cells pass each test. No feature depends on the order of the columns."""
-    tests = [F.isnotnull, is_employment_type]
-    tests += [lambda cell, pattern=pattern: F.col(cell).rlike(pattern) for pattern in _CELL_PATTERNS]
-    counts = [sum(test(cell).eqNullSafe(True).cast("int") for cell in CELLS) for test in tests]
-    return F.array(*counts)
+def with_features(grid: DataFrame) -> DataFrame:
+    """Add ``features``: cheap counts over a row's cells that do not depend on their order."""
+    cells, initials = F.array(*CELLS), F.col("initials")
+    n_filled = F.length(initials)
+    counts = [n_filled - F.length(F.translate(initials, chars, "")) for chars in _INITIALS]
+    like_serials = F.expr(" + ".join(f"int(octet_length({cell}) <=> 5)" for cell in CELLS))
+    has_type = F.arrays_overlap(cells, F.lit(list(EMPLOYMENT_TYPES))).eqNullSafe(True).cast("int")
+    return grid.withColumn(
+        "initials", F.concat_ws("", *[F.substring(cell, 1, 1) for cell in CELLS])
+    ).withColumn("features", F.array(n_filled, *counts, like_serials, has_type))
 
 
 def classify_row_kinds(grid: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     """Learn from the labelled rows, store the model, and predict the kind of every row with it."""
-    labelled = grid.join(labels, list(ROW)).select(
-        row_features().alias("features"), F.col("row_kind").alias("label"), "held_out"
+    labelled = with_features(grid.join(labels, list(ROW))).selectExpr(
+        "features", "row_kind AS label", "held_out"
     )
     with Store(grid.sparkSession, output).begin() as change:
         model = train_and_store(change, checkpoint(labelled), TREE_DEPTH)
-    scored = model.predict(grid.select(*ROW, row_features().alias("features")))
+    scored = model.predict(with_features(grid))
     return scored.selectExpr(*ROW, "predicted AS predicted_kind", "confidence")

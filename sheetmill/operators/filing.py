@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions import paths
+from sheetmill.functions.cells import is_employment_type
+from sheetmill.functions.columns import switch
 from sheetmill.functions.numbers import serial_to_date
 from sheetmill.functions.periods import FORTNIGHTS_PER_YEAR, period_columns
 from sheetmill.layouts import LAYOUTS
 from sheetmill.operators.headers import first_header_rows, header_layout
 from sheetmill.operators.partitioning import computed_once
-from sheetmill.operators.records import find_records, has_type_marker
-from sheetmill.schemas import RECORD, SHEET
+from sheetmill.operators.records import (
+    classify_rows,
+    convert_dates,
+    find_records,
+    has_type_marker,
+    record_fields,
+)
+from sheetmill.schemas import FIELDS, RECORD, SHEET
 
 
 def with_named_period(rows: DataFrame) -> DataFrame:
@@ -51,6 +59,24 @@ def find_misfiled(grid: DataFrame) -> DataFrame:
     ).where("periods_late != 0")
 
 
+def recover_stranded(grid: DataFrame) -> DataFrame:
+    """The typed records of data rows that yield none because their header is lost or restyled.
+
+    Such a row is read in the layout of the unit that its workbook is named for. It counts only if
+    that gives an employment type and a date in the very period that its sheet is named for.
+    """
+    unit_layout = switch("unit", {layout.unit: layout.number for layout in LAYOUTS})
+    stranded = (
+        with_named_period(classify_rows(grid).where("array_max(layouts) IS NULL"))
+        .withColumn("layout", unit_layout)
+        .withColumns(record_fields())
+    )
+    dated = convert_dates(stranded).withColumns(period_columns())
+    in_period = F.expr("pay_year = file_year AND fortnight = sheet_fortnight")
+    judged = computed_once(dated, "fits", is_employment_type("emp_type") & in_period)
+    return judged.where("fits").select(*RECORD, *FIELDS)
+
+
 def sheets_with_yield(grid: DataFrame) -> DataFrame:
     """Every sheet, and whether it ``has_records``.
 

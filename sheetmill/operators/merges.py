@@ -50,8 +50,9 @@ def apply_corrections(stored: DataFrame, records: DataFrame) -> DataFrame:
     # A replayed record ties with its stored self; 'inserted' sorts first, so the action stays.
     contenders = stored.where("delivery_id IS NOT NULL").unionByName(marked)
     corrected = keep_first(contenders, PERSON_DAY, [*newest_first, "action"])
-    untouched = stored.where("delivery_id IS NULL").join(winners, list(PERSON_DAY), "left_anti")
-    return corrected.unionByName(untouched)
+    originals = stored.where("delivery_id IS NULL")
+    touched = records.select(*PERSON_DAY).distinct()
+    return corrected.unionByName(join_nulls_equal(originals, touched, PERSON_DAY, "left_anti"))
 
 
 def replace_sheets(stored: DataFrame, feed: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Putting canonical payroll rows back into each unit's own sheet layout."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,15 @@ def printed_text(field: str) -> Column:
     return value.cast("string")
 
 
+def in_layout_order(value_of: Callable[[str], Column]) -> dict[str, Column]:
+    """For each grid column, the value of the field that the layout of a row's ``unit`` has there."""
+    by_cell = {}
+    for layout in LAYOUTS:
+        for field, cell in layout.cells.items():
+            by_cell.setdefault(cell, {})[layout.unit] = value_of(field)
+    return {cell: switch("unit", by_unit) for cell, by_unit in by_cell.items()}
+
+
 def print_sheets(ledger: DataFrame) -> DataFrame:
     """The grid of the workbooks with standard names: a header, then the rows, renumbered."""
     rows = ledger.drop("row_id").withColumn("unit", path_unit("filepath")).where("unit IS NOT NULL")
@@ -30,9 +41,5 @@ def print_sheets(ledger: DataFrame) -> DataFrame:
         "row_num", F.expr("explode(sequence(if(row_id = 1, 1, row_id + 1), row_id + 1))")
     )
     is_header = lines["row_num"] == 1
-    cells = {}
-    for layout in LAYOUTS:
-        for field, cell in layout.cells.items():
-            text = F.when(is_header, printed_name(field)).otherwise(printed_text(field))
-            cells.setdefault(cell, {})[layout.unit] = text
-    return lines.select(*ROW, *[switch("unit", texts).alias(c) for c, texts in cells.items()])
+    cells = in_layout_order(lambda f: F.when(is_header, printed_name(f)).otherwise(printed_text(f)))
+    return lines.withColumns(cells).select(*ROW, *cells)

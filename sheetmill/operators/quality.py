@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import row_cells
 from sheetmill.functions.columns import first_match, switch
-from sheetmill.functions.numbers import is_number, is_serial
+from sheetmill.functions.numbers import is_number
 from sheetmill.layouts import EMPLOYMENT_TYPES
 from sheetmill.operators.records import (
     LENIENT,
     STANDARD,
     classify_rows,
+    convert_keeping_texts,
     find_records,
     first_records,
     normalise,
@@ -18,29 +19,27 @@ from sheetmill.operators.records import (
 from sheetmill.schemas import DATE_FIELDS, LEDGER, SHEET
 
 
-def _faults() -> dict[str, Column]:
-    """Whether each checked field is unusable, in the order of checking."""
-    usable = {
-        "first_name": F.col("first_name") != "",
-        "last_name": F.col("last_name") != "",
-        **{field: is_serial(field) for field in DATE_FIELDS},
-        "hourly_rate": is_number("hourly_rate"),
-    }
-    return {field: ~test.eqNullSafe(True) for field, test in usable.items()}
-
-
 def check_records(records: DataFrame) -> DataFrame:
-    """Add ``n_faults`` and, for the first unusable field, ``field_name`` and ``raw_value``."""
-    faults = _faults()
-    checked = records.withColumn("n_faults", sum(fault.cast("int") for fault in faults.values()))
+    """Type the records; add ``n_faults`` and the first fault's ``field_name`` and ``raw_value``."""
+    faults = {
+        "first_name": F.expr("coalesce(first_name, '') = ''"),
+        "last_name": F.expr("coalesce(last_name, '') = ''"),
+        **{field: F.isnull(field) for field in DATE_FIELDS},
+        "hourly_rate": ~is_number("hourly_rate").eqNullSafe(True),
+    }
+    texts = {field: F.col(f"{field}_text" if field in DATE_FIELDS else field) for field in faults}
     first_fault = first_match((fault, field) for field, fault in faults.items())
-    named = checked.withColumn("field_name", F.when(checked["n_faults"] > 0, first_fault))
-    return named.withColumn("raw_value", switch("field_name", {f: F.col(f) for f in faults}))
+    return (
+        convert_keeping_texts(records)
+        .withColumn("n_faults", sum(fault.cast("int") for fault in faults.values()))
+        .withColumn("field_name", F.when(F.col("n_faults") > 0, first_fault))
+        .withColumn("raw_value", switch("field_name", texts))
+    )
 
 
-def unusable_dates() -> Column:
-    """How many of a raw record's date cells are filled, but not with a serial."""
-    return sum(is_serial(field).eqNullSafe(False).cast("int") for field in DATE_FIELDS)
+def count_unusable_dates() -> Column:
+    """An aggregate over typed records with their texts: the filled date cells that are no serial."""
+    return F.expr(" + ".join(f"count({field}_text) - count({field})" for field in DATE_FIELDS))
 
 
 def account_for_rows(grid: DataFrame) -> DataFrame:

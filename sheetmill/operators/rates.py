@@ -1,13 +1,19 @@
-"""The spread of hourly rates within each position and employment type."""
+"""Hourly rates, held against those of peers and against the roster."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.numbers import to_number
+from sheetmill.functions.periods import HOURS_PER_DAY, hourly_rate
+from sheetmill.operators.ledger import first_copies
 from sheetmill.operators.partitioning import broadcast_if_small, join_nulls_equal
 from sheetmill.operators.ranking import exact_medians
+from sheetmill.operators.spans import with_covering_span
+from sheetmill.operators.spells import employed_spans
+from sheetmill.schemas import PERSON, PERSON_DAY
 
 PEERS = ("job_position", "emp_type")
 
@@ -43,3 +49,27 @@ def find_outliers(ledger: DataFrame, factor: float = 5) -> DataFrame:
         .where((rate > median * factor) | (rate < median / factor))
         .drop("rate")
     )
+
+
+def find_rate_mismatches(
+    ledger: DataFrame, roster: DataFrame, as_of: date | None = None, tolerance: float = 0.01
+) -> DataFrame:
+    """Per spell and paid rate, the days that were paid at another rate than the spell's own.
+
+    A day belongs to the latest of its person's spells that covers it. ``overpaid`` is the difference
+    for all hours of those days, and negative if too little was paid.
+    """
+    days = _with_rate(first_copies(ledger.dropna(subset=list(PERSON_DAY)))).select(*PERSON_DAY, "rate")
+    details = ["emp_start", "spell_id", "wage"]
+    return (
+        with_covering_span(days, employed_spans(roster, as_of), PERSON, details)
+        .withColumns({"spell_id": F.col("span.spell_id"), "roster_rate": hourly_rate("span.wage")})
+        .where(F.abs(F.col("rate") - F.col("roster_rate")) > tolerance)
+        .groupBy("spell_id", *PERSON, "roster_rate", F.col("rate").alias("paid_rate"))
+        .agg(
+            F.count("*").alias("n_days"),
+            F.min("work_date").alias("first_day"),
+            F.max("work_date").alias("last_day"),
+        )
+        .withColumn("overpaid", F.expr(f"(paid_rate - roster_rate) * n_days * {HOURS_PER_DAY}"))
+    )

@@ -19,7 +19,7 @@ from sheetmill.layouts import LAST_COMMA_FIRST, LAYOUTS, Layout
 from sheetmill.operators.dedupe import keep_first
 from sheetmill.operators.headers import first_header_rows, header_layout, lenient_header_layout
 from sheetmill.operators.partitioning import with_sheet_totals
-from sheetmill.schemas import DATE_FIELDS, FIELDS, LEDGER, PERSON_DAY, RECORD, SHEET
+from sheetmill.schemas import DATE_FIELDS, DATE_TEXTS, FIELDS, LEDGER, PERSON_DAY, RECORD, SHEET
 
 
 @dataclass(frozen=True)
@@ -128,6 +128,11 @@ def convert_dates(records: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
+def convert_keeping_texts(records: DataFrame) -> DataFrame:
+    """As :func:`convert_dates`, with the cells' own texts beside the dates as ``dob_text`` etc."""
+    return convert_dates(records.withColumns(dict(zip(DATE_TEXTS, map(F.col, DATE_FIELDS)))))
+
+
 def first_records(records: DataFrame) -> DataFrame:
     """Of each person-day, the record that comes first by file, sheet, row and layout."""
     return keep_first(records, PERSON_DAY, RECORD)

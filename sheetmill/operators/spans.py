@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.day_sets import DAYS_PER_BLOCK, block_day, day_bit, day_block, days_in
+from sheetmill.operators.partitioning import join_nulls_equal
 
 
 def expand_days(spans: DataFrame) -> DataFrame:
@@ -37,6 +38,28 @@ def cut_by_year(spans: DataFrame) -> DataFrame:
     return _clipped(spans.withColumn("pay_year", years), *bounds)
 
 
+def with_covering_span(
+    days: DataFrame, spans: DataFrame, key: Sequence[str], details: Sequence[str]
+) -> DataFrame:
+    """A range join: the days that lie in a span of their key, with its ``details`` as ``span``.
+
+    Of several spans, the one with the greatest details counts. Equal pieces are folded first, so a
+    day meets at most a few hundred of them, however many spans its key has. ``days`` must be
+    distinct.
+    """
+    pieces = (
+        cut_by_block(spans)
+        .groupBy(*key, "block", "first_day", "last_day")
+        .agg(F.max(F.struct(*details)).alias("span"))
+    )
+    return (
+        join_nulls_equal(days.withColumn("block", day_block("work_date")), pieces, [*key, "block"])
+        .where("work_date BETWEEN first_day AND last_day")
+        .groupBy(*days.columns)
+        .agg(F.max("span").alias("span"))
+    )
+
+
 def unite_spans(spans: DataFrame, key: Sequence[str]) -> DataFrame:
     """Merge the spans of each key that overlap or follow each other without a gap.
 

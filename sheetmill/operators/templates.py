@@ -61,10 +61,13 @@ def find_unknown_headers(grid: DataFrame, registry: DataFrame) -> DataFrame:
 
     ``matched_layout`` is the built-in layout that the loose patterns would take such a row for.
     """
-    known = registry.agg(F.collect_set("header_text")).scalar()
+    known = registry.agg(F.sort_array(F.collect_set("header_text"))).scalar()
 
     def is_known(cell: Column) -> Column:
-        return F.array_contains("known", F.replace(cell_name(cell), F.lit("-"), F.lit("_")))
+        # Most cells start with a digit, and so sort before every name without being restyled.
+        is_too_low = cell.between("0", ":") & (F.get("known", 0) > ":")
+        name = F.replace(cell_name(cell), F.lit("-"), F.lit("_"))
+        return ~is_too_low & F.array_contains("known", name)
 
     lookalikes = grid.withColumn("known", known).where(
         F.size(F.filter(row_cells(grid), is_known)) >= MIN_KNOWN_NAMES

@@ -16,6 +16,11 @@ def misfiled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return filing.find_misfiled(read_table(spark, data_dir, "sheet_rows"))
 
 
+def stranded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a lost or restyled header keeps out of the payroll, read by file name."""
+    return filing.recover_stranded(read_table(spark, data_dir, "sheet_rows"))
+
+
 def missing_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fortnights that a yearly workbook lacks or leaves empty."""
     return filing.find_missing_sheets(read_table(spark, data_dir, "sheet_rows"))

@@ -2,6 +2,7 @@
 
 from sheetmill.plans.payroll_sql import LENIENT_PAYROLL, PAYROLL, TABLE_SEGMENTS
 from sheetmill.plans.shared_sql import (
+    FIELDS,
     FOLDER,
     GRID_RECORDS,
     GRID_ROWS,
@@ -14,6 +15,7 @@ from sheetmill.plans.shared_sql import (
     TYPES,
     number,
     period,
+    records,
     same,
     serial_date,
     typed,
@@ -42,6 +44,21 @@ FROM {typed(GRID_RECORDS)} JOIN ({PARSED_NAMES}) USING (filepath, sheet)
 WHERE sheet_fortnight IS NOT NULL AND (pay_year != file_year OR fortnight != sheet_fortnight)
 """
 
+_WITH_ASSUMED_HEADERS = f"""(
+    SELECT * EXCLUDE (header_type) FROM {GRID_ROWS}
+    UNION ALL BY NAME
+    SELECT DISTINCT filepath, sheet, layout AS header_type
+    FROM sheet_rows JOIN {LAYOUTS} ON {HAS_STANDARD_NAME}
+)"""
+
+STRANDED_RECORDS = f"""
+SELECT {PLACE}, {FIELDS}
+FROM {typed(records(_WITH_ASSUMED_HEADERS, governs="IS NULL"))}
+ANTI JOIN {GRID_RECORDS} USING (filepath, sheet, row_num)
+JOIN ({PARSED_NAMES}) USING (filepath, sheet)
+WHERE year(work_date) = file_year AND dayofyear(work_date) // 14 = sheet_fortnight
+"""
+
 MISSING_SHEETS = f"""
 WITH expected AS (
     SELECT filepath, unnest(range(27))::int AS fortnight, sheet_prefix

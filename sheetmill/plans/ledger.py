@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.jobs import exports
 from sheetmill.operators import ledger, printing, rates, sampling, totals, workbook_groups
+from sheetmill.plans import AS_OF
 from sheetmill.schemas import SHEET
 from sheetmill.sources.tables import read_table
 from sheetmill.storage.scratch import new_workspace
@@ -54,6 +55,12 @@ def rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.find_outliers(read_table(spark, data_dir, "pay_ledger"))
 
 
+def roster_rate_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells that were paid at another rate than the roster's, and what that cost."""
+    roster = read_table(spark, data_dir, "roster")
+    return rates.find_rate_mismatches(read_table(spark, data_dir, "pay_ledger"), roster, AS_OF)
+
+
 def workbook_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of workbooks that share person-days, directly or through others."""
     return workbook_groups.group_workbooks(read_table(spark, data_dir, "pay_ledger"))

@@ -1,5 +1,6 @@
 """The results of the queries in :mod:`sheetmill.plans.ledger`, stated in SQL."""
 
+from sheetmill.plans.roster_sql import days_of
 from sheetmill.plans.shared_sql import (
     FOLDER,
     HAS_STANDARD_NAME,
@@ -98,6 +99,22 @@ FROM (SELECT *, {number("hourly_rate")} AS rate FROM pay_ledger)
 QUALIFY rate > 5 * median_rate OR rate < median_rate / 5
 """
 
+RATE_MISMATCHES = f"""
+WITH compared AS (
+    SELECT DISTINCT ON ({PERSON_DAY})
+        spell_id, {PERSON_DAY}, spell.hourly_rate AS roster_rate,
+        {number("paid.hourly_rate")} AS paid_rate
+    FROM {_DAYS} paid JOIN {days_of("roster")} spell USING ({PERSON_DAY})
+    ORDER BY spell.emp_start DESC, spell_id DESC
+)
+SELECT
+    spell_id, {PERSON}, roster_rate, paid_rate, count(*) AS n_days,
+    min(work_date) AS first_day, max(work_date) AS last_day,
+    sum(8 * (paid_rate - roster_rate)) AS overpaid
+FROM compared WHERE abs(paid_rate - roster_rate) > 0.01
+GROUP BY ALL
+"""
+
 WORKBOOK_GROUPS = f"""
 WITH links AS MATERIALIZED (
     SELECT DISTINCT a.filepath AS node, b.filepath AS other

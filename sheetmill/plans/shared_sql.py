@@ -4,12 +4,10 @@ The statements spell each definition out directly and share no code with the Spa
 that compares the two checks both.
 """
 
-LEDGER = (
-    "filepath, sheet, row_id, first_name, last_name, dob, emp_start, work_date, emp_type, "
-    "hourly_rate, job_position"
-)
 PERSON = "first_name, last_name, dob"
 PERSON_DAY = f"{PERSON}, work_date"
+FIELDS = f"row_id, {PERSON}, emp_start, work_date, emp_type, hourly_rate, job_position"
+LEDGER = f"filepath, sheet, {FIELDS}"
 PLACE = "filepath, sheet, row_num, layout"
 CELLS = "a, b, c, d, e, f, g, h, i, j"
 AS_OF = "DATE '2024-12-31'"

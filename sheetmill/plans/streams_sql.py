@@ -1,11 +1,18 @@
 """The final results of the queries in :mod:`sheetmill.plans.streams`, stated in SQL."""
 
-from sheetmill.plans.shared_sql import FEED_RECORDS, LEDGER, PERSON, PERSON_DAY, PLACE, period, typed
+from sheetmill.plans.shared_sql import (
+    FEED_RECORDS,
+    FIELDS,
+    LEDGER,
+    PERSON,
+    PERSON_DAY,
+    PLACE,
+    period,
+    typed,
+)
 from sheetmill.plans.updates_sql import LEDGER_WITH_WINNERS
 
-DELIVERED_RECORDS = f"""
-SELECT delivery_id, {PLACE}, {LEDGER.removeprefix("filepath, sheet, ")} FROM {typed(FEED_RECORDS)}
-"""
+DELIVERED_RECORDS = f"SELECT delivery_id, {PLACE}, {FIELDS} FROM {typed(FEED_RECORDS)}"
 
 LEDGER_BY_DELIVERY = f"SELECT {LEDGER}, delivery_id FROM {LEDGER_WITH_WINNERS}"
 

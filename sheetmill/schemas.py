@@ -18,6 +18,7 @@ PERSON_DAY = (*PERSON, "work_date")
 PERIOD = ("pay_year", "fortnight")
 TERMS = ("emp_start", "emp_type", "hourly_rate", "job_position")
 DATE_FIELDS = ("dob", "emp_start", "work_date")
+DATE_TEXTS = tuple(f"{field}_text" for field in DATE_FIELDS)
 FIELDS = (
     "row_id",
     "first_name",

@@ -10,6 +10,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams' state has no expiry, so it must be able to outgrow the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch of a stream compiles more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression makes building a plan four times slower.
@@ -30,6 +36,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.driver.host": "127.0.0.1",
         "spark.driver.bindAddress": "127.0.0.1",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         # Give the row groups of a file of a few megabytes to several threads.

@@ -18,7 +18,7 @@ from sheetmill.functions.columns import switch
 from sheetmill.functions.paths import sheet_name, workbook_path
 from sheetmill.layouts import LAYOUTS, Layout, printed_name
 from sheetmill.operators.partitioning import spread
-from sheetmill.operators.printing import printed_text
+from sheetmill.operators.printing import in_layout_order, printed_text
 from sheetmill.operators.ranking import number_within
 from sheetmill.schemas import DATE_FIELDS, FIELDS, PERIOD
 from sheetmill.sinks import zipping
@@ -54,6 +54,7 @@ def write_workbooks(
     numbered = number_within(rows.select(*wanted), SHEET_KEY, order, "row_no").withColumns(
         {
             "filepath": _filepath(F.expr(f"(row_no - 1) div {ROWS_PER_SHEET} + 1")),
+            "hourly_rate": printed_text("hourly_rate"),
             "row_id": F.expr(f"(row_no - 1) % {ROWS_PER_SHEET} + 1"),
         }
     )
@@ -116,7 +117,7 @@ def _header_xml(layout: Layout) -> str:
 
 
 def _content(field: str) -> Column:
-    text = F.col(f"{field}_text")
+    text = printed_text(field)
     if field in DATE_FIELDS:
         return sheet_xml.number_content(text, sheet_xml.DATE_STYLE)
     by_field = {"row_id": sheet_xml.number_content, "hourly_rate": sheet_xml.value_content}
@@ -125,20 +126,17 @@ def _content(field: str) -> Column:
 
 def _render(rows: DataFrame) -> DataFrame:
     """Each row's place, and its ``xml`` in the layout of its unit."""
+    texts = ["first_name", "last_name", "emp_type", "hourly_rate", "job_position"]
+    is_special = sheet_xml.needs_escaping(F.concat_ws("", *texts))
+    escaped = rows.withColumn(
+        "escaped", F.when(is_special, F.transform(F.array(*texts), sheet_xml.escape))
+    ).withColumns({name: F.expr(f"coalesce(escaped[{n}], {name})") for n, name in enumerate(texts)})
+
     fields = dict.fromkeys(field for layout in LAYOUTS for field in layout.fields)
-    texts = {}
-    for field in fields:
-        units = [layout.unit for layout in LAYOUTS if field in layout.fields]
-        texts[f"{field}_text"] = F.when(rows["unit"].isin(units), printed_text(field))
-    by_unit = {
-        layout.unit: sheet_xml.row_xml(
-            F.col("sheet_row"),
-            {cell.upper(): F.col(f"{field}_xml") for field, cell in layout.cells.items()},
-        )
-        for layout in LAYOUTS
-    }
+    contents = {f"{field}_xml": _content(field) for field in fields}
+    cells = in_layout_order(lambda field: F.col(f"{field}_xml")).values()
     return (
-        rows.withColumns({**texts, "sheet_row": F.expr("string(row_id + 1)")})
-        .select(*_PLACE, "sheet_row", *[_content(field).alias(f"{field}_xml") for field in fields])
-        .select(*_PLACE, switch("unit", by_unit).alias("xml"))
+        escaped.withColumns({**contents, "sheet_row": F.expr("string(row_id + 1)")})
+        .withColumn("xml", sheet_xml.row_xml(F.col("sheet_row"), cells))
+        .select(*_PLACE, "xml")
     )

@@ -26,6 +26,7 @@ _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
 _POINTERS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _TYPES = "application/vnd.openxmlformats-"
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+_SHEET_START = f'{_DECLARATION}<worksheet {_MAIN} xml:space="preserve">'
 
 # The smallest valid style sheet, with the built-in date format as cell style 1.
 _STYLES = (
@@ -63,7 +64,7 @@ def compress_rows(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Itera
 def _add_sheet(package: zipfile.ZipFile, name: str, fragments: list[dict]) -> None:
     last = fragments[-1]
     dimension = f'<dimension ref="A1:{last["last_column"]}{last["row_id"] + 1}"/>'
-    opening = f"{_DECLARATION}<worksheet {_MAIN}>{dimension}<sheetData>{last['header_xml']}"
+    opening = f"{_SHEET_START}{dimension}<sheetData>{last['header_xml']}"
     fragments = [_fragment(opening.encode()), *filter(itemgetter("size"), fragments), _CLOSING]
 
     member = zipfile.ZipInfo(name)

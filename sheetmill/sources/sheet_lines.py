@@ -31,8 +31,13 @@ _COMMON_CELL = (
     '(?:(?:<v>|<is><t(?: xml:space="preserve")?+>)([^<\r]*+)(?:</v>|</t></is>))?+'
     "</c>| ?/>)(?=<)"
 )
-_COMMON_ROW = '(?:</row>)?+<row r="([0-9]{1,7})"(?: [\\w:]++="[^"]*+")*+ ?/?>(?=[<\x02]|\\z)'
-_COMMON_FRAME = r"(?s)\A(?:[^<]++|<(?!!|sheetData))*+<sheetData>(<.*)</row></sheetData>.*"
+# The common markup, and what stays of it. They are replaced in this order.
+_COMMON_MARKUP = {
+    _COMMON_CELL: f"{NEW_PIECE}$1$2{_BEFORE_TEXT}$3",
+    r"\A(?:[^<]++|<(?!!|sheetData))*+<sheetData>(?=<)": "",
+    "</row>(?:</sheetData>(?s:.*+)|(?=<))": "",
+    r'<row r="([0-9]{1,7})"(?: [\w:]++="[^"]*+")*+ ?/?>(?=[<\x02]|\z)': f"{NEW_ROW}$1",
+}
 _ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
 
 _OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
@@ -47,8 +52,8 @@ def with_lines(chunks: DataFrame) -> DataFrame:
     text = F.when(xml.contains("<sheetData>"), xml).otherwise(
         F.regexp_replace(xml, r"(</?)\w++:", "$1")
     )
-    text = F.regexp_replace(text, _COMMON_CELL, f"{NEW_PIECE}$1$2{_BEFORE_TEXT}$3")
-    text = F.regexp_replace(F.regexp_replace(text, _COMMON_FRAME, "$1"), _COMMON_ROW, f"{NEW_ROW}$1")
+    for markup, remainder in _COMMON_MARKUP.items():
+        text = F.regexp_replace(text, markup, remainder)
 
     rows = F.coalesce(F.from_xml(xml, _SHEET, _OPTIONS)["sheetData"]["row"], F.array())
     lines = (
@@ -68,6 +73,11 @@ def letters_in(piece: Column) -> Column:
     return F.btrim(piece, F.lit(f"s{END_OF_LETTERS}"))
 
 
+def without_empty_cells(lines: ColumnOrName) -> Column:
+    """The lines with the letters of empty cells left unfinished, so that no search finds them."""
+    return F.regexp_replace(lines, f"{_BEFORE_TEXT}(?![^{NEW_ROW}{NEW_PIECE}])", NEW_PIECE)
+
+
 def parse_strings(xml: ColumnOrName) -> Column:
     """A shared string table as an array."""
     return F.transform(F.from_xml(xml, f"si array<{_TEXT}>", _OPTIONS)["si"], _string_value)

@@ -11,6 +11,7 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -117,7 +118,10 @@ class _XmlPart:
 
     def __init__(self, package: zipfile.ZipFile, name: str, item: str, chunk_bytes: int):
         self.dimension = None
-        self._package, self._member = package, package.getinfo(name)
+        self._size = package.getinfo(name).file_size
+        self._open = partial(package.open, name)
+        if self._size <= chunk_bytes:
+            self._open = partial(io.BytesIO, package.read(name))
         self._item, self._chunk_bytes = item, chunk_bytes
         self._closing_tags = ""
         self._item_no = 0
@@ -128,9 +132,10 @@ class _XmlPart:
         self._parser.XmlDeclHandler = self._declared
         self._parser.StartDoctypeDeclHandler = self._refuse_doctype
         self._parser.StartElementHandler = self._element
-        with package.open(self._member) as stream:
-            marks = {b"\xff\xfe": "utf-16-le", b"\xfe\xff": "utf-16-be"}
-            self._encoding = marks.get(stream.peek(2)[:2])
+        with self._open() as stream:
+            start = stream.read(2)
+            self._encoding = {b"\xff\xfe": "utf-16-le", b"\xfe\xff": "utf-16-be"}.get(start)
+            self._parser.Parse(start)
             while block := stream.read(chunk_bytes):
                 self._parser.Parse(block)
                 if self._parser.StartElementHandler is None:
@@ -171,8 +176,8 @@ class _XmlPart:
     def chunks(self) -> Iterator[dict]:
         """Well-formed documents with the items numbered from ``start`` up to, not with, ``stop``."""
         head_bytes = self._cuts[0][0] if self._cuts else 0
-        bounds = [(head_bytes, 1), *self._cuts[1:], (self._member.file_size, None)]
-        with self._package.open(self._member) as stream:
+        bounds = [(head_bytes, 1), *self._cuts[1:], (self._size, None)]
+        with self._open() as stream:
             head = stream.read(head_bytes)
             for (begin, start), (end, stop) in pairwise(bounds):
                 xml = (head + stream.read(end - begin)).decode(self._encoding or "utf-8")

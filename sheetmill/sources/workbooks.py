@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.addresses import address_column, range_edges, sheet_column_letters
 from sheetmill.functions.cells import count_filled
-from sheetmill.operators.partitioning import spread
+from sheetmill.operators.partitioning import computed_once, spread
 from sheetmill.schemas import CELLS, OVERFLOW, ROW
 from sheetmill.sources import sheet_lines, unzip
 from sheetmill.sources.sheet_lines import END_OF_LETTERS, NEW_PIECE, NEW_ROW
@@ -59,6 +59,9 @@ class Workbooks:
         self._parts, self._needs = checkpoint_measured(
             parts,
             measuring=F.expr("bool_or(lines IS NOT NULL AND edges IS NULL)"),
+            overflow=F.expr(
+                f"bool_or(nvl(edges.last_column > {len(CELLS)}, lines IS NOT NULL))"
+            ),
             strings=F.bool_or("strings_apart"),
         )
         self._chunks = self._parts.where("lines IS NOT NULL").select(
@@ -91,28 +94,16 @@ class Workbooks:
 
     def grid(self, with_sheet_no: bool = False) -> DataFrame:
         """The raw grid: every row of every used range, numbered from its top, blank ones too."""
-
-        def cell(number: int | str, keys: str, key: str) -> str:
-            text = f"nullif(texts[nullif(int(array_position({keys}, {key})), 0)], '')"
-            return f"CASE WHEN {number} BETWEEN first_column AND last_column THEN {text} END"
-
         cells = [
-            cell(number, "pieces", f"'{name.upper()}{END_OF_LETTERS}'") + f" AS {name}"
+            _cell_text(number, "pieces", f"'{name.upper()}{END_OF_LETTERS}'") + f" AS {name}"
             for number, name in enumerate(CELLS, 1)
         ]
-        column_nos = F.transform("pieces", lambda piece, n: F.when(n % 2 == 1, address_column(piece)))
-        width = "least(coalesce(array_max(column_nos), 0), last_column)"
-        wide = f"transform(sequence({len(CELLS) + 1}, {width}), n -> {cell('n', 'column_nos', 'n')})"
-        return (
-            self._rows()
-            .withColumn("column_nos", F.when(F.col("last_column") > len(CELLS), column_nos))
-            .selectExpr(
-                *ROW,
-                *(["sheet_no"] if with_sheet_no else []),
-                *cells,
-                f"CASE WHEN {width} > {len(CELLS)} THEN {wide} END AS {OVERFLOW}",
-            )
-        )
+        rows = self._rows()
+        if self._needs["overflow"]:
+            rows = _with_overflow(rows)
+        else:
+            rows = rows.withColumn(OVERFLOW, F.lit(None).cast("array<string>"))
+        return rows.selectExpr(*ROW, *(["sheet_no"] if with_sheet_no else []), *cells, OVERFLOW)
 
     def cells(self) -> DataFrame:
         """One row per filled cell inside a used range, however wide the sheet."""
@@ -158,11 +149,9 @@ class Workbooks:
         first, last = "greatest(start, first_row)", "least(stop - 1, last_row)"
         covered = f"cast(if({first} <= {last}, sequence({first}, {last}), NULL) AS array<string>)"
         blank = f"array_except({covered}, regexp_extract_all(lines, '{NEW_ROW}0*([0-9]+)'))"
-        filled_up = self._with_ranges(chunks).withColumn(
-            "lines", F.expr(f"concat_ws('{NEW_ROW}', lines, {blank})")
-        )
+        lines = F.concat_ws(NEW_ROW, sheet_lines.without_empty_cells("lines"), F.expr(blank))
         return (
-            _split_rows(filled_up)
+            _split_rows(self._with_ranges(chunks).withColumn("lines", lines))
             .where("sheet_row BETWEEN first_row AND last_row")
             .withColumn("row_num", F.expr("sheet_row - first_row + 1"))
         )
@@ -191,27 +180,41 @@ def _problems(parts: DataFrame) -> DataFrame:
 
 
 def _split_rows(chunks: DataFrame) -> DataFrame:
-    """One row per ``sheet_row``, with its line's ``pieces`` and, unescaped, the same as ``texts``."""
+    """One row per ``sheet_row``, with the ``pieces`` of its cells and, unescaped, their ``texts``."""
     rows = chunks.selectExpr(
         "* EXCEPT (lines)", f"posexplode_outer(split(lines, '{NEW_ROW}')) AS (line_no, line)"
     )
-    unescaped = F.when(rows["line"].contains("_x"), F.transform("pieces", sheet_lines.unescape))
+    number = F.substring_index("line", NEW_PIECE, 1)
+    pieces = F.split(F.substr("line", F.length(number) + 2), NEW_PIECE)
+    unescaped = F.when(rows["line"].contains("_x"), F.transform(pieces, sheet_lines.unescape))
     return (
-        rows.where("line_no > 0")
-        .selectExpr(
-            "*",
-            f"try_cast(substring_index(line, '{NEW_PIECE}', 1) AS bigint) AS sheet_row",
-            f"split(line, '{NEW_PIECE}') AS pieces",
-        )
-        .withColumn("texts", F.coalesce(unescaped, "pieces"))
+        computed_once(rows.where("line_no > 0").withColumn("texts", unescaped), "pieces", pieces)
+        .withColumn("texts", F.coalesce("texts", "pieces"))
+        .withColumn("sheet_row", number.try_cast("bigint"))
     )
 
 
+def _cell_text(number: int | str, keys: str, key: str) -> str:
+    """SQL for the text after the piece that has a key, if the column lies in the used range."""
+    # Texts have the odd places. Setting the lowest bit leaves the -1 of a missing key as it is.
+    text = f"get(texts, (int(array_position({keys}, {key})) - 1) | 1)"
+    return f"CASE WHEN {number} BETWEEN first_column AND last_column THEN {text} END"
+
+
+def _with_overflow(rows: DataFrame) -> DataFrame:
+    numbers = F.transform("pieces", lambda piece, n: F.when(n % 2 == 0, address_column(piece)))
+    width = "least(coalesce(array_max(column_nos), 0), last_column)"
+    text = f"nullif({_cell_text('n', 'column_nos', 'n')}, '')"
+    texts = f"transform(sequence({len(CELLS) + 1}, {width}), n -> {text})"
+    numbered = rows.withColumn("column_nos", F.when(rows["last_column"] > len(CELLS), numbers))
+    return numbered.withColumn(OVERFLOW, F.expr(f"if({width} > {len(CELLS)}, {texts}, NULL)"))
+
+
 def _split_cells(rows: DataFrame) -> DataFrame:
     """One row per cell, empty ones too, with ``letters``, ``column_no`` and ``cell_text``."""
     return (
         rows.selectExpr("*", "posexplode_outer(texts) AS (piece_no, cell_text)")
-        .where("piece_no > 0 AND piece_no % 2 = 0")
+        .where("piece_no % 2 = 1")
         .withColumn("letters", sheet_lines.letters_in(F.expr("get(pieces, piece_no - 1)")))
         .withColumn("column_no", address_column("letters"))
     )

@@ -14,7 +14,7 @@ A store has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import deepcopy
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -133,6 +133,21 @@ class Change(Store):
         self.replace(table, rows)
         return observation.get["n_rows"]
 
+    def split(self, rows: DataFrame, test: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace two tables in one pass: the first by the rows that pass a test, the second by the
+        others. ``columns`` names the tables and the columns of each.
+        """
+        folder = self._new_folder("-".join(columns))
+        rows.withColumn("passed", test).write.parquet(
+            f"{self.location}/{folder}", partitionBy="passed"
+        )
+        written = Location(self.spark, f"{self.location}/{folder}").child_names()
+        for (table, names), part in zip(columns.items(), ["passed=true", "passed=false"]):
+            self._state["tables"][table] = {
+                "schema": rows.select(*names).schema.jsonValue(),
+                "folders": {_UNSLICED: [f"{folder}/{part}"] if part in written else []},
+            }
+
     def append(self, table: str, rows: DataFrame, slice_by: Column | None = None) -> None:
         """Add ``rows`` to the table."""
         for key, folder in self._write(table, rows, slice_by).items():

@@ -9,7 +9,7 @@ from sheetmill.functions.periods import day_slice
 from sheetmill.jobs.ingest import PROBLEMS
 from sheetmill.jobs.payroll import PAYROLL, QUARANTINE
 from sheetmill.operators.dedupe import keep_first
-from sheetmill.operators.records import convert_dates, find_records
+from sheetmill.operators.records import convert_keeping_texts, find_records
 from sheetmill.operators.spells import expand_spells
 from sheetmill.schemas import PERIOD, PERSON, RECORD
 from sheetmill.sources.archives import unpack_archives
@@ -50,9 +50,8 @@ def maintain_payroll(
     def update(change: Change, batch: DataFrame) -> None:
         workbooks = Workbooks(unpack_archives(batch))
         change.append(GRID, workbooks.grid())
-        records = find_records(change.written(GRID))
-        texts = {"dob_text": records["dob"], "work_date_text": records["work_date"]}
-        change.merge(PAYROLL, convert_dates(records.withColumns(texts)), day_slice(), keep_earliest)
+        records = convert_keeping_texts(find_records(change.written(GRID)))
+        change.merge(PAYROLL, records, day_slice(), keep_earliest)
         change.append(PROBLEMS, workbooks.problems())
 
     return maintain(archives, output, update, interval)

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheetmill.jobs.updates import correct_ledger, delivery_slice, refresh_sheets
 from sheetmill.operators.dedupe import keep_first
+from sheetmill.operators.partitioning import join_nulls_equal
 from sheetmill.operators.records import convert_dates, find_records
 from sheetmill.schemas import DELIVERED_SHEET
 from sheetmill.storage.store import Change, with_slices
@@ -51,7 +52,7 @@ def _release_records(change: Change, batch: DataFrame) -> DataFrame:
 
     rows, slices = with_slices(rows, delivery_slice())
     sheets = rows.select(*DELIVERED_SHEET).distinct()
-    earlier = change.read(RECEIVED, slices).join(sheets, list(DELIVERED_SHEET), "left_semi")
+    earlier = join_nulls_equal(change.read(RECEIVED, slices), sheets, DELIVERED_SHEET, "left_semi")
     change.append(RECEIVED, rows.join(earlier, _FEED_ROW, "left_anti"), delivery_slice())
     known_now = _records(earlier.unionByName(change.written(RECEIVED)))
     return known_now.join(_records(earlier), [*_FEED_ROW, "layout"], "left_anti")

@@ -35,6 +35,7 @@ STATEMENTS = {
     ingest.workbook_file_listing: ingest_sql.FILE_INVENTORY,
     audits.file_name_parse: audits_sql.PARSED_NAMES,
     audits.misfiled_records: audits_sql.MISFILED_RECORDS,
+    audits.stranded_records: audits_sql.STRANDED_RECORDS,
     audits.missing_sheets: audits_sql.MISSING_SHEETS,
     audits.serial_date_conversion: audits_sql.SERIAL_TEXTS,
     audits.full_name_split: audits_sql.NAME_SPLITS,
@@ -55,6 +56,7 @@ STATEMENTS = {
     ledger.fortnight_pay_totals: ledger_sql.PAY_TOTALS,
     ledger.dense_period_counts: ledger_sql.ALL_PERIOD_COUNTS,
     ledger.rate_outliers: ledger_sql.RATE_OUTLIERS,
+    ledger.roster_rate_mismatches: ledger_sql.RATE_MISMATCHES,
     ledger.workbook_overlap_groups: ledger_sql.WORKBOOK_GROUPS,
     ledger.ledger_to_layout_rows: ledger_sql.PRINTED_SHEETS,
     ledger.ledger_sorted_export: ledger_sql.RANKED_LEDGER,
