@@ -11,7 +11,9 @@ from sheetmill.jobs import exports, ingest, payroll, updates
 from sheetmill.operators.categories import DEFAULT_SEED, standard_codes
 from sheetmill.plans.catalog import named_queries
 from sheetmill.session import cluster_session, local_session
+from sheetmill.sources.files import watch_files
 from sheetmill.sources.tables import read_as
+from sheetmill.streaming import arrivals
 
 _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on a date that is no serial"},
@@ -19,6 +21,7 @@ _OPTIONS = {
     "--codes": {"help": "a Parquet table of code lists (the standard ones)"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "for drawing the categories"},
     "--ledger": {"help": "a Parquet ledger to start from (the one in the store)"},
+    "--interval": {"help": "keep looking for new files, such as every '1 minute' (look once)"},
     "--output": {"help": "a new folder for the result as Parquet (show the first rows)"},
 }
 
@@ -27,6 +30,16 @@ def _show_sorted(spark: SparkSession, location: str, output: str) -> None:
     payroll.archives_to_sorted_payroll(spark, location, output).show()
 
 
+def _watch_folder(spark: SparkSession, location: str, output: str, interval: str | None) -> None:
+    files = watch_files(spark, location, "*.xlsx")
+    arrivals.ingest_workbooks(files, output, interval).awaitTermination()
+
+
+def _watch_archives(spark: SparkSession, location: str, output: str, interval: str | None) -> None:
+    archives = watch_files(spark, location, "*.zip").withColumnRenamed("filepath", "archive_path")
+    arrivals.maintain_payroll(archives, output, interval).awaitTermination()
+
+
 def _merge(spark: SparkSession, feed: str, output: str, ledger: str | None) -> None:
     if ledger:
         updates.import_ledger(read_as(spark, ledger, "pay_ledger"), output)
@@ -52,9 +65,11 @@ _COMMANDS = {
     "ingest": (ingest.ingest_archives, "location output", "zip archives to the raw grid"),
     "ingest-folder": (ingest.ingest_folder, "location output", "loose workbooks to the raw grid"),
     "ingest-new": (ingest.ingest_new_files, "location output", "add new workbooks to the raw grid"),
+    "watch": (_watch_archives, "location output --interval", "keep the payroll table current"),
+    "watch-folder": (_watch_folder, "location output --interval", "keep the raw grid current"),
     "normalise": (payroll.build_payroll, "grid_location output", "raw grid to the payroll table"),
     "count": (payroll.count_payroll, "grid_location", "print the size of the payroll table"),
-    "validate": (payroll.validate_records, "grid_location output --strict", "set bad records aside"),
+    "validate": (payroll.validate_records, "grid_location output --strict", "quarantine faults"),
     "publish": (payroll.publish_payroll, "grid_location output", "payroll by unit and year"),
     "merge": (_merge, "feed output --ledger", "apply resent sheets to a stored ledger"),
     "export": (_export, "location output --codes --as-of --seed", "JSON lines to zipped workbooks"),
@@ -81,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, cores, verbose = (arguments.pop(name) for name in ("job", "local", "verbose"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("sheetmill").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or (local_session(cores) if cores else cluster_session())
+    spark = local_session(cores) if cores else cluster_session()
     if verbose:
         spark.sparkContext.setLogLevel("INFO")
     job(spark, **arguments)

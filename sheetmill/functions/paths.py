@@ -56,6 +56,11 @@ def path_is_extra(path: ColumnOrName) -> Column:
     return F.when(base_name(path).rlike(_STANDARD_NAME), column(path).endswith(EXTRA_SUFFIX))
 
 
+def yearly_workbook(path: ColumnOrName) -> Column:
+    """The path of the workbook that a supplement belongs to; any other path stays."""
+    return F.regexp_replace(path, rf"{re.escape(EXTRA_SUFFIX)}\z", WORKBOOK_SUFFIX)
+
+
 def sheet_fortnight(sheet: ColumnOrName, unit: ColumnOrName) -> Column:
     """The fortnight in a sheet name that follows the unit's template, else null."""
     sheet, unit = column(sheet), column(unit)

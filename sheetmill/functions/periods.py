@@ -59,8 +59,9 @@ def period_slice(year: Column, fortnight: Column) -> Column:
     """The slice of a stored table that holds a period; 0 if the period is unknown.
 
     Corrections concern recent periods, so a table sliced by period is rewritten only in part.
+    Centuries share their slices, which bounds their number however wild the dates.
     """
-    return F.coalesce(year * 100 + fortnight - fortnight % FORTNIGHTS_PER_SLICE, F.lit(0))
+    return F.coalesce(year % 100 * 100 + fortnight - fortnight % FORTNIGHTS_PER_SLICE, F.lit(0))
 
 
 def day_slice(day: ColumnOrName = "work_date") -> Column:

@@ -1,6 +1,5 @@
 """Exports of rosters and ledgers: as workbooks, as zip archives of them and as sorted files."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -27,8 +26,6 @@ from sheetmill.sources.workbooks import Workbooks
 from sheetmill.storage.scratch import checkpoint
 from sheetmill.storage.store import Change, Store
 
-log = logging.getLogger(__name__)
-
 WORKBOOKS = "workbooks"
 MANIFEST = "manifest"
 ARCHIVES = "archives"
@@ -85,8 +82,7 @@ def reissue_workbooks(ledger: DataFrame, output: str) -> DataFrame:
     )
     with Store(ledger.sparkSession, output).begin() as change:
         sheets = checkpoint(read_back(_write(change, rows, ["work_date", *PERSON])))
-        if n_sheets := change.replace_counted(MISMATCHES, sheets.where("data_rows != records")):
-            log.warning("%d sheets lose rows when read: %s", n_sheets, change.folder(MISMATCHES))
+        change.set_aside(MISMATCHES, sheets.where("data_rows != records"), "sheets lose rows")
     return sheets
 
 
@@ -117,8 +113,7 @@ def read_back(manifest: DataFrame) -> DataFrame:
 
 def _write_spells(change: Change, spells: DataFrame, as_of: date | None) -> DataFrame:
     has_layout = spells["unit"].isin(*UNITS).eqNullSafe(True)
-    if n_spells := change.replace_counted(UNKNOWN_UNITS, spells.where(~has_layout)):
-        log.warning("%d spells have no known unit: %s", n_spells, change.folder(UNKNOWN_UNITS))
+    change.set_aside(UNKNOWN_UNITS, spells.where(~has_layout), "spells have no known unit")
     days = expand_spells(spells.where(has_layout), as_of)
     return _write(change, days, ["department", "spell_id", "work_date"], all_periods=True)
 

@@ -42,8 +42,7 @@ def ingest_folder(spark: SparkSession, location: str, output: str) -> DataFrame:
 def _store_grid(workbooks: Workbooks, store: Store) -> DataFrame:
     with store.begin() as change:
         change.replace(GRID, workbooks.grid())
-        if n_problems := change.replace_counted(PROBLEMS, workbooks.problems()):
-            log.warning("%d files were skipped or cut short: %s", n_problems, change.folder(PROBLEMS))
+        change.set_aside(PROBLEMS, workbooks.problems(), "files were skipped or cut short")
     return store.read(GRID)
 
 
@@ -59,13 +58,12 @@ def report_problems(spark: SparkSession, archives: str, folder: str, output: str
     )
     store = Store(spark, output)
     with store.begin() as change:
-        n_problems = change.replace_counted(PROBLEMS, from_archives.unionByName(from_files))
-    log.info("%d files have a problem", n_problems)
+        change.set_aside(PROBLEMS, from_archives.unionByName(from_files), "files have a problem")
     return store.read(PROBLEMS)
 
 
 def ingest_new_files(spark: SparkSession, location: str, output: str) -> DataFrame:
-    """Add the workbooks that no earlier run has finished to the stored grid, and return the grid."""
+    """Add the workbooks that no earlier run has finished to the stored grid, and return it."""
     for committed in ingest_in_batches(spark, location, output):
         log.info("committed version %d of %s", committed.version, committed.location)
     return Store(spark, output).read(GRID)

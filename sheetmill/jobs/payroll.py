@@ -37,7 +37,7 @@ class UnusableDateError(ValueError):
 
 
 def build_payroll(spark: SparkSession, grid_location: str, output: str) -> DataFrame:
-    """Store the payroll table of a grid, and log its size and how many of its dates are unusable."""
+    """Store the payroll table of a grid, and log its size and its unusable dates."""
     kept, figures = observed(
         convert_keeping_texts(first_records(find_records(read_grid(spark, grid_location)))),
         n_rows=F.count("*"),

@@ -1,7 +1,5 @@
 """Reading, enriching and writing rosters as JSON lines."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,22 +7,17 @@ from sheetmill.functions.numbers import is_finite
 from sheetmill.jobs.payroll import QUARANTINE
 from sheetmill.layouts import printed_name
 from sheetmill.operators.categories import DEFAULT_SEED, draw_categories
-from sheetmill.sources.rosters import broken_lines, parse_lines, read_lines
-from sheetmill.storage.scratch import checkpoint
+from sheetmill.sources.rosters import parse_lines, read_lines, separate_broken
 from sheetmill.storage.store import Change, Store
 
-log = logging.getLogger(__name__)
-
 ENRICHED_LINES = "enriched_lines"
 ROSTER_JSON = "roster_json"
 
 
 def load_roster(spark: SparkSession, location: str, output: str) -> DataFrame:
     """The typed lines of some JSON-lines rosters. Broken lines are stored in a quarantine."""
-    lines = read_lines(spark, location)
     with Store(spark, output).begin() as change:
-        _quarantine_broken(change, lines)
-    return parse_lines(lines).drop("line_text", "members")
+        return _without_broken(change, parse_lines(read_lines(spark, location)))
 
 
 def enrich_roster(
@@ -37,16 +30,15 @@ def enrich_roster(
 
 def store_enriched(change: Change, lines: DataFrame, codes: DataFrame, seed: int) -> DataFrame:
     """Write the enriched and the broken lines, and return the enriched ones with typed fields."""
-    _quarantine_broken(change, lines)
-    enriched = draw_categories(parse_lines(lines), codes, seed)
-    enriched = checkpoint(enriched.drop("line_text", "members"))
+    enriched = _without_broken(change, draw_categories(parse_lines(lines), codes, seed))
     enriched.select("enriched_line").write.text(change.replace_folder(ENRICHED_LINES))
     return enriched
 
 
-def _quarantine_broken(change: Change, lines: DataFrame) -> None:
-    if n_broken := change.replace_counted(QUARANTINE, broken_lines(lines)):
-        log.warning("%d lines are no JSON object: %s", n_broken, change.folder(QUARANTINE))
+def _without_broken(change: Change, parsed: DataFrame) -> DataFrame:
+    objects, broken = separate_broken(parsed)
+    change.set_aside(QUARANTINE, broken, "lines are no JSON object")
+    return objects
 
 
 def export_roster(roster: DataFrame, output: str) -> DataFrame:

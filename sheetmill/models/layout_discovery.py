@@ -64,7 +64,7 @@ def discover_layouts(dumps: DataFrame, registry: DataFrame, min_sheets: int = 3)
             "status",
             F.coalesce("layout", new_layout.cast("int")).alias("layout"),
             "column_no",
-            switch(field, {name: printed_name(name) for name in PLACED_FIELDS}).alias("header_text"),
+            switch(field, {f: printed_name(f) for f in PLACED_FIELDS}).alias("header_text"),
             field.alias("field_name"),
             "n_sheets",
             "n_data_rows",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.layouts import EMPLOYMENT_TYPES
-from sheetmill.models.trees import train_and_store
+from sheetmill.models.trees import Classifier, train_and_store
 from sheetmill.schemas import CELLS, ROW
 from sheetmill.storage.scratch import checkpoint
 from sheetmill.storage.store import Store
@@ -31,10 +31,13 @@ def with_features(grid: DataFrame) -> DataFrame:
 
 def classify_row_kinds(grid: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     """Learn from the labelled rows, store the model, and predict the kind of every row with it."""
-    labelled = with_features(grid.join(labels, list(ROW))).selectExpr(
-        "features", "row_kind AS label", "held_out"
-    )
+    labelled = with_features(grid.join(labels, list(ROW)))
+    examples = checkpoint(labelled.selectExpr("features", "row_kind AS label", "held_out"))
     with Store(grid.sparkSession, output).begin() as change:
-        model = train_and_store(change, checkpoint(labelled), TREE_DEPTH)
+        return predict_row_kinds(grid, train_and_store(change, examples, TREE_DEPTH))
+
+
+def predict_row_kinds(grid: DataFrame, model: Classifier) -> DataFrame:
+    """The ``predicted_kind`` of every row of any grid, and the model's ``confidence`` in it."""
     scored = model.predict(with_features(grid))
     return scored.selectExpr(*ROW, "predicted AS predicted_kind", "confidence")

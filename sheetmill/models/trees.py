@@ -43,7 +43,6 @@ class Classifier:
         if not labels:
             return cls(labels, None)
         class_no = F.array_position(F.lit(labels), weighted["label"]) - 1
-        coded = weighted.withColumns({"vector": array_to_vector(F.col("features")), "class": class_no})
         learner = DecisionTreeClassifier(
             featuresCol="vector",
             labelCol="class",
@@ -54,12 +53,13 @@ class Classifier:
             impurity="entropy",
             seed=0,
         )
-        return cls(labels, learner.fit(coded))
+        return cls(labels, learner.fit(_with_vector(weighted).withColumn("class", class_no)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
         labels = json.loads(Location(spark, f"{folder}/labels.json").read_text())
-        return cls(labels, DecisionTreeClassificationModel.load(f"{folder}/tree") if labels else None)
+        tree = DecisionTreeClassificationModel.load(f"{folder}/tree") if labels else None
+        return cls(labels, tree)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         if self.tree:
@@ -70,7 +70,7 @@ class Classifier:
         """Add the ``predicted`` label and its share of the leaf's examples, ``confidence``."""
         if self.tree is None:
             return rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
-        scored = self.tree.transform(rows.withColumn("vector", array_to_vector(F.col("features"))))
+        scored = self.tree.transform(_with_vector(rows))
         class_no = F.expr("int(array_position(shares, array_max(shares))) - 1")
         return scored.withColumn("shares", vector_to_array(scored["probability"])).select(
             *rows.columns,
@@ -79,6 +79,10 @@ class Classifier:
         )
 
 
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("vector", array_to_vector(rows["features"]))
+
+
 def train_and_store(change: Change, labelled: DataFrame, depth: int) -> Classifier:
     """Train on the rows that are not ``held_out``, and store the model and its accuracy per label.
 

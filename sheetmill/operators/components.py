@@ -9,7 +9,7 @@ so the passes are few and each is cheaper than the one before.
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.operators.partitioning import join_nulls_equal
@@ -36,7 +36,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def with_cluster(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add the smallest node of each row's component, ``cluster``, and its rows, ``cluster_size``."""
+    """Add ``cluster``, the smallest node of each row's component, and ``cluster_size``."""
     labelled = checkpoint(with_component(rows, node, edges))
     clusters = labelled.groupBy("component").agg(
         F.min(node).alias("cluster"), F.count("*").alias("cluster_size")
@@ -45,7 +45,7 @@ def with_cluster(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _label_nodes(edges: DataFrame) -> DataFrame:
-    """For each ``member`` with an edge, the ``label`` of its component, which is one of its nodes."""
+    """For each ``member`` with an edge, the ``label`` of its component: one of its nodes."""
     passes = []
     while True:
         edges, measured = checkpoint_measured(_simplified(edges), edges=F.count("*"))
@@ -67,7 +67,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     better_end = F.when(priority("node") < priority("other"), edges["node"])
@@ -97,7 +97,7 @@ def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node, other in zip(*batch.to_pydict().values()):
             parents[root(other)] = root(node)
     if parents:
-        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=batch.schema)
+        yield pa.record_batch([list(parents), list(map(root, parents))], schema=batch.schema)
 
 
 ship_with_tasks(__name__)

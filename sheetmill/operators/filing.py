@@ -44,7 +44,7 @@ def parse_names(grid: DataFrame) -> DataFrame:
 
 
 def find_misfiled(grid: DataFrame) -> DataFrame:
-    """Records whose date lies outside their sheet's period; ``periods_late`` is negative if early."""
+    """Records dated outside their sheet's period; ``periods_late`` is negative if early."""
     dated = computed_once(find_records(grid), "work_date", serial_to_date("work_date"))
     late = f"{FORTNIGHTS_PER_YEAR} * (file_year - pay_year) + sheet_fortnight - fortnight"
     periods = with_named_period(dated).withColumns(period_columns())
@@ -83,8 +83,8 @@ def sheets_with_yield(grid: DataFrame) -> DataFrame:
     It has if a layout's last type marker is not above its first header, which needs no join.
     """
     yields = [
-        first_header <= F.max(F.when(has_type_marker(layout), grid["row_num"]))
-        for layout, first_header in zip(LAYOUTS, first_header_rows().values())
+        fold(header_row) <= F.max(F.when(has_type_marker(layout), grid["row_num"]))
+        for layout, (fold, header_row) in zip(LAYOUTS, first_header_rows().values())
     ]
     typed = grid.withColumn("header_type", header_layout(grid))
     return typed.groupBy(*SHEET).agg(F.greatest(F.lit(False), *yields).alias("has_records"))
@@ -95,10 +95,9 @@ def find_missing_sheets(grid: DataFrame) -> DataFrame:
 
     ``in_extra`` tells whether the workbook's ``_extra`` supplement has records for the fortnight.
     """
-    yearly_path = F.regexp_replace("filepath", rf"\Q{paths.EXTRA_SUFFIX}\E\z", paths.WORKBOOK_SUFFIX)
     is_expected = F.col("sheet") == paths.sheet_name("unit", "sheet_fortnight")
     sheets = with_named_period(sheets_with_yield(grid)).select(
-        yearly_path.alias("filepath"),
+        paths.yearly_workbook("filepath").alias("filepath"),
         "unit",
         "has_records",
         paths.path_is_extra("filepath").alias("is_extra"),

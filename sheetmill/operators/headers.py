@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions.cells import row_text
 from sheetmill.functions.columns import ColumnOrName, column, first_match
 from sheetmill.layouts import LAYOUTS
-from sheetmill.operators.partitioning import running, with_sheet_totals
+from sheetmill.operators.partitioning import Folds, running, with_totals
 from sheetmill.schemas import CELLS, ROW, SHEET
 
 # The lenient header test reads this many cells and spells an empty one like this.
@@ -52,13 +52,11 @@ def detect_headers(grid: DataFrame) -> DataFrame:
     return texts.withColumn("header_type", matching_layout("header_text"))
 
 
-def first_header_rows() -> dict[str, Column]:
+def first_header_rows() -> Folds:
     """Aggregates over a sheet with ``header_type``: where each layout's first header lies."""
     return {
-        f"first_header_{layout.number}": F.expr(
-            f"min(CASE header_type WHEN {layout.number} THEN row_num END)"
-        )
-        for layout in LAYOUTS
+        f"first_header_{number}": (F.min, F.expr(f"if(header_type = {number}, row_num, NULL)"))
+        for number in (layout.number for layout in LAYOUTS)
     }
 
 
@@ -92,8 +90,8 @@ def summarise_headers(grid: DataFrame) -> DataFrame:
 
     The shape is 'none', 'single', 'repeated' (several headers of one layout) or 'mixed'.
     """
-    first_header = F.expr("min(CASE WHEN header_type IS NOT NULL THEN row_num END)")
-    rows = with_sheet_totals(detect_headers(grid), SHEET, {"first_header_row": first_header})
+    first_header = (F.min, F.expr("if(header_type IS NULL, NULL, row_num)"))
+    rows = with_totals(detect_headers(grid), SHEET, {"first_header_row": first_header})
     n_headers = F.count("header_type")
     shape = (
         F.when(n_headers == 0, "none")

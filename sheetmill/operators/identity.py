@@ -22,7 +22,7 @@ def cluster_people(roster: DataFrame) -> DataFrame:
     edges = (
         edges_by_shared_key(spells, ["name", "dob"])
         .unionByName(edges_by_shared_key(midnights, ["name", "midnight"]))
-        .unionByName(edges_by_shared_key(_patterns(spellings), ["dob", "gap", "before", "after"]))
+        .unionByName(edges_by_shared_key(_patterns(spellings), ["dob", "gap", "rest"]))
     )
     clustered = with_cluster(roster.select("spell_id"), "spell_id", edges)
     return clustered.withColumnRenamed("cluster", "person_id")
@@ -31,7 +31,7 @@ def cluster_people(roster: DataFrame) -> DataFrame:
 def _patterns(spellings: DataFrame) -> DataFrame:
     """Each name with a gap at every place, standing for one character or for none.
 
-    The texts on both sides of the gap are hashed, which keeps the rows small for any name.
+    The rest of the name is reduced to a digest, which keeps the rows small however long it is.
     """
     return (
         spread(spellings, "node")
@@ -40,7 +40,6 @@ def _patterns(spellings: DataFrame) -> DataFrame:
             "node",
             "dob",
             "int(step div 2) AS gap",
-            "xxhash64(left(name, gap)) AS before",
-            "xxhash64(substr(name, gap + 1 + step % 2)) AS after",
+            "md5(left(name, gap) || substr(name, gap + 1 + step % 2)) AS rest",
         )
     )

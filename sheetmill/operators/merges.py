@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.operators.dedupe import keep_first
-from sheetmill.operators.partitioning import join_nulls_equal, running, with_sheet_totals
+from sheetmill.operators.partitioning import join_nulls_equal, running, with_totals
 from sheetmill.operators.records import find_records
 from sheetmill.schemas import DELIVERED_SHEET, LEDGER, PERSON_DAY, RECORD, ROW, SHEET, TERMS
 from sheetmill.storage.scratch import checkpoint
@@ -60,7 +60,7 @@ def replace_sheets(stored: DataFrame, feed: DataFrame) -> DataFrame:
     resent = feed.select(*SHEET).distinct()
     untouched = join_nulls_equal(stored.where("delivery_id IS NULL"), resent, SHEET, "left_anti")
     versions = stored.where("delivery_id IS NOT NULL").unionByName(feed, allowMissingColumns=True)
-    newest = with_sheet_totals(versions, SHEET, {"newest": F.max("delivery_id")})
+    newest = with_totals(versions, SHEET, {"newest": (F.max, "delivery_id")})
     rows = keep_first(newest.where("delivery_id = newest"), ROW, ["delivery_id"])
     return untouched.unionByName(rows.select(*stored.columns))
 

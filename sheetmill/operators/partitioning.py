@@ -15,7 +15,8 @@ MAX_SALTS = 65_536
 LANE_ROWS = 256
 BROADCAST_BYTES = 32 << 20
 
-Fold = Callable[[ColumnOrName], Column]
+# New columns by name, each with F.sum, F.min or F.max and the value that this folds.
+Folds = Mapping[str, tuple[Callable[[ColumnOrName], Column], ColumnOrName]]
 
 
 def band_of(position: str = "row_num") -> Column:
@@ -75,41 +76,42 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     lanes = F.coalesce("lanes", F.lit(1))
 
     def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-        placed = join_nulls_equal(rows, busy, keys, "left").select(*rows.columns, lane.alias("lane"))
-        return spread(placed, *keys, "lane")
+        placed = join_nulls_equal(rows, busy, keys, "left").withColumn("lane", lane)
+        return spread(placed.drop("lanes"), *keys, "lane")
 
     repeated = in_lanes(left, F.explode(F.sequence(F.lit(0), lanes - 1)))
     dealt = in_lanes(right, F.pmod(F.hash(*right.columns), lanes))
     return repeated.join(dealt, [*keys, "lane"]).drop("lane")
 
 
-def with_sheet_totals(
-    rows: DataFrame, sheet_key: Sequence[str], totals: Mapping[str, Column]
+def with_totals(
+    rows: DataFrame, group: Sequence[str], folds: Folds, position: str = "row_num"
 ) -> DataFrame:
-    """Give every row some aggregates over its whole sheet, without sorting or gathering the sheet.
+    """Give every row some aggregates over its whole group, without sorting or gathering the group.
 
-    The join is salted by band, and a sheet's totals are repeated only for the bands it has: once
-    for an ordinary sheet, many times for a huge one.
+    The join is salted by the band of ``position``, and a group's totals are repeated only for the
+    salts it has: once for an ordinary sheet, many times for a huge one. Keys must not be null.
     """
-    salted = rows.withColumn("salt", F.pmod(band_of(), F.lit(MAX_SALTS)))
-    per_sheet = salted.groupBy(*sheet_key).agg(
-        *[total.alias(name) for name, total in totals.items()],
-        F.expr("explode(sequence(min(salt), max(salt))) AS salt"),
+    salted = rows.withColumn("salt", F.pmod(band_of(position), F.lit(MAX_SALTS)))
+    all_salts = Window.partitionBy(*group)
+    totals = (
+        salted.groupBy(*group, "salt")
+        .agg(*[fold(value).alias(name) for name, (fold, value) in folds.items()])
+        .withColumns({name: fold(name).over(all_salts) for name, (fold, _) in folds.items()})
     )
-    return salted.join(per_sheet.hint("shuffle_hash"), [*sheet_key, "salt"]).drop("salt")
+    return salted.join(totals.hint("shuffle_hash"), [*group, "salt"]).select(*rows.columns, *folds)
 
 
 def running(
     rows: DataFrame,
     group: Sequence[str],
     order: str,
-    folds: Mapping[str, tuple[Fold, ColumnOrName]],
+    folds: Folds,
     band: Column | None = None,
     include_current: bool = True,
 ) -> DataFrame:
     """Add running aggregates within each group, without giving a whole group to one task.
 
-    ``folds`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and the value it folds.
     ``band`` must never decrease along ``order``; by default ``order`` is an integer that is cut
     into even bands. Each band is folded on its own, starting from one extra row that carries the
     total of the group's earlier bands.

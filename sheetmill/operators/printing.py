@@ -25,7 +25,7 @@ def printed_text(field: str) -> Column:
 
 
 def in_layout_order(value_of: Callable[[str], Column]) -> dict[str, Column]:
-    """For each grid column, the value of the field that the layout of a row's ``unit`` has there."""
+    """For each grid column, the value of the field that a row's ``unit`` keeps there."""
     by_cell = {}
     for layout in LAYOUTS:
         for field, cell in layout.cells.items():

@@ -38,7 +38,7 @@ def check_records(records: DataFrame) -> DataFrame:
 
 
 def count_unusable_dates() -> Column:
-    """An aggregate over typed records with their texts: the filled date cells that are no serial."""
+    """An aggregate over typed records with their texts: filled date cells that are no serial."""
     return F.expr(" + ".join(f"count({field}_text) - count({field})" for field in DATE_FIELDS))
 
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmill.operators.partitioning import join_nulls_equal, running
+from sheetmill.operators.partitioning import band_of, join_nulls_equal, running, with_totals
 from sheetmill.storage.scratch import checkpoint
 
 # The largest group that one task numbers on its own.
@@ -36,15 +36,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 def rank_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """As :func:`number_rows`, but equal rows share the number of the first of them."""
-    numbered = number_rows(rows, order, "row_no")
+    numbered = number_rows(rows, order, "row_no").withColumn("band", band_of("row_no"))
     ties = (
         numbered.groupBy(*order)
         .agg(F.min("row_no").alias("tie_start"), F.max("row_no").alias("tie_end"))
         .where("tie_start < tie_end")
-        .drop("tie_end")
+        .withColumn("band", F.explode(F.sequence(band_of("tie_start"), band_of("tie_end"))))
     )
     return (
-        join_nulls_equal(numbered, ties, order, "left")
+        join_nulls_equal(numbered, ties, [*order, "band"], "left")
         .orderBy("row_no")
         .select(*rows.columns, F.coalesce("tie_start", "row_no").alias(name))
     )
@@ -63,10 +63,9 @@ def number_within(
         return rows.withColumn(name, F.row_number().over(in_group).cast("bigint"))
 
     numbered = number_rows(rows, [*group, *order], "row_no")
-    starts = numbered.groupBy(*group).agg(F.min("row_no").alias("group_start"))
-    return join_nulls_equal(numbered, starts, group).selectExpr(
-        *rows.columns, f"row_no - group_start + 1 AS {name}"
-    )
+    keyed = numbered.withColumn("group_key", F.struct(*group))
+    started = with_totals(keyed, ["group_key"], {"group_start": (F.min, "row_no")}, "row_no")
+    return started.selectExpr(*rows.columns, f"row_no - group_start + 1 AS {name}")
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:

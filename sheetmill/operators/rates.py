@@ -40,7 +40,7 @@ def estimate_quantiles(ledger: DataFrame, percents: Sequence[int] = (10, 50, 90,
 
 
 def find_outliers(ledger: DataFrame, factor: float = 5) -> DataFrame:
-    """The rows whose rate is above ``factor`` times their peers' median, or below that part of it."""
+    """The rows whose rate is more than ``factor`` times above or below their peers' median."""
     rated = _with_rate(ledger)
     medians = broadcast_if_small(exact_medians(rated, PEERS, "rate", "median_rate"))
     rate, median = F.col("rate"), F.col("median_rate")
@@ -56,10 +56,11 @@ def find_rate_mismatches(
 ) -> DataFrame:
     """Per spell and paid rate, the days that were paid at another rate than the spell's own.
 
-    A day belongs to the latest of its person's spells that covers it. ``overpaid`` is the difference
-    for all hours of those days, and negative if too little was paid.
+    A day belongs to the latest of its person's spells that covers it. ``overpaid`` is the
+    difference for all hours of those days, and negative if too little was paid.
     """
-    days = _with_rate(first_copies(ledger.dropna(subset=list(PERSON_DAY)))).select(*PERSON_DAY, "rate")
+    whole_days = ledger.dropna(subset=list(PERSON_DAY))
+    days = _with_rate(first_copies(whole_days)).select(*PERSON_DAY, "rate")
     details = ["emp_start", "spell_id", "wage"]
     return (
         with_covering_span(days, employed_spans(roster, as_of), PERSON, details)

@@ -18,7 +18,7 @@ from sheetmill.functions.numbers import serial_to_date
 from sheetmill.layouts import LAST_COMMA_FIRST, LAYOUTS, Layout
 from sheetmill.operators.dedupe import keep_first
 from sheetmill.operators.headers import first_header_rows, header_layout, lenient_header_layout
-from sheetmill.operators.partitioning import with_sheet_totals
+from sheetmill.operators.partitioning import with_totals
 from sheetmill.schemas import DATE_FIELDS, DATE_TEXTS, FIELDS, LEDGER, PERSON_DAY, RECORD, SHEET
 
 
@@ -96,7 +96,7 @@ def classify_rows(
         governed = F.expr(f"{first_header} {test}")
         layouts.append(F.when(governed & has_type_marker(layout), layout.number))
     return (
-        with_sheet_totals(typed, sheet_key, first_headers)
+        with_totals(typed, sheet_key, first_headers)
         .withColumn("layouts", F.array(*layouts))
         .drop(*first_headers)
     )

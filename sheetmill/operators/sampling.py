@@ -11,7 +11,7 @@ from sheetmill.schemas import LEDGER
 def sample_workbooks(ledger: DataFrame, size: int = 25, seed: int = 42) -> DataFrame:
     """``size`` distinct rows of every workbook, each weighted by the rows it stands for.
 
-    The rows with the smallest hashes are drawn, so the order and splitting of the input don't count.
+    The rows with the smallest hashes are drawn, whatever the input's order or splitting.
     """
     rows = ledger.select(*LEDGER).distinct()
     populations = rows.groupBy("filepath").agg(F.count("*").alias("n_population"))

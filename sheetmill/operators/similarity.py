@@ -34,7 +34,7 @@ def similar_sets(
     )
     shared = checkpoint(_shared_elements(members, owners, owner, element))
     equal = owners.groupBy("set", "size").count().where("count > 1")
-    set_pairs = _similar_distinct_sets(shared, element, threshold).unionByName(
+    set_pairs = _similar_pairs(shared, element, threshold).unionByName(
         equal.selectExpr("set AS set_a", "set AS set_b", "size AS n_shared", "1D AS similarity")
     )
 
@@ -59,7 +59,7 @@ def _shared_elements(
     return shared.select("set", "size", "rarity", *element).distinct()
 
 
-def _similar_distinct_sets(shared: DataFrame, element: Sequence[str], threshold: float) -> DataFrame:
+def _similar_pairs(shared: DataFrame, element: Sequence[str], threshold: float) -> DataFrame:
     ratio = Fraction(threshold).limit_denominator(1_000_000)
 
     def reaches(part: str, whole: str) -> Column:

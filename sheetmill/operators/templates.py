@@ -42,7 +42,7 @@ def registered_headers(registry: DataFrame) -> DataFrame:
 
 
 def match_registry(grid: DataFrame, registry: DataFrame) -> DataFrame:
-    """Every row's ``cells`` and ``header_text``; registered headers get ``layout`` and ``places``."""
+    """Every row's ``cells`` and ``header_text``; known headers get ``layout`` and ``places``."""
     rows = grid.select(*ROW, row_cells(grid).alias("cells"), row_text(grid).alias("header_text"))
     fits = "header_text = concat_ws(',', printed) AND slice(cells, 1, size(printed)) = printed"
     return rows.join(registered_headers(registry), F.expr(fits), "left").drop("printed")
@@ -125,7 +125,7 @@ def _cell(field: str) -> Column:
 def _fields(
     styles: Mapping[str, Column], split: Callable[[Column, str], tuple[Column, Column]]
 ) -> list[Column]:
-    """The canonical fields. A full name in the first of ``styles`` that applies gives both names."""
+    """The canonical fields. A full name in the first style that applies gives both names."""
     fields = {field: _cell(field) for field in FIELDS}
     for side, field in enumerate(("first_name", "last_name")):
         cases = ((applies, split(_cell(style), style)[side]) for style, applies in styles.items())

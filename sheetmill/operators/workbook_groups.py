@@ -37,15 +37,15 @@ def group_workbooks(ledger: DataFrame) -> DataFrame:
 
 
 def _clique_members(ledger: DataFrame) -> DataFrame:
-    holders = (
-        ledger.dropna(subset=list(PERSON_DAY)).selectExpr(*PERSON_DAY, "filepath AS node").distinct()
-    )
+    whole_days = ledger.dropna(subset=list(PERSON_DAY))
+    holders = whole_days.selectExpr(*PERSON_DAY, "filepath AS node").distinct()
     cliques = (
         holders.groupBy(*PERSON_DAY)
         .agg(group_digest("node").alias("clique"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    return join_nulls_equal(holders, cliques, PERSON_DAY).select("clique", "size", "node").distinct()
+    members = join_nulls_equal(holders, cliques, PERSON_DAY)
+    return members.select("clique", "size", "node").distinct()
 
 
 def _pairs(members: DataFrame) -> DataFrame:

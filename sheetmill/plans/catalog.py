@@ -18,7 +18,18 @@ from sheetmill.plans import (
     updates,
 )
 
-_TOPICS = (ingest, payroll, audits, templates, ledger, updates, roster, roster_lines, streams, learning)
+_TOPICS = (
+    ingest,
+    payroll,
+    audits,
+    templates,
+    ledger,
+    updates,
+    roster,
+    roster_lines,
+    streams,
+    learning,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -32,7 +32,7 @@ def folder_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and cells per sheet after a stopped ingest, its restart, and a run with nothing to do."""
+    """Rows and cells per sheet after a stopped ingest, its restart and a run without work."""
     files, output = table_path(data_dir, "workbook_files"), new_workspace(spark, "grid")
     stopped_run = ingest.ingest_in_batches(spark, files, output, FIRST_RUN_AT, min_batches=2)
     next(stopped_run)

@@ -58,7 +58,8 @@ WITH priced AS (
     FROM {_DAYS} WHERE rate IS NOT NULL
 ), compared AS (
     SELECT *, (rate, emp_type, job_position) IS DISTINCT FROM
-        lag((rate, emp_type, job_position)) OVER (PARTITION BY {PERSON} ORDER BY work_date) AS is_new
+        lag((rate, emp_type, job_position)) OVER (PARTITION BY {PERSON} ORDER BY work_date)
+        AS is_new
     FROM priced
 ), numbered AS (
     SELECT *, count_if(is_new) OVER (PARTITION BY {PERSON} ORDER BY work_date) AS version
@@ -137,7 +138,7 @@ WITH numbered AS (
         'row_id': place::text,
         'first_name': first_name,
         'last_name': last_name,
-        'full_name': if(layout = 1, last_name || ', ' || first_name, first_name || ' ' || last_name),
+        'full_name': [last_name || ', ' || first_name, first_name || ' ' || last_name][layout],
         'dob': (dob - DATE '1899-12-30')::text,
         'emp_start': (emp_start - DATE '1899-12-30')::text,
         'work_date': (work_date - DATE '1899-12-30')::text,

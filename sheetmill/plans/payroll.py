@@ -35,7 +35,7 @@ def archive_to_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_to_payroll_cached(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archives' lenient, sorted payroll table, from a second run that reuses the first's grid."""
+    """The archives' lenient, sorted payroll table, from a second run that reuses the grid."""
     archives, output = table_path(data_dir, "zip_archives"), new_workspace(spark, "grid")
     payroll.archives_to_sorted_payroll(spark, archives, output)
     return payroll.archives_to_sorted_payroll(spark, archives, output)

@@ -30,7 +30,8 @@ def days_of(spells: str) -> str:
 
 _DAYS = days_of("roster")
 _CALENDAR = f"""(
-    SELECT min(emp_start) + unnest(range({AS_OF} - min(emp_start) + 1))::int AS work_date FROM roster
+    SELECT min(emp_start) + unnest(range({AS_OF} - min(emp_start) + 1))::int AS work_date
+    FROM roster
 )"""
 
 SPELL_DAYS = f"""

@@ -37,7 +37,8 @@ FOLDER = "regexp_extract(filepath, '(?s)^(.*)/', 1)"
 
 def number(text: str) -> str:
     pattern = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,2})?"
-    return f"if(regexp_full_match(trim({text}, ' '), '{pattern}'), try_cast({text} AS double), NULL)"
+    is_number = f"regexp_full_match(trim({text}, ' '), '{pattern}')"
+    return f"if({is_number}, try_cast({text} AS double), NULL)"
 
 
 def serial_date(text: str, added: float = 0.5) -> str:

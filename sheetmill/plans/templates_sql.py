@@ -40,7 +40,7 @@ _REGISTRY_RECORDS = f"""(
         ON r.filepath = header.filepath AND r.sheet = header.sheet AND r.row_num >= header.row_num
     JOIN (
         SELECT layout, map_from_entries(list((field_name, column_no))) AS places
-        FROM (SELECT layout, field_name, min(column_no) AS column_no FROM sheet_layouts GROUP BY ALL)
+        FROM (SELECT layout, field_name, min(column_no) column_no FROM sheet_layouts GROUP BY ALL)
         GROUP BY layout
     ) USING (layout)
     WHERE r.row_num > header.row_num

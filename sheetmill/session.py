@@ -16,6 +16,8 @@ SETTINGS = {
     ),
     # A batch of a stream compiles more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Otherwise every stream starts Python workers and compiles classes of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression makes building a plan four times slower.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.addresses import letters_for
-from sheetmill.operators.partitioning import band_of, with_sheet_totals
+from sheetmill.operators.partitioning import band_of, with_totals
 from sheetmill.schemas import ROW, SHEET
 from sheetmill.storage.task_files import create_file
 
@@ -20,9 +20,9 @@ ROWS_PER_ROW_GROUP = 50_000
 
 
 def write_sheet_files(dumps: DataFrame, root: str) -> DataFrame:
-    """The index of ``filepath``, ``sheet`` and ``file``. Computing it writes the files to ``root``."""
-    width = F.max(F.size("cells"))
-    sheets = dumps.groupBy(*SHEET).agg(width.alias("width"), F.count("*").alias("n_rows"))
+    """The index of each sheet's ``file`` names. Computing it writes the files below ``root``."""
+    width = F.size("cells")
+    sheets = dumps.groupBy(*SHEET).agg(F.max(width).alias("width"), F.count("*").alias("n_rows"))
     rows_by_width = dict(sheets.groupBy("width").sum("n_rows").collect())
     widths = range(max(rows_by_width, default=0) + 1)
     file_counts = [rows_by_width.get(w, 0) * (w + len(ROW)) // CELLS_PER_FILE + 1 for w in widths]
@@ -43,7 +43,7 @@ def write_sheet_files(dumps: DataFrame, root: str) -> DataFrame:
 
     file_no = F.pmod(F.xxhash64(*SHEET, band_of()), F.get(F.lit(file_counts), "width"))
     return (
-        with_sheet_totals(dumps, SHEET, {"width": width})
+        with_totals(dumps, SHEET, {"width": (F.max, width)})
         .withColumn("file_no", file_no)
         .groupBy("width", "file_no")
         .applyInArrow(write_file, "filepath string, sheet string, file string")

@@ -44,7 +44,7 @@ _MANIFEST = """
 def write_workbooks(
     rows: DataFrame, root: str, order: Sequence[str], all_periods: bool = False
 ) -> DataFrame:
-    """A manifest of workbooks, which are written below ``root`` when it is computed.
+    """A manifest of workbooks. Computing it writes them below ``root``.
 
     ``rows`` has the canonical fields and ``folder``, ``unit``, ``pay_year`` and ``fortnight``. Each
     sheet's rows are sorted by ``order``, which should leave no ties, and get new row ids. With
@@ -76,7 +76,7 @@ def write_workbooks(
 
 
 def pack_archives(manifest: DataFrame, root: str) -> DataFrame:
-    """A list of zip archives, one per folder, which are written below ``root`` when it is computed."""
+    """A list of each folder's zip archives. Computing it writes them below ``root``."""
     of_folder = Window.partitionBy("folder")
     offset = F.sum("size_bytes").over(of_folder.orderBy("filepath")) - manifest["size_bytes"]
     part = F.dense_rank().over(of_folder.orderBy("archives_filled"))
@@ -105,7 +105,8 @@ def _all_sheets(rows: DataFrame) -> DataFrame:
     sheets = rows.select(*SHEET_KEY).distinct().groupBy("folder").agg(*lists)
     for name in SHEET_KEY[1:]:
         sheets = sheets.withColumn(name, F.explode(name))
-    return sheets.withColumns({"filepath": _filepath(F.lit(1)), "row_id": F.lit(0)}).drop("pay_year")
+    place = {"filepath": _filepath(part=F.lit(1)), "row_id": F.lit(0)}
+    return sheets.withColumns(place).select(*_PLACE)
 
 
 def _header_xml(layout: Layout) -> str:

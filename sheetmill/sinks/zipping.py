@@ -23,6 +23,7 @@ Rows = Iterable[dict]
 # The namespaces and content types of Office Open XML (ECMA-376).
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
+_PACKAGE = f"{_SCHEMAS}/package/2006"
 _POINTERS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _TYPES = "application/vnd.openxmlformats-"
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -68,7 +69,9 @@ def _add_sheet(package: zipfile.ZipFile, name: str, fragments: list[dict]) -> No
     fragments = [_fragment(opening.encode()), *filter(itemgetter("size"), fragments), _CLOSING]
 
     member = zipfile.ZipInfo(name)
-    member.compress_type, member.header_offset, member.CRC = zipfile.ZIP_DEFLATED, package.fp.tell(), 0
+    member.compress_type = zipfile.ZIP_DEFLATED
+    member.header_offset = package.fp.tell()
+    member.CRC = 0
     for fragment in fragments:
         # A CRC is linear, so that of two joined texts follows from theirs and a run of zeros.
         zeros = bytes(fragment["size"])
@@ -85,7 +88,7 @@ def _relationships(targets: dict[str, str]) -> str:
         f'<Relationship Id="rId{number}" Type="{_POINTERS}/{kind}" Target="{target}"/>'
         for number, (target, kind) in enumerate(targets.items(), 1)
     )
-    return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{pointers}</Relationships>'
+    return f'<Relationships xmlns="{_PACKAGE}/relationships">{pointers}</Relationships>'
 
 
 def _other_parts(sheets: dict[str, str]) -> dict[str, str]:
@@ -102,7 +105,7 @@ def _other_parts(sheets: dict[str, str]) -> dict[str, str]:
     )
     return {
         "[Content_Types].xml": (
-            f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
+            f'<Types xmlns="{_PACKAGE}/content-types">'
             f'<Default Extension="rels" ContentType="{_TYPES}package.relationships+xml"/>'
             f'<Default Extension="xml" ContentType="application/xml"/>{types}</Types>'
         ),
@@ -127,7 +130,8 @@ def assemble_workbooks(fragments: Rows, root: str) -> Rows:
                     sheets[part] = name
                     n_rows += of_sheet[-1]["row_id"]
                 for part, xml in _other_parts(sheets).items():
-                    package.writestr(zipfile.ZipInfo(part), _DECLARATION + xml, zipfile.ZIP_DEFLATED)
+                    undated = zipfile.ZipInfo(part)
+                    package.writestr(undated, _DECLARATION + xml, zipfile.ZIP_DEFLATED)
             sizes = {"n_sheets": len(sheets), "n_rows": n_rows, "size_bytes": stream.tell()}
         yield {"folder": folder, "filepath": filepath, "location": location, **sizes}
 
@@ -142,7 +146,8 @@ def pack_files(files: Rows, root: str) -> Rows:
                 member.file_size = row["size_bytes"]
                 with open_file(row["location"]) as source, archive.open(member, "w") as target:
                     shutil.copyfileobj(source, target)
-        yield {"archive_path": archive_path, "location": location, "n_members": len(archive.filelist)}
+        n_members = len(archive.filelist)
+        yield {"archive_path": archive_path, "location": location, "n_members": n_members}
 
 
 ship_with_tasks(__name__)

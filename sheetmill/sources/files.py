@@ -1,7 +1,8 @@
 """Loose files in a folder tree, as rows of ``filepath`` and ``file_bytes``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from sheetmill.functions.paths import (
     WORKBOOK_SUFFIX,
@@ -11,7 +12,7 @@ from sheetmill.functions.paths import (
     stem_of,
 )
 from sheetmill.operators.partitioning import join_nulls_equal
-from sheetmill.sources.tables import is_table, read_as
+from sheetmill.sources.tables import is_table, read_as, stream_reader
 from sheetmill.storage.filesystem import Location
 from sheetmill.storage.scratch import checkpoint
 
@@ -23,9 +24,18 @@ def find_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFr
     """
     if not Location(spark, location).exists():
         raise FileNotFoundError(location)
-    reader = spark.read.format("binaryFile")
-    found = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(str(location))
-    return found.selectExpr(
+    return _load_files(spark.read, location, pattern)
+
+
+def watch_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
+    """As :func:`find_files`, but as a stream. Files must appear whole, as they do when moved in."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _load_files(stream_reader(spark, schema), location, pattern)
+
+
+def _load_files(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
+    reader = reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return reader.load(str(folder)).selectExpr(
         "path AS filepath",
         "modificationTime AS modified_at",
         "length AS size_bytes",

@@ -8,6 +8,7 @@ from sheetmill.operators.partitioning import computed_once
 from sheetmill.operators.ranking import number_within
 from sheetmill.sources.tables import is_table, read_as
 from sheetmill.storage.filesystem import Location
+from sheetmill.storage.scratch import checkpoint
 
 # The declared schema of a roster line: its keys, and the one form that each may take.
 LINE_FIELDS = {
@@ -41,22 +42,22 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are one JSON object each, with its ``members`` and the declared fields.
+    """Add whether each line ``is_object``, the object's ``members`` and the declared fields.
 
     A field that is missing or has another form than the declared one is null.
     """
     parsed = computed_once(lines, "members", json_objects.object_members("line_text"))
     values = {key: json_objects.member_value("members", key) for key in LINE_FIELDS}
-    return (
-        parsed.where("members IS NOT NULL")
-        .withColumns(values)
-        .withColumns({key: read(F.col(key)) for key, read in LINE_FIELDS.items()})
-    )
+    typed = {key: read(F.col(key)) for key, read in LINE_FIELDS.items()}
+    return parsed.withColumns({"is_object": F.isnotnull("members"), **values}).withColumns(typed)
 
 
-def broken_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are no JSON object, unchanged."""
-    return lines.where(json_objects.object_members("line_text").isNull())
+def separate_broken(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parsed lines that are objects, without their text, and all other lines, unchanged."""
+    broken_text = F.expr("if(is_object, NULL, line_text)")
+    lines = checkpoint(parsed.drop("members").withColumn("line_text", broken_text))
+    objects = lines.where("is_object").drop("is_object", "line_text")
+    return objects, lines.where("NOT is_object").select("line_id", "source_file", "line_text")
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def string_indexes(lines: ColumnOrName) -> Column:
 
 
 def apply_strings(lines: ColumnOrName, look_up: Callable[[Column], Column]) -> Column:
-    """The lines with each reference to the string table replaced by the string at its index."""
+    """The lines with each index into the string table replaced by the string there."""
     return _replace_matches(
         column(lines),
         _SHARED,
@@ -105,18 +105,18 @@ def unescape(text: Column) -> Column:
 
 def _replace_matches(text: Column, pattern: str, replacement: Callable[[Column], Column]) -> Column:
     """Replace each match of a pattern by what a function makes of its first group."""
+
+    def piece(kept: Column, match: Column) -> Column:
+        return F.when(match.isNull(), kept).otherwise(F.concat(kept, replacement(match)))
+
     matches = F.regexp_extract_all(text, F.lit(pattern))
-    pieces = F.zip_with(
-        F.split(text, pattern),
-        matches,
-        lambda kept, match: F.when(match.isNull(), kept).otherwise(F.concat(kept, replacement(match))),
-    )
-    return F.array_join(pieces, "")
+    return F.array_join(F.zip_with(F.split(text, pattern), matches, piece), "")
 
 
 def _entity_value(entity: Column) -> Column:
     digits = F.regexp_extract(entity, "#x?(.*);", 1)
-    code = F.when(entity.startswith("&#x"), F.conv(digits, 16, 16)).otherwise(F.conv(digits, 10, 16))
+    is_hex = entity.startswith("&#x")
+    code = F.when(is_hex, F.conv(digits, 16, 16)).otherwise(F.conv(digits, 10, 16))
     byte_order_mark = F.lit("0000FEFF")
     character = F.decode(F.unhex(F.concat(byte_order_mark, F.lpad(code, 8, "0"))), "UTF-32")
     return switch(entity, _ENTITIES).otherwise(character)
@@ -132,7 +132,7 @@ def _count_on(stated: Column, first: Column) -> Column:
     return F.aggregate(
         stated,
         F.array(first - 1).cast("array<bigint>"),
-        lambda known, number: F.array_append(known, F.coalesce(number, F.element_at(known, -1) + 1)),
+        lambda known, own: F.array_append(known, F.coalesce(own, F.element_at(known, -1) + 1)),
         lambda known: F.slice(known, 2, F.size(known)),
     )
 

@@ -1,10 +1,13 @@
 """The named Parquet tables in a data folder, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from sheetmill.schemas import TABLE_SCHEMAS
 from sheetmill.storage.filesystem import Location
 
+BATCH_BYTES_PER_CORE = 512 << 20
+
 _SUFFIX = ".parquet"
 
 
@@ -32,10 +35,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not Location(spark, path).is_folder():
         # A stream watches a folder or a pattern, so a single file is given as a pattern.
         path = path.removesuffix("t") + "[t]"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(path)
+    return stream_reader(spark, TABLE_SCHEMAS[name]).parquet(path)
+
 
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in steps.
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much input a batch takes on at most, so that a backlog is committed in steps."""
-    return spark.sparkContext.defaultParallelism * (512 << 20)
+    Unlike Spark's default, it also takes a file that is weeks older than the newest one seen.
+    """
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

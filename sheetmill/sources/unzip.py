@@ -174,15 +174,15 @@ class _XmlPart:
                 self._cuts.append((offset, self._item_no))
 
     def chunks(self) -> Iterator[dict]:
-        """Well-formed documents with the items numbered from ``start`` up to, not with, ``stop``."""
+        """Well-formed documents with the items from number ``start`` to just before ``stop``."""
         head_bytes = self._cuts[0][0] if self._cuts else 0
         bounds = [(head_bytes, 1), *self._cuts[1:], (self._size, None)]
         with self._open() as stream:
             head = stream.read(head_bytes)
             for (begin, start), (end, stop) in pairwise(bounds):
                 xml = (head + stream.read(end - begin)).decode(self._encoding or "utf-8")
-                tail = "" if stop is None else self._closing_tags
-                yield {"start": start, "stop": stop, "xml": xml.lstrip("\N{BYTE ORDER MARK}") + tail}
+                xml += "" if stop is None else self._closing_tags
+                yield {"start": start, "stop": stop, "xml": xml.lstrip("\N{BYTE ORDER MARK}")}
 
 
 def _relationships(package: zipfile.ZipFile, part: str) -> dict[str, str]:

@@ -59,9 +59,7 @@ class Workbooks:
         self._parts, self._needs = checkpoint_measured(
             parts,
             measuring=F.expr("bool_or(lines IS NOT NULL AND edges IS NULL)"),
-            overflow=F.expr(
-                f"bool_or(nvl(edges.last_column > {len(CELLS)}, lines IS NOT NULL))"
-            ),
+            overflow=F.expr(f"bool_or(nvl(edges.last_column > {len(CELLS)}, lines IS NOT NULL))"),
             strings=F.bool_or("strings_apart"),
         )
         self._chunks = self._parts.where("lines IS NOT NULL").select(
@@ -128,13 +126,14 @@ class Workbooks:
         return chunks.selectExpr("* EXCEPT (edges)", "edges.*")
 
     def _with_distant_strings(self, chunks: DataFrame) -> DataFrame:
-        """Apply the string tables that were sent apart; each chunk gets just the strings it uses."""
+        """Apply the string tables that were sent apart; a chunk gets only the strings it uses."""
         strings = self._parts.select("filepath", "part_no", F.posexplode("strings")).selectExpr(
             "filepath", "int(part_no + pos) AS string_no", "col AS text"
         )
         waiting = chunks.where("strings_apart")
+        string_no = F.explode(sheet_lines.string_indexes("lines"))
         used = (
-            waiting.select(*_CHUNK, F.explode(sheet_lines.string_indexes("lines")).alias("string_no"))
+            waiting.select(*_CHUNK, string_no.alias("string_no"))
             .join(strings, ["filepath", "string_no"])
             .groupBy(*_CHUNK)
             .agg(F.expr("map_from_entries(collect_list(struct(string_no, text))) AS used"))
@@ -145,7 +144,9 @@ class Workbooks:
 
     def _rows(self) -> DataFrame:
         """Every row of every used range. A blank row is a line with nothing but its number."""
-        chunks = self._with_distant_strings(self._chunks) if self._needs["strings"] else self._chunks
+        chunks = self._chunks
+        if self._needs["strings"]:
+            chunks = self._with_distant_strings(chunks)
         first, last = "greatest(start, first_row)", "least(stop - 1, last_row)"
         covered = f"cast(if({first} <= {last}, sequence({first}, {last}), NULL) AS array<string>)"
         blank = f"array_except({covered}, regexp_extract_all(lines, '{NEW_ROW}0*([0-9]+)'))"
@@ -180,7 +181,7 @@ def _problems(parts: DataFrame) -> DataFrame:
 
 
 def _split_rows(chunks: DataFrame) -> DataFrame:
-    """One row per ``sheet_row``, with the ``pieces`` of its cells and, unescaped, their ``texts``."""
+    """One row per ``sheet_row``, with its cells' ``pieces`` and, unescaped, their ``texts``."""
     rows = chunks.selectExpr(
         "* EXCEPT (lines)", f"posexplode_outer(split(lines, '{NEW_ROW}')) AS (line_no, line)"
     )

@@ -13,6 +13,7 @@ A store has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import deepcopy
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from sheetmill.storage.filesystem import Location
 from sheetmill.storage.scratch import checkpoint_measured, observed
 
+log = logging.getLogger(__name__)
+
 _SLICE = "slice"
 _UNSLICED = "all"
 
@@ -133,9 +136,15 @@ class Change(Store):
         self.replace(table, rows)
         return observation.get["n_rows"]
 
+    def set_aside(self, table: str, rows: DataFrame, complaint: str) -> None:
+        """Make some faulty rows the whole table, and log a warning if there are any."""
+        if n_rows := self.replace_counted(table, rows):
+            log.warning("%d %s; see %s", n_rows, complaint, self.folder(table))
+
     def split(self, rows: DataFrame, test: Column, columns: Mapping[str, Sequence[str]]) -> None:
-        """Replace two tables in one pass: the first by the rows that pass a test, the second by the
-        others. ``columns`` names the tables and the columns of each.
+        """Replace two tables in one pass: one by the rows that pass a test, one by the others.
+
+        ``columns`` names the two tables, in that order, and the columns of each.
         """
         folder = self._new_folder("-".join(columns))
         rows.withColumn("passed", test).write.parquet(

@@ -15,7 +15,7 @@ from sheetmill.schemas import PERIOD, PERSON, RECORD
 from sheetmill.sources.archives import unpack_archives
 from sheetmill.sources.files import only_workbooks
 from sheetmill.sources.grids import GRID
-from sheetmill.sources.rosters import broken_lines, parse_lines
+from sheetmill.sources.rosters import parse_lines, separate_broken
 from sheetmill.sources.workbooks import Workbooks
 from sheetmill.storage.store import Change
 from sheetmill.streaming.runner import maintain
@@ -60,11 +60,12 @@ def maintain_payroll(
 def expand_rosters(
     lines: DataFrame, output: str, as_of: date | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the daily rows of arriving roster lines to a table, and broken lines to a quarantine."""
+    """Append the days of arriving roster lines to a table, and broken lines to a quarantine."""
 
     def update(change: Change, batch: DataFrame) -> None:
-        days = expand_spells(parse_lines(batch), as_of)
+        spells, broken = separate_broken(parse_lines(batch))
+        days = expand_spells(spells, as_of)
         change.append(DAYS, days.select("line_id", "work_date", *PERSON, "hourly_rate", *PERIOD))
-        change.append(QUARANTINE, broken_lines(batch))
+        change.append(QUARANTINE, broken)
 
     return maintain(lines, output, update, interval)

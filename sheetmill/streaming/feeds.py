@@ -18,7 +18,7 @@ _FEED_ROW = [*DELIVERED_SHEET, "row_num"]
 
 
 def extract_records(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append every typed record to a table, once, as soon as its row and its header have arrived."""
+    """Append every typed record to a table, once, when its row and its header have arrived."""
 
     def update(change: Change, batch: DataFrame) -> None:
         change.append(RECORDS, convert_dates(_release_records(change, batch)))
@@ -27,7 +27,7 @@ def extract_records(feed: DataFrame, output: str, interval: str | None = None) -
 
 
 def maintain_ledger(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep merging corrections into a stored ledger; the newest delivery wins, whenever it comes."""
+    """Merge corrections into a stored ledger; the newest delivery wins, whenever it comes."""
 
     def update(change: Change, batch: DataFrame) -> None:
         correct_ledger(change, _release_records(change, batch))

@@ -5,6 +5,7 @@ They therefore keep it in sliced Parquet tables of the store, where it costs no
 is committed together with the results and the number of the batch.
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheetmill.storage.store import Change, Store
 
+# PySpark sets up its callbacks when the first stream starts, which two threads must not do at once.
+_STARTING = threading.Lock()
+
 
 def maintain(
     stream: DataFrame,
@@ -37,9 +41,6 @@ def maintain(
             update(change, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{output}/_stream")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/_stream").trigger(**trigger)
+    with _STARTING:
+        return writer.foreachBatch(apply_batch).start()

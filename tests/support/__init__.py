@@ -1 +1 @@
-"""Helpers for the tests: small inputs, plain-Python references and comparisons."""
+"""Helpers for the tests: small inputs, plain-Python versions of the jobs and comparisons."""

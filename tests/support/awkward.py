@@ -22,7 +22,8 @@ _PATHS = [
     "PAY 2023.xlsx",
     "data/a/payroll_23.xlsx",
 ]
-_SHEETS = ["period_0", "period_05", "period_26", "period_27", "fortnight-5", "fn 5", "fn 7 (2)", "007"]
+_SHEETS = ["period_0", "period_05", "period_26", "period_27"]
+_SHEETS += ["fortnight-5", "fn 5", "fn 7 (2)", "007"]
 _FULL_NAMES = ["De Vries, Anna", "Lee,Ann", " Ann  Lee ", "Ann", "a, b, c", "", None]
 _TEXTS = {
     "row_id": ["1", "2", "10", "010", "1e1", " 3", "x", "", None],
@@ -43,7 +44,7 @@ _CATEGORIES = {
     "emp_type": ["CASUAL", "FULL_TIME", "casual", None],
     "job_position": ["HR_CLERK", 'the "boss"\r\n', None],
 }
-_BIRTHDAYS = [date(1982, 2, 18)] * 5 + [date(1982, 2, 19), date(1982, 2, 21), date(1890, 1, 1), None]
+_BIRTHDAYS = [date(1982, 2, day) for day in (18, 18, 18, 18, 18, 19, 21)] + [date(1890, 1, 1), None]
 _TEMPLATES = {
     **{layout.number: layout.fields for layout in LAYOUTS},
     4: ("work_date", "first_last", None, "emp_type", "dob", "dob"),
@@ -146,8 +147,8 @@ def _ledger(random: Random) -> list[dict]:
         rows.append({**row, changed: random.choice(pools[changed])})
     # A chain of workbooks, each of which shares a day with the next.
     person = {**rows[0], "first_name": "Cy", "last_name": "Ng", "dob": _BIRTHDAYS[0]}
-    for link in range(24):
-        rows.append({**person, "filepath": f"chain/{link // 2}", "work_date": days[(link + 1) // 2]})
+    for n in range(24):
+        rows.append({**person, "filepath": f"chain/{n // 2}", "work_date": days[(n + 1) // 2]})
     return rows
 
 

@@ -16,17 +16,17 @@ _STRINGS = [
     *[f"<t>word {number}</t>" for number in range(30)],
 ]
 _SHARED = "".join(
-    f'<row r="{n}" spans="1:2"><c r="A{n}" t="s"><v>{n - 1}</v></c><c r="B{n}" s="1"><v>0{n}</v></c>'
-    "</row>"
+    f'<row r="{n}" spans="1:2"><c r="A{n}" t="s"><v>{n - 1}</v></c>'
+    f'<c r="B{n}" s="1"><v>0{n}</v></c></row>'
     for n in range(1, len(_STRINGS) + 1)
 )
 _COMMON_FORMS = (
     '<row r="2"><c r="B2" t="str"><f>A1&amp;"s"</f><v>saves</v></c><c r="C2" t="e"><v>#N/A</v></c>'
     '<c r="D2" s="3"/><c r="E2"><f t="shared" si="0"/><v>1.50</v></c><c r="F2" t="b"><v>1</v></c>'
     '</row><row r="3"/><row r="5"><c r="B5" t="inlineStr"><is><t></t></is></c>'
-    '<c r="C5" t="inlineStr"><is><t xml:space="preserve"> &lt;&#233;&#x1F600;&amp;lt;\n</t></is></c>'
-    '<c r="D5" t="inlineStr"><is><t>_x0001__x0002_E_x0003_</t></is></c><c r="E5" t="s" s="1"><v>2</v>'
-    '</c><c r="K5"><v>11</v></c><c r="AB5"><v>28</v></c></row>'
+    '<c r="C5" t="inlineStr"><is><t xml:space="preserve"> &lt;&#233;&#x1F600;&amp;lt;\n</t>'
+    '</is></c><c r="D5" t="inlineStr"><is><t>_x0001__x0002_E_x0003_</t></is></c>'
+    '<c r="E5" t="s" s="1"><v>2</v></c><c r="K5"><v>11</v></c><c r="AB5"><v>28</v></c></row>'
 )
 _RARE_FORMS = (
     "\n  <row>\n    <c><v>1</v></c> <c t='s'><v>1</v></c><!-- <c r=\"C1\"><v>9</v></c> -->\n"

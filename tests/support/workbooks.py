@@ -86,13 +86,14 @@ def _read_sheet(name: str, root: ElementTree.Element, strings: list[str]) -> She
     for row in root.findall("{*}sheetData/{*}row"):
         row_no, column_no = int(row.get("r", row_no + 1)), 0
         for cell in row.findall("{*}c"):
-            row_no, column_no = _position(cell.get("r")) if cell.get("r") else (row_no, column_no + 1)
+            column_no = _position(cell.get("r"))[1] if cell.get("r") else column_no + 1
             text = cell.findtext("{*}v") or ""
             if cell.get("t") == "s" and text:
                 text = strings[int(text)]
             elif cell.get("t") == "inlineStr":
                 text = _string(cell.find("{*}is"))
-            cells[row_no, column_no] = re.sub("_x([0-9A-F]{4})_", lambda m: chr(int(m[1], 16)), text)
+            text = re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), text)
+            cells[row_no, column_no] = text
 
     declared = root.find("{*}dimension")
     corners = list(cells if declared is None else map(_position, declared.get("ref").split(":")))
@@ -102,7 +103,7 @@ def _read_sheet(name: str, root: ElementTree.Element, strings: list[str]) -> She
 
 
 def read_workbook(content: bytes) -> tuple[list[Sheet], tuple | None]:
-    """The sheets before the first unreadable one, and the problem, its sheet and the sheets kept."""
+    """The sheets before the first unreadable one; and the problem, its sheet and their count."""
     try:
         package = zipfile.ZipFile(io.BytesIO(content))
         listed = list(ElementTree.XML(package.read("xl/workbook.xml")).find("{*}sheets"))

@@ -21,6 +21,7 @@ from sheetmill.plans import (
     updates_sql,
 )
 from tests.support.comparing import assert_same_rows, sql_rows
+from tests.support.prefetch import prefetch
 
 STATEMENTS = {
     payroll.payroll_normalise: payroll_sql.PAYROLL,
@@ -105,9 +106,14 @@ SPLITTING_QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    yield from prefetch(spark, data_dir, STATEMENTS)
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), sql_rows(data_dir, STATEMENTS[query]))
+def test_query_equals_its_sql(result_of, data_dir, query):
+    assert_same_rows(result_of(query), sql_rows(data_dir, STATEMENTS[query]))
 
 
 @pytest.mark.usefixtures("at_scale")

@@ -3,17 +3,19 @@
 import pytest
 
 from sheetmill.plans.catalog import named_queries
+from sheetmill.plans.payroll import payroll_row_count
 from sheetmill.schemas import TABLE_SCHEMAS
 from tests.support.comparing import rows_of
+from tests.support.prefetch import prefetch
 from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ()))
+def result_of(spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, ()))
+    yield from prefetch(spark, empty_dir, named_queries().values())
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    expected = [(0,)] if name == "payroll_row_count" else []
-    assert rows_of(named_queries()[name](spark, empty_dir)) == expected
+@pytest.mark.parametrize("query", named_queries().values())
+def test_empty_tables_give_an_empty_result(result_of, query):
+    assert rows_of(result_of(query)) == ([(0,)] if query is payroll_row_count else [])

@@ -1,13 +1,15 @@
 """The command line."""
 
 import inspect
+import os
 
 import pytest
 
 from sheetmill.cli import build_parser, main
 from sheetmill.jobs.exports import ARCHIVES
+from sheetmill.sources.grids import read_grid
 from sheetmill.storage.store import Store
-from tests.support.awkward_files import JSON_LINES
+from tests.support.awkward_files import JSON_LINES, WORKBOOKS
 
 COMMANDS = [
     "run in out",
@@ -17,6 +19,7 @@ COMMANDS = [
     "ingest-new in out",
     "normalise in out",
     "count in",
+    "watch in out --interval 1s",
     "validate in out --strict",
     "publish in out",
     "merge in out --ledger old",
@@ -43,3 +46,13 @@ def test_from_json_lines_to_archives_and_back(spark, tmp_path, output, capsys):
 def test_a_named_query_is_written_as_parquet(spark, awkward_dir, output):
     main(["query", "roster_code_lookup", awkward_dir, "--output", output])
     assert spark.read.parquet(output).count() == 92
+
+
+def test_a_watched_folder_also_gives_up_a_file_that_is_years_old(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    (inbox / "archive").mkdir(parents=True)
+    for name, modified in (("new.xlsx", 1_700_000_000), ("archive/old.xlsx", 1_000_000_000)):
+        (inbox / name).write_bytes(WORKBOOKS["b/wide.xlsx"])
+        os.utime(inbox / name, (modified, modified))
+        main(["watch-folder", str(inbox), output])
+    assert read_grid(spark, output).count() == 4

@@ -61,7 +61,8 @@ def test_a_restart_neither_doubles_rows_nor_opens_finished_files(spark, tmp_path
     with stopped_before_commit():
         ingest.ingest_new_files(spark, inbox, output)
 
-    assert_same_rows(count_wide_cells(ingest.ingest_new_files(spark, inbox, output)), grid_rows(files))
+    grid = ingest.ingest_new_files(spark, inbox, output)
+    assert_same_rows(count_wide_cells(grid), grid_rows(files))
     ingest.ingest_new_files(spark, inbox, output)
     store = Store(spark, output)
     assert store.version == 2

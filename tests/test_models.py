@@ -44,7 +44,8 @@ def test_row_kinds(spark, training_dir, output):
     spoiled = [row | {"row_kind": "spoiled"} if row["held_out"] else row for row in labels]
     grid = read_table(spark, training_dir, "sheet_rows").repartition(5)
     assert_same_rows(classify_row_kinds(grid, frame(spark, "row_labels", spoiled), output), result)
-    assert rows_of(Store(spark, output).read(ACCURACY).select("label", "accuracy")) == [("spoiled", 0)]
+    report = Store(spark, output).read(ACCURACY)
+    assert rows_of(report.select("label", "accuracy")) == [("spoiled", 0)]
 
 
 @pytest.mark.parametrize(("n_labels", "expected"), [(0, (None, None)), (1, ("junk", 1.0))])
@@ -69,7 +70,8 @@ def test_column_fields(spark, training_dir, output):
             rows_without_headers.append(row)
 
     result = rows_of(learning.column_field_inference(spark, training_dir))
-    assert_same_rows([(*row[:3], row[4]) for row in result], [(*c, c[1][-1] in "05") for c in filled])
+    assert_same_rows([row[:3] for row in result], filled)
+    assert all(held_out == (name[-1] in "05") for _, name, _, _, held_out in result)
     blind = rows_of(infer_column_fields(frame(spark, "sheet_dumps", rows_without_headers), output))
     assert set(blind) <= set(result)
     hits = [row[3] == labels[row[:3]] for row in blind if labels.get(row[:3]) in PRINTED_HEADERS]
@@ -130,7 +132,7 @@ def test_a_proposed_layout_makes_its_sheets_readable(spark, sample_dir):
             }
             lines.append([str(values[field]) for field in fields])
         rows += sheet(lines, f"{sheet_no}.xlsx")
-    dumps = frame(spark, "sheet_dumps", [row | {"cells": list(map(row.get, CELLS))} for row in rows])
+    dumps = frame(spark, "sheet_dumps", [row | {"cells": [*map(row.get, CELLS)]} for row in rows])
 
     found = discover_layouts(dumps, read_table(spark, sample_dir, "sheet_layouts"))
     assert Counter(rows_of(found.select("status", "layout", "n_sheets", "header_agreement"))) == {

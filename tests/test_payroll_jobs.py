@@ -78,7 +78,7 @@ def test_copies_and_junk_change_nothing(spark, sample_dir):
     assert_same_rows(normalise(noisy), normalise(grid))
 
 
-def test_validation_splits_the_records_and_a_strict_run_commits_nothing(spark, grid_location, output):
+def test_validation_splits_records_and_if_strict_commits_nothing(spark, grid_location, output):
     with pytest.raises(payroll.UnusableDateError):
         payroll.validate_records(spark, grid_location, output, strict=True)
     assert Store(spark, output).version == 0

@@ -31,7 +31,7 @@ def test_every_line_that_one_edit_makes_of_a_valid_one(spark, tmp_path):
         for insert in ("", *'"\\,:{}[]0 ')
         for dropped in (0, 1)
     }
-    lines = [{"line_id": n, "source_file": "f", "line_text": t} for n, t in enumerate(sorted(texts))]
+    lines = [{"line_id": n, "source_file": "f", "line_text": t} for n, t in enumerate(texts)]
     folder = write_tables(tmp_path, roster_lines=lines)
     assert_same_rows(roster_lines.roster_json_read(spark, folder), typed_lines(folder))
 

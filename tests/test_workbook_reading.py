@@ -81,9 +81,9 @@ def test_member_listing(spark, data_dir):
     expected = []
     for path, archive in open_archives(data_dir):
         for number, member in enumerate(archive.infolist() if archive else [], 1):
-            name = member.filename
+            name, size = member.filename, member.file_size
             superseded = name in archive.namelist()[number:]
-            expected.append((path, number, name, member.file_size, name[-5:] == ".xlsx", superseded))
+            expected.append((path, number, name, size, name.endswith(".xlsx"), superseded))
     assert_same_rows(ingest.archive_member_listing(spark, data_dir), expected)
 
 

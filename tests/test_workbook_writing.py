@@ -10,7 +10,9 @@ import pytest
 from sheetmill.jobs import exports
 from sheetmill.jobs.payroll import archives_to_payroll
 from sheetmill.operators.categories import standard_codes
+from sheetmill.operators.spells import expand_spells
 from sheetmill.plans import AS_OF
+from sheetmill.sinks.workbooks import write_workbooks
 from sheetmill.sources.workbooks import Workbooks, count_wide_cells
 from sheetmill.storage.store import Store
 from tests.support.awkward_files import JSON_LINES
@@ -75,8 +77,8 @@ def test_each_unit_gets_its_own_names_and_columns_and_empty_periods_a_header(spa
 
 @pytest.mark.usefixtures("any_scale")
 def test_packages_are_complete_and_rows_go_by_department(spark, output):
-    departments = [None, "SALES", "FINANCE"]
-    spells = [spell(n, department=d, last_name=d, days_employed=14) for n, d in enumerate(departments)]
+    departments = enumerate([None, "SALES", "FINANCE"])
+    spells = [spell(n, department=d, last_name=d, days_employed=14) for n, d in departments]
     manifest = export(spark, output, spells)
 
     with zipfile.ZipFile(local(manifest.first().location)) as package:
@@ -90,7 +92,8 @@ def test_packages_are_complete_and_rows_go_by_department(spark, output):
 
 
 def test_any_text_survives_writing_and_reading(spark, output):
-    names = ["<a & 'b'>", " a\r\nb\t", "\x00\x02\x1f￾", "_x0041_", "_x0041\x01", "100% +😀\x0b", "07"]
+    names = ["<a & 'b'>", " a\r\nb\t", "\x00\x02\x1f" + chr(0xFFFE)]
+    names += ["_x0041_", "_x0041\x01", "100% +😀\x0b", "07"]
     manifest = export(spark, output, [spell(n, first_name=name) for n, name in enumerate(names)])
     rows = written_rows(manifest)
     assert [row[3] for row in rows[1:]] == names
@@ -115,6 +118,14 @@ def test_rows_beyond_the_size_of_a_sheet_go_on_in_further_workbooks(spark, outpu
     )
 
 
+def test_a_repeated_task_writes_the_same_file_again(spark, tmp_path):
+    roster = frame(spark, "roster", [spell(n, days_employed=20) for n in range(4)])
+    days = expand_spells(roster, AS_OF).withColumnRenamed("office", "folder")
+    manifest = write_workbooks(days, f"file:{tmp_path}", ["spell_id", "work_date"])
+    first, second = (local(manifest.first().location).read_bytes() for _ in range(2))
+    assert first == second and len(list((tmp_path / "north").iterdir())) == 1
+
+
 def test_a_rerun_replaces_the_earlier_workbooks(spark, output):
     export(spark, output, [spell(1)])
     export(spark, output, [spell(1, office="south")])
