@@ -91,7 +91,7 @@ def read_back(manifest: DataFrame) -> DataFrame:
 
     A file's name gives its layout, and a sheet has records only if it starts with that header.
     """
-    grid = Workbooks(manifest.select("filepath", "location")).grid(with_sheet_no=True)
+    grid = Workbooks(manifest).grid(with_sheet_no=True)
     name = base_name("filepath")
     layout = first_match((name.startswith(one.workbook_prefix), one.number) for one in LAYOUTS)
     rows = grid.withColumn("layout", layout).withColumns(record_fields())

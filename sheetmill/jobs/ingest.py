@@ -85,7 +85,7 @@ def ingest_in_batches(
     files, batch_key = find_workbooks(spark, location), "filepath"
     if not is_table(location):
         # Tasks then open the files by path, which leaves the finished ones unread.
-        files = files.drop("file_bytes").withColumn("location", files["filepath"])
+        files = files.drop("file_bytes")
     elif len(files.inputFiles()) > 1:
         # A batch then scans only its own parts of the table.
         batch_key = "_metadata.file_path"

@@ -16,6 +16,8 @@ from sheetmill.sources.tables import is_table, read_as, stream_reader
 from sheetmill.storage.filesystem import Location
 from sheetmill.storage.scratch import checkpoint
 
+WHOLE_FILE_BYTES = 16 << 20
+
 
 def find_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
     """The files at any depth whose names match a glob pattern. Contents are read only if used.
@@ -44,12 +46,19 @@ def _load_files(reader: DataFrameReader | DataStreamReader, folder: str, pattern
 
 
 def find_workbooks(spark: SparkSession, location: str) -> DataFrame:
-    """The files named ``*.xlsx`` below a folder, or in a Parquet table of files."""
+    """The files named ``*.xlsx`` below a folder, or in a Parquet table of files.
+
+    Files in a folder also have a ``location``. Large ones have only that, and are read in place.
+    """
     if is_table(location):
         return only_workbooks(read_as(spark, location, "workbook_files"))
     if not Location(spark, location).is_folder():
         raise NotADirectoryError(location)
-    return find_files(spark, location, f"*{WORKBOOK_SUFFIX}")
+    found = find_files(spark, location, f"*{WORKBOOK_SUFFIX}")
+    found = found.withColumn("location", found["filepath"])
+    is_small = found["size_bytes"] <= WHOLE_FILE_BYTES
+    large = found.where(~is_small).drop("file_bytes")
+    return found.where(is_small).unionByName(large, allowMissingColumns=True)
 
 
 def only_workbooks(files: DataFrame) -> DataFrame:

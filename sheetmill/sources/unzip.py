@@ -143,10 +143,6 @@ class _XmlPart:
                     self._parser.StartElementHandler = self._element
             self._parser.Parse(b"", True)
 
-    @property
-    def is_cut(self) -> bool:
-        return len(self._cuts) > 1
-
     def _declared(self, version: str, encoding: str | None, standalone: int) -> None:
         self._encoding = self._encoding or encoding
 
@@ -215,24 +211,28 @@ def _contents(package: zipfile.ZipFile) -> tuple[list[tuple[str, str | None]], s
 
 
 def _cut_workbook(file: dict, chunk_bytes: int, pack_bytes: int) -> Rows:
-    filepath = file["filepath"]
+    filepath, share, shares = file["filepath"], file["share"], file["shares"]
     try:
         package = _open_zip(file.get("location"), file.get("file_bytes"))
-        sheets, strings_part = _contents(package)
-        strings = strings_part and _XmlPart(package, strings_part, "si", chunk_bytes)
+        sheets, table = _contents(package)
+        is_apart = bool(table) and package.getinfo(table).file_size > chunk_bytes
+        is_ours = table and (share == 0 or not is_apart)
+        strings = _XmlPart(package, table, "si", chunk_bytes).chunks() if is_ours else []
     except _DAMAGE as error:
         yield _problem(filepath, "unreadable_workbook", error)
         return
 
-    workbook = {"filepath": filepath, "strings_apart": bool(strings and strings.is_cut)}
-    for chunk in strings.chunks() if strings else []:
-        if strings.is_cut:
+    workbook = {"filepath": filepath, "share": share, "shares": shares, "strings_apart": is_apart}
+    for chunk in strings:
+        if is_apart:
             yield {**workbook, "part_no": chunk["start"] - 1, "strings_xml": chunk["xml"]}
         else:
             workbook["strings_xml"] = chunk["xml"]
 
     pack, size, pack_no = [], 0, 0
     for sheet_no, (name, part) in enumerate(sheets, 1):
+        if sheet_no % shares != share:
+            continue
         try:
             rows = _XmlPart(package, part, "row", chunk_bytes)
         except _DAMAGE as error:
@@ -252,8 +252,9 @@ def _cut_workbook(file: dict, chunk_bytes: int, pack_bytes: int) -> Rows:
 def cut_workbooks(files: Rows, chunk_bytes: int, pack_bytes: int) -> Rows:
     """Each workbook's sheets, up to the first unreadable one, as packs of XML chunks.
 
-    A string table that fits one chunk travels with every pack. A larger one is sent apart, in rows
-    whose ``part_no`` is the index of their first string. Problems found earlier pass through.
+    A row stands for one ``share`` of its workbook's sheets. A string table that fits one chunk
+    travels with every pack. A larger one is sent apart by the first share, in rows whose
+    ``part_no`` is the index of their first string. Problems found earlier pass through.
     """
     for row in files:
         if row.get("problem"):

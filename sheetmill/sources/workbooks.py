@@ -1,10 +1,10 @@
 """Reading workbooks as a Spark job.
 
-Python tasks only unzip the files and cut their XML into packs of about a megabyte. The packs are
-dealt out over the cluster, so one giant workbook keeps all executors busy, and Spark parses them.
-A chunk knows which rows it covers, which lets it supply its own blank rows; so for an ordinary
-workbook no row or cell is ever shuffled. Joins are needed only for sheets that do not declare their
-range and for string tables too large to travel with the packs.
+Python tasks only unzip the files and cut their XML into packs of about a megabyte; several tasks
+share the sheets of a large workbook. The packs are dealt out over the cluster, so one giant sheet
+keeps all executors busy, and Spark parses them. A chunk knows which rows it covers, which lets it
+supply its own blank rows, so no single row or cell is ever shuffled. Joins are needed only for
+sheets that do not declare their range and for string tables too large to travel with the packs.
 """
 
 from functools import partial
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.addresses import address_column, range_edges, sheet_column_letters
 from sheetmill.functions.cells import count_filled
-from sheetmill.operators.partitioning import computed_once, spread
+from sheetmill.operators.dedupe import keep_first
+from sheetmill.operators.partitioning import broadcast_if_small, computed_once, spread
 from sheetmill.schemas import CELLS, OVERFLOW, ROW
 from sheetmill.sources import sheet_lines, unzip
 from sheetmill.sources.sheet_lines import END_OF_LETTERS, NEW_PIECE, NEW_ROW
@@ -23,9 +24,15 @@ from sheetmill.storage.scratch import checkpoint_measured
 
 CHUNK_BYTES = 256 << 10
 PACK_BYTES = 1 << 20
+# A workbook is opened by one task for every so many of its bytes. The limit is lower if it
+# cannot be opened in place, because each of the tasks must then be sent a copy.
+SHARE_BYTES = 4 << 20
+MAX_SHARES = 32
+MAX_COPIES = 5
 
 _PACKS = """
-    filepath string, part_no bigint, strings_apart boolean, strings_xml string,
+    filepath string, share int, shares int, part_no bigint,
+    strings_apart boolean, strings_xml string,
     chunks array<struct<
         sheet_no: int, sheet: string, dimension: string, start: bigint, stop: bigint, xml: string
     >>,
@@ -38,14 +45,14 @@ _CHUNK = [*_SHEET, "start"]
 class Workbooks:
     """Some workbooks, unzipped and parsed once, and the tables that can be read from them.
 
-    ``files`` has ``filepath`` and either ``file_bytes`` or a ``location`` for the tasks to open.
+    ``files`` has ``filepath`` and either ``file_bytes`` or a ``location`` and its ``size_bytes``.
     An unreadable file gives no rows, and a workbook stops at its first unreadable sheet; both are
     logged by the tasks and listed by ``problems``.
     """
 
     def __init__(self, files: DataFrame):
         chunks = (
-            spread(_cut(files), "filepath", "part_no")
+            spread(_cut(files), "filepath", "share", "part_no")
             .withColumn("strings", sheet_lines.parse_strings("strings_xml"))
             .selectExpr("* EXCEPT (chunks, strings_xml)", "inline_outer(chunks)")
         )
@@ -61,10 +68,16 @@ class Workbooks:
             measuring=F.expr("bool_or(lines IS NOT NULL AND edges IS NULL)"),
             overflow=F.expr(f"bool_or(nvl(edges.last_column > {len(CELLS)}, lines IS NOT NULL))"),
             strings=F.bool_or("strings_apart"),
+            stopping=F.expr("max(shares) > 1 AND count(problem) > 0"),
         )
         self._chunks = self._parts.where("lines IS NOT NULL").select(
             *_CHUNK, "stop", "sheet", "strings_apart", "edges", "lines"
         )
+        if self._needs["stopping"]:
+            # A task has not seen the unreadable sheets in the other shares of its workbook.
+            is_after_stop = F.expr("filepath = item_path AND sheet_no > sheets_kept")
+            stops = broadcast_if_small(self.problems().select("item_path", "sheets_kept"))
+            self._chunks = self._chunks.join(stops, is_after_stop, "left_anti")
 
     @staticmethod
     def check(files: DataFrame) -> DataFrame:
@@ -165,19 +178,25 @@ def count_wide_cells(grid: DataFrame) -> DataFrame:
 
 def _cut(files: DataFrame) -> DataFrame:
     known = ("filepath", "file_bytes", "location", "problem", "message")
-    wanted = [name for name in known if name in files.columns]
+    size = "size_bytes" if "size_bytes" in files.columns else "octet_length(file_bytes)"
+    limit = MAX_SHARES if "location" in files.columns else MAX_COPIES
+    shares = files.selectExpr(
+        *[name for name in known if name in files.columns],
+        f"int(least(nvl({size}, 0) div {SHARE_BYTES} + 1, {limit})) AS shares",
+    ).withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
     cut = partial(unzip.cut_workbooks, chunk_bytes=CHUNK_BYTES, pack_bytes=PACK_BYTES)
-    return map_rows(spread(files.select(*wanted), "filepath"), cut, _PACKS)
+    return map_rows(spread(shares, "filepath", "share"), cut, _PACKS)
 
 
 def _problems(parts: DataFrame) -> DataFrame:
-    return parts.where("problem IS NOT NULL").selectExpr(
+    found = parts.where("problem IS NOT NULL").selectExpr(
         "filepath AS item_path",
         "problem",
         "bad_sheet AS sheet",
         "coalesce(sheets_kept, 0) AS sheets_kept",
         "message",
     )
+    return keep_first(found, ["item_path"], ["sheets_kept", "sheet"])
 
 
 def _split_rows(chunks: DataFrame) -> DataFrame:

@@ -55,6 +55,8 @@ def at_scale(spark, monkeypatch):
         "operators.workbook_groups.MAX_PAIRED_MEMBERS": 2,
         "sinks.sheet_files.CELLS_PER_FILE": 200,
         "sources.archives.WHOLE_ARCHIVE_BYTES": 0,
+        "sources.files.WHOLE_FILE_BYTES": 1_000,
+        "sources.workbooks.SHARE_BYTES": 400,
         "sources.workbooks.CHUNK_BYTES": 200,
         "sources.workbooks.PACK_BYTES": 500,
     }
