@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.columns import ColumnOrName, column
@@ -14,6 +14,8 @@ MAX_SALTS = 65_536
 # In a many-to-many join, a row meets about this many partners in any one task.
 LANE_ROWS = 256
 BROADCAST_BYTES = 32 << 20
+# Before a costly step, this much input is worth a task of its own.
+SPREAD_BYTES = 512 << 10
 
 # New columns by name, each with F.sum, F.min or F.max and the value that this folds.
 Folds = Mapping[str, tuple[Callable[[ColumnOrName], Column], ColumnOrName]]
@@ -24,15 +26,19 @@ def band_of(position: str = "row_num") -> Column:
     return F.expr(f"{position} div {BAND_ROWS}")
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many partitions keep the whole cluster busy."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+def task_count(rows: DataFrame) -> int:
+    """One task for every core; for a large input more, up to the number of shuffle partitions."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if configured <= cores:
+        return cores
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(cores, min(configured, estimate // SPREAD_BYTES))
 
 
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Deal rows out to all tasks before a step that costs far more than their bytes suggest."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    """Deal rows out to all cores before a step that costs far more than their bytes suggest."""
+    return rows.repartition(task_count(rows), *keys)
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -74,10 +80,11 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         .where("lanes > 1")
     )
     lanes = F.coalesce("lanes", F.lit(1))
+    tasks = task_count(right)
 
     def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
         placed = join_nulls_equal(rows, busy, keys, "left").withColumn("lane", lane)
-        return spread(placed.drop("lanes"), *keys, "lane")
+        return placed.drop("lanes").repartition(tasks, *keys, "lane")
 
     repeated = in_lanes(left, F.explode(F.sequence(F.lit(0), lanes - 1)))
     dealt = in_lanes(right, F.pmod(F.hash(*right.columns), lanes))

@@ -7,6 +7,8 @@ headers of several layouts can yield a record for each.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,8 +108,11 @@ def record_rows(
     grid: DataFrame, rules: Rules = STANDARD, sheet_key: Sequence[str] = SHEET
 ) -> DataFrame:
     """The grid rows that yield records, once for each ``layout`` under which they do."""
+    # Spark moves this test below the join, so junk and long notes are never shuffled.
+    may_be_data = reduce(or_, map(has_type_marker, LAYOUTS))
     return (
         classify_rows(grid, rules, sheet_key)
+        .where(may_be_data)
         .selectExpr(*grid.columns, "explode(layouts) AS layout")
         .where("layout IS NOT NULL")
     )

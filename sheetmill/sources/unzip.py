@@ -7,7 +7,9 @@ as dictionaries, to rows of the result. A bad file gives a row with a ``problem`
 
 import io
 import logging
+import lzma
 import posixpath
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
@@ -22,15 +24,19 @@ log = logging.getLogger(__name__)
 
 Rows = Iterable[dict]
 
-# What zipfile and the XML parsers raise on damaged, encrypted or foreign content. An OSError is not
-# among them: if the storage fails, so must the task, and Spark retries it.
+# What zipfile and the XML parsers raise on damaged, encrypted or foreign content. A StorageError is
+# not among them: if the storage fails, so must the task, and Spark retries it.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     expat.ExpatError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
+    OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )

@@ -1,5 +1,6 @@
 """File access from inside Python tasks, where Hadoop's file systems are out of reach."""
 
+import io
 import re
 import sys
 import uuid
@@ -10,6 +11,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
+READ_BYTES = 256 << 10
+
 # What a file system would refuse, hide, take for a pattern or follow out of its folder.
 _UNSAFE = re.compile(r"[%+:*?\\\[\]{}\x00-\x1f]|(?<![^/])[._/]")
 
@@ -34,10 +37,50 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     return files, f"{root.rstrip('/')}/{path}"
 
 
-def open_file(location: str) -> pa.NativeFile:
-    """Open a file for reading at any offset."""
-    files, path = _resolve(location)
-    return files.open_input_file(path)
+class StorageError(Exception):
+    """The storage failed. This is no OSError, because zip readers take those for bad content."""
+
+
+@contextmanager
+def _blaming_storage(location: str) -> Iterator[None]:
+    try:
+        yield
+    except (OSError, pa.ArrowException) as error:
+        raise StorageError(f"cannot read {location}: {error}") from error
+
+
+class _StoredFile(io.RawIOBase):
+    def __init__(self, location: str):
+        self._location, self._position = location, 0
+        with _blaming_storage(location):
+            files, path = _resolve(location)
+            self._file = files.open_input_file(path)
+            self._size = self._file.size()
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if not 0 <= position <= self._size:
+            raise OSError("the offset lies outside the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        with _blaming_storage(self._location):
+            data = self._file.read_at(len(buffer), self._position)
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+def open_file(location: str) -> io.BufferedReader:
+    """Open a file for reading at any offset. Failures of the storage raise ``StorageError``."""
+    return io.BufferedReader(_StoredFile(location), READ_BYTES)
 
 
 @contextmanager

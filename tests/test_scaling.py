@@ -69,6 +69,13 @@ def test_joining_one_busy_key(one_sheet):
     assert pairs.count() == pairs.distinct().count() == 5 * N_ROWS
 
 
+def test_the_number_of_tasks_follows_the_input(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2000)
+    assert partitioning.task_count(session.range(10)) == spark.sparkContext.defaultParallelism
+    assert partitioning.task_count(session.range(10**12)) == 2000
+
+
 def test_normalising_stays_in_the_jvm_and_drops_copies_early(spark, sample_dir, plan_of):
     plan = plan_of(normalise(read_table(spark, sample_dir, "sheet_rows")))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -2,17 +2,21 @@
 
 import io
 import zipfile
+from itertools import product
+from random import Random
 
 import pytest
 
 from sheetmill.functions.addresses import letters_for
 from sheetmill.plans import ingest
+from sheetmill.sources import unzip
 from sheetmill.sources.files import only_workbooks
 from sheetmill.sources.tables import read_table
 from sheetmill.sources.workbooks import Workbooks, count_wide_cells
+from tests.support.awkward_files import WORKBOOKS
 from tests.support.comparing import assert_same_rows
-from tests.support.tables import read_files
-from tests.support.workbooks import grid_rows, read_workbook, unpacked
+from tests.support.tables import read_files, write_tables
+from tests.support.workbooks import grid_rows, read_workbook, sheet_part, unpacked, workbook
 
 
 def numbered_sheets(data_dir):
@@ -77,6 +81,64 @@ def test_cells_right_of_j_keep_their_places(spark, awkward_dir):
     assert overflow == ["11", *[None] * 16, "28"]
 
 
+CELL_FORMS = [
+    '<c r="{}"><v>1.50</v></c>',
+    '<c r="{}" s="1" t="s"><v>1</v></c>',
+    '<c r="{}" t="str"><f>IF(A1&lt;2,"&gt;")</f><v>s</v></c>',
+    '<c r="{}" t="inlineStr"><is><t>a > "b" &#10;</t></is></c>',
+    '<c r="{}" t="s" />',
+    '<c r="{}"><f/></c>',
+    '<c t="s" r="{}" cm="1"><v>0</v></c>',
+    '<c r="{}" t="str"><v xml:space="preserve"> v </v></c>',
+    '<c r="{}"><f ref="a>b">1</f><v>7</v><extLst><ext uri="u"/></extLst></c>',
+    '<c r="{}" t="inlineStr"> <is> <r><t> </t></r> <r><t>b</t></r> </is> </c>',
+    '<c r="{}" t="inlineStr"><is><t>a<!-- <v>x</v> -->b<![CDATA[ c]]></t></is></c>',
+    '<c r="{}"><v>2</v></c>\n',
+    '<c r="{}" t="inlineStr"><is/></c>',
+    "<c><v>3</v></c>",
+    "<c/>",
+]
+ROW_FORMS = ['<row r="{}">{}</row>', '<row r="{}" ht="9" >{}</row>', '<row ht="9" r="{}">{}</row> ']
+
+
+def test_random_mixtures_of_cell_forms(spark, tmp_path):
+    random = Random(5)
+
+    def random_sheet() -> str:
+        forms, row_form = random.sample(CELL_FORMS, 2), random.choice(ROW_FORMS)
+        rows = ""
+        for row in sorted(random.sample(range(1, 9), 4)):
+            columns = sorted(random.sample(range(1, 30), random.randint(0, 5)))
+            cells = (random.choice(forms).format(f"{letters_for(n)}{row}") for n in columns)
+            rows += row_form.format(row, "".join(cells))
+        return sheet_part(rows, random.choice([None, "A1:AD9", "C2:Z6"]))
+
+    content = workbook({str(n): random_sheet() for n in range(300)}, ["<t>x</t>", "<t>y</t>"])
+    write_tables(tmp_path, workbook_files=[{"filepath": "x.xlsx", "file_bytes": content}])
+    assert_same_rows(ingest.workbook_cells(spark, tmp_path), expected_cells(tmp_path))
+    assert_same_rows(ingest.folder_to_grid(spark, tmp_path), grid_rows({"x.xlsx": content}))
+
+
+@pytest.mark.parametrize("in_place", [False, True])
+def test_no_damaged_byte_makes_a_task_fail(tmp_path, in_place):
+    sound, path = WORKBOOKS["b/wide.xlsx"], tmp_path / "damaged.xlsx"
+    n_problems = 0
+    # The workbook is corrupted on purpose for this test, one byte at a time.
+    for place, value in product(range(len(sound)), (1, 12, 14, 255)):
+        content = sound[:place] + bytes([value]) + sound[place + 1 :]
+        path.write_bytes(content)
+        source = {"location": f"file:{path}"} if in_place else {"file_bytes": content}
+        file = {"filepath": path.name, "share": 0, "shares": 1, **source}
+        n_problems += any("problem" in row for row in unzip.cut_workbooks([file], 200, 500))
+    assert n_problems > len(sound)
+
+
+def test_a_failing_storage_is_not_taken_for_a_bad_file(spark, tmp_path):
+    lost = [("x.xlsx", f"file:{tmp_path}/x.xlsx", 1)]
+    with pytest.raises(Exception, match="StorageError"):
+        Workbooks(spark.createDataFrame(lost, ["filepath", "location", "size_bytes"]))
+
+
 def test_member_listing(spark, data_dir):
     expected = []
     for path, archive in open_archives(data_dir):
