@@ -1,6 +1,6 @@
 """Applying a feed of resent sheets to a stored ledger or a stored grid.
 
-Both tables are sliced by pay period. An update reads and rewrites only the slices that the feed
+A large table is sliced by pay period. An update reads and rewrites only the slices that the feed
 touches, and commits them at once, so a stopped run leaves the old table whole.
 """
 
@@ -15,7 +15,7 @@ from sheetmill.operators.records import convert_dates, convert_keeping_texts, fi
 from sheetmill.schemas import DATE_TEXTS, DELIVERED_SHEET, PERSON_DAY
 from sheetmill.sources.grids import GRID
 from sheetmill.storage.scratch import checkpoint
-from sheetmill.storage.store import Change, Store, with_slices
+from sheetmill.storage.store import Change, Store
 
 LEDGER_TABLE = "ledger"
 
@@ -43,11 +43,9 @@ def import_grid(grid: DataFrame, output: str) -> None:
 def append_late_sheets(feed: DataFrame, output: str) -> DataFrame:
     """Add the feed's person-days that the stored ledger lacks; no stored file is rewritten."""
     records = convert_dates(find_records(feed, sheet_key=DELIVERED_SHEET))
-    records, slices = with_slices(records, day_slice())
     store = Store(feed.sparkSession, output)
     with store.begin() as change:
-        additions = merges.new_person_days(store.read(LEDGER_TABLE, slices), records)
-        change.append(LEDGER_TABLE, additions, day_slice())
+        change.extend(LEDGER_TABLE, records, day_slice(), merges.new_person_days)
     return store.read(LEDGER_TABLE)
 
 

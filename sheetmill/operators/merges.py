@@ -2,13 +2,23 @@
 
 Each merge takes the stored rows and the new ones and returns the rows to store. Applying it twice
 changes nothing. Stored rows that came from no delivery have a null ``delivery_id``.
+
+A feed is mostly small beside the stored table. Its keys are then broadcast, and the stored rows are
+matched where they lie; a large feed is joined by a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.operators.dedupe import keep_first
-from sheetmill.operators.partitioning import join_nulls_equal, running, with_totals
+from sheetmill.operators.partitioning import (
+    broadcast_if_small,
+    join_nulls_equal,
+    running,
+    with_totals,
+)
 from sheetmill.operators.records import find_records
 from sheetmill.schemas import DELIVERED_SHEET, LEDGER, PERSON_DAY, RECORD, ROW, SHEET, TERMS
 from sheetmill.storage.scratch import checkpoint
@@ -30,10 +40,20 @@ def add_distinct(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return stored.unionByName(rows).distinct()
 
 
+def _keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return broadcast_if_small(rows.select(*key).distinct())
+
+
+def _stored_days(stored: DataFrame, person_days: DataFrame) -> DataFrame:
+    """Those of some person-days that are stored."""
+    keys = stored.select(*PERSON_DAY)
+    return join_nulls_equal(keys, person_days, PERSON_DAY, "left_semi").distinct()
+
+
 def new_person_days(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The earliest delivered record of each person-day that is not stored yet."""
     firsts = keep_first(records, PERSON_DAY, ["delivery_id", *RECORD])
-    known = stored.select(*PERSON_DAY).distinct()
+    known = _stored_days(stored, _keys_of(records, PERSON_DAY))
     additions = join_nulls_equal(firsts, known, PERSON_DAY, "left_anti")
     return additions.withColumn("action", F.lit("inserted")).select(*stored.columns)
 
@@ -43,21 +63,21 @@ def apply_corrections(stored: DataFrame, records: DataFrame) -> DataFrame:
 
     The records must have complete person-days. One that is older than the stored row loses.
     """
+    touched = _keys_of(records, PERSON_DAY)
     newest_first = [F.desc("delivery_id"), *RECORD]
+    known = _stored_days(stored, touched).withColumn("action", F.lit("updated"))
     winners = keep_first(records, PERSON_DAY, newest_first)
-    known = stored.select(*PERSON_DAY).distinct().withColumn("action", F.lit("updated"))
     marked = winners.join(known, list(PERSON_DAY), "left").fillna({"action": "inserted"})
     # A replayed record ties with its stored self; 'inserted' sorts first, so the action stays.
     contenders = stored.where("delivery_id IS NOT NULL").unionByName(marked)
     corrected = keep_first(contenders, PERSON_DAY, [*newest_first, "action"])
     originals = stored.where("delivery_id IS NULL")
-    touched = records.select(*PERSON_DAY).distinct()
     return corrected.unionByName(join_nulls_equal(originals, touched, PERSON_DAY, "left_anti"))
 
 
 def replace_sheets(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Keep of every sheet exactly the rows of its newest version."""
-    resent = feed.select(*SHEET).distinct()
+    resent = _keys_of(feed, SHEET)
     untouched = join_nulls_equal(stored.where("delivery_id IS NULL"), resent, SHEET, "left_anti")
     versions = stored.where("delivery_id IS NOT NULL").unionByName(feed, allowMissingColumns=True)
     newest = with_totals(versions, SHEET, {"newest": (F.max, "delivery_id")})

@@ -61,6 +61,11 @@ def has_type_marker(layout: Layout) -> Column:
     return is_employment_type(layout.cells["emp_type"])
 
 
+def may_be_data() -> Column:
+    """Whether a row yields a record if the right header governs it."""
+    return reduce(or_, map(has_type_marker, LAYOUTS))
+
+
 def _layout_fields(layout: Layout, rules: Rules) -> dict[str, Column]:
     fields = {field: F.col(cell) for field, cell in layout.cells.items()}
     if style := layout.name_style:
@@ -108,11 +113,10 @@ def record_rows(
     grid: DataFrame, rules: Rules = STANDARD, sheet_key: Sequence[str] = SHEET
 ) -> DataFrame:
     """The grid rows that yield records, once for each ``layout`` under which they do."""
-    # Spark moves this test below the join, so junk and long notes are never shuffled.
-    may_be_data = reduce(or_, map(has_type_marker, LAYOUTS))
+    # Spark moves the first filter below the join, so junk and long notes are never shuffled.
     return (
         classify_rows(grid, rules, sheet_key)
-        .where(may_be_data)
+        .where(may_be_data())
         .selectExpr(*grid.columns, "explode(layouts) AS layout")
         .where("layout IS NOT NULL")
     )

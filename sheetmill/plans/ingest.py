@@ -62,7 +62,8 @@ def workbook_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of every loose workbook, in order, with their used ranges."""
-    return Workbooks(only_workbooks(read_table(spark, data_dir, "workbook_files"))).sheets()
+    files = only_workbooks(read_table(spark, data_dir, "workbook_files"))
+    return Workbooks(files, only_ranges=True).sheets()
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ sheets that do not declare their range and for string tables too large to travel
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.addresses import address_column, range_edges, sheet_column_letters
@@ -47,24 +47,14 @@ class Workbooks:
 
     ``files`` has ``filepath`` and either ``file_bytes`` or a ``location`` and its ``size_bytes``.
     An unreadable file gives no rows, and a workbook stops at its first unreadable sheet; both are
-    logged by the tasks and listed by ``problems``.
+    logged by the tasks and listed by ``problems``. With ``only_ranges``, no more is parsed than
+    ``sheets`` needs.
     """
 
-    def __init__(self, files: DataFrame):
-        chunks = (
-            spread(_cut(files), "filepath", "share", "part_no")
-            .withColumn("strings", sheet_lines.parse_strings("strings_xml"))
-            .selectExpr("* EXCEPT (chunks, strings_xml)", "inline_outer(chunks)")
-        )
-        applied = sheet_lines.apply_strings("lines", lambda index: F.get("strings", index))
-        parts = (
-            sheet_lines.with_lines(chunks)
-            .withColumn("lines", F.when(F.isnull("strings"), F.col("lines")).otherwise(applied))
-            .withColumn("strings", F.expr("if(lines IS NULL, strings, NULL)"))
-            .withColumn("edges", range_edges("dimension"))
-        )
+    def __init__(self, files: DataFrame, only_ranges: bool = False):
+        packs = _without_known_ranges(_cut(files)) if only_ranges else _cut(files)
         self._parts, self._needs = checkpoint_measured(
-            parts,
+            _parse(packs),
             measuring=F.expr("bool_or(lines IS NOT NULL AND edges IS NULL)"),
             overflow=F.expr(f"bool_or(nvl(edges.last_column > {len(CELLS)}, lines IS NOT NULL))"),
             strings=F.bool_or("strings_apart"),
@@ -188,6 +178,33 @@ def _cut(files: DataFrame) -> DataFrame:
     return map_rows(spread(shares, "filepath", "share"), cut, _PACKS)
 
 
+def _without_known_ranges(packs: DataFrame) -> DataFrame:
+    """Drop the strings, and the content of the sheets that declare their range."""
+
+    def emptied(chunk: Column) -> Column:
+        is_needed = range_edges(chunk["dimension"]).isNull()
+        return chunk.withField("xml", F.when(is_needed, chunk["xml"]).otherwise(""))
+
+    no_strings = F.lit(None).cast("string")
+    return packs.withColumns({"chunks": F.transform("chunks", emptied), "strings_xml": no_strings})
+
+
+def _parse(packs: DataFrame) -> DataFrame:
+    """One row per chunk of ``lines``, per chunk of distant ``strings`` and per ``problem``."""
+    chunks = (
+        spread(packs, "filepath", "share", "part_no")
+        .withColumn("strings", sheet_lines.parse_strings("strings_xml"))
+        .selectExpr("* EXCEPT (chunks, strings_xml)", "inline_outer(chunks)")
+    )
+    applied = sheet_lines.apply_strings("lines", lambda index: F.get("strings", index))
+    return (
+        sheet_lines.with_lines(chunks)
+        .withColumn("lines", F.when(F.isnull("strings"), F.col("lines")).otherwise(applied))
+        .withColumn("strings", F.expr("if(lines IS NULL, strings, NULL)"))
+        .withColumn("edges", range_edges("dimension"))
+    )
+
+
 def _problems(parts: DataFrame) -> DataFrame:
     found = parts.where("problem IS NOT NULL").selectExpr(
         "filepath AS item_path",

@@ -25,6 +25,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def size_bytes(self) -> int:
+        """The size of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def child_names(self) -> list[str]:
         """The names of the folder's direct children; none if the folder does not exist."""
         if not self.exists():

@@ -27,6 +27,12 @@ from sheetmill.storage.scratch import checkpoint_measured, observed
 
 log = logging.getLogger(__name__)
 
+# A table is divided into slices once it holds more bytes, or gets more rows at once, than this.
+UNSLICED_BYTES = 64 << 20
+UNSLICED_ROWS = 1_000_000
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 _SLICE = "slice"
 _UNSLICED = "all"
 
@@ -167,24 +173,31 @@ class Change(Store):
         prefix = f"{self.location}/{table}/{self.version:010d}-"
         return self._scan(table, [f for f in self.folders(table) if f.startswith(prefix)])
 
-    def merge(
-        self,
-        table: str,
-        rows: DataFrame,
-        slice_by: Column,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
+    def merge(self, table: str, rows: DataFrame, slice_by: Column, combine: Combine) -> None:
         """Replace the slices that ``rows`` fall in by ``combine(stored, rows)``.
 
         Rows that were stored without slices may belong to any slice, so they always take part.
         """
-        rows, slices = with_slices(rows, slice_by)
-        stored = rows.limit(0)
-        if self.has(table):
-            stored = self.read(table, slices)
-            for key in [_UNSLICED, *map(str, slices)]:
-                self._entry(table)["folders"].pop(key, None)
-        self.append(table, combine(stored, rows), slice_by)
+        rows, slices, n_rows = with_slices(rows, slice_by)
+        stored = self.read(table, slices) if self.has(table) else rows.limit(0)
+        stays_whole = self._is_small(table, n_rows)
+        for key in [_UNSLICED, *map(str, slices)] if self.has(table) else []:
+            self._entry(table)["folders"].pop(key, None)
+        self.append(table, combine(stored, rows), None if stays_whole else slice_by)
+
+    def extend(self, table: str, rows: DataFrame, slice_by: Column, choose: Combine) -> None:
+        """As :meth:`merge`, but add ``choose(stored, rows)`` and leave the stored files alone."""
+        rows, slices, n_rows = with_slices(rows, slice_by)
+        chosen = choose(self.read(table, slices), rows)
+        self.append(table, chosen, None if self._is_small(table, n_rows) else slice_by)
+
+    def _is_small(self, table: str, n_new_rows: int) -> bool:
+        """Whether slices would only scatter the table over tiny files."""
+        by_slice = self._entry(table)["folders"] if self.has(table) else {}
+        if n_new_rows > UNSLICED_ROWS or by_slice.keys() - {_UNSLICED}:
+            return False
+        paths = (f"{self.location}/{folder}" for folder in by_slice.get(_UNSLICED, []))
+        return sum(Location(self.spark, path).size_bytes() for path in paths) <= UNSLICED_BYTES
 
     def _new_folder(self, table: str) -> str:
         return f"{table}/{self.version:010d}-{uuid.uuid4().hex[:8]}"
@@ -208,7 +221,7 @@ class Change(Store):
         }
 
 
-def with_slices(rows: DataFrame, slice_by: Column) -> tuple[DataFrame, list[int]]:
-    """The rows, computed once, and the slices they fall in, whose number ``slice_by`` bounds."""
-    rows, measured = checkpoint_measured(rows, slices=F.collect_set(slice_by))
-    return rows, list(measured["slices"])
+def with_slices(rows: DataFrame, slice_by: Column) -> tuple[DataFrame, list[int], int]:
+    """The rows, computed once; the slices they fall in, which ``slice_by`` bounds; their number."""
+    rows, measured = checkpoint_measured(rows, slices=F.collect_set(slice_by), n_rows=F.count("*"))
+    return rows, list(measured["slices"]), measured["n_rows"]

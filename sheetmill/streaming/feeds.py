@@ -5,8 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheetmill.jobs.updates import correct_ledger, delivery_slice, refresh_sheets
 from sheetmill.operators.dedupe import keep_first
+from sheetmill.operators.headers import header_layout
 from sheetmill.operators.partitioning import join_nulls_equal
-from sheetmill.operators.records import convert_dates, find_records
+from sheetmill.operators.records import convert_dates, find_records, may_be_data
 from sheetmill.schemas import DELIVERED_SHEET
 from sheetmill.storage.store import Change, with_slices
 from sheetmill.streaming.runner import maintain
@@ -41,16 +42,17 @@ def maintain_sheets(feed: DataFrame, output: str, interval: str | None = None) -
 
 
 def _release_records(change: Change, batch: DataFrame) -> DataFrame:
-    """Remember the batch's rows, and return the records that were not known before it.
+    """Remember the batch's headers and data, and return the records that were not known before it.
 
     These come from its own rows and from earlier ones that were waiting for one of its headers.
     """
-    rows = keep_first(batch.drop("sent_at", "received_at"), _FEED_ROW, ["row_num"])
+    relevant = batch.where(may_be_data() | header_layout(batch).isNotNull())
+    rows = keep_first(relevant.drop("sent_at", "received_at"), _FEED_ROW, ["row_num"])
     if not change.has(RECEIVED):
         change.append(RECEIVED, rows, delivery_slice())
         return _records(change.written(RECEIVED))
 
-    rows, slices = with_slices(rows, delivery_slice())
+    rows, slices, _ = with_slices(rows, delivery_slice())
     sheets = rows.select(*DELIVERED_SHEET).distinct()
     earlier = join_nulls_equal(change.read(RECEIVED, slices), sheets, DELIVERED_SHEET, "left_semi")
     change.append(RECEIVED, rows.join(earlier, _FEED_ROW, "left_anti"), delivery_slice())

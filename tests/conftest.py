@@ -59,6 +59,7 @@ def at_scale(spark, monkeypatch):
         "sources.workbooks.SHARE_BYTES": 400,
         "sources.workbooks.CHUNK_BYTES": 200,
         "sources.workbooks.PACK_BYTES": 500,
+        "storage.store.UNSLICED_ROWS": 0,
     }
     for name, value in thresholds.items():
         monkeypatch.setattr(f"sheetmill.{name}", value)

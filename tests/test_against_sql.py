@@ -99,6 +99,8 @@ SPLITTING_QUERIES = [
     ledger.ledger_to_layout_rows,
     ledger.ledger_sorted_export,
     ledger.workbook_round_trip,
+    updates.ledger_append_new,
+    updates.ledger_upsert,
     updates.grid_replace_sheets,
     updates.resend_changes,
     roster.overlapping_spells,

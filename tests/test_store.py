@@ -34,6 +34,17 @@ def test_the_second_of_two_concurrent_writers_fails(spark, output):
     assert ids(Store(spark, output).read("t")) == [0]
 
 
+def test_a_table_is_sliced_once_it_has_grown(spark, output, monkeypatch):
+    monkeypatch.setattr("sheetmill.storage.store.UNSLICED_BYTES", 0)
+    with Store(spark, output).begin() as change:
+        change.merge("t", spark.range(0, 30, 10), F.expr("id div 10"), DataFrame.union)
+        assert len(change.folders("t")) == 1
+        change.merge("t", spark.range(1, 2), F.expr("id div 10"), DataFrame.union)
+        assert len(change.folders("t")) == 3
+        assert ids(change.read("t")) == [0, 1, 10, 20]
+
+
+@pytest.mark.usefixtures("at_scale")
 def test_a_merge_rewrites_only_the_slices_it_touches(spark, output):
     store, tens = Store(spark, output), F.expr("id div 10")
     with store.begin() as change:

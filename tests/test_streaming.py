@@ -25,8 +25,12 @@ from tests.support.workbooks import grid_rows
 
 
 @pytest.fixture
-def run_roughly(spark, awkward_dir, tmp_path, output):
-    """Feed a table to a job in three batches. The first is replayed, and the second fails once."""
+def run_roughly(spark, awkward_dir, tmp_path, output, monkeypatch):
+    """Feed a table to a job in three batches. The first is replayed, and the second fails once.
+
+    The stored tables count as large from the second batch on, so they get sliced on the way.
+    """
+    monkeypatch.setattr("sheetmill.storage.store.UNSLICED_BYTES", 0)
 
     def run(job, table: str) -> Store:
         rows = read_rows(awkward_dir, table)
