@@ -4,6 +4,8 @@ A cell's *content* is all of its XML that follows its address. It is null for an
 """
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +27,10 @@ _ESCAPES = {
 
 
 def needs_escaping(text: Column) -> Column:
-    return ~text.rlike(r"\A[^&<>\x00-\x1F￾￿]*+\z") | text.contains("_x")
+    """Whether :func:`escape` may change the text."""
+    # Separate searches are many times faster than one class of ranges and single characters.
+    searches = map(text.contains, ["&", "<", ">", "_x", chr(0xFFFE), chr(0xFFFF)])
+    return reduce(or_, searches, ~text.rlike(r"\A(?>\P{Cntrl}*)\z"))
 
 
 def escape(text: Column) -> Column:

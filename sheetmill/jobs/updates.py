@@ -1,7 +1,8 @@
 """Applying a feed of resent sheets to a stored ledger or a stored grid.
 
 A large table is sliced by pay period. An update reads and rewrites only the slices that the feed
-touches, and commits them at once, so a stopped run leaves the old table whole.
+touches, and commits them at once, so a stopped run leaves the old table whole. A plain table must
+be imported once, which adds the columns in which merges note where each row came from.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -31,7 +31,7 @@ VALUE_KINDS = (
 
 
 def _kind_no(text: Column, number: Column) -> Column:
-    word = r"[\p{Lu}\p{Lo}][\p{L}\p{M}'-]*+"
+    word = r"[\p{Lu}\p{Lo}][^ ,_0123456789]*+"
     tests = [
         number.between(*DATE_SERIALS),
         number % 1 == 0,

@@ -75,6 +75,9 @@ def sheet_files_combine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dumped row as 'A=...|B=...', after storing the sheets apart and combining them."""
     dumps = read_table(spark, data_dir, "sheet_dumps")
     grid = ingest.combine_sheets(dumps, new_workspace(spark, "sheets"))
-    cells = [f"concat('{letter}=', `{letter}`)" for letter in letter_columns(grid)]
-    row_text = f"concat_ws('|', array({', '.join(cells)})) AS row_text"
-    return grid.selectExpr(*ROW, row_text, f"{len(cells)} AS grid_width")
+    letters = letter_columns(grid)
+    labels = F.lit([f"{letter}=" for letter in letters])
+    cells = F.zip_with(labels, F.array(*letters), lambda label, text: F.concat(label, text))
+    return grid.select(
+        *ROW, F.concat_ws("|", cells).alias("row_text"), F.lit(len(letters)).alias("grid_width")
+    )

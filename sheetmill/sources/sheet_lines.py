@@ -22,13 +22,13 @@ END_OF_LETTERS = "\x03"
 
 # Until the string table is applied, a shared string's cell has an "s" after its letters.
 _BEFORE_TEXT = END_OF_LETTERS + NEW_PIECE
-_SHARED = f"s{_BEFORE_TEXT}([^{NEW_ROW}{NEW_PIECE}]*+)"
+_SHARED = f"s{_BEFORE_TEXT}([^{NEW_ROW}{NEW_PIECE}]*)"
 
-_STYLE = '(?: s="[0-9]++")?+'
+_STYLE = '(?: s="[0-9]+")?+'
 _COMMON_CELL = (
-    f'<c r="([A-Z]{{1,3}}+)[0-9]++"{_STYLE}(?: t="(?:(s)"|[a-zA-Z]++"){_STYLE})?+'
-    "(?:>(?:<f[^<>]*+>(?:[^<]*+</f>)?+)?+"
-    '(?:(?:<v>|<is><t(?: xml:space="preserve")?+>)([^<\r]*+)(?:</v>|</t></is>))?+'
+    rf'<c r="([A-Z]+)[0-9]+"{_STYLE}(?: t="(?:(s)"|\w+"){_STYLE})?+'
+    "(?:>(?:<f[^<>]*>(?:[^<]*</f>)?+)?+"
+    '(?:(?:<v>|<is><t(?: xml:space="preserve")?+>)([^<\r]*)(?:</v>|</t></is>))?+'
     "</c>| ?/>)(?=<)"
 )
 # The common markup, and what stays of it. They are replaced in this order.
@@ -36,7 +36,7 @@ _COMMON_MARKUP = {
     _COMMON_CELL: f"{NEW_PIECE}$1$2{_BEFORE_TEXT}$3",
     r"\A(?:[^<]++|<(?!!|sheetData))*+<sheetData>(?=<)": "",
     "</row>(?:</sheetData>(?s:.*+)|(?=<))": "",
-    r'<row r="([0-9]{1,7})"(?: [\w:]++="[^"]*+")*+ ?/?>(?=[<\x02]|\z)': f"{NEW_ROW}$1",
+    r'<row r="([0-9]{1,7})"(?: [^ =<>]+="[^"]*")*+ ?/?>(?=[<\x02]|\z)': f"{NEW_ROW}$1",
 }
 _ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
 
