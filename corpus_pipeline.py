@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored in the shared folder and read back."""
+    """Apply all stages to ``documents``, storing each result in the shared folder."""
     workspace = new_workspace(spark, "corpus")
     docs = queries.read(spark, sf_dir)
     for name, stage in STAGES:

@@ -44,7 +44,11 @@ class FactorisationMachine:
 
     @classmethod
     def fit(
-        cls, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, width: int, how: Training
+        cls,
+        rows: list[tuple[np.ndarray, np.ndarray]],
+        labels: np.ndarray,
+        width: int,
+        how: Training,
     ) -> "FactorisationMachine":
         """Fit to rows of (features, values). Without any rows, every probability is one half."""
         machine = cls(np.zeros(1), np.zeros(width), np.zeros((how.rank, width)))

@@ -45,7 +45,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Page(NamedTuple):
-    """A role for each block, and ``parts``: tags, a block's text, tags and so on, ending in tags."""
+    """A role for each block, and ``parts``: tags, a block's text, tags and so on, tags last."""
 
     roles: str
     parts: list[str]
@@ -59,7 +59,7 @@ class _Element(NamedTuple):
 
 
 def parse_page(source: str) -> Page:
-    """Blocks have their character references decoded and their white space reduced to single spaces.
+    """The blocks, with character references decoded and white space reduced to single spaces.
 
     Scripts, styles, comments and the title yield nothing, and a line break is white space.
     """
@@ -140,7 +140,7 @@ def _role(tag: str, attributes: str, inherited: str) -> str:
     if attributes:
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        marks |= FURNITURE_WORDS.intersection(re.findall("[a-z]+", _DESCRIPTIVE_NAME.sub("", names)))
+        marks |= set(re.findall("[a-z]+", _DESCRIPTIVE_NAME.sub("", names))) & FURNITURE_WORDS
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return FURNITURE
     if tag == "main" or values.get("role") == "main":

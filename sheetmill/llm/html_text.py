@@ -5,9 +5,10 @@ long substrings that many distinct pages share. Blocks that these cover are boil
 adverts that change from page to page never repeat, so of the unique blocks those go too that the
 markup itself puts outside the article.
 
-A large host is cut into *lanes* of bounded size, with a suffix array each. A substring on some share
-of the host's pages is on that share of some lane's pages, so the lanes nominate every such substring.
-The nominees are then counted over the whole host, which makes the result independent of the lanes.
+A large host is cut into *lanes* of bounded size, with a suffix array each. A substring on some
+share of the host's pages is on that share of some lane's pages, so the lanes nominate every such
+substring. The nominees are then counted over the whole host, which makes the result independent of
+the lanes.
 """
 
 import math
@@ -40,12 +41,13 @@ _TEXTS = "page_id long, url string, text string, n_repeated_words long, n_marked
 def extract_main_text(
     pages: DataFrame, min_tokens: int = 6, min_share: float = 0.2, sure_share: float = 0.8
 ) -> DataFrame:
-    """The ``text`` of each row (``page_id``, ``url``, ``html``): its blocks, joined by an empty line.
+    """The ``text`` of each row (``page_id``, ``url``, ``html``), an empty line between blocks.
 
-    A block is boilerplate if most of its words lie in substrings of ``min_tokens`` that ``min_share``
-    of the host's pages hold, and two at least. Inside a marked article it takes ``sure_share``, and
-    four pages at least. A page that is mostly repeated is a copy of another and keeps its article.
-    ``n_repeated_words`` went as boilerplate, and ``n_marked_words`` more because of their markup.
+    A block is boilerplate if most of its words lie in substrings of ``min_tokens`` that
+    ``min_share`` of the host's pages hold, and two at least. Inside a marked article it takes
+    ``sure_share``, and four pages at least. A page that is mostly repeated is a copy of another and
+    keeps its article. ``n_repeated_words`` went as boilerplate, and ``n_marked_words`` more because
+    of their markup.
 
     Null HTML gives an empty text. A page without a host is compared with no other. Each of repeated
     rows is a page. Other input columns are not returned.
@@ -138,7 +140,7 @@ class _Lane:
         return self._for_host(substring=substrings, n=np.bincount(holders // len(self.pages)))
 
     def extract(self, template: pa.Table) -> pa.Table:
-        likely, sure = self._covered_parts(template["likely"]), self._covered_parts(template["sure"])
+        likely, sure = (self._covered_parts(template[level]) for level in ("likely", "sure"))
         sizes, results, first = self.tokens.counts, [], 0
         for page in self.pages:
             blocks = slice(first + 1, first + len(page.parts), 2)

@@ -1,8 +1,8 @@
 """Sampling segmentations from a lattice of pieces: forward filtering, backward sampling.
 
-The forward pass sums the weights of all ways to reach each position. The backward pass starts at the
-end and draws each piece in proportion to its weight times the sum before it, which gives a whole
-segmentation exactly its share of the total weight (Kudo, "Subword regularization", 2018).
+The forward pass sums the weights of all ways to reach each position. The backward pass starts at
+the end and draws each piece in proportion to its weight times the sum before it, which gives a
+whole segmentation exactly its share of the total weight (Kudo, "Subword regularization", 2018).
 
 No piece spans a pair of bytes that no piece contains, so a text falls apart there into *units*,
 roughly its words, with independent lattices. Filtering runs once for each distinct unit of a batch,
@@ -40,7 +40,7 @@ class PieceSet:
     def ending_at(
         self, data: np.ndarray, ends: np.ndarray, room: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pieces of at most ``room`` bytes before each end: offsets, ids, lengths; longest first."""
+        """Offsets, ids and lengths of the pieces that fit before each end, the longest first."""
         walkers, nodes = np.arange(len(ends)), np.zeros(len(ends), np.int64)
         counts, found = np.zeros(len(ends), np.int64), []
         while len(walkers):

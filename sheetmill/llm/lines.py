@@ -51,9 +51,10 @@ def drop_template_lines(
 ) -> DataFrame:
     """Remove from each ``text`` the lines whose template occurs in ``min_documents`` or more.
 
-    Adds ``n_lines`` of the input and ``n_dropped``. Lines end at ``\\n``; the kept ones stay as they
-    are, and those without a word always stay. With ``keep_first``, the smallest ``doc_id`` that has a
-    template keeps its lines, so a text that was copied many times is not lost altogether.
+    Adds ``n_lines`` of the input and ``n_dropped``. Lines end at ``\\n``; the kept ones stay as
+    they are, and those without a word always stay. With ``keep_first``, the smallest ``doc_id``
+    that has a template keeps its lines, so a text that was copied many times is not lost
+    altogether.
 
     A null text stays null and has no lines. Rows that share an id count as one document. Rows
     without an id do not count, but lose their recurring lines like any other.
@@ -118,7 +119,7 @@ def _parse_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _crowded(shapes: DataFrame, node: str, min_lines: int, min_shapes: int) -> DataFrame:
-    """The shapes below those nodes of the tree that are full enough to hold a recurring template."""
+    """The shapes below the nodes that are full enough to hold a recurring template."""
     nodes = (
         shapes.groupBy(node)
         .agg(((F.sum("n_lines") >= min_lines) & (F.count("*") >= min_shapes)).alias("is_crowded"))
@@ -127,7 +128,9 @@ def _crowded(shapes: DataFrame, node: str, min_lines: int, min_shapes: int) -> D
     return join_salted(shapes, nodes.select(node), [node])
 
 
-def _generalise(docs: DataFrame, shapes: DataFrame, tree: TemplateTree, min_lines: int) -> DataFrame:
+def _generalise(
+    docs: DataFrame, shapes: DataFrame, tree: TemplateTree, min_lines: int
+) -> DataFrame:
     """Each ``shape`` with the ``template`` of every crowded cluster that it fits."""
     clusters = [F.xxhash64("leaf", F.lit(name), name) for name in _stretch_names(tree)]
     members = shapes.select(

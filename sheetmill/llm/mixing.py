@@ -51,13 +51,13 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often the mix takes each document. The mix has ``budget`` times the input's words.
 
-    Adds the document's ``size`` in words, its source's ``source_size`` and ``target``, its number of
-    ``copies`` (at most ``max_epochs``) and the words so ``taken``. If the caps cannot hold the whole
-    budget, every source with a weight is at its cap.
+    Adds the document's ``size`` in words, its source's ``source_size`` and ``target``, its number
+    of ``copies`` (at most ``max_epochs``) and the words so ``taken``. If the caps cannot hold the
+    whole budget, every source with a weight is at its cap.
 
     A null source is a source like any other. A null text has size 0, and a source without words has
-    target 0 and is left out. Rows that share an id each count, and are taken equally often. The result
-    depends on the seed, the ids and the sizes, never on partitioning.
+    target 0 and is left out. Rows that share an id each count, and are taken equally often. The
+    result depends on the seed, the ids and the sizes, never on partitioning.
     """
     size, draw = F.size(words_of("text")).cast("long"), row_seed(seed)
     lots = checkpoint(docs.groupBy("source", draw.alias("draw")).agg(F.sum(size).alias("size")))

@@ -38,8 +38,8 @@ class Codebooks:
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells by rising summed distance to their two centroids, computed as they are needed.
 
-        With both codebooks sorted by distance, a pair cannot be next before the pair one step nearer
-        has been visited. The heap therefore holds only the frontier.
+        With both codebooks sorted by distance, a pair cannot be next before the pair one step
+        nearer has been visited. The heap therefore holds only the frontier.
         """
         to_first, to_second = (distances[0] for distances in self._distances(query[None]))
         rows, columns = to_first.argsort(kind="stable"), to_second.argsort(kind="stable")

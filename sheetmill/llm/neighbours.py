@@ -1,16 +1,16 @@
 """Approximate nearest neighbours by cosine, through an inverted multi-index.
 
-Every vector is filed in a cell. A query visits cells from the nearest on, until it has passed enough
-entries, and these are ranked by their exact cosine. How many are enough depends on the data, so it
-is measured against brute force on a sample of the queries.
+Every vector is filed in a cell. A query visits cells from the nearest on, until it has passed
+enough entries, and these are ranked by their exact cosine. How many are enough depends on the data,
+so it is measured against brute force on a sample of the queries.
 
 Entries are laid out by cell and cut into *shards* of even size, so that many small cells share a
 task and a huge one is spread over many. Queries travel to the shards that they visit. Neither side
 is broadcast or collected, only the codebooks and the sizes of at most ``MAX_CENTROIDS ** 2`` cells.
 
-Tables of vectors have ``vec_id`` and ``embedding``. A row takes no part if its id is null, or if its
-vector is null, zero or has a null or non-finite component. Of rows that share an id, the one with
-the smallest vector counts. A vector shorter than others is padded with zeros.
+Tables of vectors have ``vec_id`` and ``embedding``. A row takes no part if its id is null, or if
+its vector is null, zero or has a null or non-finite component. Of rows that share an id, the one
+with the smallest vector counts. A vector shorter than others is padded with zeros.
 """
 
 import math
@@ -110,9 +110,9 @@ def choose_depth(
 def search(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFrame:
     """Each query's ``k`` nearest among the cells that hold its first ``depth`` entries.
 
-    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``, the exact cosine; ties go to the smaller
-    id. The entry with the query's own id is no candidate. A query gets fewer than ``k`` rows only if
-    the index has no more. A query with more dimensions than the index is an error.
+    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``, the exact cosine; ties go to the
+    smaller id. The entry with the query's own id is no candidate. A query gets fewer than ``k``
+    rows only if the index has no more. A query with more dimensions than the index is an error.
     """
     codebooks, sizes, dimensions = index.codebooks, index.cell_sizes, index.dimensions
     starts = offsets_of(sizes)

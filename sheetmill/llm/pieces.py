@@ -24,7 +24,7 @@ BYTE_LOG_WEIGHT = -200.0
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """For each id, the bytes it stands for, its log probability and whether it is a byte fallback."""
+    """For each id: its bytes, its log probability and whether it is a byte fallback."""
 
     surfaces: list[bytes]
     log_probabilities: np.ndarray
@@ -34,8 +34,9 @@ class Vocabulary:
     def load(cls, model_file: str) -> "Vocabulary":
         """Read a SentencePiece model with byte fallback. Only the driver needs to see the file.
 
-        A unigram model's scores are log probabilities. A BPE model has only whole merge ranks, which
-        follow frequency, so its pieces get the probabilities that Zipf's law gives those ranks.
+        A unigram model's scores are log probabilities. A BPE model has only whole merge ranks,
+        which follow frequency, so its pieces get the probabilities that Zipf's law gives those
+        ranks.
         """
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = list(range(model.get_piece_size()))
@@ -68,12 +69,12 @@ class Vocabulary:
 def with_piece_ids(
     docs: DataFrame, vocabulary: Vocabulary, alpha: float = 0.5, seed: int = 42
 ) -> DataFrame:
-    """Add ``piece_ids``: a segmentation of each text, drawn by its probability to the power ``alpha``.
+    """Add ``piece_ids``: a segmentation drawn by its probability to the power ``alpha``.
 
-    0 draws all segmentations alike, and a large ``alpha`` approaches the likeliest. The draw depends
-    only on ``seed``, ``doc_id`` and the text, so retries and repeated rows agree; use another seed for
-    each epoch. Texts get the usual leading space and are not normalised. A null text gives null, an
-    empty one no ids.
+    0 draws all segmentations alike, and a large ``alpha`` approaches the likeliest. The draw
+    depends only on ``seed``, ``doc_id`` and the text, so retries and repeated rows agree; use
+    another seed for each epoch. Texts get the usual leading space and are not normalised. A null
+    text gives null, an empty one no ids.
     """
     pieces = vocabulary.piece_set(alpha)
 

@@ -101,7 +101,7 @@ def fit_quality_model(
 
 
 def extract_features(texts: pa.Array, tags: pa.Array) -> SparseRows:
-    """Each text's structure statistics, its metadata buckets, and its word buckets at unit length."""
+    """Each text's structure statistics, metadata buckets, and word buckets at unit length."""
     count, words = len(texts), Words.of(texts)
     buckets = (words.hashes() % WORD_BUCKETS).astype(np.int64)
     cells, repeats = np.unique(words.text_of * WORD_BUCKETS + buckets, return_counts=True)

@@ -129,7 +129,7 @@ def piece_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash in hexadecimal, and the first document of its group of near copies."""
+    """Each document's SimHash in hexadecimal, and the first of its group of near copies."""
     groups = near_duplicate_groups(read(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 

@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash, searched through a segment-popcount embedding.
 
-A 64-bit fingerprint is cut into segments, and the numbers of set bits in them are its coordinates on
-a grid. Flipping a bit moves one coordinate by one, so the Manhattan distance of two points is a lower
-bound of the number of bits in which their fingerprints differ. A range join on the grid therefore
-finds every close pair, and each candidate is then verified on the bits themselves.
+A 64-bit fingerprint is cut into segments, and the numbers of set bits in them are its coordinates
+on a grid. Flipping a bit moves one coordinate by one, so the Manhattan distance of two points is a
+lower bound of the number of bits in which their fingerprints differ. A range join on the grid
+therefore finds every close pair, and each candidate is then verified on the bits themselves.
 
 Equal fingerprints are folded before the join, so a group of copies of any size is one point.
 """
@@ -50,8 +50,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row, repeated ones too.
 
-    Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the
-    smallest id that links lead to. Null and empty texts form one group. A null id is never the
+    Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
+    the smallest id that links lead to. Null and empty texts form one group. A null id is never the
     smallest, so ``component_id`` is null only if no document of the group has an id.
     """
     prints = checkpoint(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
@@ -90,9 +90,9 @@ def close_pairs(points: DataFrame, max_distance: int = 2, segments: int = 32) ->
     """The pairs (``node`` < ``other``) of distinct ``fingerprint`` values within ``max_distance``.
 
     Each point visits the cells within half the distance, so two close points meet half way. More
-    ``segments`` tell unrelated texts apart better: with 32, about one pair in 10^10 meets by chance.
-    A point then visits some 50 cells, but over 1,000 at a distance of 3 or 4, where 16 or 8 segments
-    are cheaper. The result is the same for any number.
+    ``segments`` tell unrelated texts apart better: with 32, about one pair in 10^10 meets by
+    chance. A point then visits some 50 cells, but over 1,000 at a distance of 3 or 4, where 16 or 8
+    segments are cheaper. The result is the same for any number.
     """
     if segments not in (2, 4, 8, 16, 32):
         raise ValueError("segments must be 2, 4, 8, 16 or 32")

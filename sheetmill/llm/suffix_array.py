@@ -33,7 +33,8 @@ def shared_substrings(
     """
     suffixes, intervals = sort_suffixes(tokens, length)
     last_stream = np.append(streams, np.full(length, -1))[suffixes + length - 1]
-    eligible = (streams[suffixes] == last_stream) & (np.bincount(intervals)[intervals] >= min_streams)
+    is_frequent = np.bincount(intervals)[intervals] >= min_streams
+    eligible = is_frequent & (streams[suffixes] == last_stream)
     suffixes, intervals = suffixes[eligible], intervals[eligible]
     stream_count = streams.max(initial=0) + 1
     holders = np.sort(intervals * stream_count + streams[suffixes])

@@ -53,7 +53,7 @@ class _Entries(NamedTuple):
 
 
 def link_to_references(texts: DataFrame, width: int) -> DataFrame:
-    """For each ``doc_id``, the ``block`` of every earlier ``reference_id`` that first held a window."""
+    """Link each ``doc_id`` to every earlier ``reference_id`` and ``block`` that it may copy."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     bits = max(MIN_SHARD_BITS, math.ceil(math.log2(text_bytes / SHARD_TEXT_BYTES)))
     shuffles = math.ceil(bits / BITS_PER_SHUFFLE)

@@ -38,10 +38,10 @@ def test_the_suffix_array_finds_each_shared_substring_once(streams, length, leas
     [
         ("<p>a <b>b</b>c &amp;amp; &#233;\n d<br>e<p>1 < 2", "pp", ["a bc &amp; é d e", "1 < 2"]),
         ('<title>t</title><SCRIPT>"</p>"</SCRIPT><!-- <p>c --><p title="a>b">x', "p", ["x"]),
-        ('<p class="top ad">buy<p class="has-ads">read<span hidden>no</span>', "-p", ["buy", "read"]),
-        ("<header>site</header><article><header>head</header>text", "-aa", ["site", "head", "text"]),
+        ('<p class="top ad">x<p class="has-ads">y<span hidden>z</span>', "-p", ["x", "y"]),
+        ("<header>x</header><article><header>y</header>z", "-aa", ["x", "y", "z"]),
         ("<form><main>x</main><div id=comments><article>y", "ms", ["x", "y"]),
-        ("<ul><li><a href=/>Home</a><li>An <a href=/>item</a> here", "-p", ["Home", "An item here"]),
+        ("<li><a href=/>Home</a><li>An <a href=/>item</a> here", "-p", ["Home", "An item here"]),
         ("<p>a<svg><g>b</g></svg> c</div></b><style>unclosed", "p", ["a c"]),
         ("<div>" * 20_000 + "&#" + "9" * 5_000 + ';<a href="', "p", ["�"]),
     ],
@@ -84,4 +84,5 @@ def test_marked_articles_copies_and_odd_pages(corpus):
     pages += [("no url", None), (None, ""), (None, "<nav>only a menu</nav>"), (None, "😀 bare")]
     rows = extract(corpus, pages)
     expected = [article.replace("\n", "\n\n") for article in articles] + ["", "", "", "😀 bare"]
-    assert [row[1:4] for row in rows] == [(p[0], text, len(text)) for p, text in zip(pages, expected)]
+    assert [row.url for row in rows] == [url for url, _ in pages]
+    assert [(row.text, row.n_chars) for row in rows] == [(text, len(text)) for text in expected]

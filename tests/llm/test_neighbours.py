@@ -15,7 +15,8 @@ UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
 
 def embeddings(corpus, vectors, ids=None):
     ids = pa.array(ids or range(len(vectors)), pa.int64())
-    return corpus.table("embeddings", vec_id=ids, embedding=pa.array(vectors, pa.list_(pa.float32())))
+    lists = pa.array(vectors, pa.list_(pa.float32()))
+    return corpus.table("embeddings", vec_id=ids, embedding=lists)
 
 
 def cosine(one, other) -> float:
@@ -57,7 +58,8 @@ def test_a_full_traversal_is_exact_although_a_third_of_the_rows_tie(corpus, tiny
     index = build_index(table, max_training_rows=100)
     assert index.cell_sizes.sum() == 600
     rows = sorted(search(index, table.where("vec_id < 40"), k=5, depth=600).collect())
-    assert [row.vec_id for row in rows] == [at for q in range(40) for at in true_neighbours(vectors, q)]
+    expected = [at for query in range(40) for at in true_neighbours(vectors, query)]
+    assert [row.vec_id for row in rows] == expected
 
 
 def test_few_short_and_repeated_vectors(corpus):

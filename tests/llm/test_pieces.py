@@ -25,7 +25,8 @@ def test_segmentations_are_drawn_in_proportion_to_their_weight():
 
     def segmentations(text: bytes) -> list[tuple]:
         heads = [at for at, piece in enumerate(pieces) if text.startswith(piece)]
-        return [(at, *rest) for at in heads for rest in segmentations(text[len(pieces[at]) :])] or [()]
+        found = [(at, *rest) for at in heads for rest in segmentations(text[len(pieces[at]) :])]
+        return found if text else [()]
 
     exact = {ids: math.prod(weights[at] for at in ids) for ids in segmentations(b"ababcab")}
     piece_set = PieceSet({piece: at for at, piece in enumerate(pieces)}, np.log(weights))
@@ -33,7 +34,7 @@ def test_segmentations_are_drawn_in_proportion_to_their_weight():
     drawn = sample_segmentations([b"ababcab"] * len(seeds), seeds, piece_set).to_pylist()
     shares = {ids: n / len(seeds) for ids, n in Counter(map(tuple, drawn)).items()}
     total = sum(exact.values())
-    assert shares == pytest.approx({ids: weight / total for ids, weight in exact.items()}, abs=0.007)
+    assert shares == pytest.approx({ids: exact[ids] / total for ids in exact}, abs=0.007)
 
 
 def test_every_text_comes_back_from_both_decoders(corpus, model_file):

@@ -17,7 +17,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(corpus, monkeypatch):
     good = [prose(n, 8 + 3 * n) + FOOTER * (n % 2) for n in range(90)]
     junk = [spoilt(prose(f"junk {n}", 80), n) for n in range(30)]
     texts = [*good, *junk, good[10], good[10].lower(), *ODD_TEXTS]
-    docs = corpus.documents(texts, sources=[("a", "a", "b", None)[n % 4] for n in range(len(texts))])
+    docs = corpus.documents(texts, sources=["a", "a", "b", None] * (len(texts) // 4))
     corpus.labels({n: int(not 90 <= n < 120) for n in range(len(texts))})
 
     inputs = []
@@ -36,7 +36,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(corpus, monkeypatch):
     _, accepted, cleaned, distinct, mixed = inputs
 
     assert [row.doc_id for row in accepted] == [*range(90), *range(120, 128)]
-    assert [row.text for row in cleaned[:90]] == good[:2] + [t.removesuffix(FOOTER) for t in good[2:]]
+    without_footer = [text.removesuffix(FOOTER) for text in good]
+    assert [row.text for row in cleaned[:90]] == good[:2] + without_footer[2:]
     assert all(row.n_chars == len(row.text) for row in cleaned if row.text is not None)
     assert [row.doc_id for row in distinct] == [*range(90), 122, 125, 126, 127]
     assert set(mixed) < set(distinct) and 1 < max(Counter(mixed).values()) <= 3

@@ -38,7 +38,7 @@ def test_the_machine_learns_what_no_linear_model_can():
 
 def test_held_out_documents_are_judged_rightly_although_their_labels_lie(corpus, tiny_limits):
     truth = [int(n % 4 > 0) for n in range(300)]
-    texts = [prose(n, 5 + n) if good else spoilt(prose(n, 40 + n), n) for n, good in enumerate(truth)]
+    texts = [prose(n, 5 + n) if truth[n] else spoilt(prose(n, 40 + n), n) for n in range(300)]
     held_out = [zlib.crc32(str(n).encode()) % 5 == 0 for n in range(300)]
     corpus.documents([*texts, texts[1], prose("long", 50_000), *ODD_TEXTS])
     corpus.labels({n: truth[n] ^ held_out[n] for n in range(300)} | {300: None, 999: 1})
@@ -46,7 +46,8 @@ def test_held_out_documents_are_judged_rightly_although_their_labels_lie(corpus,
     rows = sorted(corpus.run(quality_scores))
     assert len(rows) == 308 and [row.held_out for row in rows[:300]] == held_out
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    assert np.mean([row.predicted == truth[row.doc_id] for row in rows[:300] if row.held_out]) > 0.95
+    tested = [row for row in rows[:300] if row.held_out]
+    assert np.mean([row.predicted == truth[row.doc_id] for row in tested]) > 0.95
     assert rows[300].score == rows[1].score and rows[301].predicted == 1
 
 

@@ -51,7 +51,8 @@ def test_the_grid_join_finds_every_close_pair(corpus, tiny_limits, max_distance,
 
 def test_exactly_one_row_of_each_group_stays(corpus, tiny_limits):
     one, other, third = prose(1, 50), prose(2, 50), prose(3, 50)
-    rows = [(5, one), (3, one), (3, one), (None, one), (3, other), (None, third), (9, ""), (8, None)]
+    rows = [(5, one), (3, one), (3, one), (None, one), (3, other), (None, third)]
+    rows += [(9, ""), (8, None)]
     docs = corpus.documents([text for _, text in rows], [doc_id for doc_id, _ in rows])
     result = drop_near_duplicates(docs)
     kept = result.collect()

@@ -67,5 +67,6 @@ def test_tiny_blocks_two_shuffles_and_odd_ids_change_nothing(corpus, tiny_limits
     found = [(row.doc_id, words(row.text)) for row in rows]
     assert sorted(found, key=repr) == sorted(zip(ids, kept_words(ids, texts, 5)), key=repr)
     by_id = {row.doc_id: row for row in rows}
-    assert (by_id[8].text, by_id[8].spans, by_id[9].text) == ("Keep\tthis\nlayout.\n", [(2, 7)], None)
+    assert (by_id[8].text, by_id[8].spans) == ("Keep\tthis\nlayout.\n", [(2, 7)])
+    assert by_id[9].text is None
     assert keeps_extra_columns(rows)
