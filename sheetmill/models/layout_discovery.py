@@ -1,6 +1,6 @@
 """Finding the templates that unknown sheets follow, as candidates for the layout registry."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.columns import switch
@@ -26,6 +26,9 @@ _FIELD_BY_VALUES = {
     LAST_COMMA_FIRST: "kind = 'words_with_comma'",
     FIRST_LAST: "kind = 'words'",
 }
+_FIELD_BY_HEADER = {field: f"header_name = '{printed_name(field)}'" for field in PLACED_FIELDS}
+_FIELD_BY_HEADER[LAST_COMMA_FIRST] += " AND kind = 'words_with_comma'"
+_FIELD_BY_HEADER[FIRST_LAST] += " AND NOT kind <=> 'words_with_comma'"
 # A template must have these fields to yield usable records.
 _REQUIRED = ("work_date", "emp_type")
 
@@ -33,16 +36,20 @@ _REQUIRED = ("work_date", "emp_type")
 def discover_layouts(dumps: DataFrame, registry: DataFrame, min_sheets: int = 3) -> DataFrame:
     """Cluster the sheets by what their columns hold, and describe each cluster as registry rows.
 
-    Sheets belong together if their values put the same fields into the same columns; other columns
-    and headers do not count, so sheets without a header join too. A cluster's ``status`` is
-    'registered' if a template has just these columns, 'proposed' if at least ``min_sheets`` sheets
-    follow it and it has the fields that a record needs, and else 'unclear'. Proposals get the next
-    free ``layout`` numbers, the largest first. ``header_agreement`` is the share of the cluster's
-    headers that call the column by its ``header_text``.
+    Sheets belong together if they have the same fields in the same columns. A sheet's header says
+    where they are; a sheet without one is judged by its values. A cluster's ``status`` is
+    'registered' if a template has just these columns. It is 'proposed' if at least ``min_sheets``
+    sheets follow it, it has the fields that a record needs, and no column's values contradict all
+    its headers; else it is 'unclear'. Proposals get the next free ``layout`` numbers, the largest
+    first. ``header_agreement`` is the share of the cluster's headers that the column's values bear
+    out.
     """
-    clusters = _cluster(profile_columns(dumps))
+    clusters = _cluster(_join_split_names(profile_columns(dumps)))
     known = registered_headers(registry).groupBy("places").agg(F.min("layout").alias("layout"))
     is_usable = F.expr(" AND ".join(f"places[{PLACED_FIELDS.index(f)}] > 0" for f in _REQUIRED))
+    is_usable &= F.expr(
+        "n_headers = 0 OR array_min(zip_with(places, agreeing, (at, n) -> at IS NULL OR n > 0))"
+    )
     status = (
         F.when(F.isnotnull("layout"), "registered")
         .when(is_usable & (clusters["n_sheets"] >= min_sheets), "proposed")
@@ -74,36 +81,44 @@ def discover_layouts(dumps: DataFrame, registry: DataFrame, min_sheets: int = 3)
     )
 
 
+def _join_split_names(columns: DataFrame) -> DataFrame:
+    """Take a column of several words right after the first column of single ones for last names."""
+    of_sheet = Window.partitionBy(*SHEET)
+    first_words = F.min(F.expr("if(kind = 'word', column_no, NULL)")).over(of_sheet)
+    is_last_name = (F.col("kind") == "words") & (F.col("column_no") == first_words + 1)
+    same_kind, is_word = Window.partitionBy(*SHEET, "kind"), F.col("kind") == "word"
+    place = F.row_number().over(same_kind.orderBy("column_no"))
+    return (
+        columns.withColumn("kind", F.when(is_last_name, "word").otherwise(F.col("kind")))
+        .withColumn("kind_place", F.when(is_word, place).otherwise(F.col("kind_place")))
+        .withColumn("kind_columns", F.count("*").over(same_kind))
+    )
+
+
 def _cluster(columns: DataFrame) -> DataFrame:
     """Group the sheets by ``places``, the column of each field."""
 
-    def leftmost(field: str, value: Column) -> Column:
-        return F.min_by(value, F.when(F.expr(_FIELD_BY_VALUES[field]), columns["column_no"]))
+    def leftmost(conditions: dict[str, str]) -> Column:
+        places = (f"min(if({conditions[field]}, column_no, NULL))" for field in PLACED_FIELDS)
+        return F.array(*map(F.expr, places))
 
     sheets = (
-        columns.where("kind IS NOT NULL")
-        .groupBy(*SHEET, "has_header", "n_data_rows")
-        .agg(
-            F.array(*[leftmost(f, columns["column_no"]) for f in PLACED_FIELDS]).alias("places"),
-            F.array(*[leftmost(f, columns["header_name"]) for f in PLACED_FIELDS]).alias("names"),
-        )
-    )
-    # Values cannot tell a first name from a last name. A header can.
-    first, last = FIELDS.index("first_name"), FIELDS.index("last_name")
-    order = [{first: last, last: first}.get(place, place) for place in range(len(PLACED_FIELDS))]
-    is_swapped = sheets["names"][first] == "last_name"
-    swapped = {name: F.array(*[sheets[name][p] for p in order]) for name in ("places", "names")}
-    sheets = sheets.withColumns(
-        {name: F.when(is_swapped, value).otherwise(sheets[name]) for name, value in swapped.items()}
+        columns.groupBy(*SHEET, "has_header", "n_data_rows")
+        .agg(leftmost(_FIELD_BY_VALUES).alias("guessed"), leftmost(_FIELD_BY_HEADER).alias("named"))
+        .where("n_data_rows > 0")
+        .withColumn("places", F.expr("if(has_header, named, guessed)"))
     )
-    agreeing = [
-        F.count_if(sheets["names"][place] == printed_name(field))
-        for place, field in enumerate(PLACED_FIELDS)
-    ]
+
+    def agrees(place: int) -> Column:
+        # Values cannot tell a first name from a last name.
+        names = [FIELDS.index("first_name"), FIELDS.index("last_name")]
+        guesses = (sheets["guessed"][at] for at in (names if place in names else [place]))
+        return sheets["named"][place].isin(*guesses)
+
     return sheets.groupBy("places").agg(
         F.count("*").alias("n_sheets"),
         F.sum("n_data_rows").alias("n_data_rows"),
         F.count_if("has_header").alias("n_headers"),
-        F.array(*agreeing).alias("agreeing"),
+        F.array(*[F.count_if(agrees(at)) for at in range(len(PLACED_FIELDS))]).alias("agreeing"),
         F.min(F.struct(*SHEET)).alias("example"),
     )

@@ -1,7 +1,7 @@
 """Learning the usual wages from the roster, to fill in those that are missing.
 
 Position, employment type and the rest each scale a wage by some factor, so the model is a linear
-regression on its logarithm. Spark fits that in one pass over the data.
+regression on its logarithm. Every trait of a training spell gets a factor, however rare it is.
 """
 
 import logging
@@ -22,8 +22,6 @@ log = logging.getLogger(__name__)
 
 # Every spell whose id is divisible by this is held out for testing.
 HOLD_OUT_EVERY = 5
-# Only this many of the commonest traits get a factor; rarer and unseen ones get none.
-MAX_TRAITS = 512
 AGE_BAND_YEARS = 5
 
 
@@ -50,7 +48,7 @@ def impute_wages(roster: DataFrame, output: str) -> DataFrame:
         wage = F.greatest(F.exp(log_wage), F.lit(lowest))
         predicted = model.transform(spells).withColumn("predicted_wage", wage)
         with Store(roster.sparkSession, output).begin() as change:
-            model.save(change.replace_folder(MODEL))
+            model.save(f"{change.replace_folder(MODEL)}/pipeline")
             change.replace(ACCURACY, _errors(predicted, median))
             log.info("held-out wages: %s", change.read(ACCURACY).first().asDict())
 
@@ -65,8 +63,8 @@ def impute_wages(roster: DataFrame, output: str) -> DataFrame:
 
 def _train(training: DataFrame) -> PipelineModel:
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS),
-        LinearRegression(labelCol="log_wage", solver="normal", regParam=0.001),
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=2**31 - 1),
+        LinearRegression(labelCol="log_wage", regParam=0.001),
     ]
     return Pipeline(stages=stages).fit(training.withColumn("log_wage", F.log("wage")))
 

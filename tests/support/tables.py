@@ -1,10 +1,12 @@
 """Building and reading small tables."""
 
+import os
 from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.schemas import CELLS, TABLE_SCHEMAS
@@ -22,6 +24,12 @@ _TYPES = {
 }
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """The rows with the schema of a named table; columns that a row leaves out are null."""
     columns = (column.split() for column in TABLE_SCHEMAS[name].split(", "))

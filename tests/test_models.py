@@ -1,9 +1,7 @@
 """The models, judged on rows that they were not trained on."""
 
 import math
-import os
 from collections import Counter
-from pathlib import Path
 from statistics import mean, median
 
 import pytest
@@ -21,13 +19,13 @@ from sheetmill.schemas import CELLS
 from sheetmill.sources.tables import read_table
 from sheetmill.storage.store import Store
 from tests.support.comparing import assert_same_rows, rows_of
-from tests.support.tables import frame, read_rows, sheet
+from tests.support.tables import frame, read_rows, sample_folder, sheet
 
 
 @pytest.fixture(scope="module")
 def training_dir() -> str:
     """Sample data that is large enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 def test_row_kinds(spark, training_dir, output):
@@ -92,7 +90,7 @@ def test_wages(spark, training_dir, output):
     spoiled = [row if row["spell_id"] % 5 else row | {"wage": 1.0} for row in roster]
     again = impute_wages(frame(spark, "roster", spoiled).repartition(5), output)
     assert_same_rows(again.select("spell_id", "predicted_wage"), predicted.items())
-    assert PipelineModel.load(Store(spark, output).folder(MODEL)).stages
+    assert PipelineModel.load(f"{Store(spark, output).folder(MODEL)}/pipeline").stages
 
 
 def test_every_unusable_wage_is_filled(spark, awkward_dir):
@@ -110,6 +108,25 @@ def test_a_single_training_wage_is_predicted_for_all(spark, output):
     assert_same_rows(impute_wages(roster, output).select("filled_wage"), [(50_000.0,)] * 2)
 
 
+def test_the_rarest_of_very_many_traits_still_counts(spark, output):
+    common = [{"job_position": f"JOB_{n % 600}", "wage": 50_000.0} for n in range(1_800)]
+    spells = [*common, {"job_position": "CHIEF", "wage": 400_000.0}, {"job_position": "CHIEF"}]
+    roster = frame(spark, "roster", [{"spell_id": 5 * n + 1} | s for n, s in enumerate(spells)])
+    ((filled,),) = rows_of(impute_wages(roster, output).where("imputed").select("filled_wage"))
+    assert filled == pytest.approx(400_000, rel=0.1)
+
+
+def test_surnames_of_two_words_make_no_new_layout(spark, sample_dir):
+    lines = [
+        ["Anna", "De Vries", "30000", f"{n}", "44000", f"4500{n}", "HR_CLERK", "CASUAL", "31.25"]
+        for n in range(1, 9)
+    ]
+    rows = [row for n in range(6) for row in sheet([LAYOUTS[2].headers] * (n % 2) + lines, f"{n}")]
+    dumps = frame(spark, "sheet_dumps", [row | {"cells": [*map(row.get, CELLS)]} for row in rows])
+    found = discover_layouts(dumps, read_table(spark, sample_dir, "sheet_layouts"))
+    assert rows_of(found.select("status", "layout", "n_sheets")) == [("registered", 3, 6)] * 9
+
+
 def test_a_proposed_layout_makes_its_sheets_readable(spark, sample_dir):
     unknown = ("emp_type", "last_name", "first_name", "work_date", "hourly_rate", "dob")
     templates = [LAYOUTS[0].fields] * 2 + [unknown] * 3 + [("first_last", "emp_type")]
