@@ -11,7 +11,7 @@ from sheetmill.jobs import exports, ingest, payroll, updates
 from sheetmill.operators.categories import DEFAULT_SEED, standard_codes
 from sheetmill.plans.catalog import named_queries
 from sheetmill.session import cluster_session, local_session
-from sheetmill.sources.files import watch_files
+from sheetmill.sources.grids import read_grid
 from sheetmill.sources.tables import read_as
 from sheetmill.streaming import arrivals
 
@@ -21,7 +21,8 @@ _OPTIONS = {
     "--codes": {"help": "a Parquet table of code lists (the standard ones)"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "for drawing the categories"},
     "--ledger": {"help": "a Parquet ledger to start from (the one in the store)"},
-    "--interval": {"help": "keep looking for new files, such as every '1 minute' (look once)"},
+    "--grid": {"help": "a raw grid to start from (the one in the store)"},
+    "--seconds": {"type": float, "help": "keep looking for new files this often (look once)"},
     "--output": {"help": "a new folder for the result as Parquet (show the first rows)"},
 }
 
@@ -30,22 +31,18 @@ def _show_sorted(spark: SparkSession, location: str, output: str) -> None:
     payroll.archives_to_sorted_payroll(spark, location, output).show()
 
 
-def _watch_folder(spark: SparkSession, location: str, output: str, interval: str | None) -> None:
-    files = watch_files(spark, location, "*.xlsx")
-    arrivals.ingest_workbooks(files, output, interval).awaitTermination()
-
-
-def _watch_archives(spark: SparkSession, location: str, output: str, interval: str | None) -> None:
-    archives = watch_files(spark, location, "*.zip").withColumnRenamed("filepath", "archive_path")
-    arrivals.maintain_payroll(archives, output, interval).awaitTermination()
-
-
 def _merge(spark: SparkSession, feed: str, output: str, ledger: str | None) -> None:
     if ledger:
         updates.import_ledger(read_as(spark, ledger, "pay_ledger"), output)
     updates.merge_corrections(read_as(spark, feed, "resent_rows"), output)
 
 
+def _refresh(spark: SparkSession, feed: str, output: str, grid: str | None) -> None:
+    if grid:
+        updates.import_grid(read_grid(spark, grid), output, with_payroll=True)
+    updates.refresh_payroll(read_as(spark, feed, "resent_rows"), output)
+
+
 def _export(spark: SparkSession, codes: str | None, **arguments) -> None:
     lists = read_as(spark, codes, "code_labels") if codes else standard_codes(spark)
     exports.lines_to_workbooks(spark, codes=lists, **arguments)
@@ -60,18 +57,22 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
 
 
 _COMMANDS = {
-    "run": (payroll.archives_to_payroll, "location output", "zip archives to the payroll table"),
+    "run": (payroll.archives_to_payroll, "location output --strict", "zip archives to the payroll"),
+    "load": (payroll.load_sound_archives, "location output --strict", "only the sound archives"),
     "run-lenient": (_show_sorted, "location output", "the same, lenient and sorted; reuses a grid"),
     "ingest": (ingest.ingest_archives, "location output", "zip archives to the raw grid"),
     "ingest-folder": (ingest.ingest_folder, "location output", "loose workbooks to the raw grid"),
+    "extract": (ingest.extract_archives, "location folder", "zip archives to loose workbooks"),
+    "rebuild": (ingest.rebuild_grid, "folder grid_path", "loose workbooks to a grid at that path"),
     "ingest-new": (ingest.ingest_new_files, "location output", "add new workbooks to the raw grid"),
-    "watch": (_watch_archives, "location output --interval", "keep the payroll table current"),
-    "watch-folder": (_watch_folder, "location output --interval", "keep the raw grid current"),
-    "normalise": (payroll.build_payroll, "grid_location output", "raw grid to the payroll table"),
+    "watch": (arrivals.watch_archives, "location output --seconds", "keep the payroll current"),
+    "watch-folder": (arrivals.watch_workbooks, "location output --seconds", "keep a grid current"),
+    "normalise": (payroll.build_payroll, "grid_location output --strict", "grid to the payroll"),
     "count": (payroll.count_payroll, "grid_location", "print the size of the payroll table"),
     "validate": (payroll.validate_records, "grid_location output --strict", "quarantine faults"),
     "publish": (payroll.publish_payroll, "grid_location output", "payroll by unit and year"),
     "merge": (_merge, "feed output --ledger", "apply resent sheets to a stored ledger"),
+    "refresh": (_refresh, "feed output --grid", "apply resent sheets to a grid and its payroll"),
     "export": (_export, "location output --codes --as-of --seed", "JSON lines to zipped workbooks"),
     "query": (_query, "name data_dir --output", "run a named query on a folder of tables"),
 }

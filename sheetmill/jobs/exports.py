@@ -3,23 +3,27 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import is_employment_type
 from sheetmill.functions.columns import first_match
 from sheetmill.functions.numbers import days_to_date
 from sheetmill.functions.paths import base_name, folder_of, path_unit
-from sheetmill.functions.periods import period_columns
+from sheetmill.functions.periods import hourly_rate
+from sheetmill.jobs.payroll import archives_to_payroll
 from sheetmill.jobs.rosters import store_enriched
 from sheetmill.layouts import LAYOUTS, UNITS
 from sheetmill.operators.categories import DEFAULT_SEED
 from sheetmill.operators.headers import header_layout
 from sheetmill.operators.ledger import dated_rows, first_copies
+from sheetmill.operators.partitioning import join_nulls_equal
+from sheetmill.operators.quality import trace_days
 from sheetmill.operators.ranking import rank_rows
 from sheetmill.operators.records import record_fields
-from sheetmill.operators.spells import expand_spells
-from sheetmill.schemas import PERSON, PERSON_DAY, SHEET
+from sheetmill.operators.spans import cut_by_fortnight
+from sheetmill.operators.spells import employed_spans, expand_spells
+from sheetmill.schemas import PERSON, PERSON_DAY
 from sheetmill.sinks.workbooks import pack_archives, write_workbooks
 from sheetmill.sources.rosters import read_lines
 from sheetmill.sources.workbooks import Workbooks
@@ -28,25 +32,38 @@ from sheetmill.storage.store import Change, Store
 
 WORKBOOKS = "workbooks"
 MANIFEST = "manifest"
+CONTINUED_SHEETS = "continued_sheets"
 ARCHIVES = "archives"
 ARCHIVE_LIST = "archive_list"
 UNKNOWN_UNITS = "unknown_units"
 MISMATCHES = "mismatches"
 SORTED_LEDGER = "sorted_ledger"
+DAMAGED_DAYS = "damaged_days"
+UNEXPECTED_ROWS = "unexpected_rows"
 
 
 def export_sorted(ledger: DataFrame, output: str) -> DataFrame:
-    """Store the ledger as files whose name order is its order by person and day, with ranks."""
+    """Store the ledger as files whose path order is its order by person and day, with ranks."""
+    ranked = rank_rows(ledger, PERSON_DAY, "sort_rank")
+    in_ranges = ranked.withColumn("range_no", range_name(F.spark_partition_id()))
     store = Store(ledger.sparkSession, output)
     with store.begin() as change:
-        change.replace(SORTED_LEDGER, rank_rows(ledger, PERSON_DAY, "sort_rank"))
-    return store.read(SORTED_LEDGER)
+        rows = in_ranges.sortWithinPartitions("range_no", "sort_rank")
+        change.replace(SORTED_LEDGER, rows, partition_by=["range_no"])
+    return store.read(SORTED_LEDGER).drop("range_no")
+
+
+def range_name(number: Column) -> Column:
+    """A name that sorts like the number. Spark's own file names do so only up to 99,999."""
+    return F.lpad(number.cast("string"), 10, "0")
 
 
 def roster_to_workbooks(roster: DataFrame, output: str, as_of: date | None = None) -> DataFrame:
     """Write the roster's days as workbooks, a folder per office, and return their manifest."""
-    with Store(roster.sparkSession, output).begin() as change:
-        return _write_spells(change, roster.withColumnRenamed("office", "folder"), as_of)
+    store = Store(roster.sparkSession, output)
+    with store.begin() as change:
+        _write_spells(change, roster.withColumnRenamed("office", "folder"), as_of)
+    return read_manifest(store)
 
 
 def lines_to_workbooks(
@@ -59,14 +76,40 @@ def lines_to_workbooks(
 ) -> DataFrame:
     """The whole export: enrich JSON-lines rosters, write their days as workbooks and zip those.
 
-    Each source file gets a folder and an archive. Returns the manifest of the workbooks.
+    Each source file gets a folder and one archive. Returns the manifest of the workbooks.
     """
+    store = Store(spark, output)
+    _export_lines(store, location, codes, as_of, seed)
+    return read_manifest(store)
+
+
+def check_round_trip(
+    spark: SparkSession,
+    location: str,
+    codes: DataFrame,
+    output: str,
+    as_of: date | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Export JSON-lines rosters, ingest the archives again, and tell what became of each day.
+
+    The days that were lost or changed are stored, and so are the payroll rows that no line accounts
+    for, such as those of a name that its unit's layout splits wrongly.
+    """
+    store = Store(spark, output)
+    days = expand_spells(_export_lines(store, location, codes, as_of, seed), as_of)
+    payroll = archives_to_payroll(spark, store.folder(ARCHIVES), output)
+    outcomes = checkpoint(
+        trace_days(days, payroll).select(
+            "line_id", "work_date", *PERSON, "unit", "emp_type", "job_position", "outcome"
+        )
+    )
+    exported = outcomes.select(*PERSON_DAY).distinct()
+    unexpected = join_nulls_equal(payroll, exported, PERSON_DAY, "left_anti")
     with Store(spark, output).begin() as change:
-        enriched = store_enriched(change, read_lines(spark, location), codes, seed)
-        spells = enriched.withColumnsRenamed({"line_id": "spell_id", "source_file": "folder"})
-        manifest = _write_spells(change, spells.drop("enriched_line"), as_of)
-        change.replace(ARCHIVE_LIST, pack_archives(manifest, change.replace_folder(ARCHIVES)))
-    return manifest
+        change.set_aside(DAMAGED_DAYS, outcomes.where("outcome != 'same'"), "days did not survive")
+        change.set_aside(UNEXPECTED_ROWS, unexpected, "payroll rows match no exported day")
+    return outcomes
 
 
 def reissue_workbooks(ledger: DataFrame, output: str) -> DataFrame:
@@ -78,30 +121,41 @@ def reissue_workbooks(ledger: DataFrame, output: str) -> DataFrame:
         first_copies(dated_rows(ledger))
         .withColumns({"folder": folder_of("filepath"), "unit": path_unit("filepath")})
         .where("unit IS NOT NULL")
-        .withColumns(period_columns())
+        .withColumns(dict.fromkeys(["first_day", "last_day"], F.col("work_date")))
     )
     with Store(ledger.sparkSession, output).begin() as change:
-        sheets = checkpoint(read_back(_write(change, rows, ["work_date", *PERSON])))
+        _write(change, rows, ["first_day", *PERSON])
+        sheets = checkpoint(read_back(read_manifest(change)))
         change.set_aside(MISMATCHES, sheets.where("data_rows != records"), "sheets lose rows")
     return sheets
 
 
+def read_manifest(store: Store) -> DataFrame:
+    """The workbooks of an export, each with the ``location`` at which it now lies."""
+    location = F.concat(F.lit(f"{store.folder(WORKBOOKS)}/"), "file")
+    return store.read(MANIFEST).withColumn("location", location)
+
+
 def read_back(manifest: DataFrame) -> DataFrame:
-    """What each written sheet holds, by its file alone: rows, records, dates and the sum of rates.
+    """What each written sheet holds, by its files alone: rows, records, dates and the sum of rates.
 
-    A file's name gives its layout, and a sheet has records only if it starts with that header.
+    A file's name gives its layout, and a sheet has records only if it starts with that header. The
+    pieces of a continued sheet count together, under the path of the first.
     """
-    grid = Workbooks(manifest).grid(with_sheet_no=True)
+    labelled = manifest.withColumn("filepath", F.concat_ws(":", "part", "first_filepath"))
+    grid = Workbooks(labelled).grid(with_sheet_no=True)
     name = base_name("filepath")
     layout = first_match((name.startswith(one.workbook_prefix), one.number) for one in LAYOUTS)
     rows = grid.withColumn("layout", layout).withColumns(record_fields())
     is_first = rows["row_num"] == 1
-    has_header = F.bool_or(is_first & header_layout(grid).eqNullSafe(rows["layout"]))
+    has_header = F.bool_and(~is_first | header_layout(grid).eqNullSafe(rows["layout"]))
     records = F.when(has_header, F.count_if(is_employment_type("emp_type"))).otherwise(0)
     return (
         rows.withColumn("day", F.when(~is_first, days_to_date(rows["work_date"].try_cast("int"))))
-        .groupBy(*SHEET, "sheet_no")
+        .groupBy(F.expr("substr(filepath, instr(filepath, ':') + 1) AS filepath"), "sheet")
         .agg(
+            # The first workbook has every sheet of its continuations, and maybe more before it.
+            F.max("sheet_no").alias("sheet_no"),
             F.count_if(~is_first).alias("data_rows"),
             records.alias("records"),
             F.min("day").alias("first_day"),
@@ -111,16 +165,33 @@ def read_back(manifest: DataFrame) -> DataFrame:
     )
 
 
-def _write_spells(change: Change, spells: DataFrame, as_of: date | None) -> DataFrame:
+def _export_lines(
+    store: Store, location: str, codes: DataFrame, as_of: date | None, seed: int
+) -> DataFrame:
+    """Commit the enriched lines, their workbooks and their archives, and return those lines."""
+    with store.begin() as change:
+        lines = read_lines(store.spark, location)
+        enriched = store_enriched(change, lines, codes, seed).drop("enriched_line")
+        spells = enriched.withColumnsRenamed({"line_id": "spell_id", "source_file": "folder"})
+        _write_spells(change, spells, as_of)
+        archives = pack_archives(read_manifest(change), change.replace_folder(ARCHIVES))
+        change.replace(ARCHIVE_LIST, archives)
+    return enriched
+
+
+def _write_spells(change: Change, spells: DataFrame, as_of: date | None) -> None:
     has_layout = spells["unit"].isin(*UNITS).eqNullSafe(True)
     change.set_aside(UNKNOWN_UNITS, spells.where(~has_layout), "spells have no known unit")
-    days = expand_spells(spells.where(has_layout), as_of)
-    return _write(change, days, ["department", "spell_id", "work_date"], all_periods=True)
+    rated = spells.where(has_layout).withColumn("hourly_rate", hourly_rate("wage"))
+    spans = cut_by_fortnight(employed_spans(rated, as_of))
+    _write(change, spans, ["department", "spell_id"], all_periods=True)
 
 
 def _write(
-    change: Change, rows: DataFrame, order: Sequence[str], all_periods: bool = False
-) -> DataFrame:
+    change: Change, spans: DataFrame, order: Sequence[str], all_periods: bool = False
+) -> None:
     root = change.replace_folder(WORKBOOKS)
-    change.replace(MANIFEST, write_workbooks(rows, root, order, all_periods))
-    return change.read(MANIFEST)
+    change.replace(MANIFEST, write_workbooks(spans, root, order, all_periods))
+    continuations = change.read(MANIFEST).where("part > 1")
+    pieces = continuations.select("first_filepath", "filepath", "part", F.inline("sheets"))
+    change.set_aside(CONTINUED_SHEETS, pieces, "full sheets go on in further workbooks")

@@ -1,7 +1,7 @@
 """From archives, folders and sheet dumps to a stored raw grid."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from math import ceil
 
@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.schemas import ROW
+from sheetmill.sinks.files import write_files
 from sheetmill.sinks.sheet_files import write_sheet_files
-from sheetmill.sources.archives import read_archives
+from sheetmill.sources.archives import find_archives, read_archives, unpack_archives
 from sheetmill.sources.files import find_workbooks
 from sheetmill.sources.grids import GRID, letter_columns
-from sheetmill.sources.tables import is_table
 from sheetmill.sources.workbooks import Workbooks
+from sheetmill.storage.filesystem import Location
 from sheetmill.storage.scratch import checkpoint_measured
-from sheetmill.storage.store import Store
+from sheetmill.storage.store import Change, Store
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,9 @@ SHEET_INDEX = "sheet_index"
 # A resumable ingest commits after about this many files for each core of the cluster.
 BATCH_FILES_PER_CORE = 5_000
 
+# Writes some files to a change, and returns the grid rows and the problems that they gave.
+Ingest = Callable[[Change, DataFrame], tuple[DataFrame, DataFrame]]
+
 
 def ingest_archives(spark: SparkSession, location: str, output: str) -> DataFrame:
     """Store the grid of all workbooks in some zip archives, replacing an earlier one."""
@@ -41,11 +45,58 @@ def ingest_folder(spark: SparkSession, location: str, output: str) -> DataFrame:
 
 def _store_grid(workbooks: Workbooks, store: Store) -> DataFrame:
     with store.begin() as change:
-        change.replace(GRID, workbooks.grid())
-        change.set_aside(PROBLEMS, workbooks.problems(), "files were skipped or cut short")
+        replace_grid(change, workbooks)
     return store.read(GRID)
 
 
+def replace_grid(
+    change: Change, workbooks: Workbooks, grid: str = GRID, problems: str = PROBLEMS
+) -> None:
+    change.replace(grid, workbooks.grid())
+    change.set_aside(problems, workbooks.problems(), "files were skipped or cut short")
+
+
+def append_grid(change: Change, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add the rows and the problems of some workbooks to the store, and return both."""
+    workbooks = Workbooks(files)
+    return change.append(GRID, workbooks.grid()), change.append(PROBLEMS, workbooks.problems())
+
+
+def extract_archives(spark: SparkSession, location: str, folder: str) -> int:
+    """Write the workbooks in some archives to a new folder, under archive path and member name."""
+    workbooks = unpack_archives(find_archives(spark, location), tidy_names=True)
+    return write_files(workbooks.where("problem IS NULL"), folder)
+
+
+def rebuild_grid(spark: SparkSession, folder: str, grid_path: str) -> DataFrame:
+    """Replace the plain Parquet grid at exactly this path, and account for every workbook file.
+
+    Each file is 'read', 'cut_short' or 'unreadable', with the sheets and rows that the path now
+    holds of it. Paths are relative to the folder. The problems go to ``<grid_path>_problems``, and
+    the store's own records to the folder above.
+    """
+    root = Location(spark, folder).qualified()
+    relative = F.substr("filepath", F.lit(len(root) + 2))
+    files = find_workbooks(spark, root).withColumn("filepath", relative)
+    output, _, name = Location(spark, grid_path).qualified().rpartition("/")
+    store, problems = Store(spark, output), f"{name}_{PROBLEMS}"
+    with store.begin() as change:
+        replace_grid(change, Workbooks(files), name, problems)
+
+    sizes = [F.count_distinct("sheet").alias("n_sheets"), F.count("*").alias("n_rows")]
+    contents = store.read(name).groupBy("filepath").agg(*sizes)
+    faults = store.read(problems).selectExpr(
+        "item_path AS filepath",
+        "if(problem = 'unreadable_sheet', 'cut_short', 'unreadable') AS status",
+    )
+    return (
+        files.select("filepath", "size_bytes")
+        .join(faults, "filepath", "left")
+        .join(contents, "filepath", "left")
+        .fillna({"status": "read", "n_sheets": 0, "n_rows": 0})
+    )
+
+
 def report_problems(spark: SparkSession, archives: str, folder: str, output: str) -> DataFrame:
     """Store a table of all archives and workbooks that an ingest would skip or cut short."""
     inputs = {
@@ -75,24 +126,27 @@ def ingest_in_batches(
     output: str,
     modified_before: datetime | None = None,
     min_batches: int = 1,
-) -> Iterator[Store]:
-    """Ingest the workbooks that the store has no record of, and yield it after each commit.
-
-    A batch's rows and the record of its files, finished or failed, are committed together. So a run
-    can stop anywhere, and the next one neither loses nor doubles a row.
-    """
-    store = Store(spark, output)
-    files, batch_key = find_workbooks(spark, location), "filepath"
-    if not is_table(location):
-        # Tasks then open the files by path, which leaves the finished ones unread.
-        files = files.drop("file_bytes")
-    elif len(files.inputFiles()) > 1:
+) -> Iterator[Change]:
+    """Ingest the workbooks that the store has no record of, and yield it after each commit."""
+    files, lot = find_workbooks(spark, location), "filepath"
+    if len(files.inputFiles()) > 1:
         # A batch then scans only its own parts of the table.
-        batch_key = "_metadata.file_path"
-    files = files.withColumn("lot", F.xxhash64(batch_key))
+        lot = "_metadata.file_path"
     if modified_before:
         files = files.where(files["modified_at"] < modified_before)
+    return work_off_new_files(Store(spark, output), files, append_grid, lot, min_batches)
+
+
+def work_off_new_files(
+    store: Store, files: DataFrame, ingest: Ingest, lot: str = "filepath", min_batches: int = 1
+) -> Iterator[Change]:
+    """Ingest the files that the store has no record of, and yield each committed change.
 
+    A batch's rows and the record of its files, finished or failed, are committed together. So a run
+    can stop anywhere, and the next one neither loses nor doubles a row. Files with equal ``lot`` go
+    into the same batch.
+    """
+    files = files.withColumn("lot", F.xxhash64(lot))
     pending = files.select("filepath", "lot")
     if store.has(FILES):
         pending = pending.join(store.read(FILES), "filepath", "left_anti")
@@ -100,17 +154,16 @@ def ingest_in_batches(
     if not measured["n_files"] and store.has(GRID):
         return
 
-    batch_files = BATCH_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_files = BATCH_FILES_PER_CORE * store.spark.sparkContext.defaultParallelism
     n_batches = max(min_batches, ceil(measured["n_files"] / batch_files))
     for batch_no in range(n_batches):
         in_batch = f"pmod(lot, {n_batches}) = {batch_no}"
         names = pending.where(in_batch).drop("lot")
-        workbooks = Workbooks(files.where(in_batch).join(names, "filepath", "left_semi"))
-        problems = workbooks.problems().withColumnRenamed("item_path", "filepath")
         with store.begin() as change:
-            change.append(GRID, workbooks.grid())
+            _, problems = ingest(change, files.where(in_batch).join(names, "filepath", "left_semi"))
+            problems = problems.withColumnRenamed("item_path", "filepath")
             change.append(FILES, names.join(problems, "filepath", "left"))
-        yield store
+        yield change
 
 
 def combine_sheets(dumps: DataFrame, output: str) -> DataFrame:

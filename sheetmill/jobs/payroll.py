@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.columns import switch
 from sheetmill.functions.periods import period_columns
-from sheetmill.jobs.ingest import ingest_archives
+from sheetmill.jobs.ingest import ingest_archives, replace_grid
 from sheetmill.layouts import LAYOUTS
-from sheetmill.operators.quality import check_records, count_unusable_dates
+from sheetmill.operators.dedupe import keep_first
+from sheetmill.operators.partitioning import broadcast_if_small, join_nulls_equal
+from sheetmill.operators.quality import check_records, count_unusable_dates, locate_unusable_dates
 from sheetmill.operators.ranking import number_rows
 from sheetmill.operators.records import (
     LENIENT,
@@ -20,9 +22,11 @@ from sheetmill.operators.records import (
     first_records,
     normalise,
 )
-from sheetmill.schemas import DATE_TEXTS, FIELDS, LEDGER, PERSON_DAY, RECORD
+from sheetmill.schemas import DATE_TEXTS, FIELDS, LEDGER, PERSON_DAY, RECORD, WRITTEN_PERSON_DAY
+from sheetmill.sources.archives import find_archives, list_workbooks, unpack_archives
 from sheetmill.sources.grids import GRID, read_grid
-from sheetmill.storage.scratch import observed
+from sheetmill.sources.workbooks import Workbooks
+from sheetmill.storage.scratch import checkpoint, checkpoint_measured, observed
 from sheetmill.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -30,16 +34,25 @@ log = logging.getLogger(__name__)
 PAYROLL = "payroll"
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
+VERDICTS = "verdicts"
 
 
 class UnusableDateError(ValueError):
     """A strict run met a date cell that is no spreadsheet serial."""
 
 
-def build_payroll(spark: SparkSession, grid_location: str, output: str) -> DataFrame:
-    """Store the payroll table of a grid, and log its size and its unusable dates."""
+def build_payroll(
+    spark: SparkSession, grid_location: str, output: str, strict: bool = False
+) -> DataFrame:
+    """Store the payroll table of a grid, and log its size and its unusable dates.
+
+    A ``strict`` run fails before it writes if any record, even a copy, has such a date.
+    """
+    records = find_records(read_grid(spark, grid_location))
+    if strict:
+        _refuse_unusable(convert_keeping_texts(records).agg(count_unusable_dates()).first()[0])
     kept, figures = observed(
-        convert_keeping_texts(first_records(find_records(read_grid(spark, grid_location)))),
+        convert_keeping_texts(first_records(records)),
         n_rows=F.count("*"),
         n_unusable=count_unusable_dates(),
     )
@@ -62,10 +75,57 @@ def sorted_payroll(spark: SparkSession, grid_location: str) -> DataFrame:
     return number_rows(normalise(read_grid(spark, grid_location), LENIENT), PERSON_DAY, "sort_rank")
 
 
-def archives_to_payroll(spark: SparkSession, location: str, output: str) -> DataFrame:
+def archives_to_payroll(
+    spark: SparkSession, location: str, output: str, strict: bool = False
+) -> DataFrame:
     """The whole job: store the grid of some archives, then the payroll table of that grid."""
     ingest_archives(spark, location, output)
-    return build_payroll(spark, output, output)
+    return build_payroll(spark, output, output, strict)
+
+
+def load_sound_archives(
+    spark: SparkSession, location: str, output: str, strict: bool = False
+) -> DataFrame:
+    """Store the payroll of the archives whose dates are all usable, and return a verdict on each.
+
+    One date cell that is no serial refuses its whole archive, which then neither adds nor displaces
+    a row; the verdict locates the first such cell. In a ``strict`` run it fails the job instead,
+    and nothing is committed.
+    """
+    archives, store = find_archives(spark, location), Store(spark, output)
+    members = checkpoint(list_workbooks(archives))
+    origins = members.where("problem IS NULL").drop("problem")
+    with store.begin() as change:
+        replace_grid(change, Workbooks(unpack_archives(archives)))
+        typed = convert_keeping_texts(find_records(change.read(GRID)))
+        records = checkpoint(join_nulls_equal(typed, origins, ["filepath"]))
+        findings, totals = checkpoint_measured(
+            locate_unusable_dates(records, "archive_path"), unusable=F.sum("bad_cells")
+        )
+        if strict:
+            _refuse_unusable(totals["unusable"])
+        refused = broadcast_if_small(findings.where("bad_cells > 0").select("archive_path"))
+        accepted = join_nulls_equal(records, refused, ["archive_path"], "left_anti")
+        change.replace(PAYROLL, keep_first(accepted, WRITTEN_PERSON_DAY, RECORD).select(*LEDGER))
+
+        by_file = change.read(PAYROLL).groupBy("filepath").count().join(origins, "filepath")
+        published = by_file.groupBy("archive_path").agg(F.sum("count").alias("rows_published"))
+        status = "CASE WHEN status THEN 'unreadable' WHEN bad_cells > 0 THEN 'refused' END"
+        verdicts = (
+            members.groupBy("archive_path")
+            .agg(F.expr("bool_or(problem = 'unreadable_archive') AS status"))
+            .join(findings, "archive_path", "left")
+            .join(published, "archive_path", "left")
+            .withColumn("status", F.expr(status))
+            .fillna({"status": "accepted", "n_records": 0, "bad_cells": 0, "rows_published": 0})
+        )
+        change.replace(VERDICTS, verdicts)
+    return store.read(VERDICTS)
+
+
+def _refuse_unusable(n_cells: int | None) -> None:
+    if n_cells:
+        raise UnusableDateError(f"{n_cells} date cells are no serial")
 
 
 def archives_to_sorted_payroll(spark: SparkSession, location: str, output: str) -> DataFrame:
@@ -97,8 +157,8 @@ def validate_records(
     store = Store(spark, output)
     with store.begin() as change:
         change.split(checked, checked["n_faults"] == 0, columns)
-        if strict and figures.get["unusable"]:
-            raise UnusableDateError(f"{figures.get['unusable']} date cells are no serial")
+        if strict:
+            _refuse_unusable(figures.get["unusable"])
     log.info("%(accepted)d records accepted, %(quarantined)d quarantined", figures.get)
     return store.read(QUARANTINE)
 

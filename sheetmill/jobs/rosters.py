@@ -31,7 +31,8 @@ def enrich_roster(
 def store_enriched(change: Change, lines: DataFrame, codes: DataFrame, seed: int) -> DataFrame:
     """Write the enriched and the broken lines, and return the enriched ones with typed fields."""
     enriched = _without_broken(change, draw_categories(parse_lines(lines), codes, seed))
-    enriched.select("enriched_line").write.text(change.replace_folder(ENRICHED_LINES))
+    folder = change.replace_folder(ENRICHED_LINES)
+    enriched.select("enriched_line").write.mode("append").text(folder)
     return enriched
 
 
@@ -49,6 +50,6 @@ def export_roster(roster: DataFrame, output: str) -> DataFrame:
     printed = finite.toDF(*map(printed_name, roster.columns))
     store = Store(spark, output)
     with store.begin() as change:
-        printed.write.json(change.replace_folder(ROSTER_JSON))
+        printed.write.json(change.replace_folder(ROSTER_JSON), mode="append")
     exported = spark.read.json(store.folder(ROSTER_JSON), printed.schema, mode="FAILFAST")
     return exported.toDF(*roster.columns)

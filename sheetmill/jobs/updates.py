@@ -1,52 +1,83 @@
-"""Applying a feed of resent sheets to a stored ledger or a stored grid.
+"""Applying a feed of resent sheets to a stored ledger, grid or payroll table.
 
-A large table is sliced by pay period. An update reads and rewrites only the slices that the feed
-touches, and commits them at once, so a stopped run leaves the old table whole. A plain table must
-be imported once, which adds the columns in which merges note where each row came from.
+A large table is sliced by pay period, and each slice's files hold ranges of workbooks. An update
+rewrites only the files that hold a row which the feed touches, and commits them at once, so a
+stopped run leaves the old table whole. A plain table must be imported once, which lays it out like
+that and adds the columns in which merges note where each row came from.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.paths import path_unit, path_year, sheet_fortnight
 from sheetmill.functions.periods import day_slice, period_slice
-from sheetmill.jobs.payroll import QUARANTINE
+from sheetmill.jobs.payroll import PAYROLL, QUARANTINE
 from sheetmill.operators import merges
+from sheetmill.operators.dedupe import keep_first
 from sheetmill.operators.records import convert_dates, convert_keeping_texts, find_records
-from sheetmill.schemas import DATE_TEXTS, DELIVERED_SHEET, PERSON_DAY
+from sheetmill.schemas import (
+    DATE_TEXTS,
+    DELIVERED_SHEET,
+    LEDGER,
+    PERSON_DAY,
+    RECORD,
+    SHEET,
+    WRITTEN_PERSON_DAY,
+)
 from sheetmill.sources.grids import GRID
 from sheetmill.storage.scratch import checkpoint
-from sheetmill.storage.store import Change, Store
+from sheetmill.storage.store import Change, Merged, Slicing, Store
 
 LEDGER_TABLE = "ledger"
+COPIES = "copies"
+CHANGES = "changes"
 
 # Tables that are sliced by delivery put this many consecutive ones together, in a ring of slices.
 DELIVERIES_PER_SLICE = 1_000
 DELIVERY_SLICES = 1_024
 
 
-def delivery_slice() -> Column:
-    return F.expr(f"int(pmod(delivery_id div {DELIVERIES_PER_SLICE}, {DELIVERY_SLICES}))")
+def by_delivery(*within: str) -> Slicing:
+    """The layout of a table whose key is ``delivery_id`` and these columns."""
+    ring = F.expr(f"int(pmod(delivery_id div {DELIVERIES_PER_SLICE}, {DELIVERY_SLICES}))")
+    return Slicing(ring, ["delivery_id", *within])
+
+
+def by_day(key: Sequence[str] = PERSON_DAY) -> Slicing:
+    """The layout of a table of person-days. A resent sheet's people mostly share their workbook."""
+    return Slicing(day_slice(), key, cluster=["filepath"])
+
+
+def by_sheet() -> Slicing:
+    """The layout of a grid. A sheet's slice follows from its names alone."""
+    fortnight = F.coalesce(sheet_fortnight("sheet", path_unit("filepath")), F.lit(0))
+    return Slicing(period_slice(path_year("filepath"), fortnight), SHEET, [*SHEET, "row_num"])
 
 
 def import_ledger(ledger: DataFrame, output: str) -> None:
     """Store a copy of a plain ledger as the target of merges."""
     with Store(ledger.sparkSession, output).begin() as change:
-        change.replace(LEDGER_TABLE, merges.as_merge_target(ledger))
+        change.load(LEDGER_TABLE, merges.as_merge_target(ledger), by_day())
 
 
-def import_grid(grid: DataFrame, output: str) -> None:
-    """Store a copy of a grid as the target of merges."""
+def import_grid(grid: DataFrame, output: str, with_payroll: bool = False) -> None:
+    """Store a copy of a grid as the target of merges, and maybe its records and payroll table."""
     with Store(grid.sparkSession, output).begin() as change:
-        change.replace(GRID, grid.withColumn("delivery_id", F.lit(None).cast("bigint")))
+        change.load(GRID, grid.withColumn("delivery_id", F.lit(None).cast("bigint")), by_sheet())
+        if with_payroll:
+            copies, layout = checkpoint(_typed_records(grid)), by_day(WRITTEN_PERSON_DAY)
+            change.load(COPIES, copies, layout)
+            change.load(PAYROLL, checkpoint(keep_first(copies, layout.key, RECORD)), layout)
 
 
 def append_late_sheets(feed: DataFrame, output: str) -> DataFrame:
-    """Add the feed's person-days that the stored ledger lacks; no stored file is rewritten."""
+    """Add the feed's person-days that the stored ledger lacks; no stored row changes."""
     records = convert_dates(find_records(feed, sheet_key=DELIVERED_SHEET))
     store = Store(feed.sparkSession, output)
     with store.begin() as change:
-        change.extend(LEDGER_TABLE, records, day_slice(), merges.new_person_days)
+        change.extend(LEDGER_TABLE, records, by_day(), merges.new_person_days)
     return store.read(LEDGER_TABLE)
 
 
@@ -63,8 +94,8 @@ def correct_ledger(change: Change, records: DataFrame) -> None:
     records = checkpoint(convert_keeping_texts(records))
     is_whole = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in PERSON_DAY))
     accepted = records.where(is_whole).drop(*DATE_TEXTS)
-    change.merge(LEDGER_TABLE, accepted, day_slice(), merges.apply_corrections)
-    change.merge(QUARANTINE, records.where(~is_whole), delivery_slice(), merges.add_distinct)
+    change.merge(LEDGER_TABLE, accepted, by_day(), merges.apply_corrections)
+    change.extend(QUARANTINE, records.where(~is_whole), by_delivery(*RECORD), merges.new_rows)
 
 
 def refresh_grid(feed: DataFrame, output: str) -> DataFrame:
@@ -75,8 +106,34 @@ def refresh_grid(feed: DataFrame, output: str) -> DataFrame:
     return store.read(GRID)
 
 
-def refresh_sheets(change: Change, feed: DataFrame) -> None:
-    """Merge feed rows into the grid. A sheet's slice follows from its names alone."""
-    fortnight = F.coalesce(sheet_fortnight("sheet", path_unit("filepath")), F.lit(0))
+def refresh_sheets(change: Change, feed: DataFrame) -> Merged:
+    """Merge feed rows into the grid."""
     rows = feed.select(*feed.drop("delivery_id", "sent_at", "received_at").columns, "delivery_id")
-    change.merge(GRID, rows, period_slice(path_year("filepath"), fortnight), merges.replace_sheets)
+    return change.merge(GRID, rows, by_sheet(), merges.replace_sheets)
+
+
+def refresh_payroll(feed: DataFrame, output: str) -> DataFrame:
+    """Replace resent sheets and keep the stored payroll equal to that of the new grid.
+
+    Only the person-days in the old and new versions of those sheets are decided again, among all
+    their stored copies. So a day that a sheet withdraws is deleted, unless a copy elsewhere takes
+    its place. The changes are returned, and appended to a table under the ``version`` of the
+    commit.
+    """
+    layout = by_day(WRITTEN_PERSON_DAY)
+    with Store(feed.sparkSession, output).begin() as change:
+        withdrawn, added = (checkpoint(_typed_records(x)) for x in refresh_sheets(change, feed))
+        touched = withdrawn.unionByName(added)
+
+        def exchange(stored: DataFrame, _: DataFrame) -> DataFrame:
+            return stored.join(withdrawn, list(RECORD), "left_anti").unionByName(added)
+
+        copies = change.merge(COPIES, touched, layout, exchange).after
+        firsts = keep_first(copies, layout.key, RECORD)
+        payroll = change.merge(PAYROLL, touched, layout, lambda *_: firsts)
+        changes = merges.changes_between(*payroll, layout.key, LEDGER)
+        return change.append(CHANGES, changes.withColumn("version", F.lit(change.version)))
+
+
+def _typed_records(grid: DataFrame) -> DataFrame:
+    return convert_keeping_texts(find_records(grid))

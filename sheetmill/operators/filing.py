@@ -1,24 +1,28 @@
 """What the names of workbooks and sheets say, and where the content does not agree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions import paths
-from sheetmill.functions.cells import is_employment_type
-from sheetmill.functions.columns import switch
-from sheetmill.functions.numbers import serial_to_date
+from sheetmill.functions.cells import cell_name, is_employment_type, row_cells
+from sheetmill.functions.columns import first_match, switch
+from sheetmill.functions.names import split_name
+from sheetmill.functions.numbers import is_number, serial_to_date
 from sheetmill.functions.periods import FORTNIGHTS_PER_YEAR, period_columns
-from sheetmill.layouts import LAYOUTS
-from sheetmill.operators.headers import first_header_rows, header_layout
-from sheetmill.operators.partitioning import computed_once
-from sheetmill.operators.records import (
-    classify_rows,
-    convert_dates,
-    find_records,
-    has_type_marker,
-    record_fields,
+from sheetmill.layouts import (
+    EMPLOYMENT_TYPES,
+    FIRST_LAST,
+    LAST_COMMA_FIRST,
+    LAYOUTS,
+    PRINTED_HEADERS,
+    printed_name,
 )
-from sheetmill.schemas import FIELDS, RECORD, SHEET
+from sheetmill.operators.headers import first_header_rows, header_layout, with_nearest_header
+from sheetmill.operators.partitioning import computed_once
+from sheetmill.operators.records import classify_rows, convert_dates, find_records, has_type_marker
+from sheetmill.operators.templates import MIN_KNOWN_NAMES
+from sheetmill.schemas import FIELDS, RECORD, ROW, SHEET
+from sheetmill.storage.scratch import checkpoint
 
 
 def with_named_period(rows: DataFrame) -> DataFrame:
@@ -62,19 +66,52 @@ def find_misfiled(grid: DataFrame) -> DataFrame:
 def recover_stranded(grid: DataFrame) -> DataFrame:
     """The typed records of data rows that yield none because their header is lost or restyled.
 
-    Such a row is read in the layout of the unit that its workbook is named for. It counts only if
-    that gives an employment type and a date in the very period that its sheet is named for.
+    Such a row is read by the names in the nearest header above it, in whatever case and spacing. It
+    counts only if that gives an employment type and a date in the very period that its sheet is
+    named for. Without any header, the layout of the unit that its workbook is named for is only a
+    guess, so every field must then look like itself: both names, three dates in their natural
+    order, numbers for row id and rate, and none for the position. ``layout`` is null for another
+    column order.
     """
-    unit_layout = switch("unit", {layout.unit: layout.number for layout in LAYOUTS})
+    cells = row_cells(grid)
+    names = F.transform(cells, lambda cell: F.replace(cell_name(cell), F.lit("-"), F.lit("_")))
+    has_type = F.arrays_overlap(cells, F.lit(list(EMPLOYMENT_TYPES)))
+    is_header = F.size(F.array_intersect("names", F.lit(list(PRINTED_HEADERS)))) >= MIN_KNOWN_NAMES
+    leftovers = classify_rows(grid).where("array_max(layouts) IS NULL")
+    leftovers = computed_once(leftovers, "names", names).where(is_header | has_type)
+    rows = checkpoint(leftovers.select(*ROW, "names", cells.alias("cells")))
+
+    assumed = switch("unit", {layout.unit: F.lit(list(layout.headers)) for layout in LAYOUTS})
+    layout = first_match(
+        (F.slice("names", 1, len(one.headers)) == F.lit(list(one.headers)), one.number)
+        for one in LAYOUTS
+    )
     stranded = (
-        with_named_period(classify_rows(grid).where("array_max(layouts) IS NULL"))
-        .withColumn("layout", unit_layout)
-        .withColumns(record_fields())
+        with_named_period(with_nearest_header(rows, is_header, ["names"]))
+        .withColumn("names", F.coalesce("header.names", assumed))
+        .withColumns({"layout": layout, **_named_fields()})
     )
     dated = convert_dates(stranded).withColumns(period_columns())
     in_period = F.expr("pay_year = file_year AND fortnight = sheet_fortnight")
-    judged = computed_once(dated, "fits", is_employment_type("emp_type") & in_period)
-    return judged.where("fits").select(*RECORD, *FIELDS)
+    looks_right = F.expr("dob < emp_start AND emp_start <= work_date")
+    for field in ("row_id", "hourly_rate", "first_name", "last_name", "job_position"):
+        looks_right &= is_number(field) == (field in ("row_id", "hourly_rate"))
+    fits = is_employment_type("emp_type") & in_period & (F.isnotnull("header") | looks_right)
+    return computed_once(dated, "fits", fits).where("fits").select(*RECORD, *FIELDS)
+
+
+def _named_fields() -> dict[str, Column]:
+    """The canonical fields of a row's ``cells``, whose columns are called ``names``."""
+
+    def cell(field: str) -> Column:
+        return F.get("cells", F.array_position("names", printed_name(field)).cast("int") - 1)
+
+    fields, full_name = {field: cell(field) for field in FIELDS}, cell(FIRST_LAST)
+    halves = zip(split_name(full_name, LAST_COMMA_FIRST), split_name(full_name, FIRST_LAST))
+    for field, (after_comma, plain) in zip(("first_name", "last_name"), halves):
+        split = F.when(full_name.contains(","), after_comma).otherwise(plain)
+        fields[field] = F.coalesce(fields[field], split)
+    return fields
 
 
 def sheets_with_yield(grid: DataFrame) -> DataFrame:

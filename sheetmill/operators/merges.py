@@ -1,10 +1,8 @@
 """Merging sheets that were sent again or sent late into what is already stored.
 
-Each merge takes the stored rows and the new ones and returns the rows to store. Applying it twice
-changes nothing. Stored rows that came from no delivery have a null ``delivery_id``.
-
-A feed is mostly small beside the stored table. Its keys are then broadcast, and the stored rows are
-matched where they lie; a large feed is joined by a shuffle.
+Each merge takes the stored rows of the keys that a feed touches, and the feed's own rows, and
+returns the rows to store. Applying it twice changes nothing. Stored rows that came from no delivery
+have a null ``delivery_id``.
 """
 
 from collections.abc import Sequence
@@ -13,12 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.operators.dedupe import keep_first
-from sheetmill.operators.partitioning import (
-    broadcast_if_small,
-    join_nulls_equal,
-    running,
-    with_totals,
-)
+from sheetmill.operators.partitioning import join_nulls_equal, running, with_totals
 from sheetmill.operators.records import find_records
 from sheetmill.schemas import DELIVERED_SHEET, LEDGER, PERSON_DAY, RECORD, ROW, SHEET, TERMS
 from sheetmill.storage.scratch import checkpoint
@@ -35,25 +28,15 @@ def as_merge_target(ledger: DataFrame) -> DataFrame:
     )
 
 
-def add_distinct(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every row that is stored or new, once."""
-    return stored.unionByName(rows).distinct()
-
-
-def _keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return broadcast_if_small(rows.select(*key).distinct())
-
-
-def _stored_days(stored: DataFrame, person_days: DataFrame) -> DataFrame:
-    """Those of some person-days that are stored."""
-    keys = stored.select(*PERSON_DAY)
-    return join_nulls_equal(keys, person_days, PERSON_DAY, "left_semi").distinct()
+def new_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every row that is not stored yet, once."""
+    return rows.subtract(stored.select(*rows.columns))
 
 
 def new_person_days(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The earliest delivered record of each person-day that is not stored yet."""
     firsts = keep_first(records, PERSON_DAY, ["delivery_id", *RECORD])
-    known = _stored_days(stored, _keys_of(records, PERSON_DAY))
+    known = stored.select(*PERSON_DAY).distinct()
     additions = join_nulls_equal(firsts, known, PERSON_DAY, "left_anti")
     return additions.withColumn("action", F.lit("inserted")).select(*stored.columns)
 
@@ -63,26 +46,37 @@ def apply_corrections(stored: DataFrame, records: DataFrame) -> DataFrame:
 
     The records must have complete person-days. One that is older than the stored row loses.
     """
-    touched = _keys_of(records, PERSON_DAY)
-    newest_first = [F.desc("delivery_id"), *RECORD]
-    known = _stored_days(stored, touched).withColumn("action", F.lit("updated"))
+    newest_first = [F.desc_nulls_last("delivery_id"), *RECORD]
+    known = stored.select(*PERSON_DAY).distinct().withColumn("action", F.lit("updated"))
     winners = keep_first(records, PERSON_DAY, newest_first)
     marked = winners.join(known, list(PERSON_DAY), "left").fillna({"action": "inserted"})
     # A replayed record ties with its stored self; 'inserted' sorts first, so the action stays.
-    contenders = stored.where("delivery_id IS NOT NULL").unionByName(marked)
-    corrected = keep_first(contenders, PERSON_DAY, [*newest_first, "action"])
-    originals = stored.where("delivery_id IS NULL")
-    return corrected.unionByName(join_nulls_equal(originals, touched, PERSON_DAY, "left_anti"))
+    return keep_first(stored.unionByName(marked), PERSON_DAY, [*newest_first, "action"])
 
 
 def replace_sheets(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """Keep of every sheet exactly the rows of its newest version."""
-    resent = _keys_of(feed, SHEET)
-    untouched = join_nulls_equal(stored.where("delivery_id IS NULL"), resent, SHEET, "left_anti")
+    """Keep of every resent sheet exactly the rows of its newest version."""
     versions = stored.where("delivery_id IS NOT NULL").unionByName(feed, allowMissingColumns=True)
     newest = with_totals(versions, SHEET, {"newest": (F.max, "delivery_id")})
     rows = keep_first(newest.where("delivery_id = newest"), ROW, ["delivery_id"])
-    return untouched.unionByName(rows.select(*stored.columns))
+    return rows.select(*stored.columns)
+
+
+def changes_between(
+    old: DataFrame, new: DataFrame, key: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """What turns one table into another, where each has one row per key, as ``change_kind``.
+
+    A row is an 'insert' or a 'delete', or gives an 'update_before' and an 'update_after'.
+    """
+    row = F.struct(*dict.fromkeys([*key, *columns]))
+    before, after = (rows.select(*key, row.alias(n)) for rows, n in ((old, "old"), (new, "new")))
+    sides = """stack(2,
+        if(new IS NULL, 'delete', 'update_before'), old,
+        if(old IS NULL, 'insert', 'update_after'), new
+    ) AS (change_kind, row)"""
+    differing = join_nulls_equal(before, after, key, "full").where("NOT old <=> new")
+    return differing.selectExpr(sides).where("row IS NOT NULL").select("change_kind", "row.*")
 
 
 def list_changes(feed: DataFrame) -> DataFrame:

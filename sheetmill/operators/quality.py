@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import row_cells
 from sheetmill.functions.columns import first_match, switch
-from sheetmill.functions.numbers import is_number
+from sheetmill.functions.numbers import is_number, to_number
 from sheetmill.layouts import EMPLOYMENT_TYPES
+from sheetmill.operators.partitioning import join_nulls_equal
 from sheetmill.operators.records import (
     LENIENT,
     STANDARD,
     classify_rows,
     convert_keeping_texts,
-    find_records,
-    first_records,
-    normalise,
+    normalise_each,
+    record_fields,
 )
-from sheetmill.schemas import DATE_FIELDS, LEDGER, SHEET
+from sheetmill.schemas import DATE_FIELDS, LEDGER, PERSON_DAY, RECORD, ROW, SHEET
+
+# Rates that differ by less than this share are the same rate, printed differently.
+RATE_TOLERANCE = 1e-9
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -42,10 +45,39 @@ def count_unusable_dates() -> Column:
     return F.expr(" + ".join(f"count({field}_text) - count({field})" for field in DATE_FIELDS))
 
 
+def locate_unusable_dates(records: DataFrame, group: str) -> DataFrame:
+    """Per group of typed records: their number, their ``bad_cells`` and where the first one is."""
+    bad_text = F.coalesce(*(F.expr(f"if({f} IS NULL, {f}_text, NULL)") for f in DATE_FIELDS))
+    first = F.min(F.when(bad_text.isNotNull(), F.struct(*RECORD, bad_text.alias("text"))))
+    return records.groupBy(group).agg(
+        F.count("*").alias("n_records"),
+        count_unusable_dates().alias("bad_cells"),
+        *(first[name].alias(f"bad_{name}") for name in (*ROW, "text")),
+    )
+
+
+def trace_days(days: DataFrame, payroll: DataFrame) -> DataFrame:
+    """Add each day's ``outcome``: 'lost', or in the payroll on the 'same' or 'changed' terms."""
+    labels = F.struct("emp_start", "emp_type", "job_position")
+    terms = F.struct(labels.alias("labels"), to_number("hourly_rate").alias("rate"))
+    found = payroll.groupBy(*PERSON_DAY).agg(F.collect_set(terms).alias("found"))
+
+    def is_same(row: Column) -> Column:
+        rate = F.col("hourly_rate")
+        is_close = F.abs(row.rate - rate) <= RATE_TOLERANCE * F.abs(row.rate)
+        return (row.labels == labels) & (row.rate.eqNullSafe(rate) | is_close)
+
+    outcome = F.when(F.isnull("found"), "lost").when(F.exists("found", is_same), "same")
+    traced = join_nulls_equal(days, found, PERSON_DAY, "left")
+    return traced.withColumn("outcome", outcome.otherwise("changed")).drop("found")
+
+
 def account_for_rows(grid: DataFrame) -> DataFrame:
     """Per sheet, how many rows are kept, duplicates, headers, blank, orphans or junk.
 
-    An orphan names an employment type, so it looks like data, but no header accounts for it.
+    An orphan names an employment type, so it looks like data, but no header accounts for it. The
+    rows are classified once: one aggregate both counts them by sheet and finds each day's first
+    record.
     """
     cells = row_cells(grid)
     look = (
@@ -57,24 +89,24 @@ def account_for_rows(grid: DataFrame) -> DataFrame:
         CASE WHEN array_max(layouts) IS NOT NULL THEN 'record'
              WHEN header_type IS NOT NULL THEN 'header' ELSE look END
     """
-    others = ("header", "blank", "orphan", "junk")
-    kinds = (
+    # Every row appears once without a layout, to be counted, and once more for each of its records.
+    entries = (
         classify_rows(grid.withColumn("look", look))
-        .withColumn("kind", F.expr(kind))
+        .withColumn("layout", F.expr("explode(array_union(layouts, array(NULL)))"))
+        .withColumns({**record_fields(), "kind": F.expr(f"if(layout IS NULL, {kind}, 'kept')")})
+    )
+    key = F.when(F.isnull("layout"), F.array(*SHEET)).otherwise(F.array(*PERSON_DAY))
+    others = ("header", "blank", "orphan", "junk")
+    return (
+        entries.groupBy("kind", *(F.get(key, place) for place in range(len(PERSON_DAY))))
+        .agg(F.count("*").alias("n"), F.min(F.struct(*ROW)).alias("first"))
+        .select("kind", "n", "first.*")
         .groupBy(*SHEET)
         .agg(
-            F.count("*").alias("n_rows"),
-            *[F.expr(f"count_if(kind = '{name}') AS n_{name}") for name in ("record", *others)],
+            F.expr("sum(if(kind = 'kept', 0, n)) AS n_rows"),
+            F.expr("count(DISTINCT if(kind = 'kept', row_num, NULL)) AS n_kept"),
+            *[F.expr(f"sum(if(kind = '{one}', n, 0)) AS n_{one}") for one in ("record", *others)],
         )
-    )
-    kept = (
-        first_records(find_records(grid))
-        .groupBy(*SHEET)
-        .agg(F.count_distinct("row_num").alias("n_kept"))
-    )
-    return (
-        kinds.join(kept, list(SHEET), "left")
-        .fillna({"n_kept": 0})
         .withColumn("n_duplicate", F.expr("n_record - n_kept"))
         .select(*SHEET, "n_rows", "n_kept", "n_duplicate", *[f"n_{name}" for name in others])
     )
@@ -82,14 +114,12 @@ def account_for_rows(grid: DataFrame) -> DataFrame:
 
 def compare_rule_sets(grid: DataFrame) -> DataFrame:
     """The payroll rows that the standard and the lenient rules give a different number of times."""
-    standard = normalise(grid, STANDARD).withColumn("is_standard", F.lit(True))
-    lenient = normalise(grid, LENIENT).withColumn("is_standard", F.lit(False))
     return (
-        standard.unionByName(lenient)
+        normalise_each(grid, [STANDARD, LENIENT])
         .groupBy(*LEDGER)
         .agg(
-            F.expr("count_if(is_standard) AS n_standard"),
-            F.expr("count_if(NOT is_standard) AS n_lenient"),
+            F.expr("count_if(rule_set = 0) AS n_standard"),
+            F.expr("count_if(rule_set = 1) AS n_lenient"),
         )
         .where("n_standard != n_lenient")
     )

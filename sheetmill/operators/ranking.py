@@ -1,20 +1,23 @@
 """Row numbers, ranks and medians that never sort a large group in one task."""
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.operators.partitioning import band_of, join_nulls_equal, running, with_totals
+from sheetmill.operators.partitioning import join_nulls_equal, running, task_count
 from sheetmill.storage.scratch import checkpoint
-
-# The largest group that one task numbers on its own.
-TASK_GROUP_ROWS = 250_000
+from sheetmill.storage.task_files import ship_with_tasks
 
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
+_ENDS = "range_no int, first_key string, last_key string, last_start bigint, size bigint"
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort ascending with nulls last, and number the rows from 1. The result is in that order.
@@ -22,11 +25,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     The sorted partitions are checkpointed, which fixes their bounds and order against retries.
     Their sizes, one number each, then give every partition its offset.
     """
-    # Ordering ties by their source spreads a mass of equal rows as evenly as the input was spread.
-    tagged = rows.withColumn("source_partition", F.spark_partition_id())
-    keys = [F.asc_nulls_last(key) for key in order]
-    ordered = checkpoint(tagged.orderBy(*keys, "source_partition").drop("source_partition"))
-
+    ordered = _sorted_ranges(rows, order)
     sizes = dict(ordered.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect())
     counts = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
     starts = ", ".join(f"{start}L" for start in accumulate(counts, initial=1))
@@ -36,36 +35,86 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 def rank_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """As :func:`number_rows`, but equal rows share the number of the first of them."""
-    numbered = number_rows(rows, order, "row_no").withColumn("band", band_of("row_no"))
-    ties = (
-        numbered.groupBy(*order)
-        .agg(F.min("row_no").alias("tie_start"), F.max("row_no").alias("tie_end"))
-        .where("tie_start < tie_end")
-        .withColumn("band", F.explode(F.sequence(band_of("tie_start"), band_of("tie_end"))))
-    )
-    return (
-        join_nulls_equal(numbered, ties, [*order, "band"], "left")
-        .orderBy("row_no")
-        .select(*rows.columns, F.coalesce("tie_start", "row_no").alias(name))
-    )
+    numbered = _number_runs(_sorted_ranges(rows, order), order, F.lit(1))
+    return numbered.selectExpr(*rows.columns, f"run_start AS {name}")
 
 
 def number_within(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    weight: Column | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 1, ascending with nulls last.
+    """Number each group's rows from 1, ascending with nulls last. The result is in that order.
 
-    A window does it if every group is known to fit a task. Otherwise all rows are numbered in one
-    global order and each group's start is subtracted.
+    It takes one shuffle however large a group is. A row with a positive ``weight`` takes up that
+    many numbers and gets the first of them.
     """
-    if rows.groupBy(*group).count().where(f"count > {TASK_GROUP_ROWS}").isEmpty():
-        in_group = Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, order))
-        return rows.withColumn(name, F.row_number().over(in_group).cast("bigint"))
+    ordered = _sorted_ranges(rows, [*group, *order])
+    numbered = _number_runs(ordered, group, F.lit(1) if weight is None else weight)
+    return numbered.selectExpr(*rows.columns, f"run_row - run_start + 1 AS {name}")
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # Ordering ties by their source spreads a mass of equal rows as evenly as the input was spread.
+    tagged = rows.withColumn("source_partition", F.spark_partition_id())
+    keys = [*map(F.asc_nulls_last, order), "source_partition"]
+    ranges = tagged.repartitionByRange(task_count(rows), *keys).sortWithinPartitions(*keys)
+    return checkpoint(ranges.drop("source_partition"))
 
-    numbered = number_rows(rows, [*group, *order], "row_no")
-    keyed = numbered.withColumn("group_key", F.struct(*group))
-    started = with_totals(keyed, ["group_key"], {"group_start": (F.min, "row_no")}, "row_no")
-    return started.selectExpr(*rows.columns, f"row_no - group_start + 1 AS {name}")
+
+def _number_runs(ordered: DataFrame, key: Sequence[str], weight: Column) -> DataFrame:
+    """Add each row's overall number, ``run_row``, and that of the first row with its key.
+
+    A first pass describes the two ends of every partition. From these the driver works out where
+    each partition starts and which run of equal keys it continues.
+    """
+    rows = ordered.withColumns(
+        {
+            "range_no": F.spark_partition_id(),
+            "run_key": F.to_json(F.struct(*(F.col(name).cast("string") for name in key))),
+            "run_weight": weight.cast("bigint"),
+        }
+    )
+    ends = rows.select("range_no", "run_key", "run_weight").mapInArrow(_describe_ends, _ENDS)
+    carried, run_row, run_key, run_start = {}, 1, None, 1
+    for range_no, first_key, last_key, last_start, size in sorted(ends.collect()):
+        carried[range_no] = (run_row, run_key, run_start)
+        if last_start or first_key != run_key:
+            run_start = run_row + last_start
+        run_row, run_key = run_row + size, last_key
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = iter(batches)
+        for first in batches:
+            yield from _count_on(chain([first], batches), *carried[first["range_no"][0].as_py()])
+
+    numbers = dict.fromkeys(["run_row", "run_start"], F.lit(None).cast("bigint"))
+    return rows.mapInArrow(number, rows.withColumns(numbers).schema)
+
+
+def _count_on(
+    batches: Iterable[pa.RecordBatch], run_row: int, run_key: str | None, run_start: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, weights = batch["run_key"], batch["run_weight"].to_numpy()
+        numbers = run_row + np.cumsum(weights) - weights
+        is_new = np.append(keys[0].as_py() != run_key, pc.not_equal(keys[1:], keys[:-1]))
+        starts = np.maximum.accumulate(np.where(is_new, numbers, run_start))
+        run_row, run_key, run_start = numbers[-1] + weights[-1], keys[-1].as_py(), starts[-1]
+        numbered = batch.append_column("run_row", pa.array(numbers))
+        yield numbered.append_column("run_start", pa.array(starts))
+
+
+def _describe_ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = last = None
+    for batch in _count_on(batches, 0, None, 0):
+        first, last = first or batch[:1], batch[-1:]
+    if last:
+        size = pc.add(last["run_row"], last["run_weight"])
+        ends = [last["range_no"], first["run_key"], last["run_key"], last["run_start"], size]
+        yield pa.record_batch(ends, ["range_no", "first_key", "last_key", "last_start", "size"])
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
@@ -86,3 +135,6 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str, name: str)
         .groupBy(*group)
         .agg(F.avg(value).alias(name))
     )
+
+
+ship_with_tasks(__name__)

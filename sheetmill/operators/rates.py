@@ -11,7 +11,7 @@ from sheetmill.functions.periods import HOURS_PER_DAY, hourly_rate
 from sheetmill.operators.ledger import first_copies
 from sheetmill.operators.partitioning import broadcast_if_small, join_nulls_equal
 from sheetmill.operators.ranking import exact_medians
-from sheetmill.operators.spans import with_covering_span
+from sheetmill.operators.spans import with_covering_spans
 from sheetmill.operators.spells import employed_spans
 from sheetmill.schemas import PERSON, PERSON_DAY
 
@@ -56,16 +56,26 @@ def find_rate_mismatches(
 ) -> DataFrame:
     """Per spell and paid rate, the days that were paid at another rate than the spell's own.
 
-    A day belongs to the latest of its person's spells that covers it. ``overpaid`` is the
-    difference for all hours of those days, and negative if too little was paid.
+    A day belongs to a spell of its person that covers it and has the ``emp_start`` that the day's
+    own row names. Of several, as when a spell was entered twice, it is the one with the nearest
+    rate, and then the smallest id. ``overpaid`` is the difference for all hours of those days, and
+    negative if too little was paid.
     """
+    key = [*PERSON, "emp_start"]
     whole_days = ledger.dropna(subset=list(PERSON_DAY))
-    days = _with_rate(first_copies(whole_days)).select(*PERSON_DAY, "rate")
-    details = ["emp_start", "spell_id", "wage"]
+    days = _with_rate(first_copies(whole_days)).select(*key, "work_date", "rate")
+    spells = (
+        employed_spans(roster.dropna(subset=["wage"]), as_of)
+        .groupBy(*key, "first_day", "last_day", hourly_rate("wage").alias("roster_rate"))
+        .agg(F.min("spell_id").alias("spell_id"))
+    )
+    gap = F.abs(F.col("rate") - F.col("roster_rate")).alias("gap")
     return (
-        with_covering_span(days, employed_spans(roster, as_of), PERSON, details)
-        .withColumns({"spell_id": F.col("span.spell_id"), "roster_rate": hourly_rate("span.wage")})
-        .where(F.abs(F.col("rate") - F.col("roster_rate")) > tolerance)
+        with_covering_spans(days, spells, key)
+        .groupBy(*PERSON_DAY, "rate")
+        .agg(F.min(F.struct(gap, "spell_id", "roster_rate")).alias("nearest"))
+        .select(*PERSON_DAY, "rate", "nearest.*")
+        .where(F.col("gap") > tolerance)
         .groupBy("spell_id", *PERSON, "roster_rate", F.col("rate").alias("paid_rate"))
         .agg(
             F.count("*").alias("n_days"),

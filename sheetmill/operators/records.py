@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import is_employment_type
-from sheetmill.functions.columns import first_match
+from sheetmill.functions.columns import first_match, switch
 from sheetmill.functions.names import split_name
 from sheetmill.functions.numbers import serial_to_date
 from sheetmill.layouts import LAST_COMMA_FIRST, LAYOUTS, Layout
@@ -87,6 +87,11 @@ def record_fields(rules: Rules = STANDARD) -> dict[str, Column]:
     }
 
 
+def _yields_record(layout: Layout, rules: Rules, first_header: str) -> Column:
+    test = "IS NOT NULL" if rules.header_governs_sheet else "<= row_num"
+    return F.expr(f"{first_header} {test}") & has_type_marker(layout)
+
+
 def classify_rows(
     grid: DataFrame, rules: Rules = STANDARD, sheet_key: Sequence[str] = SHEET
 ) -> DataFrame:
@@ -97,11 +102,10 @@ def classify_rows(
     """
     first_headers = first_header_rows()
     typed = grid.withColumn("header_type", rules.header_test(grid))
-    layouts = []
-    for layout, first_header in zip(LAYOUTS, first_headers):
-        test = "IS NOT NULL" if rules.header_governs_sheet else "<= row_num"
-        governed = F.expr(f"{first_header} {test}")
-        layouts.append(F.when(governed & has_type_marker(layout), layout.number))
+    layouts = [
+        F.when(_yields_record(layout, rules, first_header), layout.number)
+        for layout, first_header in zip(LAYOUTS, first_headers)
+    ]
     return (
         with_totals(typed, sheet_key, first_headers)
         .withColumn("layouts", F.array(*layouts))
@@ -155,6 +159,43 @@ def normalise(grid: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return convert_dates(first_records(records), rules).select(*LEDGER)
 
 
+def normalise_each(grid: DataFrame, rule_sets: Sequence[Rules]) -> DataFrame:
+    """The payroll tables under several rules, told apart by ``rule_set``, at the scans of one."""
+
+    def by_rules(value: Callable[[Rules], Column]) -> Column:
+        return switch("rule_set", {n: value(rules) for n, rules in enumerate(rule_sets)})
+
+    def as_date(field: str) -> Column:
+        return by_rules(lambda rules: serial_to_date(field, rules.truncate_serials))
+
+    def as_key(field: str) -> Column:
+        on_dates = by_rules(lambda rules: F.lit(rules.match_on_dates))
+        return F.when(on_dates, as_date(field).cast("string")).otherwise(F.col(field))
+
+    typed, first_headers, readings = grid, {}, []
+    for n, rules in enumerate(rule_sets):
+        typed = typed.withColumn(f"header_type_{n}", rules.header_test(grid))
+        for layout in LAYOUTS:
+            name = f"first_header_{n}_{layout.number}"
+            is_header = F.col(f"header_type_{n}") == layout.number
+            first_headers[name] = (F.min, F.when(is_header, F.col("row_num")))
+            reading = F.expr(f"struct({n} AS rule_set, {layout.number} AS layout)")
+            readings.append(F.when(_yields_record(layout, rules, name), reading))
+
+    fields = {rules: record_fields(rules) for rules in rule_sets}
+    records = (
+        with_totals(typed, SHEET, first_headers)
+        .where(may_be_data())
+        .select(*grid.columns, F.inline(F.array(*readings)))
+        .where("layout IS NOT NULL")
+        .withColumns({field: by_rules(lambda rules: fields[rules][field]) for field in FIELDS})
+        .withColumns({"dob_key": as_key("dob"), "day_key": as_key("work_date")})
+    )
+    key = ["rule_set", "first_name", "last_name", "dob_key", "day_key"]
+    firsts = keep_first(records, key, RECORD)
+    return firsts.withColumns({f: as_date(f) for f in DATE_FIELDS}).select("rule_set", *LEDGER)
+
+
 def count_person_days(grid: DataFrame) -> DataFrame:
     """The size of the standard payroll table, as ``n_rows``, without choosing among copies."""
     return find_records(grid).select(*PERSON_DAY).distinct().selectExpr("count(*) AS n_rows")

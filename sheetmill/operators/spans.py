@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.day_sets import DAYS_PER_BLOCK, block_day, day_bit, day_block, days_in
-from sheetmill.operators.partitioning import join_nulls_equal
+from sheetmill.functions.periods import DAYS_PER_FORTNIGHT, fortnight_of
+from sheetmill.operators.partitioning import join_many_to_many
 
 
 def expand_days(spans: DataFrame) -> DataFrame:
@@ -38,26 +39,22 @@ def cut_by_year(spans: DataFrame) -> DataFrame:
     return _clipped(spans.withColumn("pay_year", years), *bounds)
 
 
-def with_covering_span(
-    days: DataFrame, spans: DataFrame, key: Sequence[str], details: Sequence[str]
-) -> DataFrame:
-    """A range join: the days that lie in a span of their key, with its ``details`` as ``span``.
+def cut_by_fortnight(spans: DataFrame) -> DataFrame:
+    """One piece of each span per ``pay_year`` and ``fortnight`` that it reaches."""
+    fortnights = F.explode(F.sequence(fortnight_of("first_day"), fortnight_of("last_day")))
+    start = F.expr(f"make_date(pay_year, 1, 1) + (fortnight * {DAYS_PER_FORTNIGHT} - 1)")
+    pieces = cut_by_year(spans).withColumn("fortnight", fortnights)
+    return _clipped(pieces, start, F.date_add(start, DAYS_PER_FORTNIGHT - 1))
 
-    Of several spans, the one with the greatest details counts. Equal pieces are folded first, so a
-    day meets at most a few hundred of them, however many spans its key has. ``days`` must be
-    distinct.
+
+def with_covering_spans(days: DataFrame, spans: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A range join: each ``work_date`` with every span of its key that covers it.
+
+    A day only meets the spans that reach its block, and a busy key is spread over many tasks.
     """
-    pieces = (
-        cut_by_block(spans)
-        .groupBy(*key, "block", "first_day", "last_day")
-        .agg(F.max(F.struct(*details)).alias("span"))
-    )
-    return (
-        join_nulls_equal(days.withColumn("block", day_block("work_date")), pieces, [*key, "block"])
-        .where("work_date BETWEEN first_day AND last_day")
-        .groupBy(*days.columns)
-        .agg(F.max("span").alias("span"))
-    )
+    placed = days.withColumn("block", day_block("work_date"))
+    pairs = join_many_to_many(placed, cut_by_block(spans), [*key, "block"])
+    return pairs.where("work_date BETWEEN first_day AND last_day").drop("block")
 
 
 def unite_spans(spans: DataFrame, key: Sequence[str]) -> DataFrame:

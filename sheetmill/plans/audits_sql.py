@@ -13,9 +13,9 @@ from sheetmill.plans.shared_sql import (
     PERSON_DAY,
     PLACE,
     TYPES,
+    cell,
     number,
     period,
-    records,
     same,
     serial_date,
     typed,
@@ -44,19 +44,49 @@ FROM {typed(GRID_RECORDS)} JOIN ({PARSED_NAMES}) USING (filepath, sheet)
 WHERE sheet_fortnight IS NOT NULL AND (pay_year != file_year OR fortnight != sheet_fortnight)
 """
 
-_WITH_ASSUMED_HEADERS = f"""(
-    SELECT * EXCLUDE (header_type) FROM {GRID_ROWS}
-    UNION ALL BY NAME
-    SELECT DISTINCT filepath, sheet, layout AS header_type
-    FROM sheet_rows JOIN {LAYOUTS} ON {HAS_STANDARD_NAME}
-)"""
+_FIELD_NAME = "CASE x WHEN 'date' THEN 'work_date' WHEN 'position' THEN 'job_position' ELSE x END"
+_HEADER_NAMES = """[
+    'row_id', 'full_name', 'first_name', 'last_name', 'dob', 'emp_start', 'date', 'emp_type',
+    'hourly_rate', 'position'
+]"""
+_PLAIN_FIELDS = ("row_id", "full_name", "dob", "work_date", *_TERMS)
 
 STRANDED_RECORDS = f"""
-SELECT {PLACE}, {FIELDS}
-FROM {typed(records(_WITH_ASSUMED_HEADERS, governs="IS NULL"))}
-ANTI JOIN {GRID_RECORDS} USING (filepath, sheet, row_num)
-JOIN ({PARSED_NAMES}) USING (filepath, sheet)
-WHERE year(work_date) = file_year AND dayofyear(work_date) // 14 = sheet_fortnight
+WITH leftovers AS (
+    SELECT
+        filepath, sheet, row_num, cells,
+        [translate(lower(trim(x, ' ')), ' -', '__') FOR x IN cells] AS names
+    FROM {GRID_ROWS} ANTI JOIN {GRID_RECORDS} USING (filepath, sheet, row_num)
+), headers AS (
+    SELECT filepath, sheet, row_num, [{_FIELD_NAME} FOR x IN names] AS header
+    FROM leftovers WHERE len(list_intersect(names, {_HEADER_NAMES})) >= 3
+), governed AS (
+    SELECT * EXCLUDE (fields, layout), coalesce(header, fields) AS fields
+    FROM leftovers ASOF LEFT JOIN headers USING (filepath, sheet, row_num)
+    JOIN ({PARSED_NAMES}) USING (filepath, sheet) JOIN {LAYOUTS} USING (unit)
+), texts AS (
+    SELECT
+        filepath, sheet, row_num, header, file_year, sheet_fortnight,
+        (SELECT layout FROM {LAYOUTS} WHERE fields = governed.fields[:len(fields)]) AS layout,
+        {", ".join(f"{cell(field)} AS {field}" for field in _PLAIN_FIELDS)},
+        if(contains(full_name, ','), 2, 1) AS first_place,
+        coalesce({cell("first_name")}, string_split(full_name, ' ')[first_place]) AS first_name,
+        coalesce(
+            {cell("last_name")}, string_split(full_name, [' ', ','][first_place])[3 - first_place]
+        ) AS last_name
+    FROM governed
+)
+SELECT {PLACE}, {FIELDS} FROM {typed("texts")}
+WHERE list_contains({TYPES}, emp_type)
+    AND year(work_date) = file_year AND dayofyear(work_date) // 14 = sheet_fortnight
+    AND (
+        header IS NOT NULL
+        OR dob < emp_start AND emp_start <= work_date
+            AND {number("row_id")} + {number("hourly_rate")} IS NOT NULL
+            AND first_name || last_name || job_position IS NOT NULL
+            AND coalesce({number("first_name")}, {number("last_name")}) IS NULL
+            AND {number("job_position")} IS NULL
+    )
 """
 
 MISSING_SHEETS = f"""

@@ -105,8 +105,9 @@ WITH compared AS (
     SELECT DISTINCT ON ({PERSON_DAY})
         spell_id, {PERSON_DAY}, spell.hourly_rate AS roster_rate,
         {number("paid.hourly_rate")} AS paid_rate
-    FROM {_DAYS} paid JOIN {days_of("roster")} spell USING ({PERSON_DAY})
-    ORDER BY spell.emp_start DESC, spell_id DESC
+    FROM {_DAYS} paid JOIN {days_of("roster")} spell USING ({PERSON_DAY}, emp_start)
+    WHERE NOT isnan(spell.hourly_rate)
+    ORDER BY abs(paid_rate - roster_rate), spell_id
 )
 SELECT
     spell_id, {PERSON}, roster_rate, paid_rate, count(*) AS n_days,

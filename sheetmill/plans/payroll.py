@@ -41,6 +41,12 @@ def archive_to_payroll_cached(spark: SparkSession, data_dir: str) -> DataFrame:
     return payroll.archives_to_sorted_payroll(spark, archives, output)
 
 
+def archive_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each archive was loaded or, for a date that is no serial, refused as a whole."""
+    archives = table_path(data_dir, "zip_archives")
+    return payroll.load_sound_archives(spark, archives, new_workspace(spark, "payroll"))
+
+
 def payroll_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined records, each with its first unusable field."""
     grid = table_path(data_dir, "sheet_rows")

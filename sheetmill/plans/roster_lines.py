@@ -42,3 +42,9 @@ def roster_lines_to_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(folder_of("filepath").alias("source_file"), *PERIOD)
         .agg(F.sum("data_rows").alias("data_rows"), F.sum("rate_sum").alias("rate_sum"))
     )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each exported day comes back from the archives the same, changed or not at all."""
+    lines, codes = table_path(data_dir, "roster_lines"), read_table(spark, data_dir, "code_labels")
+    return exports.check_round_trip(spark, lines, codes, new_workspace(spark, "trip"), AS_OF)

@@ -35,3 +35,11 @@ def grid_replace_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each resent version of a sheet added, removed or changed."""
     return merges.list_changes(read_table(spark, data_dir, "resent_rows"))
+
+
+def payroll_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What replacing the resent sheets inserts into, deletes from and updates in the payroll."""
+    output = new_workspace(spark, "payroll")
+    updates.import_grid(read_table(spark, data_dir, "sheet_rows"), output, with_payroll=True)
+    changes = updates.refresh_payroll(read_table(spark, data_dir, "resent_rows"), output)
+    return changes.select("change_kind", "dob_text", "work_date_text", *LEDGER)

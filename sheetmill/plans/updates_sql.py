@@ -3,10 +3,13 @@
 from sheetmill.plans.shared_sql import (
     FEED,
     FEED_RECORDS,
+    KEPT_RECORDS,
     LEDGER,
     PERSON_DAY,
     PLACE,
     first_of,
+    marked,
+    records,
     same,
     typed,
 )
@@ -47,6 +50,29 @@ UNION ALL BY NAME
 SELECT * FROM sheet_rows ANTI JOIN resent_rows USING (filepath, sheet)
 """
 
+_REFRESHED_RECORDS = first_of(records(marked("refreshed")), PERSON_DAY, PLACE)
+_WITH_TEXTS = "SELECT *, dob AS dob_text, work_date AS work_date_text FROM"
+_WRITTEN_DAY = "first_name, last_name, dob_text, work_date_text"
+
+PAYROLL_CHANGES = f"""
+WITH refreshed AS MATERIALIZED ({REFRESHED_GRID}), earlier AS (
+    SELECT dob_text, work_date_text, {LEDGER} FROM {typed(f"({_WITH_TEXTS} {KEPT_RECORDS})")}
+), later AS (
+    SELECT dob_text, work_date_text, {LEDGER} FROM {typed(f"({_WITH_TEXTS} {_REFRESHED_RECORDS})")}
+)
+SELECT
+    if(EXISTS (FROM later WHERE {same("later", "gone", _WRITTEN_DAY)}), 'update_before', 'delete')
+        AS change_kind,
+    *
+FROM (FROM earlier EXCEPT FROM later) gone
+UNION ALL
+SELECT
+    if(EXISTS (FROM earlier WHERE {same("earlier", "come", _WRITTEN_DAY)}),
+        'update_after', 'insert'),
+    *
+FROM (FROM later EXCEPT FROM earlier) come
+"""
+
 _VERSION = "filepath, sheet, delivery_id"
 
 SHEET_CHANGES = f"""

@@ -15,6 +15,8 @@ RECORD = (*ROW, "layout")
 
 PERSON = ("first_name", "last_name", "dob")
 PERSON_DAY = (*PERSON, "work_date")
+# What makes typed records copies of each other under the standard rules.
+WRITTEN_PERSON_DAY = ("first_name", "last_name", "dob_text", "work_date_text")
 PERIOD = ("pay_year", "fortnight")
 TERMS = ("emp_start", "emp_type", "hourly_rate", "job_position")
 DATE_FIELDS = ("dob", "emp_start", "work_date")

@@ -10,10 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams' state has no expiry, so it must be able to outgrow the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A batch of a stream compiles more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Otherwise every stream starts Python workers and compiles classes of its own.

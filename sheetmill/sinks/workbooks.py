@@ -7,7 +7,7 @@ small part of the XML, meet in the task that writes a file, and the format bound
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,97 +16,93 @@ from sheetmill.functions import sheet_xml
 from sheetmill.functions.addresses import MAX_SHEET_ROWS, letters_for
 from sheetmill.functions.columns import switch
 from sheetmill.functions.paths import sheet_name, workbook_path
+from sheetmill.functions.periods import period_columns
 from sheetmill.layouts import LAYOUTS, Layout, printed_name
 from sheetmill.operators.partitioning import spread
 from sheetmill.operators.printing import in_layout_order, printed_text
 from sheetmill.operators.ranking import number_within
-from sheetmill.schemas import DATE_FIELDS, FIELDS, PERIOD
+from sheetmill.operators.spans import expand_days
+from sheetmill.schemas import DATE_FIELDS, PERIOD, PERSON, TERMS
 from sheetmill.sinks import zipping
 from sheetmill.sources.task_rows import map_rows
 
 SHEET_KEY = ("folder", "unit", *PERIOD)
 
-# The rows that fit below a header. Further ones go on in workbooks named ``..._part2`` and so on.
+# The rows that fit below a header.
 ROWS_PER_SHEET = MAX_SHEET_ROWS - 1
-# A folder's workbooks go on in another archive, ``..._part2.zip``, after about this many bytes.
-ARCHIVE_BYTES = 2 << 30
 
-_PLACE = ("folder", "filepath", "unit", "fortnight", "row_id")
+_PLACE = (*SHEET_KEY, "part", "row_id")
 _FRAGMENTS = """
-    folder string, filepath string, unit string, fortnight int, row_id bigint,
+    folder string, unit string, pay_year int, fortnight int, part bigint, row_id bigint,
     deflated binary, size bigint, crc bigint
 """
 _MANIFEST = """
-    folder string, filepath string, location string, n_sheets int, n_rows bigint, size_bytes bigint
+    folder string, filepath string, first_filepath string, part bigint, file string,
+    sheets array<struct<sheet: string, n_rows: bigint>>, size_bytes bigint
 """
 
 
 def write_workbooks(
-    rows: DataFrame, root: str, order: Sequence[str], all_periods: bool = False
+    spans: DataFrame, root: str, order: Sequence[str], all_periods: bool = False
 ) -> DataFrame:
-    """A manifest of workbooks. Computing it writes them below ``root``.
+    """A manifest of workbooks. Computing it writes each as its ``file`` below ``root``.
 
-    ``rows`` has the canonical fields and ``folder``, ``unit``, ``pay_year`` and ``fortnight``. Each
-    sheet's rows are sorted by ``order``, which should leave no ties, and get new row ids. With
-    ``all_periods``, every combination of a folder's units, years and fortnights gets a sheet.
+    ``spans`` has ``folder``, ``unit``, a person and their terms, and a ``first_day`` and
+    ``last_day`` in one fortnight; each day becomes a row. Spans are numbered and shuffled as they
+    are, and only then expanded. A sheet's spans are sorted by ``order``, which should leave no
+    ties. With ``all_periods``, every combination of a folder's units, years and fortnights gets a
+    sheet.
+
+    A sheet with more rows than the format allows goes on in a workbook of the same name in the
+    subfolder ``continued-2``, and so on. Such a ``part`` names the workbook's ``first_filepath``.
     """
-    wanted = dict.fromkeys([*SHEET_KEY, *FIELDS[1:], *order])
-    numbered = number_within(rows.select(*wanted), SHEET_KEY, order, "row_no").withColumns(
+    wanted = dict.fromkeys([*SHEET_KEY, *PERSON, *TERMS, "first_day", "last_day", *order])
+    spans = spans.withColumns(period_columns("first_day")).select(*wanted)
+    n_days = F.datediff("last_day", "first_day") + 1
+    numbered = number_within(spans, SHEET_KEY, order, "first_row", n_days)
+    rows_before = "(first_row - 1 + datediff(work_date, first_day))"
+    rows = expand_days(numbered.withColumn("hourly_rate", printed_text("hourly_rate"))).withColumns(
         {
-            "filepath": _filepath(F.expr(f"(row_no - 1) div {ROWS_PER_SHEET} + 1")),
-            "hourly_rate": printed_text("hourly_rate"),
-            "row_id": F.expr(f"(row_no - 1) % {ROWS_PER_SHEET} + 1"),
+            "part": F.expr(f"{rows_before} div {ROWS_PER_SHEET} + 1"),
+            "row_id": F.expr(f"{rows_before} % {ROWS_PER_SHEET} + 1"),
         }
     )
-    rendered = _render(numbered.sortWithinPartitions(*SHEET_KEY, "row_no"))
     schema = StructType.fromDDL(_FRAGMENTS)
     compress = partial(zipping.compress_rows, schema=to_arrow_schema(schema))
-    fragments = rendered.mapInArrow(compress, schema)
+    fragments = _render(rows).mapInArrow(compress, schema)
     if all_periods:
-        fragments = fragments.unionByName(_all_sheets(rows), allowMissingColumns=True)
+        fragments = fragments.unionByName(_all_sheets(spans), allowMissingColumns=True)
 
-    sheet_details = {
+    own_folder = F.expr("if(part = 1, folder, concat(folder, '/continued-', part))")
+    fragments = fragments.withColumn("filepath", workbook_path(own_folder, "unit", "pay_year"))
+    details = {
+        "first_filepath": workbook_path("folder", "unit", "pay_year"),
         "sheet": sheet_name("unit", "fortnight"),
         "header_xml": switch("unit", {layout.unit: _header_xml(layout) for layout in LAYOUTS}),
         "last_column": switch("unit", {one.unit: letters_for(len(one.fields)) for one in LAYOUTS}),
     }
     by_file = spread(fragments, "filepath").sortWithinPartitions("filepath", "fortnight", "row_id")
     assemble = partial(zipping.assemble_workbooks, root=root)
-    return map_rows(by_file.withColumns(sheet_details), assemble, _MANIFEST)
+    return map_rows(by_file.withColumns(details), assemble, _MANIFEST)
 
 
 def pack_archives(manifest: DataFrame, root: str) -> DataFrame:
-    """A list of each folder's zip archives. Computing it writes them below ``root``."""
-    of_folder = Window.partitionBy("folder")
-    offset = F.sum("size_bytes").over(of_folder.orderBy("filepath")) - manifest["size_bytes"]
-    part = F.dense_rank().over(of_folder.orderBy("archives_filled"))
-    files = manifest.withColumn("archives_filled", F.floor(offset / ARCHIVE_BYTES)).withColumn(
-        "archive_path", F.concat("folder", _part_suffix(part), F.lit(".zip"))
-    )
+    """A list of one zip archive for each folder. Computing it writes them below ``root``."""
+    files = manifest.selectExpr("folder || '.zip' AS archive_path", "* EXCEPT (sheets)")
     return map_rows(
         spread(files, "archive_path").sortWithinPartitions("archive_path", "filepath"),
         partial(zipping.pack_files, root=root),
-        "archive_path string, location string, n_members int",
+        "archive_path string, file string, n_members int",
     )
 
 
-def _part_suffix(part: Column) -> Column:
-    return F.when(part > 1, F.concat(F.lit("_part"), part.cast("string"))).otherwise("")
-
-
-def _filepath(part: Column) -> Column:
-    year = F.concat(F.col("pay_year").cast("string"), _part_suffix(part))
-    return workbook_path("folder", "unit", year)
-
-
-def _all_sheets(rows: DataFrame) -> DataFrame:
+def _all_sheets(spans: DataFrame) -> DataFrame:
     """An empty fragment for every sheet. The layouts and the calendar bound each folder's lists."""
     lists = [F.collect_set(name).alias(name) for name in SHEET_KEY[1:]]
-    sheets = rows.select(*SHEET_KEY).distinct().groupBy("folder").agg(*lists)
+    sheets = spans.groupBy("folder").agg(*lists)
     for name in SHEET_KEY[1:]:
         sheets = sheets.withColumn(name, F.explode(name))
-    place = {"filepath": _filepath(part=F.lit(1)), "row_id": F.lit(0)}
-    return sheets.withColumns(place).select(*_PLACE)
+    return sheets.withColumns({"part": F.lit(1), "row_id": F.lit(0)})
 
 
 def _header_xml(layout: Layout) -> str:

@@ -47,11 +47,9 @@ _CLOSING = _fragment(b"</sheetData></worksheet>", zlib.Z_FINISH)
 
 
 def compress_rows(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """One fragment for each run of consecutive rows of a sheet."""
+    """One fragment for each run of a sheet's rows, which come in order and start at row 1."""
     for batch in filter(len, batches):
         breaks = np.diff(batch["row_id"].to_numpy()) != 1
-        for names in (batch["filepath"], batch["fortnight"]):
-            breaks |= pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
         bounds = [0, *(np.flatnonzero(breaks) + 1).tolist(), len(batch)]
         runs = pa.ListArray.from_arrays(bounds, batch["xml"])
         texts = pc.binary_join(runs, pa.scalar("", batch["xml"].type))
@@ -120,34 +118,35 @@ def _other_parts(sheets: dict[str, str]) -> dict[str, str]:
 
 def assemble_workbooks(fragments: Rows, root: str) -> Rows:
     """Write the workbooks of fragments that are sorted by file, fortnight and row."""
-    for (folder, filepath), of_file in groupby(fragments, itemgetter("folder", "filepath")):
-        location, sheets, n_rows = f"{root}/{safe_path(filepath)}", {}, 0
-        with create_file(location) as stream:
+    identity = ("filepath", "folder", "first_filepath", "part")
+    for workbook, of_file in groupby(fragments, itemgetter(*identity)):
+        file, names, sheets = safe_path(workbook[0]), {}, []
+        with create_file(f"{root}/{file}") as stream:
             with zipfile.ZipFile(stream, "w") as package:
                 for name, of_sheet in groupby(of_file, itemgetter("sheet")):
                     part, of_sheet = f"worksheets/sheet{len(sheets) + 1}.xml", list(of_sheet)
                     _add_sheet(package, f"xl/{part}", of_sheet)
-                    sheets[part] = name
-                    n_rows += of_sheet[-1]["row_id"]
-                for part, xml in _other_parts(sheets).items():
+                    names[part] = name
+                    sheets.append({"sheet": name, "n_rows": of_sheet[-1]["row_id"]})
+                for part, xml in _other_parts(names).items():
                     undated = zipfile.ZipInfo(part)
                     package.writestr(undated, _DECLARATION + xml, zipfile.ZIP_DEFLATED)
-            sizes = {"n_sheets": len(sheets), "n_rows": n_rows, "size_bytes": stream.tell()}
-        yield {"folder": folder, "filepath": filepath, "location": location, **sizes}
+            contents = {"file": file, "sheets": sheets, "size_bytes": stream.tell()}
+        yield dict(zip(identity, workbook)) | contents
 
 
 def pack_files(files: Rows, root: str) -> Rows:
     """Copy files, sorted by ``archive_path``, into these archives. They are compressed already."""
     for archive_path, members in groupby(files, itemgetter("archive_path")):
-        location = f"{root}/{safe_path(archive_path)}"
-        with create_file(location) as stream, zipfile.ZipFile(stream, "w") as archive:
+        file = safe_path(archive_path)
+        with create_file(f"{root}/{file}") as stream, zipfile.ZipFile(stream, "w") as archive:
             for row in members:
                 member = zipfile.ZipInfo(safe_path(row["filepath"]))
                 member.file_size = row["size_bytes"]
                 with open_file(row["location"]) as source, archive.open(member, "w") as target:
                     shutil.copyfileobj(source, target)
         n_members = len(archive.filelist)
-        yield {"archive_path": archive_path, "location": location, "n_members": n_members}
+        yield {"archive_path": archive_path, "file": file, "n_members": n_members}
 
 
 ship_with_tasks(__name__)

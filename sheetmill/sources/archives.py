@@ -4,6 +4,8 @@ Unpacking gives ``filepath`` (the archive's path, a slash, the member's name) an
 archive or member that cannot be used gives a row with ``problem`` and ``message`` instead.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.functions.paths import is_workbook_name
@@ -16,8 +18,10 @@ from sheetmill.sources.task_rows import map_rows
 # Archives up to this size are read whole. Larger ones are read member by member, by many tasks.
 WHOLE_ARCHIVE_BYTES = 64 << 20
 
-_WORKBOOKS = "filepath string, file_bytes binary, problem string, message string"
-_MEMBER_NAMES = f"archive_path string, member_name string, {_WORKBOOKS}"
+_WORKBOOKS = """
+    archive_path string, member_name string, filepath string, file_bytes binary,
+    problem string, message string
+"""
 _ENTRIES = (
     "archive_path string, member_no int, member_name string, size_bytes bigint, superseded boolean"
 )
@@ -36,21 +40,40 @@ def list_members(archives: DataFrame) -> DataFrame:
     )
 
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
-    """The members named ``*.xlsx`` at any depth; of those with equal names, the last."""
-    contents = archives.select("archive_path", "file_bytes")
-    return map_rows(contents, unzip.extract_workbooks, _WORKBOOKS)
+def find_archives(spark: SparkSession, location: str) -> DataFrame:
+    """A zip, all zips below a folder, or a Parquet table of archives."""
+    if is_table(location):
+        return read_as(spark, location, "zip_archives")
+    return find_files(spark, location, ".zip").withColumnRenamed("filepath", "archive_path")
 
 
-def read_archives(spark: SparkSession, location: str) -> DataFrame:
-    """The workbooks in a zip, in all zips below a folder, or in a Parquet table of archives."""
-    if is_table(location):
-        return unpack_archives(read_as(spark, location, "zip_archives"))
+def list_workbooks(archives: DataFrame) -> DataFrame:
+    """The ``archive_path`` and ``filepath`` of each workbook, or the archive's ``problem``."""
+    return _open_each(archives, names_only=True).select("archive_path", "filepath", "problem")
+
 
-    found = find_files(spark, location, "*.zip").withColumnRenamed("filepath", "archive_path")
-    is_small = found["size_bytes"] <= WHOLE_ARCHIVE_BYTES
-    large = found.where(~is_small).select("archive_path")
-    names = map_rows(large, unzip.extract_workbooks, _MEMBER_NAMES)
+def unpack_archives(archives: DataFrame, tidy_names: bool = False) -> DataFrame:
+    """The members named ``*.xlsx`` at any depth; of those with equal names, the last.
+
+    With ``tidy_names``, names count as equal if they would be the same file once extracted.
+    """
+    if "file_bytes" in archives.columns:
+        return _open_each(archives, tidy_names=tidy_names)
+    is_small = archives["size_bytes"] <= WHOLE_ARCHIVE_BYTES
+    names = _open_each(archives.where(~is_small), names_only=True, tidy_names=tidy_names)
     dealt = spread(names, "archive_path", "member_name").sortWithinPartitions("archive_path")
     fetched = map_rows(dealt, unzip.fetch_workbooks, _WORKBOOKS)
-    return unpack_archives(found.where(is_small)).unionByName(fetched)
+    return _open_each(archives.where(is_small), tidy_names=tidy_names).union(fetched)
+
+
+def read_archives(spark: SparkSession, location: str) -> DataFrame:
+    """The workbooks in a zip, in all zips below a folder, or in a Parquet table of archives."""
+    return unpack_archives(find_archives(spark, location))
+
+
+def _open_each(archives: DataFrame, **options: bool) -> DataFrame:
+    if "file_bytes" in archives.columns:
+        archives = archives.select("archive_path", "file_bytes")
+    else:
+        archives = spread(archives.select("archive_path"), "archive_path")
+    return map_rows(archives, partial(unzip.extract_workbooks, **options), _WORKBOOKS)

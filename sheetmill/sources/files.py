@@ -1,8 +1,15 @@
-"""Loose files in a folder tree, as rows of ``filepath`` and ``file_bytes``."""
+"""Loose files in a folder tree, or in a Parquet table of ``filepath`` and ``file_bytes``.
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+Spark's own file sources silently skip empty files and all names that start with a dot or an
+underscore. So folders are listed by tasks here, and the tasks that need a file open it in place.
+"""
+
+from collections.abc import Iterable
+from functools import partial
+
+from pyarrow.fs import FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from sheetmill.functions.paths import (
     WORKBOOK_SUFFIX,
@@ -11,54 +18,64 @@ from sheetmill.functions.paths import (
     is_workbook_name,
     stem_of,
 )
-from sheetmill.operators.partitioning import join_nulls_equal
-from sheetmill.sources.tables import is_table, read_as, stream_reader
+from sheetmill.operators.partitioning import join_nulls_equal, spread
+from sheetmill.sources.tables import is_table, read_as
+from sheetmill.sources.task_rows import map_rows
 from sheetmill.storage.filesystem import Location
-from sheetmill.storage.scratch import checkpoint
+from sheetmill.storage.scratch import checkpoint, checkpoint_measured
+from sheetmill.storage.task_files import list_folder, ship_with_tasks
+
+# Once a task has listed this many folders below one, it leaves the rest to a next pass.
+FOLDERS_PER_PASS = 200
 
-WHOLE_FILE_BYTES = 16 << 20
+_ENTRIES = "location string, is_folder boolean, modified_at timestamp, size_bytes bigint"
 
 
-def find_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """The files at any depth whose names match a glob pattern. Contents are read only if used.
+def find_files(spark: SparkSession, location: str, suffix: str = "") -> DataFrame:
+    """Every file at any depth whose name ends in ``suffix``, or the one file that is named.
 
-    As everywhere in Spark, empty files and names that start with a dot or an underscore are hidden.
+    Gives ``filepath``, the same as ``location``, ``modified_at`` and ``size_bytes``.
     """
-    if not Location(spark, location).exists():
+    root = Location(spark, location)
+    if not root.exists():
         raise FileNotFoundError(location)
-    return _load_files(spark.read, location, pattern)
-
-
-def watch_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """As :func:`find_files`, but as a stream. Files must appear whole, as they do when moved in."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _load_files(stream_reader(spark, schema), location, pattern)
-
-
-def _load_files(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
-    reader = reader.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(str(folder)).selectExpr(
-        "path AS filepath",
-        "modificationTime AS modified_at",
-        "length AS size_bytes",
-        "content AS file_bytes",
+    entries = spark.range(1, numPartitions=1).select(
+        F.lit(root.qualified()).alias("location"),
+        F.lit(root.is_folder()).alias("is_folder"),
+        F.timestamp_millis(F.lit(root.modified_millis())).alias("modified_at"),
+        F.lit(None if root.is_folder() else root.size_bytes()).cast("long").alias("size_bytes"),
     )
+    files, folders, n_folders = entries.where("NOT is_folder"), entries, int(root.is_folder())
+    while n_folders:
+        listed = map_rows(folders, partial(_walk, suffix=suffix), _ENTRIES)
+        entries, measured = checkpoint_measured(listed, folders=F.count_if("is_folder"))
+        files = files.union(entries.where("NOT is_folder"))
+        folders, n_folders = spread(entries.where("is_folder"), "location"), measured["folders"]
+    return files.selectExpr("location AS filepath", "location", "modified_at", "size_bytes")
+
+
+def _walk(folders: Iterable[dict], suffix: str) -> Iterable[dict]:
+    for row in folders:
+        waiting, n_listed = [row["location"]], 0
+        while waiting and n_listed < FOLDERS_PER_PASS:
+            folder, n_listed = waiting.pop(), n_listed + 1
+            for entry in list_folder(folder):
+                location = f"{folder.rstrip('/')}/{entry.base_name}"
+                if entry.type == FileType.Directory:
+                    waiting.append(location)
+                elif entry.is_file and location.endswith(suffix):
+                    details = {"modified_at": entry.mtime, "size_bytes": entry.size}
+                    yield {"location": location, "is_folder": False, **details}
+        yield from ({"location": folder, "is_folder": True} for folder in waiting)
 
 
 def find_workbooks(spark: SparkSession, location: str) -> DataFrame:
-    """The files named ``*.xlsx`` below a folder, or in a Parquet table of files.
-
-    Files in a folder also have a ``location``. Large ones have only that, and are read in place.
-    """
+    """The files named ``*.xlsx`` below a folder, or in a Parquet table of files."""
     if is_table(location):
         return only_workbooks(read_as(spark, location, "workbook_files"))
     if not Location(spark, location).is_folder():
         raise NotADirectoryError(location)
-    found = find_files(spark, location, f"*{WORKBOOK_SUFFIX}")
-    found = found.withColumn("location", found["filepath"])
-    is_small = found["size_bytes"] <= WHOLE_FILE_BYTES
-    large = found.where(~is_small).drop("file_bytes")
-    return found.where(is_small).unionByName(large, allowMissingColumns=True)
+    return find_files(spark, location, WORKBOOK_SUFFIX)
 
 
 def only_workbooks(files: DataFrame) -> DataFrame:
@@ -91,3 +108,6 @@ def inventory(files: DataFrame) -> DataFrame:
         name.like("_%xlsx%").alias("by_pattern"),
         "first_copy",
     )
+
+
+ship_with_tasks(__name__)

@@ -1,14 +1,26 @@
 """Rosters in JSON lines, as rows of ``line_id``, ``source_file`` and ``line_text``."""
 
+import io
+import math
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions import json_objects
-from sheetmill.operators.partitioning import computed_once
-from sheetmill.operators.ranking import number_within
+from sheetmill.functions.paths import base_name
+from sheetmill.operators.partitioning import computed_once, spread
+from sheetmill.sources.files import find_files
 from sheetmill.sources.tables import is_table, read_as
+from sheetmill.sources.task_rows import map_rows
 from sheetmill.storage.filesystem import Location
 from sheetmill.storage.scratch import checkpoint
+from sheetmill.storage.task_files import open_file, ship_with_tasks
+
+SPLIT_BYTES = 64 << 20
+
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 
 # The declared schema of a roster line: its keys, and the one form that each may take.
 LINE_FIELDS = {
@@ -32,15 +44,36 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         return read_as(spark, location, "roster_lines")
     source = Location(spark, location)
     root = source.qualified() if source.is_folder() else source.qualified().rpartition("/")[0]
-    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-    lines = spark.read.text(str(location), recursiveFileLookup=True).select(
-        F.substr(path, F.lit(len(root) + 2)).alias("source_file"), F.col("value").alias("line_text")
+    # Hadoop keeps a checksum file beside each file that it writes to a local disk.
+    files = find_files(spark, location).where(~base_name("filepath").like(".%.crc"))
+    start = F.explode(F.sequence(F.lit(0).cast("long"), "size_bytes", F.lit(SPLIT_BYTES)))
+    splits = files.select(
+        "location", F.substr("filepath", F.lit(len(root) + 2)).alias("name"), start.alias("start")
     )
-    return number_within(lines, lines.columns, ["source_file"], "repeat_no").selectExpr(
+    schema = "source_file string, line_text string"
+    lines = map_rows(spread(splits, "location", "start"), _read_splits, schema)
+    repeats = lines.groupBy(*lines.columns).count()
+    return repeats.withColumn("repeat_no", F.expr("explode(sequence(1L, count))")).selectExpr(
         "xxhash64(source_file, line_text, repeat_no) AS line_id", *lines.columns
     )
 
 
+def _read_splits(splits: Iterable[dict]) -> Iterable[dict]:
+    """The lines that start in each split. A compressed file is read whole by its first split."""
+    for split in splits:
+        stream, position = open_file(split["location"]), split["start"]
+        end = position + SPLIT_BYTES
+        if codec := _CODECS.get(split["name"].rpartition(".")[2]):
+            stream = io.BufferedReader(pa.CompressedInputStream(stream, codec))
+            end = 0 if position else math.inf
+        elif position:
+            position = stream.seek(position - 1) + len(stream.readline())
+        while position < end and (line := stream.readline()):
+            text = line.decode("utf-8" if position else "utf-8-sig", errors="replace")
+            yield {"source_file": split["name"], "line_text": text.rstrip("\r\n")}
+            position += len(line)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add whether each line ``is_object``, the object's ``members`` and the declared fields.
 
@@ -81,3 +114,6 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), *kinds)
         .withColumn("inferred_type", F.expr(inferred))
     )
+
+
+ship_with_tasks(__name__)

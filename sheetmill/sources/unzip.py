@@ -9,16 +9,18 @@ import io
 import logging
 import lzma
 import posixpath
+import re
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
+from operator import itemgetter
 from xml.etree import ElementTree
 from xml.parsers import expat
 
-from sheetmill.storage.task_files import open_file, ship_with_tasks
+from sheetmill.storage.task_files import open_file, ship_with_tasks, tidy_path
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +42,7 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_SHARED_STRING_CELL = re.compile(r"""<[^<>]*\st\s*=\s*["']s["']""")
 
 
 def _problem(path: str, problem: str, reason: object) -> dict:
@@ -59,23 +62,25 @@ def _open_zip(path: str, content: bytes | None = None) -> zipfile.ZipFile:
     return package
 
 
-def _examine_archive(row: dict) -> tuple[zipfile.ZipFile | None, list[str], dict | None]:
+def _examine_archive(
+    row: dict, tidy_names: bool = False
+) -> tuple[zipfile.ZipFile | None, list[str], dict | None]:
     """The open archive, the names of its workbooks, and its problem if it has one."""
     path = row["archive_path"]
     try:
         archive = _open_zip(path, row.get("file_bytes"))
     except _DAMAGE as error:
         return None, [], _problem(path, "unreadable_archive", error)
-    names = [name for name in dict.fromkeys(archive.namelist()) if name.endswith(".xlsx")]
+    names = [name for name in archive.namelist() if name.endswith(".xlsx")]
+    names = list({tidy_path(name) if tidy_names else name: name for name in names}.values())
     return archive, names, None if names else _problem(path, "no_workbooks", "no .xlsx member")
 
 
-def _extract(archive: zipfile.ZipFile, archive_path: str, name: str) -> dict:
-    filepath = f"{archive_path}/{name}"
+def _extract(archive: zipfile.ZipFile, member: dict) -> dict:
     try:
-        return {"filepath": filepath, "file_bytes": archive.read(name)}
+        return member | {"file_bytes": archive.read(member["member_name"])}
     except _DAMAGE as error:
-        return _problem(filepath, "unreadable_workbook", error)
+        return member | _problem(member["filepath"], "unreadable_workbook", error)
 
 
 def list_entries(archives: Rows) -> Rows:
@@ -92,27 +97,26 @@ def list_entries(archives: Rows) -> Rows:
             }
 
 
-def extract_workbooks(archives: Rows) -> Rows:
-    """Each archive's workbooks; only their names if the archive is to be read in place."""
+def extract_workbooks(archives: Rows, names_only: bool = False, tidy_names: bool = False) -> Rows:
+    """Each archive's workbooks, or just their names."""
     for row in archives:
-        archive, names, problem = _examine_archive(row)
+        path = row["archive_path"]
+        archive, names, problem = _examine_archive(row, tidy_names)
         if problem:
-            yield problem
+            yield {"archive_path": path, **problem}
         for name in names:
-            if row.get("file_bytes") is None:
-                yield {"archive_path": row["archive_path"], "member_name": name}
-            else:
-                yield _extract(archive, row["archive_path"], name)
+            member = {"archive_path": path, "member_name": name, "filepath": f"{path}/{name}"}
+            yield member if names_only else _extract(archive, member)
 
 
 def fetch_workbooks(members: Rows) -> Rows:
     """Read named members, sorted by archive, from archives in place. Problems pass through."""
-    for path, rows in groupby(members, lambda row: row["archive_path"]):
-        if path is None:
+    for (path, problem), rows in groupby(members, itemgetter("archive_path", "problem")):
+        if problem:
             yield from rows
         else:
             archive = _open_zip(path)
-            yield from (_extract(archive, path, row["member_name"]) for row in rows)
+            yield from (_extract(archive, member) for member in rows)
 
 
 class _XmlPart:
@@ -221,13 +225,18 @@ def _cut_workbook(file: dict, chunk_bytes: int, pack_bytes: int) -> Rows:
     try:
         package = _open_zip(file.get("location"), file.get("file_bytes"))
         sheets, table = _contents(package)
-        is_apart = bool(table) and package.getinfo(table).file_size > chunk_bytes
-        is_ours = table and (share == 0 or not is_apart)
-        strings = _XmlPart(package, table, "si", chunk_bytes).chunks() if is_ours else []
     except _DAMAGE as error:
         yield _problem(filepath, "unreadable_workbook", error)
         return
 
+    is_apart = bool(table) and package.getinfo(table).file_size > chunk_bytes
+    strings, broken_strings = [], None
+    if table and (share == 0 or not is_apart):
+        try:
+            strings = _XmlPart(package, table, "si", chunk_bytes).chunks()
+        except _DAMAGE as error:
+            broken_strings = ValueError(f"the sheet needs the damaged string table: {error}")
+
     workbook = {"filepath": filepath, "share": share, "shares": shares, "strings_apart": is_apart}
     for chunk in strings:
         if is_apart:
@@ -237,15 +246,18 @@ def _cut_workbook(file: dict, chunk_bytes: int, pack_bytes: int) -> Rows:
 
     pack, size, pack_no = [], 0, 0
     for sheet_no, (name, part) in enumerate(sheets, 1):
-        if sheet_no % shares != share:
+        is_ours = sheet_no % shares == share
+        if not is_ours and not broken_strings:
             continue
         try:
             rows = _XmlPart(package, part, "row", chunk_bytes)
+            if broken_strings and any(_SHARED_STRING_CELL.search(c["xml"]) for c in rows.chunks()):
+                raise broken_strings
         except _DAMAGE as error:
             details = {"bad_sheet": name, "sheets_kept": sheet_no - 1}
             yield _problem(filepath, "unreadable_sheet", error) | details
             break
-        for chunk in rows.chunks():
+        for chunk in rows.chunks() if is_ours else ():
             pack.append({"sheet_no": sheet_no, "sheet": name, "dimension": rows.dimension, **chunk})
             size += len(chunk["xml"])
             if size >= pack_bytes:
@@ -260,7 +272,8 @@ def cut_workbooks(files: Rows, chunk_bytes: int, pack_bytes: int) -> Rows:
 
     A row stands for one ``share`` of its workbook's sheets. A string table that fits one chunk
     travels with every pack. A larger one is sent apart by the first share, in rows whose
-    ``part_no`` is the index of their first string. Problems found earlier pass through.
+    ``part_no`` is the index of their first string. If the table is damaged, the sheets that use it
+    are unreadable. Problems found earlier pass through.
     """
     for row in files:
         if row.get("problem"):

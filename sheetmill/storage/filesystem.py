@@ -29,6 +29,9 @@ class Location:
         """The size of the file, or of all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified_millis(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def child_names(self) -> list[str]:
         """The names of the folder's direct children; none if the folder does not exist."""
         if not self.exists():
@@ -42,6 +45,19 @@ class Location:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename the file or folder. The target must not exist yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self.qualified()} to {target.qualified()}")
+
+    def delete(self) -> None:
+        """Remove a file or folder that the running job has made itself."""
+        self._files.delete(self._path, True)
+
     def create_text(self, text: str) -> None:
         """Create the file so that it appears whole or not at all. It must not exist yet."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")

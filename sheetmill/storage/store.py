@@ -2,13 +2,16 @@
 
 Spark's own overwrite deletes the old files before it writes the new ones, so a stopped job leaves
 neither. Here every write goes to a new folder, and a small commit file, written last, lists the
-folders that make up each table::
+*parts*, folders or single files, that make up each table::
 
     <location>/_commits/0000000002.json
-    <location>/grid/0000000002-5f3a9c1e/part-00000-....parquet
+    <location>/_parts/ledger/0000000002-5f3a9c1e/
+    <location>/payroll/
+    <location>/_retired/payroll/0000000002/
 
-Readers follow the newest commit, so they never see what a stopped run left behind. Nothing is
-deleted: folders that the newest commit does not list can be expired by the storage's own rules.
+A table that is replaced as a whole moves to ``<location>/<table>`` after the commit, where any tool
+can read it. Its earlier version is kept in ``_retired``, since a job never deletes what another run
+wrote. Tables that are appended to or merged into stay in ``_parts`` and are read through the store.
 A store has one writer at a time.
 """
 
@@ -17,19 +20,25 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import deepcopy
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sheetmill.operators.partitioning import broadcast_if_small, join_nulls_equal
 from sheetmill.storage.filesystem import Location
-from sheetmill.storage.scratch import checkpoint_measured, observed
+from sheetmill.storage.scratch import checkpoint, checkpoint_measured, observed
 
 log = logging.getLogger(__name__)
 
 # A table is divided into slices once it holds more bytes, or gets more rows at once, than this.
 UNSLICED_BYTES = 64 << 20
 UNSLICED_ROWS = 1_000_000
+# The most rows in a file of a sliced table, and so what a merge rewrites for one changed row.
+FILE_ROWS = 500_000
+# Once so many of a slice's newest folders are smaller than this, they are folded into one.
+SMALL_FOLDERS, SMALL_FOLDER_BYTES = 8, 32 << 20
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -37,31 +46,58 @@ _SLICE = "slice"
 _UNSLICED = "all"
 
 
+class Slicing(NamedTuple):
+    """How a large table is laid out, so that an update touches few of its files.
+
+    ``by`` is an integer expression with a bounded number of values that follows from the ``key``.
+    Within a slice, files hold ranges of ``cluster`` and then of the key.
+    """
+
+    by: Column
+    key: Sequence[str]
+    cluster: Sequence[str] = ()
+
+
+class Merged(NamedTuple):
+    """The rows of the keys that a merge touched."""
+
+    before: DataFrame
+    after: DataFrame
+
+
 class Store:
     """The tables at a location, as of the newest commit at the time the store was opened."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = Location(spark, location).qualified()
-        names = Location(spark, f"{self.location}/_commits").child_names()
+        names = self._at("_commits").child_names()
         self.version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
-        self._state = {"batch_id": None, "tables": {}}
+        self._state = {"stream_id": None, "batch_id": None, "tables": {}}
         if self.version:
-            self._state = json.loads(self._commit_file(self.version).read_text())
+            self._state |= json.loads(self._at(self.commit_file).read_text())
+
+    @property
+    def commit_file(self) -> str:
+        return f"_commits/{self.version:010d}.json"
 
     @property
-    def last_batch_id(self) -> int | None:
-        """The newest batch of a stream that was committed here."""
-        return self._state["batch_id"]
+    def last_batch(self) -> tuple[str | None, int | None]:
+        """The id of the stream that writes here, and the number of its newest committed batch."""
+        return self._state["stream_id"], self._state["batch_id"]
 
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    def parts(self) -> set[str]:
+        """The parts of all tables, relative to the store, under the names they were written to."""
+        return {part for table in self._state["tables"] for part in self._parts(table)}
+
     def folders(self, table: str, slices: Iterable[int] | None = None) -> list[str]:
-        """The folders that hold a table's files, or those of some of its slices."""
-        by_slice = self._entry(table)["folders"]
-        wanted = by_slice if slices is None else [_UNSLICED, *map(str, slices)]
-        return [f"{self.location}/{folder}" for key in wanted for folder in by_slice.get(key, [])]
+        """The paths of a table's parts, or of those in some of its slices."""
+        whole = self._entry(table).get("whole")
+        parts = [table] if whole and not self._at(whole).exists() else self._parts(table, slices)
+        return [f"{self.location}/{part}" for part in parts]
 
     def folder(self, table: str) -> str:
         """The one folder of an output that is always replaced as a whole."""
@@ -79,39 +115,54 @@ class Store:
         folders = [folder] if Location(self.spark, folder).exists() else []
         return self._scan(table, folders, basePath=root)
 
-    def begin(self, batch_id: int | None = None) -> "Change":
+    def begin(self, batch: tuple[str, int] | None = None) -> "Change":
         """Start a change. Used in a ``with`` block, it commits unless the block raises."""
-        return Change(self, batch_id)
-
-    def _scan(self, table: str, folders: Sequence[str], **options: str) -> DataFrame:
+        self._move_into_place()
+        return Change(self, batch)
+
+    def _move_into_place(self) -> None:
+        """Finish a commit. If a stop interrupts this, the next writer completes it."""
+        for table, entry in self._state["tables"].items():
+            if "whole" in entry and self._at(entry["whole"]).exists():
+                if self._at(table).exists():
+                    self._at(table).move_to(self._at(f"_retired/{table}/{self.version:010d}"))
+                self._at(entry["whole"]).move_to(self._at(table))
+
+    def _scan(self, table: str, paths: Sequence[str], **options: str) -> DataFrame:
         schema = StructType.fromJson(self._entry(table)["schema"])
-        if not folders:
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).options(**options)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _parts(self, table: str, slices: Iterable[int] | None = None) -> list[str]:
+        by_slice = self._entry(table)["folders"]
+        wanted = by_slice if slices is None else [_UNSLICED, *map(str, slices)]
+        return [part for key in wanted for part in by_slice.get(key, [])]
 
     def _entry(self, table: str) -> dict:
         if not self.has(table):
             raise FileNotFoundError(f"no table '{table}' has been committed at {self.location}")
         return self._state["tables"][table]
 
-    def _commit_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.location}/_commits/{version:010d}.json")
+    def _at(self, part: str) -> Location:
+        return Location(self.spark, f"{self.location}/{part}")
 
 
 class Change(Store):
     """Writes to a store that become visible together on commit. It reads its own writes.
 
-    A large table can be divided into *slices* by an integer expression, ``slice_by``, so that an
-    update reads and rewrites only the slices it touches.
+    A replaced table moves on commit, so read it from the store again afterwards. ``made`` lists the
+    folders that the change has created.
     """
 
-    def __init__(self, store: Store, batch_id: int | None):
+    def __init__(self, store: Store, batch: tuple[str, int] | None):
         self._store = store
         self.spark, self.location, self.version = store.spark, store.location, store.version + 1
+        self.made: list[str] = []
         self._state = deepcopy(store._state)
-        if batch_id is not None:
-            self._state["batch_id"] = batch_id
+        if batch:
+            self._state["stream_id"], self._state["batch_id"] = batch
 
     def __enter__(self) -> "Change":
         return self
@@ -122,18 +173,18 @@ class Change(Store):
 
     def commit(self) -> None:
         """Publish the writes. Fails if another writer has committed since the store was opened."""
-        self._commit_file(self.version).create_text(json.dumps(self._state))
+        self._at(self.commit_file).create_text(json.dumps(self._state))
         self._store.version, self._store._state = self.version, self._state
+        self._move_into_place()
 
     def replace_folder(self, name: str) -> str:
-        """A new folder for files of any format, which takes the place of the earlier one."""
-        folder = self._new_folder(name)
-        self._state["tables"][name] = {"folders": {_UNSLICED: [folder]}}
-        return f"{self.location}/{folder}"
+        """An empty folder for files of any format, which takes the place of the earlier one."""
+        return self._claim(name, self._new_folder(name))
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
-        rows.write.parquet(self.replace_folder(table), partitionBy=list(partition_by) or None)
+        folder = self.replace_folder(table)
+        rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
         self._entry(table)["schema"] = rows.schema.jsonValue()
 
     def replace_counted(self, table: str, rows: DataFrame) -> int:
@@ -145,7 +196,7 @@ class Change(Store):
     def set_aside(self, table: str, rows: DataFrame, complaint: str) -> None:
         """Make some faulty rows the whole table, and log a warning if there are any."""
         if n_rows := self.replace_counted(table, rows):
-            log.warning("%d %s; see %s", n_rows, complaint, self.folder(table))
+            log.warning("%d %s; see %s/%s", n_rows, complaint, self.location, table)
 
     def split(self, rows: DataFrame, test: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Replace two tables in one pass: one by the rows that pass a test, one by the others.
@@ -156,72 +207,142 @@ class Change(Store):
         rows.withColumn("passed", test).write.parquet(
             f"{self.location}/{folder}", partitionBy="passed"
         )
-        written = Location(self.spark, f"{self.location}/{folder}").child_names()
         for (table, names), part in zip(columns.items(), ["passed=true", "passed=false"]):
-            self._state["tables"][table] = {
-                "schema": rows.select(*names).schema.jsonValue(),
-                "folders": {_UNSLICED: [f"{folder}/{part}"] if part in written else []},
-            }
-
-    def append(self, table: str, rows: DataFrame, slice_by: Column | None = None) -> None:
-        """Add ``rows`` to the table."""
-        for key, folder in self._write(table, rows, slice_by).items():
-            self._entry(table)["folders"].setdefault(key, []).append(folder)
-
-    def written(self, table: str) -> DataFrame:
-        """The rows that this change has written to the table."""
-        prefix = f"{self.location}/{table}/{self.version:010d}-"
-        return self._scan(table, [f for f in self.folders(table) if f.startswith(prefix)])
+            self._claim(table, f"{folder}/{part}")
+            self._entry(table)["schema"] = rows.select(*names).schema.jsonValue()
+
+    def load(self, table: str, rows: DataFrame, slicing: Slicing) -> None:
+        """Start a table afresh as the target of merges. The rows are counted, then written."""
+        self._by_slice(table)
+        self._state["tables"].pop(table, None)
+        self.append(table, rows, None if self._is_small(table, rows.count()) else slicing)
+
+    def append(self, table: str, rows: DataFrame, slicing: Slicing | None = None) -> DataFrame:
+        """Add ``rows`` to the table, and return them as stored."""
+        return self._write(table, _clustered(rows, slicing) if slicing else rows, slicing)
+
+    def extend(self, table: str, rows: DataFrame, slicing: Slicing, choose: Combine) -> DataFrame:
+        """Append ``choose(stored, rows)``, given the stored rows that share a key with ``rows``."""
+        rows, slices, n_rows = with_slices(rows, slicing.by)
+        stored = self.read(table, slices) if self.has(table) else rows.limit(0)
+        known = join_nulls_equal(stored, _keys_of(rows, slicing), slicing.key, "left_semi")
+        return self.append(
+            table, choose(known, rows), None if self._is_small(table, n_rows) else slicing
+        )
 
-    def merge(self, table: str, rows: DataFrame, slice_by: Column, combine: Combine) -> None:
-        """Replace the slices that ``rows`` fall in by ``combine(stored, rows)``.
+    def merge(self, table: str, rows: DataFrame, slicing: Slicing, combine: Combine) -> Merged:
+        """Replace the stored rows that share a key with ``rows`` by ``combine(these, rows)``.
 
-        Rows that were stored without slices may belong to any slice, so they always take part.
+        Only the key columns of the touched slices are searched, and only the files that hold such a
+        key are rewritten. Their other rows are copied without a shuffle, unless the keys are too
+        many to broadcast. A table that is still too small for slices is rewritten whole.
         """
-        rows, slices, n_rows = with_slices(rows, slice_by)
-        stored = self.read(table, slices) if self.has(table) else rows.limit(0)
-        stays_whole = self._is_small(table, n_rows)
-        for key in [_UNSLICED, *map(str, slices)] if self.has(table) else []:
-            self._entry(table)["folders"].pop(key, None)
-        self.append(table, combine(stored, rows), None if stays_whole else slice_by)
-
-    def extend(self, table: str, rows: DataFrame, slice_by: Column, choose: Combine) -> None:
-        """As :meth:`merge`, but add ``choose(stored, rows)`` and leave the stored files alone."""
-        rows, slices, n_rows = with_slices(rows, slice_by)
-        chosen = choose(self.read(table, slices), rows)
-        self.append(table, chosen, None if self._is_small(table, n_rows) else slice_by)
+        rows, slices, n_rows = with_slices(rows, slicing.by)
+        is_small = self._is_small(table, n_rows)
+        before = others = rows.limit(0)
+        if self.has(table):
+            keys = _keys_of(rows, slicing)
+            stored = self._take_out_files(table, slices, keys)
+            before = join_nulls_equal(stored, keys, slicing.key, "left_semi")
+            others = join_nulls_equal(stored, keys, slicing.key, "left_anti")
+        after = checkpoint(combine(before, rows))
+        if is_small:
+            self._write(table, others.unionByName(after), None)
+        else:
+            self._write(table, others.unionByName(_clustered(after, slicing)), slicing)
+        return Merged(before, after)
+
+    def _take_out_files(self, table: str, slices: Sequence[int], keys: DataFrame) -> DataFrame:
+        """Unlist the files that hold any of the keys, and all unsliced ones; return their rows."""
+        by_slice = self._by_slice(table)
+        taken = by_slice.pop(_UNSLICED, [])
+        if self._parts(table, slices):
+            file = F.substring_index("_metadata.file_path", "/", -5).alias("file")
+            stored = self.read(table, slices).select(*keys.columns, file)
+            found = join_nulls_equal(stored, keys, keys.columns, "left_semi").select("file")
+            files = {row.file for row in found.distinct().collect()}
+            opened = {file.rpartition("/")[0] for file in files}
+            for key in by_slice.keys() & set(map(str, slices)):
+                listed = (self._files_in(one) if one in opened else [one] for one in by_slice[key])
+                by_slice[key] = [part for parts in listed for part in parts if part not in files]
+            taken += sorted(files)
+        return self._read_parts(table, taken)
+
+    def _fold_small_folders(self, table: str, key: str) -> None:
+        """Keep the list of a slice's parts from growing with the number of changes."""
+        parts = self._by_slice(table)[key]
+        newest = [part for part in parts if not part.endswith(".parquet")][-2 * SMALL_FOLDERS :]
+        if len(newest) < SMALL_FOLDERS:
+            return
+        small = [part for part in newest if self._at(part).size_bytes() < SMALL_FOLDER_BYTES]
+        if len(small) >= SMALL_FOLDERS:
+            folder = f"{self._new_folder(table)}/{_SLICE}={key}"
+            writer = self._read_parts(table, small).coalesce(1).write
+            writer.option("maxRecordsPerFile", FILE_ROWS).parquet(f"{self.location}/{folder}")
+            parts[:] = [*(part for part in parts if part not in small), folder]
+
+    def _write(self, table: str, rows: DataFrame, slicing: Slicing | None) -> DataFrame:
+        self._state["tables"].setdefault(table, {"schema": rows.schema.jsonValue(), "folders": {}})
+        folder = self._new_folder(table)
+        path = f"{self.location}/{folder}"
+        if slicing is None:
+            rows.write.parquet(path)
+            written = {_UNSLICED: folder}
+        else:
+            sliced = rows.withColumn(_SLICE, slicing.by)
+            writer = sliced.sortWithinPartitions(_SLICE, *slicing.cluster, *slicing.key).write
+            writer.option("maxRecordsPerFile", FILE_ROWS).parquet(path, partitionBy=_SLICE)
+            names = [name for name in self._at(folder).child_names() if name.startswith(_SLICE)]
+            written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        for key, part in written.items():
+            parts = self._by_slice(table).setdefault(key, [])
+            self._fold_small_folders(table, key)
+            parts.append(part)
+        return self._read_parts(table, written.values())
 
     def _is_small(self, table: str, n_new_rows: int) -> bool:
         """Whether slices would only scatter the table over tiny files."""
-        by_slice = self._entry(table)["folders"] if self.has(table) else {}
+        by_slice = self._by_slice(table)
         if n_new_rows > UNSLICED_ROWS or by_slice.keys() - {_UNSLICED}:
             return False
-        paths = (f"{self.location}/{folder}" for folder in by_slice.get(_UNSLICED, []))
-        return sum(Location(self.spark, path).size_bytes() for path in paths) <= UNSLICED_BYTES
+        sizes = (self._at(part).size_bytes() for part in by_slice.get(_UNSLICED, []))
+        return sum(sizes) <= UNSLICED_BYTES
+
+    def _by_slice(self, table: str) -> dict[str, list[str]]:
+        """The parts of a table that is to be updated. One at a fixed path cannot be."""
+        entry = self._state["tables"].get(table, {"folders": {}})
+        if "whole" in entry:
+            raise ValueError(f"'{table}' at {self.location} can only be replaced as a whole")
+        return entry["folders"]
+
+    def _claim(self, table: str, folder: str) -> str:
+        if not self.has(table) and self._at(table).exists():
+            raise FileExistsError(f"{self.location}/{table} is not a table of this store")
+        self._at(folder).create_folder()
+        self._state["tables"][table] = {"folders": {_UNSLICED: [folder]}, "whole": folder}
+        return f"{self.location}/{folder}"
 
     def _new_folder(self, table: str) -> str:
-        return f"{table}/{self.version:010d}-{uuid.uuid4().hex[:8]}"
+        self.made.append(f"_parts/{table}/{self.version:010d}-{uuid.uuid4().hex[:8]}")
+        return self.made[-1]
 
-    def _write(self, table: str, rows: DataFrame, slice_by: Column | None) -> dict[str, str]:
-        """Write the rows to a new folder and return the folder of each slice."""
-        self._state["tables"].setdefault(table, {"schema": rows.schema.jsonValue(), "folders": {}})
-        folder = self._new_folder(table)
-        path = f"{self.location}/{folder}"
-        if slice_by is None:
-            rows.write.parquet(path)
-            return {_UNSLICED: folder}
-        # Rebalancing gives a small slice one file and spreads a large one over many tasks.
-        sliced = rows.withColumn(_SLICE, slice_by).hint("rebalance", _SLICE)
-        sliced.write.parquet(path, partitionBy=_SLICE)
-        prefix = f"{_SLICE}="
-        return {
-            name.removeprefix(prefix): f"{folder}/{name}"
-            for name in Location(self.spark, path).child_names()
-            if name.startswith(prefix)
-        }
+    def _files_in(self, folder: str) -> list[str]:
+        names = sorted(self._at(folder).child_names())
+        return [f"{folder}/{name}" for name in names if name.endswith(".parquet")]
+
+    def _read_parts(self, table: str, parts: Iterable[str]) -> DataFrame:
+        return self._scan(table, [f"{self.location}/{part}" for part in parts])
 
 
 def with_slices(rows: DataFrame, slice_by: Column) -> tuple[DataFrame, list[int], int]:
     """The rows, computed once; the slices they fall in, which ``slice_by`` bounds; their number."""
     rows, measured = checkpoint_measured(rows, slices=F.collect_set(slice_by), n_rows=F.count("*"))
     return rows, list(measured["slices"]), measured["n_rows"]
+
+
+def _keys_of(rows: DataFrame, slicing: Slicing) -> DataFrame:
+    return broadcast_if_small(rows.select(*slicing.key).distinct())
+
+
+def _clustered(rows: DataFrame, slicing: Slicing) -> DataFrame:
+    return rows.repartitionByRange(slicing.by, *slicing.cluster, *slicing.key)

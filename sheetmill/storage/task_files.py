@@ -27,6 +27,11 @@ def safe_path(path: str) -> str:
     return _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", path)
 
 
+def tidy_path(path: str) -> str:
+    """A path without the pieces that are empty, ``.`` or ``..``, so that it stays in its folder."""
+    return "/".join(piece for piece in path.split("/") if piece not in ("", ".", ".."))
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a location qualified by Hadoop, which escapes nothing."""
     scheme, _, rest = location.partition(":")
@@ -83,6 +88,13 @@ def open_file(location: str) -> io.BufferedReader:
     return io.BufferedReader(_StoredFile(location), READ_BYTES)
 
 
+def list_folder(location: str) -> list[fs.FileInfo]:
+    """Every entry of a folder, whatever its name or size."""
+    with _blaming_storage(location):
+        files, path = _resolve(location)
+        return files.get_file_info(fs.FileSelector(path))
+
+
 @contextmanager
 def create_file(location: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and rename it when done.

@@ -1,37 +1,31 @@
 """Streams of whole files and lines: workbooks, archives and JSON-lines rosters."""
 
+import time
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sheetmill.functions.periods import day_slice
-from sheetmill.jobs.ingest import PROBLEMS
+from sheetmill.functions.paths import WORKBOOK_SUFFIX
+from sheetmill.jobs.ingest import Ingest, append_grid, work_off_new_files
 from sheetmill.jobs.payroll import PAYROLL, QUARANTINE
+from sheetmill.jobs.updates import by_day
 from sheetmill.operators.dedupe import keep_first
 from sheetmill.operators.records import convert_keeping_texts, find_records
 from sheetmill.operators.spells import expand_spells
-from sheetmill.schemas import PERIOD, PERSON, RECORD
+from sheetmill.schemas import PERIOD, PERSON, RECORD, WRITTEN_PERSON_DAY
 from sheetmill.sources.archives import unpack_archives
-from sheetmill.sources.files import only_workbooks
-from sheetmill.sources.grids import GRID
+from sheetmill.sources.files import find_files, only_workbooks
 from sheetmill.sources.rosters import parse_lines, separate_broken
-from sheetmill.sources.workbooks import Workbooks
-from sheetmill.storage.store import Change
-from sheetmill.streaming.runner import maintain
+from sheetmill.storage.store import Change, Store
+from sheetmill.streaming.runner import Sweeper, maintain
 
 DAYS = "days"
 
 
 def ingest_workbooks(files: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append the rows of arriving workbooks to the stored grid, and their problems to a table."""
-
-    def update(change: Change, batch: DataFrame) -> None:
-        workbooks = Workbooks(batch)
-        change.append(GRID, workbooks.grid())
-        change.append(PROBLEMS, workbooks.problems())
-
-    return maintain(only_workbooks(files), output, update, interval)
+    return maintain(only_workbooks(files), output, append_grid, interval)
 
 
 def maintain_payroll(
@@ -42,19 +36,54 @@ def maintain_payroll(
     A stored row keeps its place in the grid and the texts of its dates. So a record that arrives
     later but sorts earlier replaces it, and the order of arrival never decides.
     """
-    key = ["first_name", "last_name", "dob_text", "work_date_text"]
+    return maintain(archives, output, _merge_archives, interval)
 
-    def keep_earliest(stored: DataFrame, records: DataFrame) -> DataFrame:
-        return keep_first(stored.unionByName(records), key, RECORD)
 
-    def update(change: Change, batch: DataFrame) -> None:
-        workbooks = Workbooks(unpack_archives(batch))
-        change.append(GRID, workbooks.grid())
-        records = convert_keeping_texts(find_records(change.written(GRID)))
-        change.merge(PAYROLL, records, day_slice(), keep_earliest)
-        change.append(PROBLEMS, workbooks.problems())
+def watch_workbooks(
+    spark: SparkSession, location: str, output: str, seconds: float | None = None
+) -> None:
+    """As :func:`ingest_workbooks`, for a real folder. Files must appear whole, as when moved in.
+
+    The folder is listed once, or again and again after so many ``seconds``, and held against the
+    store's record of files. Unlike Spark's file stream, that sees every name and any number of
+    files.
+    """
+    _watch(spark, location, WORKBOOK_SUFFIX, output, append_grid, seconds)
+
+
+def watch_archives(
+    spark: SparkSession, location: str, output: str, seconds: float | None = None
+) -> None:
+    """As :func:`maintain_payroll`, for a real folder; see :func:`watch_workbooks`."""
+    _watch(spark, location, ".zip", output, _merge_archives, seconds)
+
+
+def _watch(
+    spark: SparkSession,
+    folder: str,
+    suffix: str,
+    output: str,
+    ingest: Ingest,
+    seconds: float | None,
+) -> None:
+    store, sweeper = Store(spark, output), Sweeper()
+    while True:
+        for change in work_off_new_files(store, find_files(spark, folder, suffix), ingest):
+            sweeper.after(change)
+        if seconds is None:
+            return
+        time.sleep(seconds)
+
+
+def _merge_archives(change: Change, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def keep_earliest(stored: DataFrame, records: DataFrame) -> DataFrame:
+        return keep_first(stored.unionByName(records), WRITTEN_PERSON_DAY, RECORD)
 
-    return maintain(archives, output, update, interval)
+    workbooks = unpack_archives(archives.withColumnRenamed("filepath", "archive_path"))
+    grid, problems = append_grid(change, workbooks)
+    records = convert_keeping_texts(find_records(grid))
+    change.merge(PAYROLL, records, by_day(WRITTEN_PERSON_DAY), keep_earliest)
+    return grid, problems
 
 
 def expand_rosters(

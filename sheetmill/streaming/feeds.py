@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sheetmill.jobs.updates import correct_ledger, delivery_slice, refresh_sheets
+from sheetmill.jobs.updates import by_delivery, correct_ledger, refresh_sheets
 from sheetmill.operators.dedupe import keep_first
 from sheetmill.operators.headers import header_layout
-from sheetmill.operators.partitioning import join_nulls_equal
+from sheetmill.operators.partitioning import broadcast_if_small, join_nulls_equal
 from sheetmill.operators.records import convert_dates, find_records, may_be_data
-from sheetmill.schemas import DELIVERED_SHEET
+from sheetmill.schemas import DELIVERED_SHEET, ROW
 from sheetmill.storage.store import Change, with_slices
 from sheetmill.streaming.runner import maintain
 
@@ -48,15 +48,15 @@ def _release_records(change: Change, batch: DataFrame) -> DataFrame:
     """
     relevant = batch.where(may_be_data() | header_layout(batch).isNotNull())
     rows = keep_first(relevant.drop("sent_at", "received_at"), _FEED_ROW, ["row_num"])
+    layout = by_delivery(*ROW)
     if not change.has(RECEIVED):
-        change.append(RECEIVED, rows, delivery_slice())
-        return _records(change.written(RECEIVED))
+        return _records(change.append(RECEIVED, rows, layout))
 
-    rows, slices, _ = with_slices(rows, delivery_slice())
-    sheets = rows.select(*DELIVERED_SHEET).distinct()
+    rows, slices, _ = with_slices(rows, layout.by)
+    sheets = broadcast_if_small(rows.select(*DELIVERED_SHEET).distinct())
     earlier = join_nulls_equal(change.read(RECEIVED, slices), sheets, DELIVERED_SHEET, "left_semi")
-    change.append(RECEIVED, rows.join(earlier, _FEED_ROW, "left_anti"), delivery_slice())
-    known_now = _records(earlier.unionByName(change.written(RECEIVED)))
+    fresh = change.append(RECEIVED, rows.join(earlier, _FEED_ROW, "left_anti"), layout)
+    known_now = _records(earlier.unionByName(fresh))
     return known_now.join(_records(earlier), [*_FEED_ROW, "layout"], "left_anti")
 
 

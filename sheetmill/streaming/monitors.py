@@ -1,15 +1,21 @@
 """Running totals over streams, exact despite repeated and late rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sheetmill.functions.periods import day_slice, period_slice
+from sheetmill.functions.periods import period_slice
+from sheetmill.jobs.updates import by_delivery
+from sheetmill.operators.merges import new_rows
 from sheetmill.operators.totals import add_up_attendance, attendance_of, total_attendance
-from sheetmill.schemas import DELIVERED_SHEET, PERIOD
-from sheetmill.storage.store import Change
+from sheetmill.schemas import DELIVERED_SHEET, PERIOD, PERSON, SHEET
+from sheetmill.storage.scratch import checkpoint
+from sheetmill.storage.store import Change, Slicing
 from sheetmill.streaming.runner import maintain
 
+SEEN_ROWS = "seen_rows"
 DELIVERIES = "deliveries"
 DAILY_INTAKE = "daily_intake"
 ATTENDANCE = "attendance"
@@ -22,66 +28,80 @@ _SECONDS_PER_DAY = 24 * 60 * 60
 def monitor_intake(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep a table of deliveries, rows and delays per UTC day of sending.
 
-    A row is late if it arrives more than a day after it was sent. Repeats are dropped by Spark's
-    state store, which holds the key of every row; use its RocksDB provider for a large feed.
+    A row is late if it arrives more than a day after it was sent. To count a repeated row once, the
+    store keeps one bit for each row seen, 64 to a band of a delivered sheet.
     """
     rows = feed.selectExpr(
         *DELIVERED_SHEET,
-        "row_num",
+        "shiftright(row_num, 6) AS band",
+        "shiftleft(1L, int(row_num & 63)) AS bits",
         f"date_from_unix_date(int(floor(unix_seconds(sent_at) / {_SECONDS_PER_DAY}))) AS sent_day",
         "unix_micros(received_at) - unix_micros(sent_at) AS delay",
-    ).dropDuplicates([*DELIVERED_SHEET, "row_num"])
-    counted = rows.selectExpr(
-        "sent_day",
-        "delivery_id",
-        "1L AS n_rows",
-        f"bigint(delay > {_SECONDS_PER_DAY * _MICROS_PER_SECOND}) AS late_rows",
-        f"floor(cast(delay AS decimal(20, 0)) / {_MICROS_PER_SECOND}) AS max_delay_seconds",
     )
-    figures = [
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("late_rows").alias("late_rows"),
-        F.max(F.col("max_delay_seconds").cast("bigint")).alias("max_delay_seconds"),
-    ]
+    band = [*DELIVERED_SHEET, "band"]
+    longest = f"bigint(floor(cast(max(delay) AS decimal(20, 0)) / {_MICROS_PER_SECOND}))"
 
-    def by_delivery(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("sent_day", "delivery_id").agg(*figures)
+    def as_masks(marked: DataFrame) -> DataFrame:
+        return marked.groupBy(*band).agg(F.bit_or("bits").alias("bits"))
 
     def update(change: Change, batch: DataFrame) -> None:
-        change.merge(
-            DELIVERIES,
-            by_delivery(batch),
-            day_slice("sent_day"),
-            lambda stored, new: by_delivery(stored.unionByName(new)),
+        seen, _ = change.merge(
+            SEEN_ROWS,
+            as_masks(batch),
+            by_delivery(*SHEET, "band"),
+            lambda stored, new: as_masks(stored.unionByName(new)),
+        )
+        deliveries = checkpoint(
+            batch.dropDuplicates([*band, "bits"])
+            .join(seen.withColumnRenamed("bits", "seen"), band, "left")
+            .where("nvl(seen, 0) & bits = 0")
+            .groupBy("sent_day", "delivery_id")
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.expr(f"count_if(delay > {_SECONDS_PER_DAY * _MICROS_PER_SECOND}) AS late_rows"),
+                F.expr(f"{longest} AS max_delay_seconds"),
+            )
         )
-        deliveries = change.written(DELIVERIES)
-        days = deliveries.groupBy("sent_day").agg(F.count("*").alias("n_deliveries"), *figures)
-        _refresh_totals(change, DAILY_INTAKE, days, ["sent_day"])
+        named = deliveries.select("sent_day", "delivery_id")
+        fresh = change.extend(DELIVERIES, named, by_delivery("sent_day"), new_rows)
+        gains = deliveries.unionByName(fresh.withColumn("n_deliveries", F.lit(1)), True)
+        folds = _sums(["n_deliveries", "n_rows", "late_rows"])
+        folds.append(F.max("max_delay_seconds").alias("max_delay_seconds"))
+        _add_to_totals(change, DAILY_INTAKE, gains.drop("delivery_id"), ["sent_day"], folds)
 
-    return maintain(counted, output, update, interval)
+    return maintain(rows, output, update, interval)
 
 
 def monitor_fortnights(rows: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep a table of rows, distinct person-days and people per fortnight.
 
-    The state is one row per person and fortnight with a bit for each day, not one per row seen.
+    The state is one row per person and fortnight with a bit for each day, not one per row seen. The
+    totals move by the difference that a batch makes to the people in it.
     """
 
     def update(change: Change, batch: DataFrame) -> None:
-        change.merge(
+        merged = change.merge(
             ATTENDANCE,
             attendance_of(batch),
-            period_slice(F.col("pay_year"), F.col("fortnight")),
+            Slicing(period_slice(F.col("pay_year"), F.col("fortnight")), [*PERIOD, *PERSON]),
             lambda stored, new: add_up_attendance(stored.unionByName(new)),
         )
-        totals = total_attendance(change.written(ATTENDANCE))
-        _refresh_totals(change, FORTNIGHT_TOTALS, totals, list(PERIOD))
+        before, after = map(total_attendance, merged)
+        figures = after.drop(*PERIOD).columns
+        gains = after.unionByName(before.withColumns({name: -F.col(name) for name in figures}))
+        _add_to_totals(change, FORTNIGHT_TOTALS, gains, PERIOD, _sums(figures))
 
     return maintain(rows, output, update, interval)
 
 
-def _refresh_totals(change: Change, table: str, totals: DataFrame, key: list[str]) -> None:
-    """Replace the stored totals that have these keys. The calendar bounds the table's size."""
+def _sums(names: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _add_to_totals(
+    change: Change, table: str, gains: DataFrame, key: Sequence[str], folds: Sequence[Column]
+) -> None:
+    """Fold a batch's gains into the stored totals. The calendar bounds the table's size."""
     if change.has(table):
-        totals = change.read(table).join(totals, key, "left_anti").unionByName(totals)
-    change.replace(table, totals)
+        gains = change.read(table).unionByName(gains)
+    change.replace(table, gains.groupBy(*key).agg(*folds))

@@ -5,42 +5,73 @@ They therefore keep it in sliced Parquet tables of the store, where it costs no
 is committed together with the results and the number of the batch.
 """
 
+import json
 import threading
+from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sheetmill.storage.filesystem import Location
 from sheetmill.storage.store import Change, Store
 
+# What a batch supersedes stays for this many further commits, for readers that are still at work.
+KEPT_COMMITS = 10
+
 # PySpark sets up its callbacks when the first stream starts, which two threads must not do at once.
 _STARTING = threading.Lock()
 
 
+class Sweeper:
+    """Keeps a long run from filling the disk, by deleting superseded files that it wrote itself.
+
+    What earlier runs wrote is never touched.
+    """
+
+    def __init__(self):
+        self._made: set[str] = set()
+        self._versions: deque[set[str]] = deque()
+
+    def after(self, change: Change) -> None:
+        """Note a committed change of this run, and delete what has long been unlisted."""
+        self._made.update(change.made, [change.commit_file])
+        folders = {"/".join(part.split("/")[:3]) for part in change.parts()}
+        self._versions.append(folders | {change.commit_file})
+        if len(self._versions) > KEPT_COMMITS:
+            self._versions.popleft()
+        for path in self._made.difference(*self._versions):
+            Location(change.spark, f"{change.location}/{path}").delete()
+            self._made.remove(path)
+
+
 def maintain(
     stream: DataFrame,
     output: str,
-    update: Callable[[Change, DataFrame], None],
+    update: Callable[[Change, DataFrame], object],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start applying ``update`` to each batch; a restart resumes from the store's checkpoint.
 
     With an ``interval`` such as '1 minute' the query runs until it is stopped. Without one it works
-    off what has arrived and then ends.
+    off what has arrived and then ends. If the checkpoint was lost, batch numbers no longer say what
+    the store already holds, so the query fails.
     """
+    checkpoint, sweeper = f"{output}/_stream", Sweeper()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, output)
-        if batch_id == store.last_batch_id:
-            # Committed just before a stop. Stateful operators of the stream must still see it.
-            batch.write.format("noop").mode("append").save()
-            return
-        if batch_id < (store.last_batch_id or 0):
-            raise RuntimeError(f"the stream's checkpoint is older than the store at {output}")
-        with store.begin(batch_id) as change:
-            update(change, batch)
+        stream_id = json.loads(Location(store.spark, f"{checkpoint}/metadata").read_text())["id"]
+        last_stream_id, last_batch_id = store.last_batch
+        if last_stream_id not in (None, stream_id) or batch_id < (last_batch_id or 0):
+            raise RuntimeError(f"the stream's checkpoint does not belong to the store at {output}")
+        # A batch that was committed just before a stop comes again.
+        if batch_id != last_batch_id:
+            with store.begin((stream_id, batch_id)) as change:
+                update(change, batch)
+            sweeper.after(change)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", f"{output}/_stream").trigger(**trigger)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
     with _STARTING:
         return writer.foreachBatch(apply_batch).start()

@@ -1,12 +1,10 @@
 """The session and the data that the tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from sheetmill.session import local_session
 from tests.support.awkward import write_awkward_tables
+from tests.support.tables import sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +22,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample data folders."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -50,16 +48,17 @@ def at_scale(spark, monkeypatch):
         "operators.partitioning.BAND_ROWS": 4,
         "operators.partitioning.LANE_ROWS": 2,
         "operators.partitioning.BROADCAST_BYTES": 0,
-        "operators.ranking.TASK_GROUP_ROWS": 2,
         "operators.components.TASK_EDGES": 3,
         "operators.workbook_groups.MAX_PAIRED_MEMBERS": 2,
         "sinks.sheet_files.CELLS_PER_FILE": 200,
         "sources.archives.WHOLE_ARCHIVE_BYTES": 0,
-        "sources.files.WHOLE_FILE_BYTES": 1_000,
+        "sources.files.FOLDERS_PER_PASS": 1,
+        "sources.rosters.SPLIT_BYTES": 50,
         "sources.workbooks.SHARE_BYTES": 400,
         "sources.workbooks.CHUNK_BYTES": 200,
         "sources.workbooks.PACK_BYTES": 500,
         "storage.store.UNSLICED_ROWS": 0,
+        "storage.store.FILE_ROWS": 50,
     }
     for name, value in thresholds.items():
         monkeypatch.setattr(f"sheetmill.{name}", value)

@@ -65,6 +65,7 @@ STATEMENTS = {
     updates.ledger_append_new: updates_sql.EXTENDED_LEDGER,
     updates.ledger_upsert: updates_sql.CORRECTED_LEDGER,
     updates.grid_replace_sheets: updates_sql.REFRESHED_GRID,
+    updates.payroll_refresh_changes: updates_sql.PAYROLL_CHANGES,
     updates.resend_changes: updates_sql.SHEET_CHANGES,
     roster.spells_to_days: roster_sql.SPELL_DAYS,
     roster.pay_calendar: roster_sql.PAY_CALENDAR,
@@ -103,6 +104,7 @@ SPLITTING_QUERIES = [
     updates.ledger_upsert,
     updates.grid_replace_sheets,
     updates.resend_changes,
+    updates.payroll_refresh_changes,
     roster.overlapping_spells,
     roster.person_identity_clusters,
 ]

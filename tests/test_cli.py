@@ -19,7 +19,11 @@ COMMANDS = [
     "ingest-new in out",
     "normalise in out",
     "count in",
-    "watch in out --interval 1s",
+    "watch in out --seconds 1",
+    "load in out --strict",
+    "extract in out",
+    "rebuild in out",
+    "refresh in out --grid old",
     "validate in out --strict",
     "publish in out",
     "merge in out --ledger old",

@@ -6,19 +6,21 @@ import pytest
 
 from sheetmill.functions.addresses import letters_for
 from sheetmill.jobs import ingest, payroll
+from sheetmill.layouts import LAYOUTS
 from sheetmill.plans import ingest as ingest_queries
 from sheetmill.plans import payroll as payroll_queries
 from sheetmill.plans.payroll_sql import LENIENT_PAYROLL, PAYROLL
 from sheetmill.schemas import CELLS, ROW
 from sheetmill.sources.grids import GRID, read_grid
-from sheetmill.sources.tables import read_table
+from sheetmill.sources.tables import read_table, table_path
 from sheetmill.sources.workbooks import count_wide_cells
 from sheetmill.storage.store import Store
+from sheetmill.streaming import arrivals
 from tests.support.awkward_files import ARCHIVES, WORKBOOKS
 from tests.support.comparing import assert_same_rows, rows_of, sql_rows
 from tests.support.stops import stopped_before_commit
 from tests.support.tables import read_files, read_rows, write_tables
-from tests.support.workbooks import grid_rows, unpacked
+from tests.support.workbooks import grid_rows, sheet_part, text_rows, unpacked, workbook, zipped
 
 
 def put_on_disk(folder: Path, files: dict[str, bytes]) -> dict[str, bytes]:
@@ -44,6 +46,79 @@ def test_a_folder_on_disk_replaces_the_earlier_grid(spark, tmp_path, output):
     assert_same_rows(count_wide_cells(read_grid(spark, output)), grid_rows(files))
 
 
+@pytest.mark.parametrize(
+    ("job", "suffix"),
+    [
+        (ingest.ingest_folder, "xlsx"),
+        (ingest.ingest_new_files, "xlsx"),
+        (arrivals.watch_workbooks, "xlsx"),
+        (ingest.ingest_archives, "zip"),
+        (arrivals.watch_archives, "zip"),
+    ],
+)
+def test_no_name_hides_a_file_and_an_empty_one_is_reported(spark, tmp_path, output, job, suffix):
+    content = workbook({"s": sheet_part(text_rows([["x"]]))})
+    content = zipped([("x.xlsx", content)]) if suffix == "zip" else content
+    names = [f"{stem}.{suffix}" for stem in ("a", "_b", ".c", "_old/d", ".e/f g%20[1]")]
+    put_on_disk(tmp_path / "_inbox", {**dict.fromkeys(names, content), f"empty.{suffix}": b""})
+    job(spark, tmp_path / "_inbox", output)
+    store = Store(spark, output)
+    assert store.read(GRID).select("filepath").distinct().count() == len(names)
+    problems = store.read(ingest.PROBLEMS).select("item_path")
+    assert rows_of(problems) == [(f"file:{tmp_path}/_inbox/empty.{suffix}",)]
+
+
+@pytest.mark.usefixtures("any_scale")
+def test_extracted_workbooks_stay_in_their_folder_and_are_all_accounted_for(spark, tmp_path):
+    plain, shared = sheet_part(text_rows([["x"], ["y"]])), '<row><c t="s"><v>0</v></c></row>'
+    sound = workbook({"s": plain})
+    # The string table is broken on purpose; only the second sheet needs it.
+    damaged = workbook({"s": plain, "t": sheet_part(shared), "u": plain}, ["<t>" + "x" * 300])
+    members = [("../up.xlsx", b"old"), ("./up.xlsx", sound)]
+    members += [("/_d//d.xlsx", damaged), ("e.xlsx", b"")]
+    archives = [{"archive_path": "in.zip", "file_bytes": zipped(members)}]
+    table = table_path(write_tables(tmp_path, zip_archives=archives), "zip_archives")
+    assert ingest.extract_archives(spark, table, tmp_path / "folder") == 3
+
+    assert_same_rows(
+        ingest.rebuild_grid(spark, tmp_path / "folder", tmp_path / "final"),
+        [
+            ("in.zip/up.xlsx", len(sound), "read", 1, 2),
+            ("in.zip/_d/d.xlsx", len(damaged), "cut_short", 1, 2),
+            ("in.zip/e.xlsx", 0, "unreadable", 0, 0),
+        ],
+    )
+    assert spark.read.parquet(str(tmp_path / "final")).count() == 4
+
+
+def test_one_bad_date_refuses_its_whole_archive(spark, tmp_path, output):
+    def archive(*days: tuple[str, str | None]) -> bytes:
+        lines = [["1", "Ann Lee", "30000", day, "HR", "9", start, "CASUAL"] for day, start in days]
+        part = sheet_part(text_rows([LAYOUTS[1].headers, *lines]))
+        return zipped([("x.xlsx", workbook({"s": part}))])
+
+    archives = {
+        "a": archive(("45123", "1"), ("today", "n/a")),
+        "b": archive(("45123", None), ("45123", "1")),
+        "c": zipped([("notes.txt", "")]),
+        "d": b"no zip",
+    }
+    rows = [{"archive_path": path, "file_bytes": content} for path, content in archives.items()]
+    table = table_path(write_tables(tmp_path, zip_archives=rows), "zip_archives")
+    with pytest.raises(payroll.UnusableDateError):
+        payroll.load_sound_archives(spark, table, output, strict=True)
+    assert Store(spark, output).version == 0
+    assert_same_rows(
+        payroll.load_sound_archives(spark, table, output),
+        [
+            ("a", "refused", 2, 2, "a/x.xlsx", "s", 3, "n/a", 0),
+            ("b", "accepted", 2, 0, None, None, None, None, 1),
+            ("c", "accepted", 0, 0, None, None, None, None, 0),
+            ("d", "unreadable", 0, 0, None, None, None, None, 0),
+        ],
+    )
+
+
 def test_missing_input_fails(spark, tmp_path, output):
     (tmp_path / "file").write_text("no folder")
     with pytest.raises(FileNotFoundError):

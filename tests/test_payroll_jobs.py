@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sheetmill.jobs import exports, payroll, updates
 from sheetmill.layouts import LAYOUTS
@@ -91,6 +92,8 @@ def test_validation_splits_records_and_if_strict_commits_nothing(spark, grid_loc
 
 def test_a_published_period_is_read_from_its_own_folder(spark, grid_location, output):
     payroll.publish_payroll(spark, grid_location, output)
+    payroll.publish_payroll(spark, grid_location, output)
+    assert spark.read.parquet(f"{output}/payroll").count() == 3
     period = payroll.read_period(spark, output, "SYDNEY", 2023, 14)
     assert rows_of(period.select("first_name", "unit", "pay_year")) == [("Ann", "SYDNEY", 2023)]
     assert all("/unit=SYDNEY/pay_year=2023/" in file for file in period.inputFiles())
@@ -103,12 +106,39 @@ def test_exported_files_are_in_rank_order_by_name(spark, awkward_dir, output):
     ledger = read_table(spark, awkward_dir, "pay_ledger")
     exports.export_sorted(ledger.limit(3), output)
     exports.export_sorted(ledger, output)
-    folder = Path(Store(spark, output).folder(exports.SORTED_LEDGER).removeprefix("file:"))
-    files = sorted(folder.glob("*.parquet"))
+    files = sorted(Path(output, exports.SORTED_LEDGER).rglob("*.parquet"))
     ranks = [rank for file in files for rank in pq.read_table(file)["sort_rank"].to_pylist()]
     assert len(files) > 1 and len(ranks) == ledger.count() and ranks == sorted(ranks)
 
 
+def test_range_names_sort_beyond_five_digits(spark):
+    names = spark.range(99_999, 100_001).select(exports.range_name(F.col("id")))
+    assert rows_of(names) == [("0000099999",), ("0000100000",)]
+
+
+def test_a_strict_run_writes_no_payroll(spark, grid_location, output):
+    with pytest.raises(payroll.UnusableDateError):
+        payroll.build_payroll(spark, grid_location, output, strict=True)
+    assert not Path(output).exists()
+
+
+def test_a_withdrawn_day_is_deleted_unless_a_copy_takes_its_place(spark, output):
+    def table(filepath: str, rates: dict[str, str], **columns) -> list[dict]:
+        lines = [["1", f"{n} Lee", "3", "45123", "", r, "1", "CASUAL"] for n, r in rates.items()]
+        return sheet([LAYOUTS[1].headers, *lines], filepath, **columns)
+
+    grid = table("a", {"Ann": "1", "Bo": "2", "Cy": "3"}) + table("b", {"Bo": "4"})
+    feed = frame(spark, "resent_rows", table("a", {"Ann": "1", "Di": "5"}, delivery_id=1) * 2)
+    updates.import_grid(frame(spark, "sheet_rows", grid), output, with_payroll=True)
+    changes = updates.refresh_payroll(feed, output)["change_kind", "first_name", "hourly_rate"]
+    expected = [("update_before", "Bo", "2"), ("update_after", "Bo", "4")]
+    assert_same_rows(changes, [*expected, ("delete", "Cy", "3"), ("insert", "Di", "5")])
+
+    assert updates.refresh_payroll(feed, output).isEmpty()
+    stored = Store(spark, output).read(payroll.PAYROLL).select("filepath", "first_name")
+    assert_same_rows(stored, [("a", "Ann"), ("b", "Bo"), ("a", "Di")])
+
+
 @pytest.mark.parametrize(
     ("start", "source", "update", "table"),
     [

@@ -1,9 +1,13 @@
 """Reading and enriching JSON lines, against Python's own parser."""
 
+import codecs
+import gzip
 import json
 import math
 from collections import Counter, defaultdict
 
+import pytest
+
 from sheetmill.jobs.payroll import QUARANTINE
 from sheetmill.jobs.rosters import ENRICHED_LINES, enrich_roster, load_roster
 from sheetmill.operators.categories import STANDARD_LABELS, draw_categories, standard_codes
@@ -114,3 +118,14 @@ def test_exported_workbooks_hold_every_day(spark, data_dir):
         known = [rate for rate in of_period if rate is not None]
         expected.append((*period, len(of_period), sum(known) if known else None))
     assert_same_rows(roster_lines.roster_lines_to_workbooks(spark, data_dir), expected)
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_files_of_any_name_are_read_and_splits_cut_no_line(spark, tmp_path):
+    lines = ["é" * n for n in range(60)]
+    text = "\r\n".join(lines).encode()
+    files = {"_b.ndjson": text, ".c.ndjson": codecs.BOM_UTF8 + text, "d.gz": gzip.compress(text)}
+    for name, content in {**files, "empty": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    expected = [(name, line) for name in files for line in lines]
+    assert_same_rows(read_lines(spark, tmp_path).drop("line_id"), expected)

@@ -62,6 +62,19 @@ def test_ranking_one_huge_tie(one_sheet):
     assert rows.where("rank = 1").count() == N_ROWS
 
 
+def test_ties_and_weights_carry_over_the_ends_of_partitions(one_sheet):
+    rows = one_sheet.withColumn("tie", F.expr("nullif((row_num - 1) div 250, 2)"))
+    ranked = ranking.rank_rows(rows, ["tie"], "rank")
+    assert sorted(rows_of(ranked.groupBy("rank").count())) == [(1, 250), (251, 250), (501, 100)]
+    numbered = ranking.number_within(rows, ["tie"], ["row_num"], "number", weight=F.lit(3))
+    assert numbered.where("number = (row_num - 1) % 250 * 3 + 1").count() == N_ROWS
+
+
+@pytest.mark.parametrize("query", [audits.sheet_row_accounting, audits.rule_set_diff])
+def test_audits_classify_the_grid_once(spark, sample_dir, plan_of, query):
+    assert plan_of(query(spark, sample_dir)).count("FileScan") == 2
+
+
 def test_joining_one_busy_key(one_sheet):
     left = one_sheet.where("row_num <= 5").withColumnRenamed("row_num", "left_num")
     pairs = partitioning.join_many_to_many(left, one_sheet, ["sheet"])

@@ -1,14 +1,23 @@
 """Commits, slices and the shared folder."""
 
-from unittest.mock import Mock
+from datetime import date
+from pathlib import Path
+from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetmill.jobs import updates
+from sheetmill.layouts import LAYOUTS
+from sheetmill.storage.filesystem import Location
 from sheetmill.storage.scratch import CHECKPOINT_SETTING, new_workspace, shared_folder
-from sheetmill.storage.store import Store
-from tests.support.comparing import rows_of
+from sheetmill.storage.store import SMALL_FOLDERS, Slicing, Store
+from sheetmill.streaming.runner import KEPT_COMMITS, Sweeper
+from tests.support.comparing import assert_same_rows, rows_of
+from tests.support.stops import stopped_before_commit
+from tests.support.tables import frame, sheet
 
 
 def ids(rows) -> list[int]:
@@ -17,7 +26,7 @@ def ids(rows) -> list[int]:
 
 def test_a_change_is_visible_only_after_its_commit(spark, output):
     with Store(spark, output).begin() as change:
-        change.replace("t", spark.range(2))
+        change.append("t", spark.range(2))
         change.append("t", spark.range(5, 6))
         assert ids(change.read("t")) == [0, 1, 5]
         assert not Store(spark, output).has("t")
@@ -34,29 +43,84 @@ def test_the_second_of_two_concurrent_writers_fails(spark, output):
     assert ids(Store(spark, output).read("t")) == [0]
 
 
+def tens() -> Slicing:
+    return Slicing(F.expr("id div 10"), ["id"])
+
+
+def test_a_replaced_table_lies_at_a_fixed_path_and_the_old_one_is_kept_aside(spark, output):
+    def replace(rows: DataFrame) -> None:
+        with Store(spark, output).begin() as change:
+            change.replace("t", rows)
+
+    replace(spark.range(3))
+    with stopped_before_commit():
+        replace(spark.range(7))
+    assert ids(spark.read.parquet(f"{output}/t")) == [0, 1, 2]
+    replace(spark.range(8, 9))
+    assert ids(spark.read.parquet(f"{output}/t")) == [8]
+    assert ids(spark.read.parquet(output, recursiveFileLookup=True)) == [8]
+    assert ids(pq.read_table(f"{output}/_retired/t")) == [0, 1, 2]
+
+
+def test_the_next_writer_completes_an_interrupted_move(spark, output):
+    with patch.object(Location, "move_to", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError), Store(spark, output).begin() as change:
+            change.replace("t", spark.range(2))
+    assert ids(Store(spark, output).read("t")) == [0, 1]
+    Store(spark, output).begin()
+    assert ids(spark.read.parquet(f"{output}/t")) == [0, 1]
+
+
+def test_a_folder_of_the_caller_is_never_replaced(spark, output):
+    Path(output, "t").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        Store(spark, output).begin().replace("t", spark.range(1))
+
+
 def test_a_table_is_sliced_once_it_has_grown(spark, output, monkeypatch):
     monkeypatch.setattr("sheetmill.storage.store.UNSLICED_BYTES", 0)
     with Store(spark, output).begin() as change:
-        change.merge("t", spark.range(0, 30, 10), F.expr("id div 10"), DataFrame.union)
+        change.merge("t", spark.range(0, 30, 10), tens(), DataFrame.union)
         assert len(change.folders("t")) == 1
-        change.merge("t", spark.range(1, 2), F.expr("id div 10"), DataFrame.union)
+        merged = change.merge("t", spark.range(0, 2), tens(), DataFrame.union)
         assert len(change.folders("t")) == 3
-        assert ids(change.read("t")) == [0, 1, 10, 20]
+        assert (ids(merged.before), ids(merged.after)) == ([0], [0, 0, 1])
+        assert ids(change.read("t")) == [0, 0, 1, 10, 20]
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_a_merge_rewrites_only_the_slices_it_touches(spark, output):
-    store, tens = Store(spark, output), F.expr("id div 10")
-    with store.begin() as change:
-        change.replace("t", spark.range(0, 30, 10))
-        change.append("t", spark.range(21, 22), tens)
-        change.merge("t", spark.range(1, 2), tens, DataFrame.union)
-    untouched = store.folders("t", [0, 2])
+@pytest.mark.parametrize("n_offices", [10, 100])
+def test_a_merge_rewrites_as_few_rows_however_many_offices_there_are(spark, output, n_offices):
+    day = {"last_name": "Lee", "dob": date(1982, 2, 18), "work_date": date(2023, 7, 16)}
+    ledger = [
+        {"filepath": f"{office}/x.xlsx", "first_name": f"P{person}O{office}", **day}
+        for office in range(n_offices)
+        for person in range(20)
+    ]
+    updates.import_ledger(frame(spark, "pay_ledger", ledger), output)
+    files = set(Path(output).rglob("*.parquet"))
+    lines = [[f"{n}", f"P{n}O7 Lee", "30000", "45123", "", "9", "1", "CASUAL"] for n in range(20)]
+    feed = sheet([LAYOUTS[1].headers, *lines], "7/x.xlsx", delivery_id=1)
+
+    merged = updates.merge_corrections(frame(spark, "resent_rows", feed), output)
+    expected = [("updated", 20), ("kept", len(ledger) - 20)]
+    assert_same_rows(merged.groupBy("action").count(), expected)
+    written = set(Path(output).rglob("*.parquet")) - files
+    assert sum(pq.read_metadata(file).num_rows for file in written) <= 100
+
+
+def test_a_long_run_keeps_its_parts_and_files_bounded_and_spares_earlier_runs(spark, output):
+    store, sweeper = Store(spark, output), Sweeper()
     with store.begin() as change:
-        change.merge("t", spark.range(11, 12), tens, DataFrame.union)
-        assert ids(change.written("t")) == [10, 11]
-    assert ids(store.read("t")) == [0, 1, 10, 11, 20, 21]
-    assert store.folders("t", [0, 2]) == untouched
+        change.append("t", spark.range(1).coalesce(1))
+    earlier = set(Path(output).rglob("*"))
+    for batch_no in range(1, 51):
+        with store.begin() as change:
+            change.append("t", spark.range(batch_no, batch_no + 1).coalesce(1))
+        sweeper.after(change)
+        assert len(store.parts()) <= SMALL_FOLDERS
+        assert len(list(Path(output).rglob("*.parquet"))) <= 2 * SMALL_FOLDERS + KEPT_COMMITS
+    assert ids(store.read("t")) == list(range(51)) and all(path.exists() for path in earlier)
 
 
 def test_workspaces_lie_in_the_folder_that_the_session_names(spark):

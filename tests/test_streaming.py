@@ -54,7 +54,7 @@ def run_roughly(spark, awkward_dir, tmp_path, output, monkeypatch):
         deliver(2)
         work_off()
         store = Store(spark, output)
-        assert store.last_batch_id == 2
+        assert store.last_batch[1] == 2
         return store
 
     return run
@@ -111,6 +111,17 @@ def test_roster_lines(run_roughly, awkward_dir):
     assert store.read(QUARANTINE).count() == n_broken
 
 
+def test_a_lost_checkpoint_stops_the_stream(spark, awkward_dir, output):
+    def work_off() -> None:
+        lines = stream_table(spark, awkward_dir, "roster_lines")
+        arrivals.expand_rosters(lines, output, AS_OF).awaitTermination()
+
+    work_off()
+    Path(output, "_stream").rename(Path(output, "_mislaid"))
+    with pytest.raises(Exception, match="does not belong to the store"):
+        work_off()
+
+
 def test_whole_tables_as_streams(spark, sample_dir):
     grid = grid_rows(read_files(sample_dir, "workbook_files"))
     assert_same_rows(streams.stream_workbook_ingest(spark, sample_dir), grid)

@@ -1,5 +1,6 @@
 """Written workbooks and archives, opened without the library's own reader."""
 
+import json
 import zipfile
 from datetime import date
 from pathlib import Path
@@ -10,14 +11,16 @@ import pytest
 from sheetmill.jobs import exports
 from sheetmill.jobs.payroll import archives_to_payroll
 from sheetmill.operators.categories import standard_codes
-from sheetmill.operators.spells import expand_spells
+from sheetmill.operators.spans import cut_by_fortnight
+from sheetmill.operators.spells import employed_spans
 from sheetmill.plans import AS_OF
 from sheetmill.sinks.workbooks import write_workbooks
+from sheetmill.sources.tables import table_path
 from sheetmill.sources.workbooks import Workbooks, count_wide_cells
 from sheetmill.storage.store import Store
 from tests.support.awkward_files import JSON_LINES
 from tests.support.comparing import assert_same_rows
-from tests.support.tables import frame
+from tests.support.tables import frame, write_tables
 from tests.support.workbooks import grid_rows
 
 
@@ -110,38 +113,62 @@ def test_no_office_name_leads_out_of_the_output_folder(spark, output):
 
 def test_rows_beyond_the_size_of_a_sheet_go_on_in_further_workbooks(spark, output, monkeypatch):
     monkeypatch.setattr("sheetmill.sinks.workbooks.ROWS_PER_SHEET", 2)
-    manifest = export(spark, output, map(spell, range(5)))
-    expected = [("", 2), ("_part2", 2), ("_part3", 1)]
+    spells = [spell(1, days_employed=3), spell(2, emp_start=date(2023, 1, 20), days_employed=1)]
+    manifest = export(spark, output, spells)
+    name = "PAYROLL-2023.xlsx"
+    assert_same_rows(
+        exports.read_back(manifest).select("filepath", "sheet", "sheet_no", "data_rows", "records"),
+        [(f"north/{name}", "fn 0", 1, 1, 1), (f"north/{name}", "fn 1", 2, 5, 5)],
+    )
     assert_same_rows(
-        exports.read_back(manifest).select("filepath", "data_rows"),
-        [(f"north/PAYROLL-2023{part}.xlsx", n_rows) for part, n_rows in expected],
+        Store(spark, output).read(exports.CONTINUED_SHEETS).select("filepath", "sheet", "n_rows"),
+        [(f"north/continued-2/{name}", "fn 1", 2), (f"north/continued-3/{name}", "fn 1", 1)],
     )
 
 
 def test_a_repeated_task_writes_the_same_file_again(spark, tmp_path):
     roster = frame(spark, "roster", [spell(n, days_employed=20) for n in range(4)])
-    days = expand_spells(roster, AS_OF).withColumnRenamed("office", "folder")
-    manifest = write_workbooks(days, f"file:{tmp_path}", ["spell_id", "work_date"])
-    first, second = (local(manifest.first().location).read_bytes() for _ in range(2))
+    renamed = roster.withColumnsRenamed({"office": "folder", "wage": "hourly_rate"})
+    spans = cut_by_fortnight(employed_spans(renamed, AS_OF))
+    manifest = write_workbooks(spans, f"file:{tmp_path}", ["spell_id"])
+    first, second = ((tmp_path / manifest.first().file).read_bytes() for _ in range(2))
     assert first == second and len(list((tmp_path / "north").iterdir())) == 1
 
 
 def test_a_rerun_replaces_the_earlier_workbooks(spark, output):
     export(spark, output, [spell(1)])
     export(spark, output, [spell(1, office="south")])
-    root = local(Store(spark, output).folder(exports.WORKBOOKS))
+    root = Path(output, exports.WORKBOOKS)
     assert list(root.rglob("*.xlsx")) == [root / "south" / "PAYROLL-2023.xlsx"]
 
 
+def test_a_round_trip_tells_lost_changed_and_unexpected_days(spark, tmp_path, output):
+    day = {"last_name": "Lee", "emp_start": "2023-01-13", "days_employed": 0}
+    people = [("Ann", 52_000), ("Ann", 60_000), ("Bo", None), ("Mary Jo", 52_000)]
+    texts = [json.dumps({"first_name": name, "wage": wage, **day}) for name, wage in people]
+    lines = [{"line_id": n, "source_file": "s", "line_text": text} for n, text in enumerate(texts)]
+    table = table_path(write_tables(tmp_path, roster_lines=lines), "roster_lines")
+    codes = standard_codes(spark).where("category != 'unit' OR code_label = 'SYDNEY'")
+
+    outcomes = exports.check_round_trip(spark, table, codes, output, AS_OF)
+    # Ann's two lines are one person-day. The departments drawn for them decide which survives.
+    expected = [("Ann", "same"), ("Ann", "changed"), ("Bo", "same"), ("Mary Jo", "lost")]
+    assert_same_rows(outcomes.select("first_name", "outcome"), expected)
+    store = Store(spark, output)
+    assert_same_rows(store.read(exports.DAMAGED_DAYS).select("outcome"), [("changed",), ("lost",)])
+    unexpected = store.read(exports.UNEXPECTED_ROWS).select("first_name", "last_name")
+    assert_same_rows(unexpected, [("Mary", "Jo")])
+
+
 def test_exported_archives_ingest_back_to_the_days_of_the_roster(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("sheetmill.sinks.workbooks.ARCHIVE_BYTES", 1000)
+    monkeypatch.setattr("sheetmill.sinks.workbooks.ROWS_PER_SHEET", 5)
     lines = tmp_path / "site.ndjson"
     lines.write_text(JSON_LINES[0].replace("2024-12-01", "2023-12-22") + "\nnot JSON\n")
     exports.lines_to_workbooks(spark, lines, standard_codes(spark), tmp_path / "export", AS_OF)
 
     archives = Store(spark, tmp_path / "export").folder(exports.ARCHIVES)
     names = {path.name for path in local(archives).iterdir()}
-    assert names == {"site.ndjson.zip", "site.ndjson_part2.zip"}
+    assert names == {"site.ndjson.zip"}
     payroll = archives_to_payroll(spark, archives, tmp_path / "payroll")
     days = [date.fromordinal(date(2023, 12, 22).toordinal() + n) for n in range(21)]
     assert_same_rows(
