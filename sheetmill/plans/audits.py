@@ -17,7 +17,7 @@ def misfiled_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stranded_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that a lost or restyled header keeps out of the payroll, read by file name."""
+    """The records that a lost or restyled header keeps out of the payroll."""
     return filing.recover_stranded(read_table(spark, data_dir, "sheet_rows"))
 
 
