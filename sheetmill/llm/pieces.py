@@ -1,6 +1,7 @@
 """Encoding texts as sampled SentencePiece segmentations, and decoding them without loss."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,14 +14,17 @@ from pyspark.sql import functions as F
 from sheetmill.functions.columns import ColumnOrName
 from sheetmill.llm.batches import chunk_bounds, offsets_of
 from sheetmill.llm.expressions import row_seed
+from sheetmill.llm.frames import unused_name
 from sheetmill.llm.lattice import PieceSet, sample_segmentations
 from sheetmill.operators.partitioning import computed_once
 from sheetmill.storage.task_files import ship_with_tasks
 
-SPACE_MARK = "▁"
+SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # So low that a byte piece is only drawn where no ordinary piece fits.
 BYTE_LOG_WEIGHT = -200.0
 
+_ENCODED = ["piece_ids", "lossless"]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -75,21 +79,20 @@ def with_piece_ids(
     depends only on ``seed``, ``doc_id`` and the text, so retries and repeated rows agree; use
     another seed for each epoch. Texts get the usual leading space and are not normalised. A null
     text gives null, an empty one no ids.
+
+    The ids are decoded again on the spot, and ``lossless`` says that this gave back the text.
     """
-    pieces = vocabulary.piece_set(alpha)
+    pieces, surfaces = vocabulary.piece_set(alpha), pa.array(vocabulary.surfaces, pa.binary())
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        lists = []
-        for chunk in chunk_bounds(texts):
-            encoded = texts[chunk].cast(pa.large_binary()).to_pylist()
-            spaced = [b" " + text if text else b"" for text in encoded]
-            ids = sample_segmentations(spaced, seeds[chunk].to_numpy(), pieces)
-            is_null = texts[chunk].is_null()
-            lists.append(pa.ListArray.from_arrays(ids.offsets, ids.values, mask=is_null))
-        return pa.concat_arrays(lists)
+    @F.arrow_udf("piece_ids array<int>, lossless boolean")
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, seeds in batches:
+            for chunk in chunk_bounds(texts):
+                yield _encode(texts[chunk].cast(pa.string()), seeds[chunk], pieces, surfaces)
 
-    return computed_once(docs, "piece_ids", encode("text", row_seed(seed)))
+    name = unused_name(docs, "encoded")
+    encoded = computed_once(docs, name, encode("text", row_seed(seed)))
+    return encoded.withColumns({key: F.col(name)[key] for key in _ENCODED}).drop(name)
 
 
 def decode_pieces(piece_ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
@@ -101,20 +104,27 @@ def decode_pieces(piece_ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
     surfaces = pa.array(vocabulary.surfaces, pa.binary())
 
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        texts = []
-        for some in (lists[chunk] for chunk in chunk_bounds(lists)):
-            offsets = offsets_of(pc.list_value_length(some).fill_null(0).to_numpy())
-            spelt = surfaces.take(some.flatten()).fill_null(b"")
-            spelt = pa.ListArray.from_arrays(offsets, spelt, mask=some.is_null())
-            decoded = [
-                text and text.removeprefix(b" ").decode(errors="replace")
-                for text in pc.binary_join(spelt, b"").to_pylist()
-            ]
-            texts.append(pa.array(decoded, pa.string()))
-        return pa.concat_arrays(texts)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield from (_decode(lists[chunk], surfaces) for chunk in chunk_bounds(lists))
 
     return decode(piece_ids)
 
 
+def _encode(texts: pa.Array, seeds: pa.Array, pieces: PieceSet, surfaces: pa.Array) -> pa.Array:
+    spaced = [b" " + text if text else b"" for text in texts.cast(pa.binary()).to_pylist()]
+    ids = sample_segmentations(spaced, seeds.to_numpy(), pieces)
+    ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+    lossless = pc.equal(_decode(ids, surfaces), texts).fill_null(True)
+    return pa.StructArray.from_arrays([ids, lossless], _ENCODED)
+
+
+def _decode(lists: pa.Array, surfaces: pa.Array) -> pa.Array:
+    offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    spelt = surfaces.take(lists.flatten()).fill_null(b"")
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelt), b"").to_pylist()
+    texts = [text.removeprefix(b" ").decode(errors="replace") for text in joined]
+    return pc.if_else(lists.is_null(), None, pa.array(texts, pa.string()))
+
+
 ship_with_tasks(__name__)

@@ -10,7 +10,7 @@ from sheetmill.llm.html_text import extract_main_text
 from sheetmill.llm.lines import drop_template_lines
 from sheetmill.llm.mixing import plan_mix, rotating_weights
 from sheetmill.llm.neighbours import build_index, choose_depth, search
-from sheetmill.llm.pieces import Vocabulary, decode_pieces, with_piece_ids
+from sheetmill.llm.pieces import Vocabulary, with_piece_ids
 from sheetmill.llm.quality import QualityModel, fit_quality_model
 from sheetmill.llm.rules import BASE_POLICY, CURRENT_POLICY, ablate_rules, with_rule_ledger
 from sheetmill.llm.secrets import FORMS, with_secrets
@@ -45,11 +45,8 @@ def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """Add ``piece_ids``, ``n_pieces`` and ``lossless``, which says that they decode to the text."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = Vocabulary.load(os.path.join(folder, PIECE_MODEL))
-    results = {
-        "n_pieces": F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long"),
-        "lossless": decode_pieces("piece_ids", vocabulary).eqNullSafe(F.col("text")),
-    }
-    return with_piece_ids(docs, vocabulary).withColumns(results)
+    n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")
+    return with_piece_ids(docs, vocabulary).withColumn("n_pieces", n_pieces)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,9 @@ def test_every_text_comes_back_from_both_decoders(corpus, model_file):
     texts = [*ODD_TEXTS, "  two  spaces ", "▁a ▁", "<s><unk><0x41>", "a" * 3_000, prose(1, 50_000)]
     corpus.documents(texts)
     official = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    rows = sorted(corpus.run(piece_sampling))
+    decoded = decode_pieces("piece_ids", Vocabulary.load(model_file))
+    rows = sorted(piece_sampling(corpus.spark, corpus.folder).withColumn("text", decoded).collect())
+    assert [row.text for row in rows] == texts
     assert all(row.lossless for row in rows) and rows[0][1:3] == (None, 0)
     assert [official.decode(row.piece_ids) for row in rows[1:]] == texts[1:]
     assert set(filter(official.is_byte, rows[-1].piece_ids)) == {official["<0x0A>"]}
@@ -65,4 +67,4 @@ def test_draws_follow_seed_and_id_but_not_batching(corpus, model_file, request):
 def test_foreign_ids_decode_to_something_defined(spark, model_file):
     ids = F.array(*map(F.lit, [1, 3 + ord("A"), None, 3 + 0xFF, 2]))
     decoded = spark.range(1).select(decode_pieces(ids, Vocabulary.load(model_file)))
-    assert decoded.collect() == [("A�",)]
+    assert decoded.collect() == [("A\ufffd",)]
