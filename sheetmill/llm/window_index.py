@@ -59,12 +59,14 @@ def link_to_references(texts: DataFrame, width: int) -> DataFrame:
     shuffles = math.ceil(bits / BITS_PER_SHUFFLE)
     steps = [bits * done // shuffles for done in range(1, shuffles + 1)]
 
-    packets = texts.mapInArrow(partial(_index_texts, width=width, bits=steps[0]), _PACKETS)
+    # Packets depend on the order of their input, and a retried task must send the same ones.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    packets = in_order.mapInArrow(partial(_index_texts, width=width, bits=steps[0]), _PACKETS)
     for coarse, fine in pairwise(steps):
         part_of_shard = F.pmod(F.hash("fingerprints"), F.lit(1 << (bits - coarse)))
         packets = (
             packets.repartition("shard", part_of_shard)
-            .sortWithinPartitions("shard")
+            .sortWithinPartitions("shard", "fingerprints", "holders")
             .mapInArrow(partial(_deal_again, bits=fine, at_once=1 << steps[0]), _PACKETS)
         )
     shards = packets.repartition("shard").sortWithinPartitions("shard")

@@ -3,12 +3,15 @@
 import hashlib
 import random
 
+import duckdb
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sheetmill.llm.queries import substring_dedup
+from sheetmill.llm.queries_sql import KEPT_WORDS
 from sheetmill.llm.substrings import long_factors, remove_repeated_substrings
 from tests.llm.corpus import ODD_TEXTS, keeps_extra_columns, prose, words
+from tests.support.comparing import assert_same_rows
 
 
 def windows(items, width):
@@ -58,6 +61,13 @@ def test_the_query_removes_what_brute_force_removes(corpus):
     assert {row.doc_id: row[1:4] for row in corpus.run(substring_dedup)} == expected
 
 
+def test_the_query_equals_its_sql_on_the_sample(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(KEPT_WORDS).to_arrow_table()
+    assert_same_rows(substring_dedup(spark, sample_dir).drop("spans"), expected)
+
+
 def test_tiny_blocks_two_shuffles_and_odd_ids_change_nothing(corpus, tiny_limits):
     draw = random.Random(5)
     texts = [" ".join(draw.choices("abcdé", k=draw.randint(0, 70))) for _ in range(60)]
