@@ -64,7 +64,7 @@ def parse_page(source: str) -> Page:
     Scripts, styles, comments and the title yield nothing, and a line break is white space.
     """
     reader, position = _Reader(), 0
-    source = source.removeprefix("﻿")
+    source = source.removeprefix("\ufeff")
     for markup in _MARKUP.finditer(source):
         if position < markup.start():
             reader.read_text(source[position : markup.start()])
@@ -89,7 +89,7 @@ class _Reader:
         element = self.stack[-1]
         if text and not element.is_muted:
             if "&" in text:
-                text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+                text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
             self.texts.append(text)
             self.role = element.role
             self.link_chars += len(text.strip()) if element.is_link else 0

@@ -30,8 +30,8 @@ from sheetmill.operators.partitioning import broadcast_if_small
 from sheetmill.storage.scratch import checkpoint
 from sheetmill.storage.task_files import ship_with_tasks
 
-# A lane has about this many pages or bytes of HTML, but enough pages to tell what repeats.
-LANE_PAGES, LANE_BYTES, MIN_LANE_PAGES = 256, 8 << 20, 32
+# A lane has about this many pages or bytes of HTML, if that leaves enough pages to see a repeat.
+LANE_PAGES, LANE_BYTES = 256, 8 << 20
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _LANE = ("host", "lane")
@@ -39,7 +39,7 @@ _TEXTS = "page_id long, url string, text string, n_repeated_words long, n_marked
 
 
 def extract_main_text(
-    pages: DataFrame, min_tokens: int = 6, min_share: float = 0.2, sure_share: float = 0.8
+    pages: DataFrame, min_tokens: int = 6, min_share: float = 0.05, sure_share: float = 0.8
 ) -> DataFrame:
     """The ``text`` of each row (``page_id``, ``url``, ``html``), an empty line between blocks.
 
@@ -53,7 +53,7 @@ def extract_main_text(
     rows is a page. Other input columns are not returned.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
-    hosts = checkpoint(_plan_lanes(pages))
+    hosts = checkpoint(_plan_lanes(pages, min_pages=2 / min_share))
     lanes = _in_lanes(pages, hosts).groupBy(*_LANE)
 
     def with_each_lane(substrings: DataFrame, work: Callable, schema: str) -> DataFrame:
@@ -87,10 +87,10 @@ def _host() -> Column:
     return F.when(name.isNull(), F.xxhash64("page_id", "html")).otherwise(F.xxhash64(name))
 
 
-def _plan_lanes(pages: DataFrame) -> DataFrame:
+def _plan_lanes(pages: DataFrame, min_pages: float) -> DataFrame:
     n_pages, n_bytes = F.count("*"), F.sum(F.octet_length("html"))
     wanted = F.ceil(F.greatest(n_pages / LANE_PAGES, n_bytes / LANE_BYTES))
-    n_lanes = F.least(wanted, F.greatest(F.floor(n_pages / MIN_LANE_PAGES), F.lit(1)))
+    n_lanes = F.least(wanted, F.greatest(F.floor(n_pages / min_pages), F.lit(1)))
     return pages.groupBy("host").agg(n_pages.alias("n_pages"), n_lanes.cast("int").alias("n_lanes"))
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "\n\nTwo words\n", "É ß 梦 😀\x1c\x00 İ x"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "\n\nTwo words\n", "É\xa0ß 梦 😀\x1c\x00 İ x"]
 # Extra columns that are named like the operators' own working columns.
 CLASHING = ("row", "attached", "identity", "place", "measured", "salt", "tokens", "draw", "a.b")
 
@@ -45,7 +45,8 @@ class Corpus:
         table = pa.table(columns)
         Path(path).mkdir()
         for part in range(2):
-            pq.write_table(table[part::2] if len(table) > 1 else table, f"{path}/{part}.parquet")
+            every_other = pa.array(range(part, len(table), 2), pa.int64())
+            pq.write_table(table.take(every_other), f"{path}/{part}.parquet")
         return self.spark.read.parquet(path)
 
     def documents(self, texts, ids=None, sources=None, name="documents"):

@@ -1,21 +1,25 @@
 """Main text extraction from pages that are made up for the test."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sheetmill.llm.html_blocks import parse_page
+from sheetmill.llm.html_text import extract_main_text
 from sheetmill.llm.queries import html_extraction
 from sheetmill.llm.suffix_array import shared_substrings
 from tests.llm.corpus import prose
 
 
-def extract(corpus, pages: list[tuple]) -> list:
+def table_of(corpus, pages: list[tuple]):
     urls, sources = (pa.array(values, pa.string()) for values in zip(*pages))
-    corpus.table("pages", page_id=pa.array(range(len(pages))), url=urls, html=sources, host=urls)
-    return sorted(corpus.run(html_extraction))
+    ids = pa.array(range(len(pages)))
+    return corpus.table("pages", page_id=ids, url=urls, html=sources, host=urls, lane=urls)
 
 
 def paragraphs(text: str) -> str:
@@ -43,7 +47,7 @@ def test_the_suffix_array_finds_each_shared_substring_once(streams, length, leas
         ("<form><main>x</main><div id=comments><article>y", "ms", ["x", "y"]),
         ("<li><a href=/>Home</a><li>An <a href=/>item</a> here", "-p", ["Home", "An item here"]),
         ("<p>a<svg><g>b</g></svg> c</div></b><style>unclosed", "p", ["a c"]),
-        ("<div>" * 20_000 + "&#" + "9" * 5_000 + ';<a href="', "p", ["�"]),
+        ("<div>" * 20_000 + "&#" + "9" * 5_000 + ';<a href="', "p", ["\ufffd"]),
     ],
     ids=range(8),
 )
@@ -66,7 +70,7 @@ def test_a_template_without_any_telling_markup_is_found_by_repetition(corpus, re
         for n, article in enumerate(articles)
     ]
     pages += [("https://other.example/", paragraphs(bottom)), (None, paragraphs(bottom))]
-    rows = extract(corpus, pages)
+    rows = sorted(extract_main_text(table_of(corpus, pages), min_share=0.2).collect())
     expected = [article.replace("\n", "\n\n") for article in articles] + [bottom, bottom]
     assert [row.text for row in rows] == expected
     assert [row.n_repeated_words for row in rows] == [23] * 16 + [13] * 64 + [0, 0]
@@ -82,7 +86,16 @@ def test_marked_articles_copies_and_odd_pages(corpus):
     pages = [("//news.example/", page(n, articles[n], prose("notice", 8))) for n in range(6)]
     pages += [("https://copies.example/a", page(0, article)) for article in articles[6:]]
     pages += [("no url", None), (None, ""), (None, "<nav>only a menu</nav>"), (None, "😀 bare")]
-    rows = extract(corpus, pages)
+    table_of(corpus, pages)
+    rows = sorted(corpus.run(html_extraction))
     expected = [article.replace("\n", "\n\n") for article in articles] + ["", "", "", "😀 bare"]
     assert [row.url for row in rows] == [url for url, _ in pages]
     assert [(row.text, row.n_chars) for row in rows] == [(text, len(text)) for text in expected]
+
+
+def test_repeated_rows_and_missing_ids_each_give_their_text(corpus):
+    article = prose(1, 12)
+    page = table_of(corpus, [("https://site.example/", paragraphs(article))])
+    pages = page.union(page).union(page.withColumn("page_id", F.lit(None)))
+    rows = extract_main_text(pages).collect()
+    assert Counter((row.page_id, row.text) for row in rows) == {(0, article): 2, (None, article): 1}
