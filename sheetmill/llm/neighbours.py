@@ -13,6 +13,7 @@ its vector is null, zero or has a null or non-finite component. Of rows that sha
 with the smallest vector counts. A vector shorter than others is padded with zeros.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ from sheetmill.operators.partitioning import spread
 from sheetmill.storage.scratch import checkpoint, checkpoint_measured
 from sheetmill.storage.task_files import ship_with_tasks
 
+log = logging.getLogger(__name__)
+
 CELL_ENTRIES = 16
 MAX_CENTROIDS = 1_024
 SHARD_ENTRIES = 2_048
@@ -104,7 +107,11 @@ def choose_depth(
             depths += [passed + 1] * wanted.count(cell)
             wanted = [other for other in wanted if other != cell]
             passed += index.cell_sizes[cell]
-    return int(np.quantile(depths or [1], recall, method="higher"))
+    needed = np.array(depths or [1])
+    depth = int(np.quantile(needed, recall, method="higher"))
+    figures = np.mean(needed <= depth), depth, index.cell_sizes.sum()
+    log.info("recall %.3f against brute force when visiting %d of %d entries", *figures)
+    return depth
 
 
 def search(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFrame:
