@@ -4,6 +4,7 @@ Spark's own file sources silently skip empty files and all names that start with
 underscore. So folders are listed by tasks here, and the tasks that need a file open it in place.
 """
 
+import hashlib
 from collections.abc import Iterable
 from functools import partial
 
@@ -23,7 +24,7 @@ from sheetmill.sources.tables import is_table, read_as
 from sheetmill.sources.task_rows import map_rows
 from sheetmill.storage.filesystem import Location
 from sheetmill.storage.scratch import checkpoint, checkpoint_measured
-from sheetmill.storage.task_files import list_folder, ship_with_tasks
+from sheetmill.storage.task_files import list_folder, open_file, ship_with_tasks
 
 # Once a task has listed this many folders below one, it leaves the rest to a next pass.
 FOLDERS_PER_PASS = 200
@@ -89,13 +90,13 @@ def inventory(files: DataFrame) -> DataFrame:
     that also takes backups such as ``a.xlsx.bak``. Contents are read once and never shuffled: they
     are compared by SHA-256.
     """
-    digests = checkpoint(
-        files.selectExpr(
-            "filepath",
-            "bigint(octet_length(file_bytes)) AS size_bytes",
-            "sha2(file_bytes, 256) AS digest",
-        )
-    )
+    if "file_bytes" in files.columns:
+        size = "bigint(octet_length(file_bytes)) AS size_bytes"
+        digests = files.selectExpr("filepath", size, "sha2(file_bytes, 256) AS digest")
+    else:
+        schema = "filepath string, size_bytes bigint, digest string"
+        digests = map_rows(spread(files, "filepath"), _digest_in_place, schema)
+    digests = checkpoint(digests)
     originals = digests.groupBy("digest").agg(F.min("filepath").alias("first_copy"))
     name = base_name("filepath")
     return join_nulls_equal(digests, originals, ["digest"]).select(
@@ -110,4 +111,10 @@ def inventory(files: DataFrame) -> DataFrame:
     )
 
 
+def _digest_in_place(files: Iterable[dict]) -> Iterable[dict]:
+    for row in files:
+        digest = hashlib.file_digest(open_file(row["location"]), "sha256")
+        yield row | {"digest": digest.hexdigest()}
+
+
 ship_with_tasks(__name__)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions import json_objects
 from sheetmill.functions.paths import base_name
 from sheetmill.operators.partitioning import computed_once, spread
+from sheetmill.operators.ranking import number_within
 from sheetmill.sources.files import find_files
 from sheetmill.sources.tables import is_table, read_as
 from sheetmill.sources.task_rows import map_rows
@@ -52,8 +53,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     )
     schema = "source_file string, line_text string"
     lines = map_rows(spread(splits, "location", "start"), _read_splits, schema)
-    repeats = lines.groupBy(*lines.columns).count()
-    return repeats.withColumn("repeat_no", F.expr("explode(sequence(1L, count))")).selectExpr(
+    return number_within(lines, lines.columns, [], "repeat_no").selectExpr(
         "xxhash64(source_file, line_text, repeat_no) AS line_id", *lines.columns
     )
 

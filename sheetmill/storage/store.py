@@ -86,6 +86,10 @@ class Store:
         """The id of the stream that writes here, and the number of its newest committed batch."""
         return self._state["stream_id"], self._state["batch_id"]
 
+    def retired(self, table: str) -> str:
+        """Where the version of a table lies that this commit replaced, relative to the store."""
+        return f"_retired/{table}/{self.version:010d}"
+
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
 
@@ -125,7 +129,7 @@ class Store:
         for table, entry in self._state["tables"].items():
             if "whole" in entry and self._at(entry["whole"]).exists():
                 if self._at(table).exists():
-                    self._at(table).move_to(self._at(f"_retired/{table}/{self.version:010d}"))
+                    self._at(table).move_to(self._at(self.retired(table)))
                 self._at(entry["whole"]).move_to(self._at(table))
 
     def _scan(self, table: str, paths: Sequence[str], **options: str) -> DataFrame:
@@ -153,13 +157,14 @@ class Change(Store):
     """Writes to a store that become visible together on commit. It reads its own writes.
 
     A replaced table moves on commit, so read it from the store again afterwards. ``made`` lists the
-    folders that the change has created.
+    folders that the change has created, and ``replaced`` the tables that it has written whole.
     """
 
     def __init__(self, store: Store, batch: tuple[str, int] | None):
         self._store = store
         self.spark, self.location, self.version = store.spark, store.location, store.version + 1
         self.made: list[str] = []
+        self.replaced: set[str] = set()
         self._state = deepcopy(store._state)
         if batch:
             self._state["stream_id"], self._state["batch_id"] = batch
@@ -319,6 +324,7 @@ class Change(Store):
         if not self.has(table) and self._at(table).exists():
             raise FileExistsError(f"{self.location}/{table} is not a table of this store")
         self._at(folder).create_folder()
+        self.replaced.add(table)
         self._state["tables"][table] = {"folders": {_UNSLICED: [folder]}, "whole": folder}
         return f"{self.location}/{folder}"
 

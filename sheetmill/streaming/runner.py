@@ -31,13 +31,16 @@ class Sweeper:
 
     def __init__(self):
         self._made: set[str] = set()
+        self._replaced: set[str] = set()
         self._versions: deque[set[str]] = deque()
 
     def after(self, change: Change) -> None:
         """Note a committed change of this run, and delete what has long been unlisted."""
-        self._made.update(change.made, [change.commit_file])
+        records = {change.commit_file, *map(change.retired, change.replaced & self._replaced)}
+        self._made.update(change.made, records)
+        self._replaced |= change.replaced
         folders = {"/".join(part.split("/")[:3]) for part in change.parts()}
-        self._versions.append(folders | {change.commit_file})
+        self._versions.append(folders | records)
         if len(self._versions) > KEPT_COMMITS:
             self._versions.popleft()
         for path in self._made.difference(*self._versions):

@@ -11,6 +11,7 @@ from sheetmill.plans import ingest as ingest_queries
 from sheetmill.plans import payroll as payroll_queries
 from sheetmill.plans.payroll_sql import LENIENT_PAYROLL, PAYROLL
 from sheetmill.schemas import CELLS, ROW
+from sheetmill.sources.files import find_files, inventory
 from sheetmill.sources.grids import GRID, read_grid
 from sheetmill.sources.tables import read_table, table_path
 from sheetmill.sources.workbooks import count_wide_cells
@@ -119,6 +120,13 @@ def test_one_bad_date_refuses_its_whole_archive(spark, tmp_path, output):
     )
 
 
+def test_an_inventory_of_a_real_folder_finds_equal_files(spark, tmp_path):
+    paths = list(put_on_disk(tmp_path, {"_a.xlsx": b"x", "b/c.bak": b"x", "d": b""}))
+    listed = inventory(find_files(spark, tmp_path)).select("base_name", "size_bytes", "first_copy")
+    expected = [("_a.xlsx", 1, paths[0]), ("c.bak", 1, paths[0]), ("d", 0, paths[2])]
+    assert_same_rows(listed, expected)
+
+
 def test_missing_input_fails(spark, tmp_path, output):
     (tmp_path / "file").write_text("no folder")
     with pytest.raises(FileNotFoundError):

@@ -123,6 +123,17 @@ def test_a_long_run_keeps_its_parts_and_files_bounded_and_spares_earlier_runs(sp
     assert ids(store.read("t")) == list(range(51)) and all(path.exists() for path in earlier)
 
 
+def test_a_long_run_deletes_only_the_retired_versions_that_it_wrote(spark, output):
+    store, sweeper = Store(spark, output), Sweeper()
+    for version in range(3 * KEPT_COMMITS):
+        with store.begin() as change:
+            Location(spark, f"{change.replace_folder('t')}/{version}.txt").create_text("")
+        if version:
+            sweeper.after(change)
+    retired = sorted(int(file.stem) for file in Path(output, "_retired").rglob("*.txt"))
+    assert retired == [0, *range(version - KEPT_COMMITS, version)]
+
+
 def test_workspaces_lie_in_the_folder_that_the_session_names(spark):
     assert new_workspace(spark, "x").startswith(spark.conf.get(CHECKPOINT_SETTING))
     assert new_workspace(spark, "x") != new_workspace(spark, "x")
