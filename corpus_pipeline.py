@@ -1,8 +1,9 @@
 """From raw documents to a filtered, deduplicated, mixed and tokenised training corpus.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input
-tables. All stages but the last return the columns that they were given, extra ones included, and
-an empty input gives an empty result.
+tables. All stages but the last return the columns that they were given, extra ones included, and an
+empty input gives an empty result. Repeated rows and rows without an id are judged like any other,
+until the near-duplicate stage keeps one of each group.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from sheetmill.storage.scratch import new_workspace
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. A null text is judged as an empty one."""
-    return docs.where(queries.learn_quality(docs, sf_dir).score() >= queries.MIN_QUALITY)
+    return docs.where(queries.learn_quality(spark, sf_dir).score() >= queries.MIN_QUALITY)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,9 +34,9 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def learn_quality(docs: DataFrame, data_dir: str) -> QualityModel:
-    """The quality model of these documents. Its only metadata is the size that they declare."""
-    labels = read(docs.sparkSession, data_dir, "labels").where(~is_held_out())
+def learn_quality(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The model of a folder's labelled documents. Its only metadata is their declared size."""
+    docs, labels = read(spark, data_dir), read(spark, data_dir, "labels").where(~is_held_out())
     size_class = "floor(log2(n_chars))"
     return fit_quality_model(docs, labels.selectExpr("doc_id", "quality AS label"), [size_class])
 
@@ -83,9 +83,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learnt quality, and whether that is enough to keep it."""
-    docs = read(spark, data_dir)
-    score = learn_quality(docs, data_dir).score().alias("score")
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), score)
+    score = learn_quality(spark, data_dir).score().alias("score")
+    scored = read(spark, data_dir).select("doc_id", is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 

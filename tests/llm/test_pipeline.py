@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sheetmill.llm import queries
@@ -45,6 +46,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(corpus, monkeypatch):
     assert all(row.lossless for row in encoded) and keeps_extra_columns(encoded)
 
 
+def test_each_stage_takes_odd_rows_and_columns_named_like_its_results(spark, corpus):
+    long_text = prose("long", 30_000)
+    texts = [long_text, long_text, prose(1, 40), prose(1, 40), prose(2, 40), *ODD_TEXTS]
+    docs = corpus.documents(texts, [1, 1, None, None, *range(2, 9)], [None] * len(texts))
+    corpus.labels({1: 1, 2: 1, 3: None})
+    names = ("score", "label", "n_lines", "n_dropped", "fingerprint", "size", "copies", "col")
+    docs = docs.withColumns({name: F.lit(name) for name in names})
+    before = Counter(docs.collect())
+    accepted, cleaned, distinct, mixed, encoded = (
+        stage(spark, docs, corpus.folder).collect() for _, stage in corpus_pipeline.STAGES
+    )
+    assert Counter(accepted) == Counter(cleaned) == Counter(mixed) == before
+    assert Counter(row.doc_id for row in distinct) == Counter([None, 1, 2, 3, 6, 7, 8])
+    assert set(distinct) < set(before)
+    assert [row.lossless for row in encoded] == [True] * len(texts)
+
+
 @pytest.mark.parametrize(
     "query",
     [
