@@ -25,7 +25,7 @@ METADATA_BUCKETS = 1 << 10
 # Kinds of character whose share of a text's bytes is a structure statistic.
 CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&<>{}~^", "|", "\n")
 
-_STATISTICS = len(CHARACTER_KINDS) + 5
+_STATISTICS = len(CHARACTER_KINDS) + 6
 _FIRST_WORD = _STATISTICS + METADATA_BUCKETS
 _WIDTH = _FIRST_WORD + WORD_BUCKETS
 # A statistic that barely varies in the sample, or lies far outside it, must not dominate a score.
@@ -110,7 +110,9 @@ def extract_features(texts: pa.Array, tags: pa.Array) -> SparseRows:
 
     n_words = np.maximum(words.counts, 1)
     pairs = (words.text_of[1:] * WORD_BUCKETS + buckets[1:]) * WORD_BUCKETS + buckets[:-1]
-    pairs = np.sort(pairs[words.text_of[1:] == words.text_of[:-1]])
+    in_one_text = words.text_of[1:] == words.text_of[:-1]
+    pairs = np.sort(pairs[in_one_text])
+    stutters = words.text_of[1:][in_one_text & (words.codes[1:] == words.codes[:-1])]
     kinds = _count_character_kinds(texts)
     n_bytes = np.maximum(kinds.sum(axis=1), 1)
     statistics = np.column_stack(
@@ -122,6 +124,7 @@ def extract_features(texts: pa.Array, tags: pa.Array) -> SparseRows:
             np.bincount(row, repeats - 1, count) / n_words,
             np.sqrt(np.bincount(row, shares * (repeats - 1), count) / n_words),
             np.bincount(pairs[~starts_run(pairs)] // WORD_BUCKETS**2, minlength=count) / n_words,
+            np.bincount(stutters, minlength=count) / (words.counts + 8),
         ]
     )
     statistic_row, statistic = np.divmod(np.arange(statistics.size), _STATISTICS)
