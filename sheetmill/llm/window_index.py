@@ -69,7 +69,10 @@ def link_to_references(texts: DataFrame, width: int) -> DataFrame:
             .sortWithinPartitions("shard", "fingerprints", "holders")
             .mapInArrow(partial(_deal_again, bits=fine, at_once=1 << steps[0]), _PACKETS)
         )
-    shards = packets.repartition("shard").sortWithinPartitions("shard")
+    # Shards are equally large, so dealing them out in turn is more even than hashing them.
+    tasks = min(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 << bits)
+    dealt = packets.repartitionById(tasks, F.col("shard").cast("int"))
+    shards = dealt.sortWithinPartitions("shard")
     return shards.mapInArrow(_link_shards, _LINKS).distinct()
 
 
