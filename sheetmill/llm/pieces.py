@@ -36,7 +36,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, model_file: str) -> "Vocabulary":
-        """Read a SentencePiece model with byte fallback. Only the driver needs to see the file.
+        """Read a SentencePiece model with byte fallback. Executors need not see the file.
 
         A unigram model's scores are log probabilities. A BPE model has only whole merge ranks,
         which follow frequency, so its pieces get the probabilities that Zipf's law gives those

@@ -1,7 +1,7 @@
 """A learnt quality score: a factorisation machine over words, text structure and metadata.
 
 Pairwise terms let the model learn, for instance, that few distinct words are suspicious only in a
-long text. It is fitted on the driver from a bounded sample of labelled documents. Scoring is one
+long text. It is fitted in one process from a bounded sample of labelled documents. Scoring is one
 pass over whole texts, without a shuffle, and takes time in proportion to their length.
 """
 
@@ -67,8 +67,8 @@ def fit_quality_model(
     """Learn from ``labels`` (``doc_id``, ``label``: 1 good, 0 bad) which documents are good.
 
     ``metadata`` lists SQL expressions over the documents; each of their values, null too, is a
-    category. At most ``max_training_rows`` labelled documents, chosen by a seeded hash, reach the
-    driver, each as at most ``WORD_BUCKETS`` numbers and a few more however long it is.
+    category. At most ``max_training_rows`` labelled documents, chosen by a seeded hash, are
+    collected, each as at most ``WORD_BUCKETS`` numbers and a few more however long it is.
 
     Null labels and ids are ignored, an id's repeated labels are averaged, and of rows that share an
     id one is used. Without any usable label, the model scores every document 0.5.
