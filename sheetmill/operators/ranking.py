@@ -67,7 +67,7 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def _number_runs(ordered: DataFrame, key: Sequence[str], weight: Column) -> DataFrame:
     """Add each row's overall number, ``run_row``, and that of the first row with its key.
 
-    A first pass describes the two ends of every partition. From these the driver works out where
+    A first pass describes the two ends of every partition. These few values tell where
     each partition starts and which run of equal keys it continues.
     """
     rows = ordered.withColumns(
