@@ -1,13 +1,75 @@
 """Line deduplication on documents with planted templates. Names and addresses are made up."""
 
+import random
+import re
+from collections import Counter, defaultdict
+
 from sheetmill.llm.lines import drop_template_lines
 from sheetmill.llm.queries import line_dedup
-from tests.llm.corpus import ODD_TEXTS, keeps_extra_columns, prose, runs_python
+from tests.llm.corpus import ODD_TEXTS, keeps_extra_columns, prose, runs_python, words
 
 NAMES = "ada bo cy dee eli fay gus hal".split()
 TOPICS = "food news food art tech news cars film".split()
 
 
+def shape_of(line: str) -> tuple[str, ...]:
+    masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in words(line)]
+    return tuple(masked if any(map(str.isalpha, "".join(masked))) else words(line))
+
+
+def templates_of(shapes: list[tuple]) -> dict[tuple, set]:
+    """The templates that each shape belongs to, from a tree of plain dictionaries."""
+    clusters, templates = defaultdict(list), {shape: {shape} for shape in shapes}
+    for shape in shapes:
+        rest = shape[2:]
+        for number in range(4):
+            stretch = rest[len(rest) * number // 4 : len(rest) * (number + 1) // 4]
+            clusters[len(shape), shape[:2], number, stretch].append(shape)
+    for members in clusters.values():
+        if len(members) >= 5 and len(set(members)) > 1:
+            votes = Counter(place for shape in members for place in enumerate(shape))
+            fixed = frozenset(place for place, n in votes.items() if 2 * n > len(members))
+            for shape in members:
+                if len(fixed.intersection(enumerate(shape))) >= max(len(shape) - 3, 4):
+                    templates[shape].add((len(shape), fixed))
+    return templates
+
+
+def without_recurring_lines(texts: list[str]) -> list[str]:
+    shapes = [list(filter(None, map(shape_of, text.split("\n")))) for text in texts]
+    templates, holders = templates_of([shape for own in shapes for shape in own]), defaultdict(set)
+    for doc_id, own in enumerate(shapes):
+        for template in set().union(*map(templates.get, own)):
+            holders[template].add(doc_id)
+
+    def stays(line: str, doc_id: int) -> bool:
+        sharing = (holders[template] for template in templates.get(shape_of(line), ()))
+        return all(len(ids) < 5 or min(ids) == doc_id for ids in sharing)
+
+    return [
+        "\n".join(line for line in text.split("\n") if stays(line, doc_id))
+        for doc_id, text in enumerate(texts)
+    ]
+
+
+def test_randomly_varied_lines_equal_brute_force(corpus, tiny_limits):
+    draw = random.Random(9)
+
+    def varied_line() -> str:
+        seed = int(draw.expovariate(1 / 15))
+        tokens = words(prose(seed, 1 + seed % 12))
+        for _ in range(draw.randint(0, 4)):
+            tokens[draw.randrange(len(tokens))] = draw.choice([*NAMES, "7", "é@x", "a://b", "c:"])
+        return draw.choice([" ", "\t "]).join(tokens)
+
+    texts = ["\n".join(varied_line() for _ in range(draw.randint(1, 8))) for _ in range(200)]
+    texts += ODD_TEXTS[1:]
+    corpus.documents(texts)
+    rows = sorted(corpus.run(line_dedup))
+    assert [row.text for row in rows] == without_recurring_lines(texts)
+    assert 100 < sum(row.n_dropped for row in rows) < sum(row.n_lines for row in rows) - 100
+
+
 def test_recurring_templates_go_and_everything_else_stays(corpus):
     texts, expected = [], []
     for n, (name, topic) in enumerate(zip(NAMES, TOPICS)):

@@ -1,6 +1,8 @@
 """Mixing against targets worked out by hand."""
 
+import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -36,6 +38,32 @@ def test_excess_is_reshared_until_every_target_is_feasible(corpus, request):
     assert result.columns == docs.columns and keeps_extra_columns(mixed) and not runs_python(result)
 
 
+def exact_targets(sizes: Counter) -> dict[str, Fraction]:
+    """Water-filling in fractions, clamping one source at a time."""
+    weights, clamped = {name: 1 + at % 3 for at, name in enumerate(sorted(sizes))}, {}
+    while True:
+        level = Fraction(sizes.total() - sum(clamped.values()), sum(weights.values()))
+        fullest = min(weights, key=lambda name: Fraction(sizes[name], weights[name]))
+        if level * weights[fullest] <= 3 * sizes[fullest]:
+            return clamped | {name: level * weight for name, weight in weights.items()}
+        clamped[fullest] = 3 * sizes[fullest]
+        del weights[fullest]
+
+
+def test_many_uneven_sources_reach_their_exact_targets(corpus, tiny_limits):
+    draw = random.Random(2)
+    sources = [f"s{int(draw.paretovariate(0.6))}" for _ in range(3_000)]
+    lengths, sizes, taken = [draw.randint(0, 20) for _ in sources], Counter(), Counter()
+    for source, length in zip(sources, lengths):
+        sizes[source] += length
+    corpus.documents(["word " * length for length in lengths], sources=sources)
+    targets = exact_targets(sizes)
+    for row in corpus.run(source_mix):
+        assert row.target == pytest.approx(float(targets[sources[row.doc_id]]))
+        taken[sources[row.doc_id]] += row.taken
+    assert len(targets) > 100 and all(abs(taken[name] - targets[name]) <= 10 for name in targets)
+
+
 def test_a_budget_beyond_the_caps_stops_at_them(corpus):
     texts = ["a b", "a b", "c " * 100_000, "d"]
     docs = corpus.documents(texts, [1, 1, None, 2], ["x", "x", None, "unlisted"])
