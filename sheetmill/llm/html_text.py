@@ -5,10 +5,9 @@ long substrings that many distinct pages share. Blocks that these cover are boil
 adverts that change from page to page never repeat, so of the unique blocks those go too that the
 markup itself puts outside the article.
 
-A large host is cut into *lanes* of bounded size, with a suffix array each. A substring on some
-share of the host's pages is on that share of some lane's pages, so the lanes nominate every such
-substring. The nominees are then counted over the whole host, which makes the result independent of
-the lanes.
+A large host is cut into *lanes* of bounded size, with a suffix array each. The lanes vote for the
+substrings that may be frequent in the host. These *nominees* are then counted in all of its lanes,
+which makes the result independent of the lanes. Their number does not grow with the host.
 """
 
 import math
@@ -19,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sheetmill.llm.batches import Words, window_fingerprints
@@ -35,6 +34,7 @@ LANE_PAGES, LANE_BYTES = 256, 8 << 20
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _LANE = ("host", "lane")
+_COUNTS = "host long, substring long, n long"
 _TEXTS = "page_id long, url string, text string, n_repeated_words long, n_marked_words long"
 
 
@@ -54,6 +54,7 @@ def extract_main_text(
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
     hosts = checkpoint(_plan_lanes(pages, min_pages=2 / min_share))
+    sizes = broadcast_if_small(hosts.select("host", "n_pages"))
     lanes = _in_lanes(pages, hosts).groupBy(*_LANE)
 
     def with_each_lane(substrings: DataFrame, work: Callable, schema: str) -> DataFrame:
@@ -64,24 +65,31 @@ def extract_main_text(
             lambda rows, lists: work(_Lane(rows, min_tokens), lists), schema
         )
 
-    nominees = lanes.applyInArrow(
-        lambda rows: _Lane(rows, min_tokens).nominate(min_share), "host long, substring long"
-    )
-    counts = with_each_lane(nominees.distinct(), _Lane.count, "host long, substring long, n long")
-    template = (
-        counts.groupBy("host", "substring")
-        .agg(F.sum("n").alias("n"))
-        .join(hosts, "host")
-        .where(f"n >= greatest(2, {min_share} * n_pages)")
-        .selectExpr(
-            "host",
-            "substring AS likely",
-            f"if(n >= greatest(4, {sure_share} * n_pages), substring, NULL) AS sure",
-        )
+    counts = with_each_lane(_nominees(lanes, sizes, min_tokens, min_share), _Lane.count, _COUNTS)
+    template = _frequent(counts, sizes, min_share).selectExpr(
+        "host",
+        "substring AS likely",
+        f"if(n >= greatest(4, {sure_share} * n_pages), substring, NULL) AS sure",
     )
     return with_each_lane(template, _Lane.extract, _TEXTS)
 
 
+def _nominees(lanes: GroupedData, hosts: DataFrame, min_tokens: int, share: float) -> DataFrame:
+    """All substrings on ``share`` of a host's pages, among at most ``4 / share`` pages' worth.
+
+    A lane withholds its count only below a quarter of the share, or if it is one. The first hides
+    at most a quarter of the pages that a substring needs. The second hides at most half of them,
+    since a host has ``2 / share`` pages for every lane. So a quarter is always reported.
+    """
+    votes = lanes.applyInArrow(lambda rows: _Lane(rows, min_tokens).vote(share / 4), _COUNTS)
+    return _frequent(votes, hosts, share / 4).select("host", "substring")
+
+
+def _frequent(counts: DataFrame, hosts: DataFrame, share: float) -> DataFrame:
+    totals = counts.groupBy("host", "substring").agg(F.sum("n").alias("n"))
+    return totals.join(hosts, "host").where(f"n >= greatest(2, {share} * n_pages)")
+
+
 def _host() -> Column:
     name = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     return F.when(name.isNull(), F.xxhash64("page_id", "html")).otherwise(F.xxhash64(name))
@@ -127,17 +135,14 @@ class _Lane:
         self.starts, prints = window_fingerprints(self.tokens.hashes(), self.page_of, min_tokens)
         self.substrings = prints.view(np.int64)
 
-    def nominate(self, min_share: float) -> pa.Table:
-        min_pages = max(2, math.floor(min_share * len(self.pages)))
+    def vote(self, share: float) -> pa.Table:
+        """The counts of the substrings that ``share`` of these pages hold, and two at least."""
+        min_pages = max(2, math.ceil(share * len(self.pages)))
         starts = shared_substrings(self.tokens.codes, self.page_of, self.min_tokens, min_pages)
-        return self._for_host(substring=self.substrings[np.searchsorted(self.starts, starts)])
+        return self._count_pages(pa.array(self.substrings[np.searchsorted(self.starts, starts)]))
 
     def count(self, nominees: pa.Table) -> pa.Table:
-        """On how many of these pages each nominee occurs."""
-        found = self._find(nominees["substring"])
-        substrings, numbers = np.unique(self.substrings[found], return_inverse=True)
-        holders = np.unique(numbers * len(self.pages) + self.page_of[self.starts[found]])
-        return self._for_host(substring=substrings, n=np.bincount(holders // len(self.pages)))
+        return self._count_pages(pc.list_flatten(nominees["substring"]))
 
     def extract(self, template: pa.Table) -> pa.Table:
         likely, sure = (self._covered_parts(template[level]) for level in ("likely", "sure"))
@@ -150,17 +155,21 @@ class _Lane:
         columns = dict(zip(kinds, pa.array(results, pa.struct(kinds)).flatten()))
         return pa.table({"page_id": self.rows["page_id"], "url": self.rows["url"], **columns})
 
-    def _for_host(self, **columns: np.ndarray) -> pa.Table:
-        host = self.rows["host"].take(np.zeros(len(columns["substring"]), int))
-        return pa.table({"host": host, **columns})
+    def _count_pages(self, wanted: pa.Array) -> pa.Table:
+        """On how many of these pages each of some substrings occurs."""
+        found = self._find(wanted)
+        substrings, numbers = np.unique(self.substrings[found], return_inverse=True)
+        holders = np.unique(numbers * len(self.pages) + self.page_of[self.starts[found]])
+        host = self.rows["host"].take(np.zeros(len(substrings), int))
+        counts = np.bincount(holders // len(self.pages))
+        return pa.table({"host": host, "substring": substrings, "n": counts})
 
-    def _find(self, lists: pa.ChunkedArray) -> np.ndarray:
-        found = pc.is_in(pa.array(self.substrings), pc.list_flatten(lists))
-        return found.to_numpy(zero_copy_only=False)
+    def _find(self, wanted: pa.Array) -> np.ndarray:
+        return pc.is_in(pa.array(self.substrings), wanted).to_numpy(zero_copy_only=False)
 
     def _covered_parts(self, lists: pa.ChunkedArray) -> np.ndarray:
-        covered = np.zeros(len(self.page_of), bool)
-        covered[self.starts[self._find(lists), None] + np.arange(self.min_tokens)] = True
+        covered, found = np.zeros(len(self.page_of), bool), self._find(pc.list_flatten(lists))
+        covered[self.starts[found, None] + np.arange(self.min_tokens)] = True
         sizes = self.tokens.counts
         return 2 * np.bincount(self.tokens.text_of[covered], minlength=len(sizes)) > sizes
 

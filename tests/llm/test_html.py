@@ -1,5 +1,6 @@
 """Main text extraction from pages that are made up for the test."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sheetmill.llm import html_text
 from sheetmill.llm.html_blocks import parse_page
 from sheetmill.llm.html_text import extract_main_text
 from sheetmill.llm.queries import html_extraction
@@ -76,6 +78,49 @@ def test_a_template_without_any_telling_markup_is_found_by_repetition(corpus, re
     assert [row.n_repeated_words for row in rows] == [23] * 16 + [13] * 64 + [0, 0]
 
 
+def unrepeated_blocks(sources: list[str], min_pages: int) -> list[str]:
+    """Each page's text by a plain table of all substrings of six tokens."""
+    pages = [parse_page(source).parts for source in sources]
+    streams = [" ".join(parts).split() for parts in pages]
+    windows = [[tuple(tokens[at : at + 6]) for at in range(len(tokens) - 5)] for tokens in streams]
+    holders = Counter(window for own in windows for window in set(own))
+    texts = []
+    for parts, own in zip(pages, windows):
+        part_of = [number for number, part in enumerate(parts) for _ in part.split()]
+        starts = [at for at, window in enumerate(own) if holders[window] >= min_pages]
+        covered = Counter(part_of[at] for at in {start + n for start in starts for n in range(6)})
+        kept = [n for n in range(1, len(parts), 2) if 2 * covered[n] <= part_of.count(n)]
+        texts.append("\n\n".join(parts[n] for n in kept))
+    return texts
+
+
+def test_lanes_lose_no_substring_near_the_threshold(corpus, tiny_limits):
+    draw, lines = random.Random(8), [[prose(n, 60)] for n in range(400)]
+    for n_holders in [2, 5, 19, 21, 60, *[20] * 25]:
+        notice = prose(draw.random(), 9)
+        for own in draw.sample(lines, n_holders):
+            own.append(notice)
+    sources = [paragraphs("\n".join(own)) for own in lines]
+    table_of(corpus, [("https://site.example/", source) for source in sources])
+    rows = sorted(corpus.run(html_extraction))
+    assert [row.text for row in rows] == unrepeated_blocks(sources, min_pages=20)
+    assert sum(row.n_repeated_words for row in rows) == 9 * (21 + 60 + 20 * 25)
+
+
+def test_copied_articles_do_not_add_to_what_every_lane_is_sent(corpus, tiny_limits, monkeypatch):
+    nominate, nominated = html_text._nominees, []
+
+    def recorded(*arguments):
+        nominated.append(nominate(*arguments))
+        return nominated[-1]
+
+    monkeypatch.setattr(html_text, "_nominees", recorded)
+    sources = [paragraphs(f"{prose(n, 48)}\n{prose('footer', 12)}") for n in range(400)]
+    pages = table_of(corpus, [("https://site.example/", source) for source in sources])
+    extract_main_text(pages.union(pages))
+    assert 0 < nominated[0].count() < 60
+
+
 def test_marked_articles_copies_and_odd_pages(corpus):
     def page(n: int, article: str, notice: str = "") -> str:
         around = f"<nav>{prose(f'menu {n}', 5)}</nav><div>{prose(f'offer {n}', 9)}</div>"
