@@ -3,13 +3,16 @@
 import random
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sheetmill.llm import rules
 from sheetmill.llm.queries import quality_rules
+from sheetmill.llm.queries_sql import RULE_LEDGER
 from tests.llm.corpus import ODD_TEXTS, keeps_extra_columns, prose, runs_python, words
+from tests.support.comparing import assert_same_rows
 
 
 def measure(text: str) -> tuple:
@@ -38,6 +41,13 @@ def test_measurements_equal_brute_force(corpus):
     assert found == {doc_id: measure(text or "") for doc_id, text in enumerate(texts)}
 
 
+def test_the_query_equals_its_sql_on_the_sample(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(RULE_LEDGER).to_arrow_table()
+    assert_same_rows(quality_rules(spark, sample_dir), expected)
+
+
 def test_each_fault_sets_its_own_bit(corpus):
     clean = prose(1, 60)
     expected = {
