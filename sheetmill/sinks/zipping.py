@@ -6,7 +6,6 @@ that can be joined without unpacking them, so the task that assembles a workbook
 
 import shutil
 import zipfile
-import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -16,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from sheetmill.sinks.deflated_zip import DeflatedZip, deflate
 from sheetmill.storage.task_files import create_file, open_file, safe_path, ship_with_tasks
 
 Rows = Iterable[dict]
@@ -36,14 +36,7 @@ _STYLES = (
     '<cellXfs><xf/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>'
 )
 
-
-def _fragment(xml: bytes | pa.Buffer, ending: int = zlib.Z_SYNC_FLUSH) -> dict:
-    deflater = zlib.compressobj(level=1, wbits=-zlib.MAX_WBITS)
-    deflated = deflater.compress(xml) + deflater.flush(ending)
-    return {"deflated": deflated, "size": len(xml), "crc": zlib.crc32(xml)}
-
-
-_CLOSING = _fragment(b"</sheetData></worksheet>", zlib.Z_FINISH)
+_CLOSING = deflate(b"</sheetData></worksheet>", is_last=True)
 
 
 def compress_rows(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -55,30 +48,17 @@ def compress_rows(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Itera
         texts = pc.binary_join(runs, pa.scalar("", batch["xml"].type))
         last_rows = batch.drop_columns("xml").take([end - 1 for _, end in pairwise(bounds)])
         fragments = [
-            {**row, **_fragment(xml.as_buffer())} for row, xml in zip(last_rows.to_pylist(), texts)
+            {**row, **deflate(xml.as_buffer())} for row, xml in zip(last_rows.to_pylist(), texts)
         ]
         yield pa.RecordBatch.from_pylist(fragments, schema)
 
 
-def _add_sheet(package: zipfile.ZipFile, name: str, fragments: list[dict]) -> None:
+def _whole_sheet(fragments: list[dict]) -> list[dict]:
+    """The fragments of a sheet's rows, between those of its opening and its closing."""
     last = fragments[-1]
     dimension = f'<dimension ref="A1:{last["last_column"]}{last["row_id"] + 1}"/>'
     opening = f"{_SHEET_START}{dimension}<sheetData>{last['header_xml']}"
-    fragments = [_fragment(opening.encode()), *filter(itemgetter("size"), fragments), _CLOSING]
-
-    member = zipfile.ZipInfo(name)
-    member.compress_type = zipfile.ZIP_DEFLATED
-    member.header_offset = package.fp.tell()
-    member.CRC = 0
-    for fragment in fragments:
-        # A CRC is linear, so that of two joined texts follows from theirs and a run of zeros.
-        zeros = bytes(fragment["size"])
-        member.CRC = zlib.crc32(zeros, member.CRC) ^ zlib.crc32(zeros) ^ fragment["crc"]
-        member.file_size += fragment["size"]
-        member.compress_size += len(fragment["deflated"])
-    package.fp.write(b"".join([member.FileHeader(), *map(itemgetter("deflated"), fragments)]))
-    package.filelist.append(member)
-    package.start_dir = package.fp.tell()
+    return [deflate(opening.encode()), *filter(itemgetter("size"), fragments), _CLOSING]
 
 
 def _relationships(targets: dict[str, str]) -> str:
@@ -122,15 +102,15 @@ def assemble_workbooks(fragments: Rows, root: str) -> Rows:
     for workbook, of_file in groupby(fragments, itemgetter(*identity)):
         file, names, sheets = safe_path(workbook[0]), {}, []
         with create_file(f"{root}/{file}") as stream:
-            with zipfile.ZipFile(stream, "w") as package:
-                for name, of_sheet in groupby(of_file, itemgetter("sheet")):
-                    part, of_sheet = f"worksheets/sheet{len(sheets) + 1}.xml", list(of_sheet)
-                    _add_sheet(package, f"xl/{part}", of_sheet)
-                    names[part] = name
-                    sheets.append({"sheet": name, "n_rows": of_sheet[-1]["row_id"]})
-                for part, xml in _other_parts(names).items():
-                    undated = zipfile.ZipInfo(part)
-                    package.writestr(undated, _DECLARATION + xml, zipfile.ZIP_DEFLATED)
+            package = DeflatedZip(stream)
+            for name, of_sheet in groupby(of_file, itemgetter("sheet")):
+                part, of_sheet = f"worksheets/sheet{len(sheets) + 1}.xml", list(of_sheet)
+                package.add(f"xl/{part}", _whole_sheet(of_sheet))
+                names[part] = name
+                sheets.append({"sheet": name, "n_rows": of_sheet[-1]["row_id"]})
+            for part, xml in _other_parts(names).items():
+                package.add(part, [deflate((_DECLARATION + xml).encode(), is_last=True)])
+            package.finish()
             contents = {"file": file, "sheets": sheets, "size_bytes": stream.tell()}
         yield dict(zip(identity, workbook)) | contents
 
