@@ -103,7 +103,11 @@ def _plan_lanes(pages: DataFrame, min_pages: float) -> DataFrame:
 
 
 def _in_lanes(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The pages parsed and compressed, which is a fraction of their HTML, each with its lane."""
+    """The pages parsed and compressed, which is a fraction of their HTML, each with its lane.
+
+    Wholly equal rows are told apart by their input partition, so that they do not all meet in one
+    lane. That does not depend on the order of rows, so a repeated task deals them out alike.
+    """
 
     @F.arrow_udf("binary")
     def parsed(sources: pa.Array) -> pa.Array:
@@ -113,7 +117,8 @@ def _in_lanes(pages: DataFrame, hosts: DataFrame) -> DataFrame:
         return pa.array([packer.compress(text.encode()) for text in lines], pa.binary())
 
     large = broadcast_if_small(hosts.where("n_lanes > 1").select("host", "n_lanes"))
-    lane = F.coalesce(F.pmod(F.hash("page_id", "url"), "n_lanes"), F.lit(0))
+    lot = F.hash("page_id", "url", "html", F.spark_partition_id())
+    lane = F.coalesce(F.pmod(lot, "n_lanes"), F.lit(0))
     return pages.join(large, "host", "left").select(
         "host", lane.alias("lane"), "page_id", "url", parsed("html").alias("page")
     )

@@ -144,3 +144,20 @@ def test_repeated_rows_and_missing_ids_each_give_their_text(corpus):
     pages = page.union(page).union(page.withColumn("page_id", F.lit(None)))
     rows = extract_main_text(pages).collect()
     assert Counter((row.page_id, row.text) for row in rows) == {(0, article): 2, (None, article): 1}
+
+
+@pytest.mark.parametrize("n_versions", [1, 400])
+def test_rows_that_share_id_and_url_are_spread_over_lanes(spark, tiny_limits, n_versions):
+    articles = [prose(n, 24).replace("\n", " ") for n in range(n_versions)]
+    sources = F.lit([f"<p>{article}</p><footer>{prose('end', 8)}</footer>" for article in articles])
+    pages = spark.range(0, 400, numPartitions=16).select(
+        F.lit(7).cast("long").alias("page_id"),
+        F.lit("https://site.example/").alias("url"),
+        sources[(F.col("id") % n_versions).cast("int")].alias("html"),
+    )
+    of_host = pages.withColumn("host", F.xxhash64("url"))
+    dealt = html_text._in_lanes(of_host, html_text._plan_lanes(of_host, min_pages=20))
+    assert max(Counter(row.lane for row in dealt.select("lane").collect()).values()) <= 100
+
+    texts = Counter(row.text for row in extract_main_text(pages).collect())
+    assert texts == dict.fromkeys(articles, 400 // n_versions)
