@@ -26,7 +26,7 @@ from sheetmill.operators.spells import employed_spans, expand_spells
 from sheetmill.schemas import PERSON, PERSON_DAY
 from sheetmill.sinks.workbooks import pack_archives, write_workbooks
 from sheetmill.sources.rosters import read_lines
-from sheetmill.sources.workbooks import Workbooks
+from sheetmill.sources.workbooks import read_self_contained
 from sheetmill.storage.scratch import checkpoint
 from sheetmill.storage.store import Change, Store
 
@@ -140,10 +140,11 @@ def read_back(manifest: DataFrame) -> DataFrame:
     """What each written sheet holds, by its files alone: rows, records, dates and the sum of rates.
 
     A file's name gives its layout, and a sheet has records only if it starts with that header. The
-    pieces of a continued sheet count together, under the path of the first.
+    pieces of a continued sheet count together, under the path of the first. A damaged file fails
+    the job.
     """
     labelled = manifest.withColumn("filepath", F.concat_ws(":", "part", "first_filepath"))
-    grid = Workbooks(labelled).grid(with_sheet_no=True)
+    grid = read_self_contained(labelled)
     name = base_name("filepath")
     layout = first_match((name.startswith(one.workbook_prefix), one.number) for one in LAYOUTS)
     rows = grid.withColumn("layout", layout).withColumns(record_fields())

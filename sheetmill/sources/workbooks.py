@@ -29,6 +29,8 @@ PACK_BYTES = 1 << 20
 SHARE_BYTES = 4 << 20
 MAX_SHARES = 32
 MAX_COPIES = 5
+# A task that also parses what it unzips gets a share that is so many times smaller.
+PARSING_COST = 16
 
 _PACKS = """
     filepath string, share int, shares int, part_no bigint,
@@ -54,7 +56,7 @@ class Workbooks:
     def __init__(self, files: DataFrame, only_ranges: bool = False):
         packs = _without_known_ranges(_cut(files)) if only_ranges else _cut(files)
         self._parts, self._needs = checkpoint_measured(
-            _parse(packs),
+            _parse(spread(packs, "filepath", "share", "part_no")),
             measuring=F.expr("bool_or(lines IS NOT NULL AND edges IS NULL)"),
             overflow=F.expr(f"bool_or(nvl(edges.last_column > {len(CELLS)}, lines IS NOT NULL))"),
             strings=F.bool_or("strings_apart"),
@@ -93,18 +95,14 @@ class Workbooks:
             F.expr("coalesce(last_column - first_column + 1, 0) AS n_columns"),
         )
 
-    def grid(self, with_sheet_no: bool = False) -> DataFrame:
+    def grid(self) -> DataFrame:
         """The raw grid: every row of every used range, numbered from its top, blank ones too."""
-        cells = [
-            _cell_text(number, "pieces", f"'{name.upper()}{END_OF_LETTERS}'") + f" AS {name}"
-            for number, name in enumerate(CELLS, 1)
-        ]
         rows = self._rows()
         if self._needs["overflow"]:
             rows = _with_overflow(rows)
         else:
             rows = rows.withColumn(OVERFLOW, F.lit(None).cast("array<string>"))
-        return rows.selectExpr(*ROW, *(["sheet_no"] if with_sheet_no else []), *cells, OVERFLOW)
+        return _as_grid(rows).drop("sheet_no")
 
     def cells(self) -> DataFrame:
         """One row per filled cell inside a used range, however wide the sheet."""
@@ -146,19 +144,29 @@ class Workbooks:
         return chunks.where("NOT strings_apart").unionByName(applied)
 
     def _rows(self) -> DataFrame:
-        """Every row of every used range. A blank row is a line with nothing but its number."""
         chunks = self._chunks
         if self._needs["strings"]:
             chunks = self._with_distant_strings(chunks)
-        first, last = "greatest(start, first_row)", "least(stop - 1, last_row)"
-        covered = f"cast(if({first} <= {last}, sequence({first}, {last}), NULL) AS array<string>)"
-        blank = f"array_except({covered}, regexp_extract_all(lines, '{NEW_ROW}0*([0-9]+)'))"
-        lines = F.concat_ws(NEW_ROW, sheet_lines.without_empty_cells("lines"), F.expr(blank))
-        return (
-            _split_rows(self._with_ranges(chunks).withColumn("lines", lines))
-            .where("sheet_row BETWEEN first_row AND last_row")
-            .withColumn("row_num", F.expr("sheet_row - first_row + 1"))
-        )
+        return _used_rows(self._with_ranges(chunks))
+
+
+def read_self_contained(files: DataFrame) -> DataFrame:
+    """The raw grid, with ``sheet_no``, of workbooks such as this library writes.
+
+    Their sheets declare their range and need no large string table. So the task that unzips a sheet
+    also makes its rows, and no content is shuffled or stored. Any other workbook fails the job, and
+    so does a damaged one.
+    """
+    lacks_range = F.exists("chunks.dimension", lambda dimension: range_edges(dimension).isNull())
+    fault = (
+        F.when(F.isnotnull("problem"), F.concat_ws(": ", "problem", "message"))
+        .when(F.col("strings_apart"), "the string table is too large")
+        .when(lacks_range, "a sheet declares no range")
+    )
+    failure = F.raise_error(F.concat_ws(": ", "filepath", fault))
+    packs = _cut(files, PARSING_COST).where(F.when(fault.isNull(), True).otherwise(failure))
+    chunks = _parse(packs).selectExpr("* EXCEPT (edges)", "edges.*")
+    return _as_grid(_with_overflow(_used_rows(chunks)))
 
 
 def count_wide_cells(grid: DataFrame) -> DataFrame:
@@ -166,13 +174,13 @@ def count_wide_cells(grid: DataFrame) -> DataFrame:
     return grid.select(*ROW, *CELLS, count_filled(OVERFLOW).alias("wide_cells"))
 
 
-def _cut(files: DataFrame) -> DataFrame:
+def _cut(files: DataFrame, cost: int = 1) -> DataFrame:
     known = ("filepath", "file_bytes", "location", "problem", "message")
     size = "size_bytes" if "size_bytes" in files.columns else "octet_length(file_bytes)"
     limit = MAX_SHARES if "location" in files.columns else MAX_COPIES
     shares = files.selectExpr(
         *[name for name in known if name in files.columns],
-        f"int(least(nvl({size}, 0) div {SHARE_BYTES} + 1, {limit})) AS shares",
+        f"int(least({cost}L * nvl({size}, 0) div {SHARE_BYTES} + 1, {limit})) AS shares",
     ).withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
     cut = partial(unzip.cut_workbooks, chunk_bytes=CHUNK_BYTES, pack_bytes=PACK_BYTES)
     return map_rows(spread(shares, "filepath", "share"), cut, _PACKS)
@@ -191,11 +199,8 @@ def _without_known_ranges(packs: DataFrame) -> DataFrame:
 
 def _parse(packs: DataFrame) -> DataFrame:
     """One row per chunk of ``lines``, per chunk of distant ``strings`` and per ``problem``."""
-    chunks = (
-        spread(packs, "filepath", "share", "part_no")
-        .withColumn("strings", sheet_lines.parse_strings("strings_xml"))
-        .selectExpr("* EXCEPT (chunks, strings_xml)", "inline_outer(chunks)")
-    )
+    packs = packs.withColumn("strings", sheet_lines.parse_strings("strings_xml"))
+    chunks = packs.selectExpr("* EXCEPT (chunks, strings_xml)", "inline_outer(chunks)")
     applied = sheet_lines.apply_strings("lines", lambda index: F.get("strings", index))
     return (
         sheet_lines.with_lines(chunks)
@@ -216,6 +221,27 @@ def _problems(parts: DataFrame) -> DataFrame:
     return keep_first(found, ["item_path"], ["sheets_kept", "sheet"])
 
 
+def _used_rows(chunks: DataFrame) -> DataFrame:
+    """Every row of every used range. A blank row is a line with nothing but its number."""
+    first, last = "greatest(start, first_row)", "least(stop - 1, last_row)"
+    covered = f"cast(if({first} <= {last}, sequence({first}, {last}), NULL) AS array<string>)"
+    blank = f"array_except({covered}, regexp_extract_all(lines, '{NEW_ROW}0*([0-9]+)'))"
+    lines = F.concat_ws(NEW_ROW, sheet_lines.without_empty_cells("lines"), F.expr(blank))
+    return (
+        _split_rows(chunks.withColumn("lines", lines))
+        .where("sheet_row BETWEEN first_row AND last_row")
+        .withColumn("row_num", F.expr("sheet_row - first_row + 1"))
+    )
+
+
+def _as_grid(rows: DataFrame) -> DataFrame:
+    cells = [
+        _cell_text(number, "pieces", f"'{name.upper()}{END_OF_LETTERS}'") + f" AS {name}"
+        for number, name in enumerate(CELLS, 1)
+    ]
+    return rows.selectExpr(*ROW, "sheet_no", *cells, OVERFLOW)
+
+
 def _split_rows(chunks: DataFrame) -> DataFrame:
     """One row per ``sheet_row``, with its cells' ``pieces`` and, unescaped, their ``texts``."""
     rows = chunks.selectExpr(

@@ -6,13 +6,14 @@ from itertools import product
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from sheetmill.functions.addresses import letters_for
 from sheetmill.plans import ingest
 from sheetmill.sources import unzip
 from sheetmill.sources.files import only_workbooks
 from sheetmill.sources.tables import read_table
-from sheetmill.sources.workbooks import Workbooks, count_wide_cells
+from sheetmill.sources.workbooks import Workbooks, count_wide_cells, read_self_contained
 from tests.support.awkward_files import WORKBOOKS
 from tests.support.comparing import assert_same_rows
 from tests.support.tables import read_files, write_tables
@@ -81,6 +82,35 @@ def test_cells_right_of_j_keep_their_places(spark, awkward_dir):
     assert overflow == ["11", *[None] * 16, "28"]
 
 
+SHARED_CELL = '<row r="2"><c r="B2" t="s"><v>0</v></c><c r="L2"><v>12</v></c></row>'
+
+
+@pytest.mark.usefixtures("any_scale")
+def test_self_contained_workbooks_are_read_without_moving_their_content(spark, capsys):
+    sheets = {name: sheet_part(SHARED_CELL, edges) for name, edges in zip("xy", ["A1:L3", "B2"])}
+    files = {"a.xlsx": workbook(sheets, ["<t>word</t>"])}
+    grid = read_self_contained(spark.createDataFrame(files.items(), ["filepath", "file_bytes"]))
+    grid.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows(count_wide_cells(grid), grid_rows(files))
+
+
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize(
+    "fault, edges, n_strings, length",
+    [
+        ("unreadable_sheet", "B2", 1, -5),
+        ("a sheet declares no range", None, 1, None),
+        ("the string table is too large", "B2", 100, None),
+    ],
+)
+def test_a_workbook_that_is_not_self_contained_is_refused(spark, fault, edges, n_strings, length):
+    content = workbook({"x": sheet_part(SHARED_CELL, edges)[:length]}, ["<t>word</t>"] * n_strings)
+    files = spark.createDataFrame([("a.xlsx", content)], ["filepath", "file_bytes"])
+    with pytest.raises(SparkRuntimeException, match=f"a.xlsx: {fault}"):
+        read_self_contained(files).count()
+
+
 CELL_FORMS = [
     '<c r="{}"><v>1.50</v></c>',
     '<c r="{}" s="1" t="s"><v>1</v></c>',

@@ -7,6 +7,7 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from sheetmill.jobs import exports
 from sheetmill.jobs.payroll import archives_to_payroll
@@ -126,6 +127,15 @@ def test_rows_beyond_the_size_of_a_sheet_go_on_in_further_workbooks(spark, outpu
     )
 
 
+def test_reading_back_a_damaged_export_fails(spark, output):
+    manifest = export(spark, output, [spell(1)])
+    file = local(manifest.first().location)
+    # The damage is made up for the test.
+    file.write_bytes(file.read_bytes()[:-30])
+    with pytest.raises(SparkRuntimeException, match="north/PAYROLL-2023.xlsx: unreadable_workbook"):
+        exports.read_back(manifest).collect()
+
+
 def test_a_repeated_task_writes_the_same_file_again(spark, tmp_path):
     roster = frame(spark, "roster", [spell(n, days_employed=20) for n in range(4)])
     renamed = roster.withColumnsRenamed({"office": "folder", "wage": "hourly_rate"})
