@@ -36,16 +36,20 @@ class TemplateTree:
 
     Lines of one template have the same first ``depth`` tokens. Beyond plain values, a line may
     differ from its template in ``max_fields`` tokens and must agree with it in ``min_fixed``.
+    Two different lines can agree in fewer than ``sure_fixed`` tokens by chance, so such a likeness
+    makes a template only in ``several_documents``.
     """
 
     depth: int = 2
     max_fields: int = 3
     min_fixed: int = 4
+    sure_fixed: int = 8
+    several_documents: int = 5
 
 
 def drop_template_lines(
     docs: DataFrame,
-    min_documents: int = 5,
+    min_documents: int = 2,
     tree: TemplateTree = TemplateTree(),
     keep_first: bool = True,
 ) -> DataFrame:
@@ -64,15 +68,18 @@ def drop_template_lines(
         F.count("*").alias("n_lines"), F.min("doc_id").alias("doc_id")
     )
     shapes = checkpoint_and_release(_crowded(shapes, "leaf", min_documents, min_shapes=1))
-    repeated = shapes.where(F.col("n_lines") >= min_documents).selectExpr("shape", "shape")
+    repeated = shapes.where(F.col("n_lines") >= min_documents).select(
+        "shape", F.col("shape").alias("template"), F.lit(min_documents).alias("needed")
+    )
     templates = _generalise(docs, shapes, tree, min_documents).union(repeated)
 
     places = lines.select("doc_id", "content", "line_no", "shape")
     uses = checkpoint_and_release(join_salted(places, templates, ["shape"]))
     recurring = (
-        uses.groupBy("template")
+        uses.groupBy("template", "needed")
         .agg(F.count_distinct("doc_id").alias("n_documents"), F.min("doc_id").alias("first_id"))
-        .where(F.col("n_documents") >= min_documents)
+        .where(F.col("n_documents") >= F.greatest("needed", F.lit(min_documents)))
+        .select("template", "first_id")
     )
     dropped = join_salted(uses, recurring, ["template"])
     if keep_first:
@@ -131,7 +138,10 @@ def _crowded(shapes: DataFrame, node: str, min_lines: int, min_shapes: int) -> D
 def _generalise(
     docs: DataFrame, shapes: DataFrame, tree: TemplateTree, min_lines: int
 ) -> DataFrame:
-    """Each ``shape`` with the ``template`` of every crowded cluster that it fits."""
+    """Each ``shape`` with the ``template`` of every crowded cluster that it fits.
+
+    A template is listed once for each degree of likeness, with the documents ``needed`` for that.
+    """
     clusters = [F.xxhash64("leaf", F.lit(name), name) for name in _stretch_names(tree)]
     members = shapes.select(
         "shape", "n_lines", "doc_id", F.explode(F.array(*clusters)).alias("cluster")
@@ -159,10 +169,16 @@ def _generalise(
         .agg(F.sort_array(F.collect_list(F.struct("position", "token"))).alias("fixed"))
     )
     agreeing = F.size(F.filter("fixed", lambda it: F.get("tokens", it.position) == it.token))
+    degrees = F.array(
+        F.when(F.col("agreeing") >= tree.sure_fixed, min_lines),
+        F.when(F.col("agreeing") >= tree.min_fixed, tree.several_documents),
+    )
     return (
-        join_salted(spelt, templates, ["cluster"])
-        .where(agreeing >= F.greatest(F.size("tokens") - tree.max_fields, F.lit(tree.min_fixed)))
-        .select("shape", F.xxhash64(F.size("tokens"), "fixed").alias("template"))
+        computed_once(join_salted(spelt, templates, ["cluster"]), "agreeing", agreeing)
+        .where(F.col("agreeing") >= F.size("tokens") - tree.max_fields)
+        .withColumn("needed", F.explode(F.array_compact(degrees)))
+        .select("shape", F.xxhash64(F.size("tokens"), "fixed", "needed"), "needed")
+        .toDF("shape", "template", "needed")
         .distinct()
     )
 

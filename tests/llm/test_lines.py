@@ -18,20 +18,22 @@ def shape_of(line: str) -> tuple[str, ...]:
 
 
 def templates_of(shapes: list[tuple]) -> dict[tuple, set]:
-    """The templates that each shape belongs to, from a tree of plain dictionaries."""
-    clusters, templates = defaultdict(list), {shape: {shape} for shape in shapes}
+    """The templates that each shape belongs to, each led by the documents that it needs."""
+    clusters, templates = defaultdict(list), {shape: {(2, shape)} for shape in shapes}
     for shape in shapes:
         rest = shape[2:]
         for number in range(4):
             stretch = rest[len(rest) * number // 4 : len(rest) * (number + 1) // 4]
             clusters[len(shape), shape[:2], number, stretch].append(shape)
     for members in clusters.values():
-        if len(members) >= 5 and len(set(members)) > 1:
+        if len(set(members)) > 1:
             votes = Counter(place for shape in members for place in enumerate(shape))
             fixed = frozenset(place for place, n in votes.items() if 2 * n > len(members))
             for shape in members:
-                if len(fixed.intersection(enumerate(shape))) >= max(len(shape) - 3, 4):
-                    templates[shape].add((len(shape), fixed))
+                agreeing = len(fixed.intersection(enumerate(shape)))
+                for least, needed in [(8, 2), (4, 5)]:
+                    if agreeing >= max(len(shape) - 3, least):
+                        templates[shape].add((needed, len(shape), fixed))
     return templates
 
 
@@ -43,8 +45,8 @@ def without_recurring_lines(texts: list[str]) -> list[str]:
             holders[template].add(doc_id)
 
     def stays(line: str, doc_id: int) -> bool:
-        sharing = (holders[template] for template in templates.get(shape_of(line), ()))
-        return all(len(ids) < 5 or min(ids) == doc_id for ids in sharing)
+        own = templates.get(shape_of(line), ())
+        return all(len(holders[one]) < one[0] or min(holders[one]) == doc_id for one in own)
 
     return [
         "\n".join(line for line in text.split("\n") if stays(line, doc_id))
@@ -78,17 +80,18 @@ def test_recurring_templates_go_and_everything_else_stays(corpus):
             f"2024-01-{n + 10} page {n} updated by {name}@mail.example",
             f"Posted by {name} in {topic} on our site",
             f"Posted by a guest and checked by {name}",
+            *["Only four documents say this."] * (n < 4),
         ]
         own = [
             prose(n, 24_000 if n == 3 else 24),
             "",
             f"{n} {n * n} {n + 7}",
             f"It is {name} {topic} {name}s",
-            "Only four documents say this." if n < 4 else " ",
+            " ",
             *["One document says this many times."] * (9 if n == 5 else 0),
         ]
         texts.append("\n".join([*boilerplate[:2], *own[:3], *boilerplate[2:], *own[3:]]))
-        expected.append((n, "\n".join(own), 4) if n else (0, texts[0], 0))
+        expected.append((n, "\n".join(own), len(boilerplate)) if n else (0, texts[0], 0))
     expected += [(n, text, 0) for n, text in enumerate(ODD_TEXTS, len(texts))]
     corpus.documents(texts + ODD_TEXTS)
     rows = sorted(corpus.run(line_dedup))
@@ -104,3 +107,12 @@ def test_repeated_and_missing_ids_do_not_count_as_further_documents(corpus, tiny
     cleaned = result.collect()
     assert sorted(row.text for row in cleaned) == [""] * 6 + ["rare"] * 5
     assert keeps_extra_columns(cleaned) and not runs_python(result)
+
+
+def test_a_line_that_two_documents_share_stays_only_in_the_first(corpus):
+    passage, form = prose("passage", 50, 50), prose("form", 20, 20)
+    first = [prose(0, 24), passage, "Read on.", f"{form} ada", "It is a good day to swim"]
+    second = [prose(1, 24), passage, "Read on.", f"{form} bo", "It is a bad day to fly"]
+    corpus.documents(["\n".join(first), "\n".join(second)])
+    rows = sorted(corpus.run(line_dedup))
+    assert [row.text for row in rows] == ["\n".join(first), f"{second[0]}\n{second[-1]}"]
