@@ -1,31 +1,31 @@
 """The main text of web pages: what is left once their host's template is taken away.
 
 The token streams of a host's pages, tags and words, are concatenated and a suffix array finds the
-long substrings that many distinct pages share. Blocks that these cover are boilerplate. Menus and
+long substrings that distinct pages share. Blocks that these cover are boilerplate. Menus and
 adverts that change from page to page never repeat, so of the unique blocks those go too that the
 markup itself puts outside the article.
 
-A large host is cut into *lanes* of bounded size, with a suffix array each. The lanes vote for the
-substrings that may be frequent in the host. These *nominees* are then counted in all of its lanes,
-which makes the result independent of the lanes. Their number does not grow with the host.
+A large host is cut into *lanes* of bounded size, with a suffix array each. The lanes deal the
+counts of all their substrings out to as many *buckets*, where they are added up. The total of a
+repeat returns only to the lanes that hold it, so the result is independent of the lanes.
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from sheetmill.llm.batches import Words, window_fingerprints
-from sheetmill.llm.frames import join_salted
+from sheetmill.llm.batches import Words, offsets_of, window_fingerprints
 from sheetmill.llm.html_blocks import ARTICLE, MAIN, PLAIN, STRAY_ARTICLE, Page, parse_page
-from sheetmill.llm.suffix_array import shared_substrings
-from sheetmill.operators.partitioning import broadcast_if_small
+from sheetmill.llm.suffix_array import count_substrings
+from sheetmill.operators.partitioning import broadcast_if_small, join_nulls_equal
 from sheetmill.storage.scratch import checkpoint
 from sheetmill.storage.task_files import ship_with_tasks
 
@@ -34,60 +34,106 @@ LANE_PAGES, LANE_BYTES = 256, 8 << 20
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _LANE = ("host", "lane")
-_COUNTS = "host long, substring long, n long"
+_LISTS = ("substrings", "counts")
+_PROSE_TAGS = tuple(f"<{tag}>" for tag in "p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+_DIGESTS = "host long, lane int, digest long"
+_COUNTS = "host long, lane int, bucket int, substrings array<long>, counts array<int>"
+_TOTALS = "host long, lane int, substrings array<long>, counts array<long>"
 _TEXTS = "page_id long, url string, text string, n_repeated_words long, n_marked_words long"
 
 
 def extract_main_text(
-    pages: DataFrame, min_tokens: int = 6, min_share: float = 0.05, sure_share: float = 0.8
+    pages: DataFrame,
+    min_tokens: int = 6,
+    min_share: float = 0.05,
+    sure_share: float = 0.8,
+    min_pages: int = 3,
 ) -> DataFrame:
     """The ``text`` of each row (``page_id``, ``url``, ``html``), an empty line between blocks.
 
     A block is boilerplate if most of its words lie in substrings of ``min_tokens`` that
-    ``min_share`` of the host's pages hold, and two at least. Inside a marked article it takes
-    ``sure_share``, and four pages at least. A page that is mostly repeated is a copy of another and
-    keeps its article. ``n_repeated_words`` went as boilerplate, and ``n_marked_words`` more because
-    of their markup.
+    ``min_pages`` of its host hold, however large the host. Two are enough if they are ``min_share``
+    of it. Pages with equal content count as one. A page that is mostly repeated is a near copy of
+    others and keeps its article. ``n_repeated_words`` went as boilerplate, and ``n_marked_words``
+    more because of their markup.
+
+    Paragraphs and headings take more in two cases. Those of a marked article are its own text, also
+    where others quote it, unless ``sure_share`` of the pages hold them, and four at least. Those
+    shorter than a substring match by chance, through the tags around them, and take ``min_share``.
 
     Null HTML gives an empty text. A page without a host is compared with no other. Each of repeated
-    rows is a page. Other input columns are not returned.
+    rows gives a text. Other input columns are not returned.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
-    hosts = checkpoint(_plan_lanes(pages, min_pages=2 / min_share))
-    sizes = broadcast_if_small(hosts.select("host", "n_pages"))
+    hosts = checkpoint(_plan_lanes(pages, min_pages))
     lanes = _in_lanes(pages, hosts).groupBy(*_LANE)
+    plans = _plan_counts(lanes, hosts)
 
-    def with_each_lane(substrings: DataFrame, work: Callable, schema: str) -> DataFrame:
-        lists = [F.collect_list(name).alias(name) for name in substrings.drop("host").columns]
-        every_lane = hosts.selectExpr("host", "explode(sequence(0, n_lanes - 1)) AS lane")
-        sent = join_salted(every_lane, substrings.groupBy("host").agg(*lists), ["host"])
+    def with_each_lane(sent: DataFrame, work: Callable, schema: str) -> DataFrame:
         return lanes.cogroup(sent.groupBy(*_LANE)).applyInArrow(
             lambda rows, lists: work(_Lane(rows, min_tokens), lists), schema
         )
 
-    counts = with_each_lane(_nominees(lanes, sizes, min_tokens, min_share), _Lane.count, _COUNTS)
-    template = _frequent(counts, sizes, min_share).selectExpr(
-        "host",
-        "substring AS likely",
-        f"if(n >= greatest(4, {sure_share} * n_pages), substring, NULL) AS sure",
+    def extract(lane: _Lane, sent: pa.Table) -> pa.Table:
+        n_pages = pc.max(sent["n_pages"]).as_py()
+        common, sure = max(2, min_share * n_pages), max(4, sure_share * n_pages)
+        return lane.extract(sent, _Bars(min(min_pages, common), common, sure))
+
+    repeats = _repeats(with_each_lane(plans, _Lane.count, _COUNTS))
+    sent = repeats.unionByName(plans, allowMissingColumns=True)
+    return with_each_lane(sent, extract, _TEXTS)
+
+
+class _Bars(NamedTuple):
+    """The pages that make boilerplate of a block, a short paragraph and an article's paragraph."""
+
+    likely: float
+    common: float
+    sure: float
+
+
+def _plan_counts(lanes: GroupedData, hosts: DataFrame) -> DataFrame:
+    """Each lane with its host's distinct ``n_pages``, and the ``copies`` that another counts."""
+    digests = lanes.applyInArrow(_distinct_digests, _DIGESTS).repartition(*_LANE)
+    firsts = digests.groupBy("host", "digest").agg(F.min("lane").alias("first"))
+    sizes = firsts.groupBy("host").agg(F.count("first").alias("n_pages"))
+    elsewhere = F.when(F.col("lane") != F.col("first"), F.col("digest"))
+    copies = (
+        join_nulls_equal(digests, firsts, ["host", "digest"])
+        .groupBy(*_LANE)
+        .agg(F.collect_list(elsewhere).alias("copies"))
     )
-    return with_each_lane(template, _Lane.extract, _TEXTS)
+    return join_nulls_equal(copies, sizes.join(hosts.drop("n_pages"), "host"), ["host"])
 
 
-def _nominees(lanes: GroupedData, hosts: DataFrame, min_tokens: int, share: float) -> DataFrame:
-    """All substrings on ``share`` of a host's pages, among at most ``4 / share`` pages' worth.
+def _repeats(counts: DataFrame) -> DataFrame:
+    """The host's totals of the substrings on two or more pages, for each lane that holds them."""
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        substrings, own = (pc.list_flatten(bucket[name]).to_numpy() for name in _LISTS)
+        lengths = pc.list_value_length(bucket["counts"]).to_numpy()
+        lanes = np.repeat(bucket["lane"].to_numpy(), lengths)
+        _, numbers = np.unique(substrings, return_inverse=True)
+        totals = np.bincount(numbers, own).astype(np.int64)[numbers]
+        shared = totals > 1
+        lists = _packed("lane", lanes[shared], substrings[shared], totals[shared])
+        return _beside(bucket.select(["host"]), lists)
+
+    return counts.groupBy("host", "bucket").applyInArrow(add_up, _TOTALS)
 
-    A lane withholds its count only below a quarter of the share, or if it is one. The first hides
-    at most a quarter of the pages that a substring needs. The second hides at most half of them,
-    since a host has ``2 / share`` pages for every lane. So a quarter is always reported.
-    """
-    votes = lanes.applyInArrow(lambda rows: _Lane(rows, min_tokens).vote(share / 4), _COUNTS)
-    return _frequent(votes, hosts, share / 4).select("host", "substring")
 
+def _packed(name: str, keys: np.ndarray, substrings: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """A row for each key with the lists of its substrings and counts, which shuffle cheaply."""
+    order = np.argsort(keys)
+    distinct, sizes = np.unique(keys, return_counts=True)
+    offsets = pa.array(offsets_of(sizes), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, values[order]) for values in (substrings, counts)]
+    return pa.table([pa.array(distinct, pa.int32()), *lists], [name, *_LISTS])
 
-def _frequent(counts: DataFrame, hosts: DataFrame, share: float) -> DataFrame:
-    totals = counts.groupBy("host", "substring").agg(F.sum("n").alias("n"))
-    return totals.join(hosts, "host").where(f"n >= greatest(2, {share} * n_pages)")
+
+def _beside(group_keys: pa.Table, rows: pa.Table) -> pa.Table:
+    keys = group_keys.take(np.zeros(len(rows), int))
+    return pa.table([*keys.columns, *rows.columns], [*keys.column_names, *rows.column_names])
 
 
 def _host() -> Column:
@@ -124,15 +170,32 @@ def _in_lanes(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
+def _unpacked(rows: pa.Table) -> list[Page]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    lines = (decompress(packed).decode().split("\n") for packed in rows["page"].to_pylist())
+    return [Page(roles, parts) for roles, *parts in lines]
+
+
+def _content(page: Page) -> tuple[str, np.ndarray]:
+    """The role of the blocks that may be the page's main text, and which blocks have it."""
+    role = next((role for role in (ARTICLE, MAIN, PLAIN) if role in page.roles), STRAY_ARTICLE)
+    return role, np.array([own == role for own in page.roles], bool)
+
+
+def _digests(pages: list[Page]) -> np.ndarray:
+    texts = ("\n".join(compress(page.parts[1::2], _content(page)[1])).encode() for page in pages)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64).view(np.int64)
+
+
+def _distinct_digests(rows: pa.Table) -> pa.Table:
+    return _beside(rows.select(_LANE), pa.table({"digest": np.unique(_digests(_unpacked(rows)))}))
+
+
 class _Lane:
     """The concatenated token streams of some pages of one host."""
 
     def __init__(self, rows: pa.Table, min_tokens: int):
-        self.rows, self.min_tokens, self.pages = rows, min_tokens, []
-        decompress = zstandard.ZstdDecompressor().decompress
-        for packed in rows["page"].to_pylist():
-            roles, *parts = decompress(packed).decode().split("\n")
-            self.pages.append(Page(roles, parts))
+        self.rows, self.min_tokens, self.pages = rows, min_tokens, _unpacked(rows)
         parts = [part for page in self.pages for part in page.parts]
         self.tokens = Words.of(pa.array(parts, pa.large_string()))
         part_counts = [len(page.parts) for page in self.pages]
@@ -140,57 +203,73 @@ class _Lane:
         self.starts, prints = window_fingerprints(self.tokens.hashes(), self.page_of, min_tokens)
         self.substrings = prints.view(np.int64)
 
-    def vote(self, share: float) -> pa.Table:
-        """The counts of the substrings that ``share`` of these pages hold, and two at least."""
-        min_pages = max(2, math.ceil(share * len(self.pages)))
-        starts = shared_substrings(self.tokens.codes, self.page_of, self.min_tokens, min_pages)
-        return self._count_pages(pa.array(self.substrings[np.searchsorted(self.starts, starts)]))
-
-    def count(self, nominees: pa.Table) -> pa.Table:
-        return self._count_pages(pc.list_flatten(nominees["substring"]))
-
-    def extract(self, template: pa.Table) -> pa.Table:
-        likely, sure = (self._covered_parts(template[level]) for level in ("likely", "sure"))
-        sizes, results, first = self.tokens.counts, [], 0
+    def count(self, plan: pa.Table) -> pa.Table:
+        """On how many of these pages each substring occurs, copies aside, by bucket."""
+        digests, firsts = np.unique(_digests(self.pages), return_index=True)
+        copied = np.isin(digests, pc.list_flatten(plan["copies"]).to_numpy())
+        counted = np.flatnonzero(np.isin(self.page_of, firsts[~copied]))
+        starts, counts = count_substrings(
+            self.tokens.codes[counted], self.page_of[counted], self.min_tokens
+        )
+        by_start = np.zeros(len(self.page_of), np.int64)
+        by_start[self.starts] = self.substrings
+        substrings = by_start[counted[starts]]
+        buckets = (substrings >> 16) % plan["n_lanes"][0].as_py()
+        lists = _packed("bucket", buckets, substrings, counts.astype(np.int32))
+        return _beside(self.rows.select(_LANE), lists)
+
+    def extract(self, repeats: pa.Table, bars: _Bars) -> pa.Table:
+        spread, sizes, results, first = self._spread(repeats), self.tokens.counts, [], 0
         for page in self.pages:
             blocks = slice(first + 1, first + len(page.parts), 2)
-            results.append(_main_text(page, sizes[blocks], likely[blocks], sure[blocks]))
+            results.append(_main_text(page, sizes[blocks], spread[blocks], bars, self.min_tokens))
             first += len(page.parts)
         kinds = {"text": pa.string(), "n_repeated_words": pa.int64(), "n_marked_words": pa.int64()}
         columns = dict(zip(kinds, pa.array(results, pa.struct(kinds)).flatten()))
         return pa.table({"page_id": self.rows["page_id"], "url": self.rows["url"], **columns})
 
-    def _count_pages(self, wanted: pa.Array) -> pa.Table:
-        """On how many of these pages each of some substrings occurs."""
-        found = self._find(wanted)
-        substrings, numbers = np.unique(self.substrings[found], return_inverse=True)
-        holders = np.unique(numbers * len(self.pages) + self.page_of[self.starts[found]])
-        host = self.rows["host"].take(np.zeros(len(substrings), int))
-        counts = np.bincount(holders // len(self.pages))
-        return pa.table({"host": host, "substring": substrings, "n": counts})
-
-    def _find(self, wanted: pa.Array) -> np.ndarray:
-        return pc.is_in(pa.array(self.substrings), wanted).to_numpy(zero_copy_only=False)
-
-    def _covered_parts(self, lists: pa.ChunkedArray) -> np.ndarray:
-        covered, found = np.zeros(len(self.page_of), bool), self._find(pc.list_flatten(lists))
-        covered[self.starts[found, None] + np.arange(self.min_tokens)] = True
-        sizes = self.tokens.counts
-        return 2 * np.bincount(self.tokens.text_of[covered], minlength=len(sizes)) > sizes
+    def _spread(self, repeats: pa.Table) -> np.ndarray:
+        """For each part, the number of pages that most of its tokens reach in some substring."""
+        substrings, totals = (pc.list_flatten(repeats[name]) for name in _LISTS)
+        places = pc.index_in(pa.array(self.substrings), substrings).fill_null(-1).to_numpy()
+        starts, totals = self.starts[places >= 0], totals.to_numpy()[places[places >= 0]]
+        reach = np.ones(len(self.page_of), np.int64)
+        for shift in range(self.min_tokens):
+            reach[starts + shift] = np.maximum(reach[starts + shift], totals)
+        sizes, base = self.tokens.counts, self.tokens.text_of * (reach.max(initial=0) + 1)
+        rising, spread = np.sort(base + reach) - base, np.ones(len(sizes), np.int64)
+        spread[sizes > 0] = rising[(offsets_of(sizes)[:-1] + (sizes - 1) // 2)[sizes > 0]]
+        return spread
 
 
 def _main_text(
-    page: Page, sizes: np.ndarray, likely: np.ndarray, sure: np.ndarray
+    page: Page, sizes: np.ndarray, spread: np.ndarray, bars: _Bars, min_tokens: int
 ) -> tuple[str, int, int]:
-    role = next((role for role in (ARTICLE, MAIN, PLAIN) if role in page.roles), STRAY_ARTICLE)
-    content = np.array([own == role for own in page.roles], bool)
-    # Each test, with the share of the content that it must leave lest it take a copied article.
-    tests = [(likely, 0.25), (sure, 0.0)] if role == PLAIN else [(sure, 0.25)]
-    total = sizes[content].sum()
-    repeated = next(
-        (covered for covered, least in tests if sizes[content & ~covered].sum() > least * total),
-        np.zeros_like(content),
+    role, content = _content(page)
+    is_prose = np.array([tags.endswith(_PROSE_TAGS) for tags in page.parts[:-1:2]], bool)
+    needed = np.where(is_prose & (sizes < min_tokens), bars.common, bars.likely)
+    if role in (ARTICLE, STRAY_ARTICLE):
+        needed = np.where(is_prose & content, bars.sure, needed)
+    likely, total = spread >= needed, sizes[content].sum()
+
+    def tests() -> Iterator[tuple[np.ndarray, float]]:
+        """Each test, with the share of the content that it must leave lest it take a copy."""
+        yield likely, 0.25
+        if total:
+            # Near copies are as many as hold the page's middle word, and count as one page.
+            n_copies = np.median(np.repeat(spread[content], sizes[content]))
+            yield likely & (spread >= bars.likely * n_copies), 0.25
+        yield likely & (spread >= bars.common), 0.25
+        yield spread >= bars.sure, 0.0 if role == PLAIN else 0.25
+
+    passing = (
+        covered
+        for covered, least in tests()
+        if least * total < sizes[content & ~covered].sum() < total
     )
+    repeated = content & likely
+    if repeated.any():
+        repeated = next(passing, np.zeros_like(content))
     repeated = np.where(content, repeated, likely)
     text = "\n\n".join(compress(page.parts[1::2], content & ~repeated))
     return text, int(sizes[repeated].sum()), int(sizes[~content & ~repeated].sum())

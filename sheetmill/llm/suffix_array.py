@@ -1,4 +1,4 @@
-"""Finding the substrings that many token streams share, with a suffix array."""
+"""Counting the token streams that share each substring, with a suffix array."""
 
 import numpy as np
 
@@ -23,23 +23,23 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         keys, sorted_to = ranks[:-step] * (len(tokens) + 1) + ranks[step:], sorted_to + step
 
 
-def shared_substrings(
-    tokens: np.ndarray, streams: np.ndarray, length: int, min_streams: int
-) -> np.ndarray:
-    """One start of each substring of ``length`` tokens that ``min_streams`` or more streams hold.
+def count_substrings(
+    tokens: np.ndarray, streams: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each substring of ``length`` tokens, and the number of streams that hold it.
 
     ``streams`` says, in rising order, which stream each token is from; no substring spans two. Any
     longer shared substring is a chain of these, so they cover exactly the same tokens.
     """
     suffixes, intervals = sort_suffixes(tokens, length)
     last_stream = np.append(streams, np.full(length, -1))[suffixes + length - 1]
-    is_frequent = np.bincount(intervals)[intervals] >= min_streams
-    eligible = is_frequent & (streams[suffixes] == last_stream)
+    eligible = streams[suffixes] == last_stream
     suffixes, intervals = suffixes[eligible], intervals[eligible]
     stream_count = streams.max(initial=0) + 1
     holders = np.sort(intervals * stream_count + streams[suffixes])
     spread = np.bincount(holders[starts_run(holders)] // stream_count)
-    return suffixes[starts_run(intervals) & (spread[intervals] >= min_streams)]
+    firsts = starts_run(intervals)
+    return suffixes[firsts], spread[intervals[firsts]]
 
 
 ship_with_tasks(__name__)

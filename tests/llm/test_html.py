@@ -14,7 +14,7 @@ from sheetmill.llm import html_text
 from sheetmill.llm.html_blocks import parse_page
 from sheetmill.llm.html_text import extract_main_text
 from sheetmill.llm.queries import html_extraction
-from sheetmill.llm.suffix_array import shared_substrings
+from sheetmill.llm.suffix_array import count_substrings
 from tests.llm.corpus import prose
 
 
@@ -35,7 +35,8 @@ def test_the_suffix_array_finds_each_shared_substring_once(streams, length, leas
     expected = [one for one in set().union(*held) if sum(one in own for own in held) >= least]
     tokens = np.array([token for stream in streams for token in stream], int)
     owners = np.array([at for at, stream in enumerate(streams) for _ in stream], int)
-    starts = shared_substrings(tokens, owners, length, least)
+    starts, counts = count_substrings(tokens, owners, length)
+    starts = starts[counts >= least]
     assert sorted(tuple(tokens[at : at + length]) for at in starts) == sorted(expected)
 
 
@@ -73,9 +74,9 @@ def test_a_template_without_any_telling_markup_is_found_by_repetition(corpus, re
     ]
     pages += [("https://other.example/", paragraphs(bottom)), (None, paragraphs(bottom))]
     rows = sorted(extract_main_text(table_of(corpus, pages), min_share=0.2).collect())
-    expected = [article.replace("\n", "\n\n") for article in articles] + [bottom, bottom]
+    expected = [prose(n, 36).replace("\n", "\n\n") for n in range(80)] + [bottom, bottom]
     assert [row.text for row in rows] == expected
-    assert [row.n_repeated_words for row in rows] == [23] * 16 + [13] * 64 + [0, 0]
+    assert [row.n_repeated_words for row in rows] == [33] * 15 + [23] + [13] * 64 + [0, 0]
 
 
 def unrepeated_blocks(sources: list[str], min_pages: int) -> list[str]:
@@ -96,29 +97,43 @@ def unrepeated_blocks(sources: list[str], min_pages: int) -> list[str]:
 
 def test_lanes_lose_no_substring_near_the_threshold(corpus, tiny_limits):
     draw, lines = random.Random(8), [[prose(n, 60)] for n in range(400)]
-    for n_holders in [2, 5, 19, 21, 60, *[20] * 25]:
+    for n_holders in [2, 5, 19, 21, 60, *[20] * 25, *[3] * 25]:
         notice = prose(draw.random(), 9)
         for own in draw.sample(lines, n_holders):
             own.append(notice)
     sources = [paragraphs("\n".join(own)) for own in lines]
     table_of(corpus, [("https://site.example/", source) for source in sources])
     rows = sorted(corpus.run(html_extraction))
-    assert [row.text for row in rows] == unrepeated_blocks(sources, min_pages=20)
-    assert sum(row.n_repeated_words for row in rows) == 9 * (21 + 60 + 20 * 25)
+    assert [row.text for row in rows] == unrepeated_blocks(sources, min_pages=3)
+    assert sum(row.n_repeated_words for row in rows) == 9 * (5 + 19 + 21 + 60 + 20 * 25 + 3 * 25)
 
 
 def test_copied_articles_do_not_add_to_what_every_lane_is_sent(corpus, tiny_limits, monkeypatch):
-    nominate, nominated = html_text._nominees, []
+    nominate, nominated = html_text._repeats, []
 
     def recorded(*arguments):
         nominated.append(nominate(*arguments))
         return nominated[-1]
 
-    monkeypatch.setattr(html_text, "_nominees", recorded)
+    monkeypatch.setattr(html_text, "_repeats", recorded)
     sources = [paragraphs(f"{prose(n, 48)}\n{prose('footer', 12)}") for n in range(400)]
     pages = table_of(corpus, [("https://site.example/", source) for source in sources])
     extract_main_text(pages.union(pages))
-    assert 0 < nominated[0].count() < 60
+    assert 0 < nominated[0].select(F.explode("substrings")).distinct().count() < 60
+
+
+def test_a_rare_advert_goes_from_a_large_host_and_copies_and_quotes_stay(corpus, tiny_limits):
+    articles = [prose(n, 48) for n in range(300)]
+    articles += [articles[20]] * 9 + [f"{prose('quoting', 48)}\n{prose(20, 12)}"]
+    articles += [f"{articles[21]}\nEdit {n}." for n in range(4)]
+    advert, tags = f"<div>{prose('advert', 9)}</div>", ["section", "main", "article"]
+    sources = [
+        f"<{tags[n % 3]}>{advert * (n < 3)}{paragraphs(article)}</{tags[n % 3]}>"
+        for n, article in enumerate(articles)
+    ]
+    table_of(corpus, [("https://site.example/", source) for source in sources])
+    rows = sorted(corpus.run(html_extraction))
+    assert [row.text for row in rows] == [article.replace("\n", "\n\n") for article in articles]
 
 
 def test_marked_articles_copies_and_odd_pages(corpus):
