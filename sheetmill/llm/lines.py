@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.llm.expressions import WORD, let, words_of
 from sheetmill.llm.frames import attach, checkpoint_and_release, join_salted
-from sheetmill.operators.partitioning import computed_once
+from sheetmill.operators.partitioning import computed_once, join_nulls_equal
 from sheetmill.storage.scratch import checkpoint
 
 WILDCARD = "<*>"
@@ -35,16 +35,27 @@ class TemplateTree:
     """How lines are generalised.
 
     Lines of one template have the same first ``depth`` tokens. Beyond plain values, a line may
-    differ from its template in ``max_fields`` tokens and must agree with it in ``min_fixed``.
-    Two different lines can agree in fewer than ``sure_fixed`` tokens by chance, so such a likeness
-    makes a template only in ``several_documents``.
+    differ from its template in ``base_fields`` tokens, or in one of every ``tokens_per_field`` if
+    that is more.
+
+    The fewer tokens agree, the likelier that is chance. A likeness of under ``sure_fixed`` tokens
+    makes a template only in ``several_documents``. One of under ``min_fixed`` takes
+    ``many_documents``, half of the line, and leading tokens that are a set phrase: the first raises
+    the odds of the others ``phrase_odds`` times.
     """
 
     depth: int = 2
-    max_fields: int = 3
+    base_fields: int = 3
+    tokens_per_field: int = 10
     min_fixed: int = 4
     sure_fixed: int = 8
     several_documents: int = 5
+    many_documents: int = 20
+    phrase_odds: float = 10.0
+
+    def fields(self, n_tokens: Column) -> Column:
+        """In how many tokens a line may differ from its template."""
+        return F.greatest(F.lit(self.base_fields), (n_tokens / self.tokens_per_field).cast("int"))
 
 
 def drop_template_lines(
@@ -64,14 +75,15 @@ def drop_template_lines(
     without an id do not count, but lose their recurring lines like any other.
     """
     lines = checkpoint(_parse_lines(docs, tree).drop("tokens"))
-    shapes = lines.groupBy("shape", "leaf", *_stretch_names(tree)).agg(
+    shapes = lines.groupBy("shape", "leaf", "stretches").agg(
         F.count("*").alias("n_lines"), F.min("doc_id").alias("doc_id")
     )
     shapes = checkpoint_and_release(_crowded(shapes, "leaf", min_documents, min_shapes=1))
     repeated = shapes.where(F.col("n_lines") >= min_documents).select(
         "shape", F.col("shape").alias("template"), F.lit(min_documents).alias("needed")
     )
-    templates = _generalise(docs, shapes, tree, min_documents).union(repeated)
+    phrases = checkpoint_and_release(_set_phrases(lines, tree))
+    templates = _generalise(docs, shapes, phrases, tree, min_documents).union(repeated)
 
     places = lines.select("doc_id", "content", "line_no", "shape")
     uses = checkpoint_and_release(join_salted(places, templates, ["shape"]))
@@ -87,8 +99,25 @@ def drop_template_lines(
     return _without_lines(docs, dropped)
 
 
-def _stretch_names(tree: TemplateTree) -> list[str]:
-    return [f"stretch_{number}" for number in range(tree.max_fields + 1)]
+def _opening(tree: TemplateTree) -> dict[str, Column]:
+    """Hashes of the first of the ``tokens``, and of the other leading ones."""
+    return {
+        "opener": F.hash(F.slice("tokens", 1, 1)),
+        "follower": F.hash(F.slice("tokens", 2, max(tree.depth - 1, 1))),
+    }
+
+
+def _set_phrases(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The openings that many lines share, and not just because their words are common."""
+    pairs = checkpoint(lines.groupBy(*_opening(tree)).agg(F.count("*").cast("double").alias("n")))
+    frequent = pairs.where(F.col("n") >= tree.many_documents)
+    for name in _opening(tree):
+        totals = pairs.groupBy(name).agg(F.sum("n").alias(f"n_{name}"))
+        frequent = join_nulls_equal(frequent, totals, [name])
+    both, opener, follower = F.col("n"), F.col("n_opener"), F.col("n_follower")
+    neither = (pairs.agg(F.sum("n")).first()[0] or 0) - opener - follower + both
+    is_phrase = both * neither >= tree.phrase_odds * (opener - both) * (follower - both)
+    return frequent.where(is_phrase).select(*_opening(tree))
 
 
 def _tokens(line: Column) -> Column:
@@ -105,13 +134,11 @@ def _parse_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         .select("doc_id", "content", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
     )
-    names = _stretch_names(tree)
+    n_stretches = tree.fields(F.size("tokens")) + 1
+    n_others = F.greatest(F.size("tokens") - tree.depth, F.lit(0)).cast("long")
 
-    def stretch(number: int) -> Column:
-        start, end = (
-            F.expr(f"int(greatest(size(tokens) - {tree.depth}, 0) * {bound} div {len(names)})")
-            for bound in (number, number + 1)
-        )
+    def stretch(number: Column) -> Column:
+        start, end = ((n_others * edge / n_stretches).cast("int") for edge in (number, number + 1))
         return F.hash(F.slice("tokens", tree.depth + start + 1, end - start))
 
     return computed_once(lines, "tokens", _tokens(F.col("line"))).select(
@@ -121,7 +148,8 @@ def _parse_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         "tokens",
         F.xxhash64("tokens").alias("shape"),
         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.depth)).alias("leaf"),
-        *(stretch(number).alias(name) for number, name in enumerate(names)),
+        F.transform(F.sequence(F.lit(0), n_stretches - 1), stretch).alias("stretches"),
+        *(value.alias(name) for name, value in _opening(tree).items()),
     )
 
 
@@ -135,22 +163,32 @@ def _crowded(shapes: DataFrame, node: str, min_lines: int, min_shapes: int) -> D
     return join_salted(shapes, nodes.select(node), [node])
 
 
+def _distinct_clusters(members: DataFrame) -> DataFrame:
+    """One of the clusters that have the same shapes, as long lines that hardly differ have many."""
+    kept = (
+        members.groupBy("cluster")
+        .agg(F.bit_xor("shape").alias("shapes"), F.min("shape").alias("first"))
+        .groupBy("shapes", "first")
+        .agg(F.min("cluster").alias("cluster"))
+    )
+    return join_salted(members, kept.select("cluster"), ["cluster"])
+
+
 def _generalise(
-    docs: DataFrame, shapes: DataFrame, tree: TemplateTree, min_lines: int
+    docs: DataFrame, shapes: DataFrame, phrases: DataFrame, tree: TemplateTree, min_lines: int
 ) -> DataFrame:
     """Each ``shape`` with the ``template`` of every crowded cluster that it fits.
 
     A template is listed once for each degree of likeness, with the documents ``needed`` for that.
     """
-    clusters = [F.xxhash64("leaf", F.lit(name), name) for name in _stretch_names(tree)]
-    members = shapes.select(
-        "shape", "n_lines", "doc_id", F.explode(F.array(*clusters)).alias("cluster")
-    )
-    members = checkpoint(_crowded(members, "cluster", min_lines, min_shapes=2))
+    clusters = F.transform("stretches", lambda stretch, number: F.xxhash64("leaf", number, stretch))
+    members = shapes.select("shape", "n_lines", "doc_id", F.explode(clusters).alias("cluster"))
+    members = checkpoint_and_release(_crowded(members, "cluster", min_lines, min_shapes=2))
+    members = checkpoint_and_release(_distinct_clusters(members))
     holders = docs.select("doc_id", "text").join(members, "doc_id", "left_semi")
     spelt = (
         _parse_lines(holders, tree)
-        .select("shape", "tokens")
+        .select("shape", *_opening(tree), "tokens")
         .dropDuplicates(["shape"])
         .join(members.drop("doc_id"), "shape")
     )
@@ -173,12 +211,18 @@ def _generalise(
         F.when(F.col("agreeing") >= tree.sure_fixed, min_lines),
         F.when(F.col("agreeing") >= tree.min_fixed, tree.several_documents),
     )
-    return (
+    fitting = checkpoint_and_release(
         computed_once(join_salted(spelt, templates, ["cluster"]), "agreeing", agreeing)
-        .where(F.col("agreeing") >= F.size("tokens") - tree.max_fields)
-        .withColumn("needed", F.explode(F.array_compact(degrees)))
-        .select("shape", F.xxhash64(F.size("tokens"), "fixed", "needed"), "needed")
-        .toDF("shape", "template", "needed")
+        .withColumns({"length": F.size("tokens"), "fixed": F.xxhash64("fixed")})
+        .where(F.col("agreeing") >= F.col("length") - tree.fields(F.col("length")))
+        .select("shape", *_opening(tree), "length", "fixed", "agreeing")
+    )
+    alike = fitting.withColumn("needed", F.explode(F.array_compact(degrees)))
+    short = fitting.where(f"agreeing BETWEEN 2 AND {tree.min_fixed - 1} AND 2 * agreeing >= length")
+    phrased = join_salted(short, phrases, phrases.columns)
+    return (
+        alike.unionByName(phrased.withColumn("needed", F.lit(tree.many_documents)))
+        .select("shape", F.xxhash64("length", "fixed", "needed").alias("template"), "needed")
         .distinct()
     )
 

@@ -116,3 +116,21 @@ def test_a_line_that_two_documents_share_stays_only_in_the_first(corpus):
     corpus.documents(["\n".join(first), "\n".join(second)])
     rows = sorted(corpus.run(line_dedup))
     assert [row.text for row in rows] == ["\n".join(first), f"{second[0]}\n{second[-1]}"]
+
+
+def test_long_lines_have_more_fields_and_set_phrases_make_short_templates(corpus):
+    names = [first + last for first in NAMES[:4] for last in NAMES[:6]]
+    texts, expected = [], []
+    for n, name in enumerate(names):
+        bylines = [f"Posted by {name}", f"Posted by {name} in {name}ville"]
+        own = [f"{one} {verb} {name}" for one in ("It", "That") for verb in ("is", "was")]
+        texts.append("\n".join(bylines + own))
+        expected.append("\n".join(own) if n else texts[0])
+    passage = words(prose("passage", 93, 93))
+    versions = [
+        " ".join("other" if at in changed else word for at, word in enumerate(passage))
+        for changed in ([], [10, 35, 60, 85], range(5, 93, 3))
+    ]
+    corpus.documents(texts + versions)
+    rows = sorted(corpus.run(line_dedup))
+    assert [row.text for row in rows] == [*expected, versions[0], "", versions[2]]
