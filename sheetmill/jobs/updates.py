@@ -16,6 +16,7 @@ from sheetmill.functions.periods import day_slice, period_slice
 from sheetmill.jobs.payroll import PAYROLL, QUARANTINE
 from sheetmill.operators import merges
 from sheetmill.operators.dedupe import keep_first
+from sheetmill.operators.key_sets import split_off_unique
 from sheetmill.operators.records import convert_dates, convert_keeping_texts, find_records
 from sheetmill.schemas import (
     DATE_TEXTS,
@@ -28,7 +29,7 @@ from sheetmill.schemas import (
 )
 from sheetmill.sources.grids import GRID
 from sheetmill.storage.scratch import checkpoint
-from sheetmill.storage.store import Change, Merged, Slicing, Store
+from sheetmill.storage.store import Change, Merged, Slicing, Store, clustered
 
 LEDGER_TABLE = "ledger"
 COPIES = "copies"
@@ -65,11 +66,26 @@ def import_ledger(ledger: DataFrame, output: str) -> None:
 def import_grid(grid: DataFrame, output: str, with_payroll: bool = False) -> None:
     """Store a copy of a grid as the target of merges, and maybe its records and payroll table."""
     with Store(grid.sparkSession, output).begin() as change:
-        change.load(GRID, grid.withColumn("delivery_id", F.lit(None).cast("bigint")), by_sheet())
+        undelivered = grid.withColumn("delivery_id", F.lit(None).cast("bigint"))
+        is_sliced = change.load(GRID, undelivered, by_sheet())
         if with_payroll:
-            copies, layout = checkpoint(_typed_records(grid)), by_day(WRITTEN_PERSON_DAY)
-            change.load(COPIES, copies, layout)
-            change.load(PAYROLL, checkpoint(keep_first(copies, layout.key, RECORD)), layout)
+            _import_payroll(change, grid, is_sliced)
+
+
+def _import_payroll(change: Change, grid: DataFrame, is_sliced: bool) -> None:
+    """Store all records of a grid, and the first of each person-day.
+
+    Finding the records brings each sheet's rows together, so they are written from where they are.
+    Of a large table, only the person-days that may have copies are shuffled again.
+    """
+    layout = by_day(WRITTEN_PERSON_DAY) if is_sliced else None
+    copies = change.load_arranged(COPIES, _typed_records(grid), layout)
+    if layout:
+        contested, unique = split_off_unique(copies, layout.key)
+        firsts = unique.unionByName(clustered(keep_first(contested, layout.key, RECORD), layout))
+    else:
+        firsts = keep_first(copies, WRITTEN_PERSON_DAY, RECORD)
+    change.load_arranged(PAYROLL, firsts, layout)
 
 
 def append_late_sheets(feed: DataFrame, output: str) -> DataFrame:
@@ -126,7 +142,8 @@ def refresh_payroll(feed: DataFrame, output: str) -> DataFrame:
         touched = withdrawn.unionByName(added)
 
         def exchange(stored: DataFrame, _: DataFrame) -> DataFrame:
-            return stored.join(withdrawn, list(RECORD), "left_anti").unionByName(added)
+            remaining = stored.join(withdrawn.hint("merge"), list(RECORD), "left_anti")
+            return remaining.unionByName(added)
 
         copies = change.merge(COPIES, touched, layout, exchange).after
         firsts = keep_first(copies, layout.key, RECORD)

@@ -59,13 +59,20 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def measured_side(rows: DataFrame) -> tuple[DataFrame, int, bool]:
+    """One side of a join, computed once; its number of rows; whether it is fit to broadcast."""
+    size = F.expr("sum(octet_length(to_json(struct(*))))")
+    rows, measured = checkpoint_measured(rows, size=size, n_rows=F.count("*"))
+    return rows, measured["n_rows"], (measured["size"] or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and measure one side of a join, and broadcast it only if it turns out small.
 
     Left to itself, Spark would shuffle the other side before it learns the size of this one.
     """
-    rows, measured = checkpoint_measured(rows, size=F.expr("sum(octet_length(to_json(struct(*))))"))
-    return F.broadcast(rows) if (measured["size"] or 0) <= BROADCAST_BYTES else rows
+    rows, _, is_small = measured_side(rows)
+    return F.broadcast(rows) if is_small else rows
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

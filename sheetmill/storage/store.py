@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheetmill.operators.partitioning import broadcast_if_small, join_nulls_equal
+from sheetmill.operators.key_sets import KeySet
 from sheetmill.storage.filesystem import Location
 from sheetmill.storage.scratch import checkpoint, checkpoint_measured, observed
 
@@ -216,21 +216,35 @@ class Change(Store):
             self._claim(table, f"{folder}/{part}")
             self._entry(table)["schema"] = rows.select(*names).schema.jsonValue()
 
-    def load(self, table: str, rows: DataFrame, slicing: Slicing) -> None:
-        """Start a table afresh as the target of merges. The rows are counted, then written."""
+    def load(self, table: str, rows: DataFrame, slicing: Slicing) -> bool:
+        """Start a table afresh as the target of merges, and say whether its size called for slices.
+
+        The rows are counted, then written.
+        """
+        if is_sliced := rows.count() > UNSLICED_ROWS:
+            self.load_arranged(table, clustered(rows, slicing), slicing)
+        else:
+            self.load_arranged(table, rows, None)
+        return is_sliced
+
+    def load_arranged(self, table: str, rows: DataFrame, slicing: Slicing | None) -> DataFrame:
+        """Start a table afresh without a shuffle, and return its rows as stored.
+
+        Rows that tend to change together should share a partition already.
+        """
         self._by_slice(table)
         self._state["tables"].pop(table, None)
-        self.append(table, rows, None if self._is_small(table, rows.count()) else slicing)
+        return self._write(table, rows, slicing)
 
     def append(self, table: str, rows: DataFrame, slicing: Slicing | None = None) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored."""
-        return self._write(table, _clustered(rows, slicing) if slicing else rows, slicing)
+        return self._write(table, clustered(rows, slicing) if slicing else rows, slicing)
 
     def extend(self, table: str, rows: DataFrame, slicing: Slicing, choose: Combine) -> DataFrame:
         """Append ``choose(stored, rows)``, given the stored rows that share a key with ``rows``."""
         rows, slices, n_rows = with_slices(rows, slicing.by)
         stored = self.read(table, slices) if self.has(table) else rows.limit(0)
-        known = join_nulls_equal(stored, _keys_of(rows, slicing), slicing.key, "left_semi")
+        known = KeySet(rows, slicing.key).matching(stored)
         return self.append(
             table, choose(known, rows), None if self._is_small(table, n_rows) else slicing
         )
@@ -239,32 +253,32 @@ class Change(Store):
         """Replace the stored rows that share a key with ``rows`` by ``combine(these, rows)``.
 
         Only the key columns of the touched slices are searched, and only the files that hold such a
-        key are rewritten. Their other rows are copied without a shuffle, unless the keys are too
-        many to broadcast. A table that is still too small for slices is rewritten whole.
+        key are rewritten. Their other rows are copied without a shuffle, but for a few if the keys
+        are too many to broadcast. A table that is still too small for slices is rewritten whole.
         """
         rows, slices, n_rows = with_slices(rows, slicing.by)
         is_small = self._is_small(table, n_rows)
-        before = others = rows.limit(0)
+        before = unmoved = moved = rows.limit(0)
         if self.has(table):
-            keys = _keys_of(rows, slicing)
+            keys = KeySet(rows, slicing.key)
             stored = self._take_out_files(table, slices, keys)
-            before = join_nulls_equal(stored, keys, slicing.key, "left_semi")
-            others = join_nulls_equal(stored, keys, slicing.key, "left_anti")
+            before, (unmoved, moved) = keys.matching(stored), keys.others(stored)
         after = checkpoint(combine(before, rows))
+        moved = moved.unionByName(after)
         if is_small:
-            self._write(table, others.unionByName(after), None)
+            self._write(table, unmoved.unionByName(moved), None)
         else:
-            self._write(table, others.unionByName(_clustered(after, slicing)), slicing)
+            self._write(table, unmoved.unionByName(clustered(moved, slicing)), slicing)
         return Merged(before, after)
 
-    def _take_out_files(self, table: str, slices: Sequence[int], keys: DataFrame) -> DataFrame:
+    def _take_out_files(self, table: str, slices: Sequence[int], keys: KeySet) -> DataFrame:
         """Unlist the files that hold any of the keys, and all unsliced ones; return their rows."""
         by_slice = self._by_slice(table)
         taken = by_slice.pop(_UNSLICED, [])
         if self._parts(table, slices):
             file = F.substring_index("_metadata.file_path", "/", -5).alias("file")
-            stored = self.read(table, slices).select(*keys.columns, file)
-            found = join_nulls_equal(stored, keys, keys.columns, "left_semi").select("file")
+            stored = self.read(table, slices).select(*keys.key, file)
+            found = keys.matching(stored).select("file")
             files = {row.file for row in found.distinct().collect()}
             opened = {file.rpartition("/")[0] for file in files}
             for key in by_slice.keys() & set(map(str, slices)):
@@ -346,9 +360,6 @@ def with_slices(rows: DataFrame, slice_by: Column) -> tuple[DataFrame, list[int]
     return rows, list(measured["slices"]), measured["n_rows"]
 
 
-def _keys_of(rows: DataFrame, slicing: Slicing) -> DataFrame:
-    return broadcast_if_small(rows.select(*slicing.key).distinct())
-
-
-def _clustered(rows: DataFrame, slicing: Slicing) -> DataFrame:
+def clustered(rows: DataFrame, slicing: Slicing) -> DataFrame:
+    """The rows, partitioned into the ranges that the files of a sliced table hold."""
     return rows.repartitionByRange(slicing.by, *slicing.cluster, *slicing.key)
