@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from sheetmill.storage.task_files import ship_with_tasks
 
-BATCH_BYTES = 16 << 20
+# Rows are converted from and to Arrow about this many bytes at a time.
+BATCH_BYTES = 1 << 20
 
 
 def _weight(value: object) -> int:
@@ -20,6 +21,13 @@ def _weight(value: object) -> int:
     return len(value) if isinstance(value, str | bytes) else 8
 
 
+def _rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        step = max(1, len(batch) * BATCH_BYTES // max(batch.nbytes, 1))
+        for start in range(0, len(batch), step):
+            yield from batch.slice(start, step).to_pylist()
+
+
 def map_rows(
     rows: DataFrame, transform: Callable[[Iterable[dict]], Iterable[dict]], schema: str
 ) -> DataFrame:
@@ -32,7 +40,7 @@ def map_rows(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for row in transform(row for batch in batches for row in batch.to_pylist()):
+        for row in transform(_rows_in(batches)):
             pending.append(row)
             size += _weight(row)
             if size >= BATCH_BYTES:

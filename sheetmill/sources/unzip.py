@@ -142,11 +142,19 @@ class _XmlPart:
         self._parser.XmlDeclHandler = self._declared
         self._parser.StartDoctypeDeclHandler = self._refuse_doctype
         self._parser.StartElementHandler = self._element
+        try:
+            self._find_cuts()
+        finally:
+            # The parser refers back to the part. That cycle would keep the XML and the open file
+            # in memory until the next full garbage collection.
+            del self._parser
+
+    def _find_cuts(self) -> None:
         with self._open() as stream:
             start = stream.read(2)
             self._encoding = {b"\xff\xfe": "utf-16-le", b"\xfe\xff": "utf-16-be"}.get(start)
             self._parser.Parse(start)
-            while block := stream.read(chunk_bytes):
+            while block := stream.read(self._chunk_bytes):
                 self._parser.Parse(block)
                 if self._parser.StartElementHandler is None:
                     self._item_no = None
