@@ -17,13 +17,12 @@ from sheetmill.layouts import LAYOUTS, UNITS
 from sheetmill.operators.categories import DEFAULT_SEED
 from sheetmill.operators.headers import header_layout
 from sheetmill.operators.ledger import dated_rows, first_copies
-from sheetmill.operators.partitioning import join_nulls_equal
 from sheetmill.operators.quality import trace_days
 from sheetmill.operators.ranking import rank_rows
 from sheetmill.operators.records import record_fields
 from sheetmill.operators.spans import cut_by_fortnight
 from sheetmill.operators.spells import employed_spans, expand_spells
-from sheetmill.schemas import PERSON, PERSON_DAY
+from sheetmill.schemas import PERSON
 from sheetmill.sinks.workbooks import pack_archives, write_workbooks
 from sheetmill.sources.rosters import read_lines
 from sheetmill.sources.workbooks import read_self_contained
@@ -99,13 +98,10 @@ def check_round_trip(
     store = Store(spark, output)
     days = expand_spells(_export_lines(store, location, codes, as_of, seed), as_of)
     payroll = archives_to_payroll(spark, store.folder(ARCHIVES), output)
-    outcomes = checkpoint(
-        trace_days(days, payroll).select(
-            "line_id", "work_date", *PERSON, "unit", "emp_type", "job_position", "outcome"
-        )
+    traced, unexpected = trace_days(days, payroll)
+    outcomes = traced.select(
+        "line_id", "work_date", *PERSON, "unit", "emp_type", "job_position", "outcome"
     )
-    exported = outcomes.select(*PERSON_DAY).distinct()
-    unexpected = join_nulls_equal(payroll, exported, PERSON_DAY, "left_anti")
     with Store(spark, output).begin() as change:
         change.set_aside(DAMAGED_DAYS, outcomes.where("outcome != 'same'"), "days did not survive")
         change.set_aside(UNEXPECTED_ROWS, unexpected, "payroll rows match no exported day")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import row_cells
 from sheetmill.functions.columns import first_match, switch
+from sheetmill.functions.day_sets import day_bit, day_block, days_in
 from sheetmill.functions.numbers import is_number, to_number
 from sheetmill.layouts import EMPLOYMENT_TYPES
+from sheetmill.operators.key_sets import KeySet
 from sheetmill.operators.partitioning import join_nulls_equal
 from sheetmill.operators.records import (
     LENIENT,
@@ -16,7 +18,8 @@ from sheetmill.operators.records import (
     normalise_each,
     record_fields,
 )
-from sheetmill.schemas import DATE_FIELDS, LEDGER, PERSON_DAY, RECORD, ROW, SHEET
+from sheetmill.schemas import DATE_FIELDS, LEDGER, PERSON, PERSON_DAY, RECORD, ROW, SHEET, TERMS
+from sheetmill.storage.scratch import checkpoint
 
 # Rates that differ by less than this share are the same rate, printed differently.
 RATE_TOLERANCE = 1e-9
@@ -56,20 +59,45 @@ def locate_unusable_dates(records: DataFrame, group: str) -> DataFrame:
     )
 
 
-def trace_days(days: DataFrame, payroll: DataFrame) -> DataFrame:
-    """Add each day's ``outcome``: 'lost', or in the payroll on the 'same' or 'changed' terms."""
+def trace_days(days: DataFrame, payroll: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The days with their ``outcome``, and the payroll rows that match none of them.
+
+    A day is 'lost', or in the payroll on the 'same' or 'changed' terms. The payroll is condensed
+    once, to the sets of days on which each person has the same terms, and only these are joined.
+    """
+    # An unknown date is the only day of a block of its own.
+    key, bit = [*PERSON, "block"], F.coalesce(day_bit("work_date"), F.lit(1))
+    days, paid = (rows.withColumn("block", day_block("work_date")) for rows in (days, payroll))
     labels = F.struct("emp_start", "emp_type", "job_position")
-    terms = F.struct(labels.alias("labels"), to_number("hourly_rate").alias("rate"))
-    found = payroll.groupBy(*PERSON_DAY).agg(F.collect_set(terms).alias("found"))
+    terms = F.struct(labels.alias("labels"), to_number("hourly_rate").alias("rate"), "days")
+    found = checkpoint(
+        paid.groupBy(*key, *TERMS)
+        .agg(F.bit_or(bit).alias("days"))
+        .groupBy(*key)
+        .agg(F.collect_list(terms).alias("found"), F.bit_or("days").alias("paid_days"))
+    )
 
     def is_same(row: Column) -> Column:
         rate = F.col("hourly_rate")
         is_close = F.abs(row.rate - rate) <= RATE_TOLERANCE * F.abs(row.rate)
-        return (row.labels == labels) & (row.rate.eqNullSafe(rate) | is_close)
-
-    outcome = F.when(F.isnull("found"), "lost").when(F.exists("found", is_same), "same")
-    traced = join_nulls_equal(days, found, PERSON_DAY, "left")
-    return traced.withColumn("outcome", outcome.otherwise("changed")).drop("found")
+        has_day = row.days.bitwiseAND(bit) != 0
+        return has_day & (row.labels == labels) & (row.rate.eqNullSafe(rate) | is_close)
+
+    is_lost = F.coalesce("paid_days", F.lit(0)).bitwiseAND(bit) == 0
+    outcome = F.when(is_lost, "lost").when(F.exists("found", is_same), "same").otherwise("changed")
+    traced = join_nulls_equal(days, found.hint("shuffle_hash"), key, "left")
+
+    expected = days.groupBy(*key).agg(F.bit_or(bit).alias("days"))
+    surplus = (
+        join_nulls_equal(found, expected.hint("merge"), key, "left")
+        .withColumn("days", F.expr("paid_days & ~coalesce(days, 0L)"))
+        .where("days != 0")
+        .select(*PERSON, F.explode_outer(days_in("block", F.col("days"))).alias("work_date"))
+    )
+    return (
+        traced.withColumn("outcome", outcome).drop("block", "found", "paid_days"),
+        KeySet(surplus, PERSON_DAY).matching(payroll),
+    )
 
 
 def account_for_rows(grid: DataFrame) -> DataFrame:

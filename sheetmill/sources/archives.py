@@ -22,6 +22,7 @@ _WORKBOOKS = """
     archive_path string, member_name string, filepath string, file_bytes binary,
     problem string, message string
 """
+_NAMES = _WORKBOOKS.replace("file_bytes binary", "size_bytes bigint")
 _ENTRIES = (
     "archive_path string, member_no int, member_name string, size_bytes bigint, superseded boolean"
 )
@@ -67,8 +68,15 @@ def unpack_archives(archives: DataFrame, tidy_names: bool = False) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
-    """The workbooks in a zip, in all zips below a folder, or in a Parquet table of archives."""
-    return unpack_archives(find_archives(spark, location))
+    """The workbooks in a zip, in all zips below a folder, or in a Parquet table of archives.
+
+    Those of archives on disk come with ``size_bytes`` in place of ``file_bytes``. The task that
+    reads such a workbook takes it out of its archive, so its bytes are never shuffled.
+    """
+    archives = find_archives(spark, location)
+    if "file_bytes" in archives.columns:
+        return unpack_archives(archives)
+    return _open_each(archives, names_only=True)
 
 
 def _open_each(archives: DataFrame, **options: bool) -> DataFrame:
@@ -76,4 +84,5 @@ def _open_each(archives: DataFrame, **options: bool) -> DataFrame:
         archives = archives.select("archive_path", "file_bytes")
     else:
         archives = spread(archives.select("archive_path"), "archive_path")
-    return map_rows(archives, partial(unzip.extract_workbooks, **options), _WORKBOOKS)
+    schema = _NAMES if options.get("names_only") else _WORKBOOKS
+    return map_rows(archives, partial(unzip.extract_workbooks, **options), schema)

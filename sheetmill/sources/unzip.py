@@ -43,6 +43,8 @@ _DAMAGE = (
     ValueError,
 )
 _SHARED_STRING_CELL = re.compile(r"""<[^<>]*\st\s*=\s*["']s["']""")
+# A damaged directory may declare a size that fits no column.
+_LARGEST_SIZE = 1 << 48
 
 
 def _problem(path: str, problem: str, reason: object) -> dict:
@@ -98,7 +100,7 @@ def list_entries(archives: Rows) -> Rows:
 
 
 def extract_workbooks(archives: Rows, names_only: bool = False, tidy_names: bool = False) -> Rows:
-    """Each archive's workbooks, or just their names."""
+    """Each archive's workbooks, or just their names and sizes."""
     for row in archives:
         path = row["archive_path"]
         archive, names, problem = _examine_archive(row, tidy_names)
@@ -106,7 +108,10 @@ def extract_workbooks(archives: Rows, names_only: bool = False, tidy_names: bool
             yield {"archive_path": path, **problem}
         for name in names:
             member = {"archive_path": path, "member_name": name, "filepath": f"{path}/{name}"}
-            yield member if names_only else _extract(archive, member)
+            if names_only:
+                yield member | {"size_bytes": min(archive.getinfo(name).file_size, _LARGEST_SIZE)}
+            else:
+                yield _extract(archive, member)
 
 
 def fetch_workbooks(members: Rows) -> Rows:
@@ -290,4 +295,9 @@ def cut_workbooks(files: Rows, chunk_bytes: int, pack_bytes: int) -> Rows:
             yield from _cut_workbook(row, chunk_bytes, pack_bytes)
 
 
+def cut_members(members: Rows, chunk_bytes: int, pack_bytes: int) -> Rows:
+    """As :func:`cut_workbooks`, for named members that are sorted by archive."""
+    return cut_workbooks(fetch_workbooks(members), chunk_bytes, pack_bytes)
+
+
 ship_with_tasks(__name__)

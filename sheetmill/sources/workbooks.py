@@ -1,10 +1,11 @@
 """Reading workbooks as a Spark job.
 
 Python tasks only unzip the files and cut their XML into packs of about a megabyte; several tasks
-share the sheets of a large workbook. The packs are dealt out over the cluster, so one giant sheet
-keeps all executors busy, and Spark parses them. A chunk knows which rows it covers, which lets it
-supply its own blank rows, so no single row or cell is ever shuffled. Joins are needed only for
-sheets that do not declare their range and for string tables too large to travel with the packs.
+share the sheets of a large workbook. Its packs are dealt out over the cluster, so one giant sheet
+keeps all executors busy; those of a small workbook stay where they were cut. Spark parses them. A
+chunk knows which rows it covers, which lets it supply its own blank rows, so no single row or cell
+is ever shuffled. Joins are needed only for sheets that do not declare their range and for string
+tables too large to travel with the packs.
 """
 
 from functools import partial
@@ -47,16 +48,21 @@ _CHUNK = [*_SHEET, "start"]
 class Workbooks:
     """Some workbooks, unzipped and parsed once, and the tables that can be read from them.
 
-    ``files`` has ``filepath`` and either ``file_bytes`` or a ``location`` and its ``size_bytes``.
+    ``files`` has ``filepath`` and either ``file_bytes``, or ``size_bytes`` and where the file lies:
+    a ``location``, or an ``archive_path`` and a ``member_name``.
+
     An unreadable file gives no rows, and a workbook stops at its first unreadable sheet; both are
     logged by the tasks and listed by ``problems``. With ``only_ranges``, no more is parsed than
     ``sheets`` needs.
     """
 
     def __init__(self, files: DataFrame, only_ranges: bool = False):
-        packs = _without_known_ranges(_cut(files)) if only_ranges else _cut(files)
+        # A column that depends on the task keeps the filters above the shuffle, which both share.
+        shares = _shares(files).withColumn("task", F.spark_partition_id())
+        packs = (_cut(shares.where(size)) for size in ("shares = 1", "shares > 1"))
+        small, large = map(_without_known_ranges, packs) if only_ranges else packs
         self._parts, self._needs = checkpoint_measured(
-            _parse(spread(packs, "filepath", "share", "part_no")),
+            _parse(small.union(spread(large, "filepath", "share", "part_no"))),
             measuring=F.expr("bool_or(lines IS NOT NULL AND edges IS NULL)"),
             overflow=F.expr(f"bool_or(nvl(edges.last_column > {len(CELLS)}, lines IS NOT NULL))"),
             strings=F.bool_or("strings_apart"),
@@ -74,7 +80,7 @@ class Workbooks:
     @staticmethod
     def check(files: DataFrame) -> DataFrame:
         """The ``problems`` of some files, found without keeping their content."""
-        return _problems(_cut(files))
+        return _problems(_cut(_shares(files)))
 
     def problems(self) -> DataFrame:
         """One row per item that was skipped or cut short, with the number of sheets kept."""
@@ -164,7 +170,8 @@ def read_self_contained(files: DataFrame) -> DataFrame:
         .when(lacks_range, "a sheet declares no range")
     )
     failure = F.raise_error(F.concat_ws(": ", "filepath", fault))
-    packs = _cut(files, PARSING_COST).where(F.when(fault.isNull(), True).otherwise(failure))
+    is_sound = F.when(fault.isNull(), True).otherwise(failure)
+    packs = _cut(_shares(files, PARSING_COST)).where(is_sound)
     chunks = _parse(packs).selectExpr("* EXCEPT (edges)", "edges.*")
     return _as_grid(_with_overflow(_used_rows(chunks)))
 
@@ -174,16 +181,25 @@ def count_wide_cells(grid: DataFrame) -> DataFrame:
     return grid.select(*ROW, *CELLS, count_filled(OVERFLOW).alias("wide_cells"))
 
 
-def _cut(files: DataFrame, cost: int = 1) -> DataFrame:
+def _shares(files: DataFrame, cost: int = 1) -> DataFrame:
+    """A row for each ``share`` of each workbook, dealt out to the tasks."""
     known = ("filepath", "file_bytes", "location", "problem", "message")
+    if "file_bytes" not in files.columns:
+        known += ("archive_path", "member_name")
     size = "size_bytes" if "size_bytes" in files.columns else "octet_length(file_bytes)"
     limit = MAX_SHARES if "location" in files.columns else MAX_COPIES
     shares = files.selectExpr(
         *[name for name in known if name in files.columns],
         f"int(least({cost}L * nvl({size}, 0) div {SHARE_BYTES} + 1, {limit})) AS shares",
     ).withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-    cut = partial(unzip.cut_workbooks, chunk_bytes=CHUNK_BYTES, pack_bytes=PACK_BYTES)
-    return map_rows(spread(shares, "filepath", "share"), cut, _PACKS)
+    return spread(shares, "filepath", "share")
+
+
+def _cut(shares: DataFrame) -> DataFrame:
+    cut = unzip.cut_workbooks
+    if "member_name" in shares.columns:
+        shares, cut = shares.sortWithinPartitions("archive_path"), unzip.cut_members
+    return map_rows(shares, partial(cut, chunk_bytes=CHUNK_BYTES, pack_bytes=PACK_BYTES), _PACKS)
 
 
 def _without_known_ranges(packs: DataFrame) -> DataFrame:

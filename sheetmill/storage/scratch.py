@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from sheetmill.storage.filesystem import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,6 +41,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, kept for one block as Parquet, which is far smaller than a checkpoint."""
+    spark, folder = rows.sparkSession, new_workspace(rows.sparkSession, "spool")
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        Location(spark, folder).delete()
+
+
 def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """The rows, and some aggregates over them that their first action takes on the way."""
     observation = Observation()

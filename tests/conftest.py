@@ -45,6 +45,7 @@ def output(tmp_path) -> str:
 def at_scale(spark, monkeypatch):
     """Shrink every size threshold, so that a few rows take the paths meant for huge inputs."""
     thresholds = {
+        "jobs.payroll.SHUFFLED_WHOLE_ROWS": 0,
         "operators.partitioning.BAND_ROWS": 4,
         "operators.partitioning.LANE_ROWS": 2,
         "operators.partitioning.BROADCAST_BYTES": 0,
