@@ -8,6 +8,11 @@ from sheetmill.sources.task_rows import map_rows
 from sheetmill.storage.filesystem import Location
 from sheetmill.storage.task_files import create_file, tidy_path
 
+# Spark hands a task about this many bytes of files at a time.
+INCOMING_BYTES = 2 << 20
+
+_INCOMING_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def write_files(files: DataFrame, folder: str) -> int:
     """Write the files below a folder that must not exist yet, and return their number.
@@ -26,4 +31,10 @@ def write_files(files: DataFrame, folder: str) -> int:
                 stream.write(row["file_bytes"])
             yield {"filepath": row["filepath"]}
 
-    return map_rows(files.select("filepath", "file_bytes"), write, "filepath string").count()
+    settings = files.sparkSession.conf
+    before = settings.get(_INCOMING_SETTING)
+    settings.set(_INCOMING_SETTING, INCOMING_BYTES)
+    try:
+        return map_rows(files.select("filepath", "file_bytes"), write, "filepath string").count()
+    finally:
+        settings.set(_INCOMING_SETTING, before)
