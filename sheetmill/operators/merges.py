@@ -37,7 +37,7 @@ def new_person_days(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The earliest delivered record of each person-day that is not stored yet."""
     firsts = keep_first(records, PERSON_DAY, ["delivery_id", *RECORD])
     known = stored.select(*PERSON_DAY).distinct()
-    additions = join_nulls_equal(firsts, known, PERSON_DAY, "left_anti")
+    additions = join_nulls_equal(firsts, known.hint("merge"), PERSON_DAY, "left_anti")
     return additions.withColumn("action", F.lit("inserted")).select(*stored.columns)
 
 
@@ -49,7 +49,9 @@ def apply_corrections(stored: DataFrame, records: DataFrame) -> DataFrame:
     newest_first = [F.desc_nulls_last("delivery_id"), *RECORD]
     known = stored.select(*PERSON_DAY).distinct().withColumn("action", F.lit("updated"))
     winners = keep_first(records, PERSON_DAY, newest_first)
-    marked = winners.join(known, list(PERSON_DAY), "left").fillna({"action": "inserted"})
+    # Both sides are dealt by person-day already, and either may be too large to broadcast.
+    joined = winners.join(known.hint("merge"), list(PERSON_DAY), "left")
+    marked = joined.fillna({"action": "inserted"})
     # A replayed record ties with its stored self; 'inserted' sorts first, so the action stays.
     return keep_first(stored.unionByName(marked), PERSON_DAY, [*newest_first, "action"])
 

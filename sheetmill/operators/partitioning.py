@@ -69,10 +69,11 @@ def measured_side(rows: DataFrame) -> tuple[DataFrame, int, bool]:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and measure one side of a join, and broadcast it only if it turns out small.
 
-    Left to itself, Spark would shuffle the other side before it learns the size of this one.
+    Left to itself, Spark would shuffle the other side before it learns the size of this one. Or it
+    would broadcast a large one, which it judges by the well compressed files that it came from.
     """
     rows, _, is_small = measured_side(rows)
-    return F.broadcast(rows) if is_small else rows
+    return rows.hint("broadcast" if is_small else "merge")
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -55,9 +55,9 @@ def _release_records(change: Change, batch: DataFrame) -> DataFrame:
     rows, slices, _ = with_slices(rows, layout.by)
     sheets = broadcast_if_small(rows.select(*DELIVERED_SHEET).distinct())
     earlier = join_nulls_equal(change.read(RECEIVED, slices), sheets, DELIVERED_SHEET, "left_semi")
-    fresh = change.append(RECEIVED, rows.join(earlier, _FEED_ROW, "left_anti"), layout)
-    known_now = _records(earlier.unionByName(fresh))
-    return known_now.join(_records(earlier), [*_FEED_ROW, "layout"], "left_anti")
+    unseen = rows.join(earlier.hint("merge"), _FEED_ROW, "left_anti")
+    known_now = _records(earlier.unionByName(change.append(RECEIVED, unseen, layout)))
+    return known_now.join(_records(earlier).hint("merge"), [*_FEED_ROW, "layout"], "left_anti")
 
 
 def _records(rows: DataFrame) -> DataFrame:
