@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions.cells import is_employment_type
 from sheetmill.functions.columns import first_match, switch
 from sheetmill.functions.names import split_name
-from sheetmill.functions.numbers import serial_to_date
+from sheetmill.functions.numbers import date_to_serial, serial_to_date
 from sheetmill.layouts import LAST_COMMA_FIRST, LAYOUTS, Layout
 from sheetmill.operators.dedupe import keep_first
 from sheetmill.operators.headers import first_header_rows, header_layout, lenient_header_layout
@@ -160,39 +160,53 @@ def normalise(grid: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 
 def normalise_each(grid: DataFrame, rule_sets: Sequence[Rules]) -> DataFrame:
-    """The payroll tables under several rules, told apart by ``rule_set``, at the scans of one."""
+    """The payroll tables under several rules, told apart by ``rule_set``, at the scans of one.
 
-    def by_rules(value: Callable[[Rules], Column]) -> Column:
-        return switch("rule_set", {n: value(rules) for n, rules in enumerate(rule_sets)})
+    A record is shuffled once for all the rules that give it the same person-day, and the rows that
+    they keep of that day come out side by side.
+    """
 
-    def as_date(field: str) -> Column:
-        return by_rules(lambda rules: serial_to_date(field, rules.truncate_serials))
+    def person_day(rules: Rules) -> Column:
+        fields = record_fields(rules)
+        if rules.match_on_dates:
+            # Spelt as a serial, a date mostly equals the text of its cell.
+            for field in DATE_FIELDS:
+                day = serial_to_date(field, rules.truncate_serials)
+                fields[field] = date_to_serial(day).cast("string")
+        return F.struct(*(fields[field].alias(field) for field in PERSON_DAY))
 
-    def as_key(field: str) -> Column:
-        on_dates = by_rules(lambda rules: F.lit(rules.match_on_dates))
-        return F.when(on_dates, as_date(field).cast("string")).otherwise(F.col(field))
+    def as_date(field: str) -> Column:
+        dates = (serial_to_date(field, rules.truncate_serials) for rules in rule_sets)
+        return switch("rule_set", dict(enumerate(dates)))
 
-    typed, first_headers, readings = grid, {}, []
+    typed, first_headers, keys = grid, {}, {}
     for n, rules in enumerate(rule_sets):
-        typed = typed.withColumn(f"header_type_{n}", rules.header_test(grid))
+        typed, yields = typed.withColumn(f"header_type_{n}", rules.header_test(grid)), {}
         for layout in LAYOUTS:
             name = f"first_header_{n}_{layout.number}"
             is_header = F.col(f"header_type_{n}") == layout.number
             first_headers[name] = (F.min, F.when(is_header, F.col("row_num")))
-            reading = F.expr(f"struct({n} AS rule_set, {layout.number} AS layout)")
-            readings.append(F.when(_yields_record(layout, rules, name), reading))
+            yields[layout.number] = _yields_record(layout, rules, name)
+        keys[f"key_{n}"] = F.when(switch("layout", yields), person_day(rules))
 
-    fields = {rules: record_fields(rules) for rules in rule_sets}
-    records = (
+    layouts = F.array(*(F.when(has_type_marker(layout), layout.number) for layout in LAYOUTS))
+    record = F.struct(*RECORD, *(f for f in FIELDS if f not in ("first_name", "last_name")))
+    firsts = (
         with_totals(typed, SHEET, first_headers)
         .where(may_be_data())
-        .select(*grid.columns, F.inline(F.array(*readings)))
+        .withColumn("layout", F.explode(layouts))
         .where("layout IS NOT NULL")
-        .withColumns({field: by_rules(lambda rules: fields[rules][field]) for field in FIELDS})
-        .withColumns({"dob_key": as_key("dob"), "day_key": as_key("work_date")})
+        .withColumns(record_fields())
+        .withColumns(keys)
+        .withColumn("key", F.explode_outer(F.array_distinct(F.array(*keys))))
+        .where("key IS NOT NULL")
+        .withColumns({name: F.col(name) == F.col("key") for name in keys})
+        .groupBy("key")
+        .agg(F.array(*(F.min(F.when(F.col(name), record)) for name in keys)).alias("firsts"))
+        .select("key", F.posexplode_outer("firsts").alias("rule_set", "first"))
+        .where("first IS NOT NULL")
+        .select("rule_set", "key.first_name", "key.last_name", "first.*")
     )
-    key = ["rule_set", "first_name", "last_name", "dob_key", "day_key"]
-    firsts = keep_first(records, key, RECORD)
     return firsts.withColumns({f: as_date(f) for f in DATE_FIELDS}).select("rule_set", *LEDGER)
 
 
