@@ -32,6 +32,7 @@ SHEET_KEY = ("folder", "unit", *PERIOD)
 ROWS_PER_SHEET = MAX_SHEET_ROWS - 1
 
 _PLACE = (*SHEET_KEY, "part", "row_id")
+_DAILY_FIELDS = ("row_id", "work_date")
 _FRAGMENTS = """
     folder string, unit string, pay_year int, fortnight int, part bigint, row_id bigint,
     deflated binary, size bigint, crc bigint
@@ -61,7 +62,7 @@ def write_workbooks(
     n_days = F.datediff("last_day", "first_day") + 1
     numbered = number_within(spans, SHEET_KEY, order, "first_row", n_days)
     rows_before = "(first_row - 1 + datediff(work_date, first_day))"
-    rows = expand_days(numbered.withColumn("hourly_rate", printed_text("hourly_rate"))).withColumns(
+    rows = expand_days(_render_span_cells(numbered)).withColumns(
         {
             "part": F.expr(f"{rows_before} div {ROWS_PER_SHEET} + 1"),
             "row_id": F.expr(f"{rows_before} % {ROWS_PER_SHEET} + 1"),
@@ -121,19 +122,25 @@ def _content(field: str) -> Column:
     return by_field.get(field, sheet_xml.text_content)(text)
 
 
-def _render(rows: DataFrame) -> DataFrame:
-    """Each row's place, and its ``xml`` in the layout of its unit."""
+def _render_span_cells(spans: DataFrame) -> DataFrame:
+    """Add the contents of the cells that are the same on all days of a span."""
+    spans = spans.withColumn("hourly_rate", printed_text("hourly_rate"))
     texts = ["first_name", "last_name", "emp_type", "hourly_rate", "job_position"]
     is_special = sheet_xml.needs_escaping(F.concat_ws("", *texts))
-    escaped = rows.withColumn(
+    escaped = spans.withColumn(
         "escaped", F.when(is_special, F.transform(F.array(*texts), sheet_xml.escape))
     ).withColumns({name: F.expr(f"coalesce(escaped[{n}], {name})") for n, name in enumerate(texts)})
 
     fields = dict.fromkeys(field for layout in LAYOUTS for field in layout.fields)
-    contents = {f"{field}_xml": _content(field) for field in fields}
+    return escaped.withColumns({f"{f}_xml": _content(f) for f in fields if f not in _DAILY_FIELDS})
+
+
+def _render(rows: DataFrame) -> DataFrame:
+    """Each row's place, and its ``xml`` in the layout of its unit."""
+    contents = {f"{field}_xml": _content(field) for field in _DAILY_FIELDS}
     cells = in_layout_order(lambda field: F.col(f"{field}_xml")).values()
     return (
-        escaped.withColumns({**contents, "sheet_row": F.expr("string(row_id + 1)")})
+        rows.withColumns({**contents, "sheet_row": F.expr("string(row_id + 1)")})
         .withColumn("xml", sheet_xml.row_xml(F.col("sheet_row"), cells))
         .select(*_PLACE, "xml")
     )

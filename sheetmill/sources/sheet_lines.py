@@ -31,12 +31,21 @@ _COMMON_CELL = (
     '(?:(?:<v>|<is><t(?: xml:space="preserve")?+>)([^<\r]*)(?:</v>|</t></is>))?+'
     "</c>| ?/>)(?=<)"
 )
+# Most rows of a table without shared strings open with this many filled cells. One match for all
+# of them costs far less than one for each.
+_LEADING_COLUMNS = "ABCDEFGH"
+_FILLED = '(?:><v>| s="[0-9]++"><v>| t="inlineStr"><is><t>)([^<\r]*+)</(?:v|t></is)></c>'
+_FILLED_CELLS = "".join(f'<c r="{letter}[0-9]++"{_FILLED}' for letter in _LEADING_COLUMNS)
+_FILLED_ROW = f'<row r="([0-9]{{1,7}})">{_FILLED_CELLS}(?=<)'
+_FILLED_LINE = f"{NEW_ROW}$1" + "".join(
+    f"{NEW_PIECE}{letter}{_BEFORE_TEXT}${group}" for group, letter in enumerate(_LEADING_COLUMNS, 2)
+)
 # The common markup, and what stays of it. They are replaced in this order.
 _COMMON_MARKUP = {
     _COMMON_CELL: f"{NEW_PIECE}$1$2{_BEFORE_TEXT}$3",
-    r"\A(?:[^<]++|<(?!!|sheetData))*+<sheetData>(?=<)": "",
-    "</row>(?:</sheetData>(?s:.*+)|(?=<))": "",
-    r'<row r="([0-9]{1,7})"(?: [^ =<>]+="[^"]*")*+ ?/?>(?=[<\x02]|\z)': f"{NEW_ROW}$1",
+    r"\A(?:[^<]++|<(?!!|sheetData))*+<sheetData>(?=[<\x01])": "",
+    r"</row>(?:</sheetData>(?s:.*+)|(?=[<\x01]))": "",
+    r'<row r="([0-9]{1,7})"(?: [^ =<>]+="[^"]*")*+ ?/?>(?=[<\x01\x02]|\z)': f"{NEW_ROW}$1",
 }
 _ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
 
@@ -49,8 +58,10 @@ _SHEET = f"sheetData struct<row: array<struct<_r: string, c: array<{_CELL}>>>>"
 def with_lines(chunks: DataFrame) -> DataFrame:
     """Replace each chunk's well-formed ``xml``, whose rows count from ``start``, by ``lines``."""
     xml, matched = F.col("xml"), F.col("matched")
-    text = F.when(xml.contains("<sheetData>"), xml).otherwise(
-        F.regexp_replace(xml, r"(</?)\w++:", "$1")
+    text = (
+        F.when(~xml.contains("<sheetData>"), F.regexp_replace(xml, r"(</?)\w++:", "$1"))
+        .when(xml.contains("inlineStr"), F.regexp_replace(xml, _FILLED_ROW, _FILLED_LINE))
+        .otherwise(xml)
     )
     for markup, remainder in _COMMON_MARKUP.items():
         text = F.regexp_replace(text, markup, remainder)
