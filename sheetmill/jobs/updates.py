@@ -28,7 +28,7 @@ from sheetmill.schemas import (
     WRITTEN_PERSON_DAY,
 )
 from sheetmill.sources.grids import GRID
-from sheetmill.storage.scratch import checkpoint
+from sheetmill.storage.scratch import checkpoint, spooled
 from sheetmill.storage.store import Change, Merged, Slicing, Store, clustered
 
 LEDGER_TABLE = "ledger"
@@ -107,11 +107,11 @@ def merge_corrections(feed: DataFrame, output: str) -> DataFrame:
 
 def correct_ledger(change: Change, records: DataFrame) -> None:
     """Merge raw records into the ledger, and those without a whole person-day into a quarantine."""
-    records = checkpoint(convert_keeping_texts(records))
     is_whole = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in PERSON_DAY))
-    accepted = records.where(is_whole).drop(*DATE_TEXTS)
-    change.merge(LEDGER_TABLE, accepted, by_day(), merges.apply_corrections)
-    change.extend(QUARANTINE, records.where(~is_whole), by_delivery(*RECORD), merges.new_rows)
+    with spooled(convert_keeping_texts(records)) as typed:
+        accepted = typed.where(is_whole).drop(*DATE_TEXTS)
+        change.merge(LEDGER_TABLE, accepted, by_day(), merges.apply_corrections, reread=True)
+        change.extend(QUARANTINE, typed.where(~is_whole), by_delivery(*RECORD), merges.new_rows)
 
 
 def refresh_grid(feed: DataFrame, output: str) -> DataFrame:

@@ -46,14 +46,18 @@ def apply_corrections(stored: DataFrame, records: DataFrame) -> DataFrame:
 
     The records must have complete person-days. One that is older than the stored row loses.
     """
-    newest_first = [F.desc_nulls_last("delivery_id"), *RECORD]
-    known = stored.select(*PERSON_DAY).distinct().withColumn("action", F.lit("updated"))
-    winners = keep_first(records, PERSON_DAY, newest_first)
-    # Both sides are dealt by person-day already, and either may be too large to broadcast.
-    joined = winners.join(known.hint("merge"), list(PERSON_DAY), "left")
-    marked = joined.fillna({"action": "inserted"})
-    # A replayed record ties with its stored self; 'inserted' sorts first, so the action stays.
-    return keep_first(stored.unionByName(marked), PERSON_DAY, [*newest_first, "action"])
+    offered = records.withColumns({"action": F.lit("updated"), "is_new": F.lit(True)})
+    rows = stored.withColumn("is_new", F.lit(False)).unionByName(offered)
+    newest_first = [F.isnull("delivery_id"), F.bitwise_not("delivery_id"), *RECORD]
+    # A replayed record ties with its stored self, which sorts first, so the action stays.
+    ranked = F.struct(*newest_first, "is_new", *rows.drop(*PERSON_DAY, *RECORD, "is_new").columns)
+    return (
+        rows.groupBy(*PERSON_DAY)
+        .agg(F.min(ranked).alias("winner"), F.every("is_new").alias("is_new_day"))
+        .select(*PERSON_DAY, "is_new_day", "winner.*")
+        .withColumn("action", F.expr("if(is_new_day, 'inserted', action)"))
+        .select(*stored.columns)
+    )
 
 
 def replace_sheets(stored: DataFrame, feed: DataFrame) -> DataFrame:

@@ -249,14 +249,18 @@ class Change(Store):
             table, choose(known, rows), None if self._is_small(table, n_rows) else slicing
         )
 
-    def merge(self, table: str, rows: DataFrame, slicing: Slicing, combine: Combine) -> Merged:
+    def merge(
+        self, table: str, rows: DataFrame, slicing: Slicing, combine: Combine, reread: bool = False
+    ) -> Merged:
         """Replace the stored rows that share a key with ``rows`` by ``combine(these, rows)``.
 
         Only the key columns of the touched slices are searched, and only the files that hold such a
         key are rewritten. Their other rows are copied without a shuffle, but for a few if the keys
         are too many to broadcast. A table that is still too small for slices is rewritten whole.
+
+        ``rows`` is checkpointed first, unless ``reread`` says that it is cheap to read again.
         """
-        rows, slices, n_rows = with_slices(rows, slicing.by)
+        rows, slices, n_rows = with_slices(rows, slicing.by, reread)
         is_small = self._is_small(table, n_rows)
         before = unmoved = moved = rows.limit(0)
         if self.has(table):
@@ -354,8 +358,15 @@ class Change(Store):
         return self._scan(table, [f"{self.location}/{part}" for part in parts])
 
 
-def with_slices(rows: DataFrame, slice_by: Column) -> tuple[DataFrame, list[int], int]:
-    """The rows, computed once; the slices they fall in, which ``slice_by`` bounds; their number."""
+def with_slices(
+    rows: DataFrame, slice_by: Column, reread: bool = False
+) -> tuple[DataFrame, list[int], int]:
+    """The rows, computed once; the slices they fall in, which ``slice_by`` bounds; their number.
+
+    With ``reread``, the rows are stored already and no copy of them is made.
+    """
+    if reread:
+        return rows, *rows.agg(F.collect_set(slice_by), F.count("*")).first()
     rows, measured = checkpoint_measured(rows, slices=F.collect_set(slice_by), n_rows=F.count("*"))
     return rows, list(measured["slices"]), measured["n_rows"]
 

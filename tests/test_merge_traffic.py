@@ -3,6 +3,10 @@
 import pytest
 
 from sheetmill.jobs import updates
+from sheetmill.operators import merges
+from sheetmill.operators.records import convert_dates, find_records
+from sheetmill.schemas import DELIVERED_SHEET
+from sheetmill.storage.scratch import checkpoint
 from tests.support.comparing import assert_same_rows
 from tests.support.staff import staff_ledger, staff_sheet
 from tests.support.tables import frame
@@ -17,3 +21,13 @@ def test_a_feed_too_large_to_broadcast_does_not_shuffle_the_ledger(spark, output
         merged = updates.merge_corrections(feed, output)
     assert 0 < totals["rows"] < 750
     assert_same_rows(merged.groupBy("action").count(), [("updated", 20), ("kept", 1480)])
+
+
+def test_corrections_and_the_rows_they_meet_are_shuffled_once(spark):
+    stored = merges.as_merge_target(frame(spark, "pay_ledger", staff_ledger(range(100))))
+    feed = frame(spark, "resent_rows", staff_sheet(range(300), "a", delivery_id=1))
+    records = checkpoint(convert_dates(find_records(feed, sheet_key=DELIVERED_SHEET)))
+    with shuffled(spark) as totals:
+        merged = checkpoint(merges.apply_corrections(stored, records))
+    assert 0 < totals["rows"] <= 100 + 300
+    assert_same_rows(merged.groupBy("action").count(), [("updated", 100), ("inserted", 200)])
