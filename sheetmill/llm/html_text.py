@@ -6,8 +6,11 @@ adverts that change from page to page never repeat, so of the unique blocks thos
 markup itself puts outside the article.
 
 A large host is cut into *lanes* of bounded size, with a suffix array each. The lanes deal the
-counts of all their substrings out to as many *buckets*, where they are added up. The total of a
-repeat returns only to the lanes that hold it, so the result is independent of the lanes.
+counts of their substrings out to *buckets*, where they are added up. The total of a repeat returns
+only to the lanes that hold it, so the result is independent of the lanes.
+
+Most substrings occur once, and their counts would outweigh the pages. So the lanes first compare
+sketches, and then send no count for a substring that these prove to be unique.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,7 +26,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sheetmill.llm.batches import Words, offsets_of, window_fingerprints
+from sheetmill.llm.frames import checkpoint_and_release
 from sheetmill.llm.html_blocks import ARTICLE, MAIN, PLAIN, STRAY_ARTICLE, Page, parse_page
+from sheetmill.llm.sketches import bucket_of, keep_shared, sketch, slots_of
 from sheetmill.llm.suffix_array import count_substrings
 from sheetmill.operators.partitioning import broadcast_if_small, join_nulls_equal
 from sheetmill.storage.scratch import checkpoint
@@ -31,12 +36,15 @@ from sheetmill.storage.task_files import ship_with_tasks
 
 # A lane has about this many pages or bytes of HTML, if that leaves enough pages to see a repeat.
 LANE_PAGES, LANE_BYTES = 256, 8 << 20
+# With so many slots for each byte of a host's HTML, about 3% of the substrings of prose collide.
+SLOTS_PER_BYTE = 4
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _LANE = ("host", "lane")
 _LISTS = ("substrings", "counts")
 _PROSE_TAGS = tuple(f"<{tag}>" for tag in "p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 _DIGESTS = "host long, lane int, digest long"
+_SKETCHES = "host long, lane int, checksum long, bucket int, sketch binary"
 _COUNTS = "host long, lane int, bucket int, substrings array<long>, counts array<int>"
 _TOTALS = "host long, lane int, substrings array<long>, counts array<long>"
 _TEXTS = "page_id long, url string, text string, n_repeated_words long, n_marked_words long"
@@ -67,7 +75,8 @@ def extract_main_text(
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", _host().alias("host"))
     hosts = checkpoint(_plan_lanes(pages, min_pages))
     lanes = _in_lanes(pages, hosts).groupBy(*_LANE)
-    plans = _plan_counts(lanes, hosts)
+    shared = checkpoint_and_release(_shared_slots(lanes, min_tokens))
+    plans = _plan_counts(lanes)
 
     def with_each_lane(sent: DataFrame, work: Callable, schema: str) -> DataFrame:
         return lanes.cogroup(sent.groupBy(*_LANE)).applyInArrow(
@@ -79,7 +88,8 @@ def extract_main_text(
         common, sure = max(2, min_share * n_pages), max(4, sure_share * n_pages)
         return lane.extract(sent, _Bars(min(min_pages, common), common, sure))
 
-    repeats = _repeats(with_each_lane(plans, _Lane.count, _COUNTS))
+    wanted = shared.unionByName(plans, allowMissingColumns=True)
+    repeats = _repeats(with_each_lane(wanted, _Lane.count, _COUNTS))
     sent = repeats.unionByName(plans, allowMissingColumns=True)
     return with_each_lane(sent, extract, _TEXTS)
 
@@ -92,7 +102,7 @@ class _Bars(NamedTuple):
     sure: float
 
 
-def _plan_counts(lanes: GroupedData, hosts: DataFrame) -> DataFrame:
+def _plan_counts(lanes: GroupedData) -> DataFrame:
     """Each lane with its host's distinct ``n_pages``, and the ``copies`` that another counts."""
     digests = lanes.applyInArrow(_distinct_digests, _DIGESTS).repartition(*_LANE)
     firsts = digests.groupBy("host", "digest").agg(F.min("lane").alias("first"))
@@ -103,7 +113,18 @@ def _plan_counts(lanes: GroupedData, hosts: DataFrame) -> DataFrame:
         .groupBy(*_LANE)
         .agg(F.collect_list(elsewhere).alias("copies"))
     )
-    return join_nulls_equal(copies, sizes.join(hosts.drop("n_pages"), "host"), ["host"])
+    return join_nulls_equal(copies, sizes, ["host"])
+
+
+def _shared_slots(lanes: GroupedData, min_tokens: int) -> DataFrame:
+    """For each lane, sketches of those of its substrings that the host may hold more than once."""
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        shared = pa.array(keep_shared(bucket["sketch"].to_pylist()), pa.binary())
+        return bucket.drop_columns("sketch").append_column("sketch", shared)
+
+    sketches = lanes.applyInArrow(lambda rows: _Lane(rows, min_tokens).sketches(), _SKETCHES)
+    return sketches.groupBy("host", "bucket").applyInArrow(compare, _SKETCHES)
 
 
 def _repeats(counts: DataFrame) -> DataFrame:
@@ -145,7 +166,10 @@ def _plan_lanes(pages: DataFrame, min_pages: float) -> DataFrame:
     n_pages, n_bytes = F.count("*"), F.sum(F.octet_length("html"))
     wanted = F.ceil(F.greatest(n_pages / LANE_PAGES, n_bytes / LANE_BYTES))
     n_lanes = F.least(wanted, F.greatest(F.floor(n_pages / min_pages), F.lit(1)))
-    return pages.groupBy("host").agg(n_pages.alias("n_pages"), n_lanes.cast("int").alias("n_lanes"))
+    return pages.groupBy("host").agg(
+        n_lanes.cast("int").alias("n_lanes"),
+        F.greatest(n_bytes * SLOTS_PER_BYTE, F.lit(1)).alias("n_slots"),
+    )
 
 
 def _in_lanes(pages: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -153,6 +177,8 @@ def _in_lanes(pages: DataFrame, hosts: DataFrame) -> DataFrame:
 
     Wholly equal rows are told apart by their input partition, so that they do not all meet in one
     lane. That does not depend on the order of rows, so a repeated task deals them out alike.
+
+    Only a host of several lanes, which must agree on them, has ``n_slots``.
     """
 
     @F.arrow_udf("binary")
@@ -162,11 +188,11 @@ def _in_lanes(pages: DataFrame, hosts: DataFrame) -> DataFrame:
         lines = ("\n".join([page.roles, *page.parts]) for page in read)
         return pa.array([packer.compress(text.encode()) for text in lines], pa.binary())
 
-    large = broadcast_if_small(hosts.where("n_lanes > 1").select("host", "n_lanes"))
+    large = broadcast_if_small(hosts.where("n_lanes > 1"))
     lot = F.hash("page_id", "url", "html", F.spark_partition_id())
     lane = F.coalesce(F.pmod(lot, "n_lanes"), F.lit(0))
     return pages.join(large, "host", "left").select(
-        "host", lane.alias("lane"), "page_id", "url", parsed("html").alias("page")
+        "host", lane.alias("lane"), "n_slots", "page_id", "url", parsed("html").alias("page")
     )
 
 
@@ -202,9 +228,20 @@ class _Lane:
         self.page_of = np.repeat(np.arange(len(self.pages)), part_counts)[self.tokens.text_of]
         self.starts, prints = window_fingerprints(self.tokens.hashes(), self.page_of, min_tokens)
         self.substrings = prints.view(np.int64)
+        self.n_slots = pc.max(rows["n_slots"]).as_py() or SLOTS_PER_BYTE * sum(map(len, parts)) + 1
+
+    def sketches(self) -> pa.Table:
+        """The slots of all substrings, by bucket, with a ``checksum`` of these pages."""
+        by_bucket = sketch(self.substrings % self.n_slots)
+        columns = {
+            "checksum": np.full(len(by_bucket), self._checksum()),
+            "bucket": pa.array(by_bucket.keys(), pa.int32()),
+            "sketch": pa.array(by_bucket.values(), pa.binary()),
+        }
+        return _beside(self.rows.select(_LANE), pa.table(columns))
 
     def count(self, plan: pa.Table) -> pa.Table:
-        """On how many of these pages each substring occurs, copies aside, by bucket."""
+        """On how many of these pages each possible repeat occurs, copies aside, by bucket."""
         digests, firsts = np.unique(_digests(self.pages), return_index=True)
         copied = np.isin(digests, pc.list_flatten(plan["copies"]).to_numpy())
         counted = np.flatnonzero(np.isin(self.page_of, firsts[~copied]))
@@ -214,8 +251,9 @@ class _Lane:
         by_start = np.zeros(len(self.page_of), np.int64)
         by_start[self.starts] = self.substrings
         substrings = by_start[counted[starts]]
-        buckets = (substrings >> 16) % plan["n_lanes"][0].as_py()
-        lists = _packed("bucket", buckets, substrings, counts.astype(np.int32))
+        wanted = self._may_repeat(substrings, plan)
+        substrings, counts = substrings[wanted], counts[wanted].astype(np.int32)
+        lists = _packed("bucket", bucket_of(substrings % self.n_slots), substrings, counts)
         return _beside(self.rows.select(_LANE), lists)
 
     def extract(self, repeats: pa.Table, bars: _Bars) -> pa.Table:
@@ -228,6 +266,21 @@ class _Lane:
         columns = dict(zip(kinds, pa.array(results, pa.struct(kinds)).flatten()))
         return pa.table({"page_id": self.rows["page_id"], "url": self.rows["url"], **columns})
 
+    def _checksum(self) -> int:
+        return sum(map(xxhash.xxh3_64_intdigest, self.rows["page"].to_pylist())) % 2**63
+
+    def _may_repeat(self, substrings: np.ndarray, plan: pa.Table) -> np.ndarray:
+        """Which substrings share a slot.
+
+        The input is read anew after it was sketched, maybe in other partitions. A lane that has
+        other pages now knows nothing about them, and sends every count.
+        """
+        shared = plan.filter(pc.equal(plan["checksum"], self._checksum()))
+        if not len(shared):
+            return np.ones(len(substrings), bool)
+        slots = slots_of(shared["bucket"].to_pylist(), shared["sketch"].to_pylist())
+        return np.asarray(pc.is_in(pa.array(substrings % self.n_slots), pa.array(slots)))
+
     def _spread(self, repeats: pa.Table) -> np.ndarray:
         """For each part, the number of pages that most of its tokens reach in some substring."""
         substrings, totals = (pc.list_flatten(repeats[name]) for name in _LISTS)

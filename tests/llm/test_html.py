@@ -16,6 +16,7 @@ from sheetmill.llm.html_text import extract_main_text
 from sheetmill.llm.queries import html_extraction
 from sheetmill.llm.suffix_array import count_substrings
 from tests.llm.corpus import prose
+from tests.support.traffic import shuffled
 
 
 def table_of(corpus, pages: list[tuple]):
@@ -176,3 +177,34 @@ def test_rows_that_share_id_and_url_are_spread_over_lanes(spark, tiny_limits, n_
 
     texts = Counter(row.text for row in extract_main_text(pages).collect())
     assert texts == dict.fromkeys(articles, 400 // n_versions)
+
+
+@pytest.mark.parametrize("lane_pages", [20, 200])
+def test_unique_substrings_are_not_shuffled_in_full(spark, corpus, monkeypatch, lane_pages):
+    monkeypatch.setattr(html_text, "LANE_PAGES", lane_pages)
+    articles, footer = [prose(n, 3_000, 3_000) for n in range(100)], prose("footer", 12)
+    sources = [f"<p>{article}</p><div>{footer}</div>" for article in articles]
+    pages = table_of(corpus, [("https://site.example/", source) for source in sources])
+    with shuffled(spark) as totals:
+        rows = sorted(extract_main_text(pages).collect())
+    assert [row.text for row in rows] == articles
+    assert totals["bytes"] < 1.5 * sum(map(len, sources))
+
+
+@pytest.mark.parametrize("later_partitions", [2, 5])
+def test_repeats_are_found_however_the_input_is_split_later(spark, monkeypatch, later_partitions):
+    monkeypatch.setattr(html_text, "LANE_PAGES", 3)
+    monkeypatch.setattr("sheetmill.llm.sketches.BUCKET_SLOTS", 20_000)
+    articles = [prose(n, 36, 36) for n in range(150)]
+    adverts = [f"<div>{prose(f'advert {n // 3}', 9)}</div>" for n in range(150)]
+    sources = F.lit([advert + paragraphs(article) for advert, article in zip(adverts, articles)])
+    pages = spark.sql("SELECT id AS page_id, 'https://site.example/' AS url FROM range(150)")
+    pages = pages.withColumn("html", sources[F.col("page_id").cast("int")])
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        spark.conf.set(setting, 2)
+        extracted = extract_main_text(pages)
+        spark.conf.set(setting, later_partitions)
+        assert [row.text for row in sorted(extracted.collect())] == articles
+    finally:
+        spark.conf.unset(setting)
