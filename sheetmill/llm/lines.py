@@ -28,6 +28,8 @@ from sheetmill.storage.scratch import checkpoint
 WILDCARD = "<*>"
 # A token that holds one of these is a number, date, id, mail address or link.
 VALUE_MARKS = "[0-9@]|://"
+# A cluster of at most this many tokens is gathered into one row to find its template.
+GATHERED_TOKENS = 20_000
 
 
 @dataclass(frozen=True)
@@ -122,9 +124,15 @@ def _set_phrases(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _tokens(line: Column) -> Column:
     """The tokens with values masked. A line of nothing but values is data and stays as it is."""
-    masked = F.regexp_replace(line, rf"(?<!\S)\S*?(?:{VALUE_MARKS})\S*", WILDCARD)
-    if_worded = let(masked, lambda rest: F.when(rest.rlike(r"\p{L}"), rest).otherwise(line))
-    return words_of(F.when(line.rlike("[0-9@:]"), if_worded).otherwise(line))
+    masked = F.regexp_replace(line, rf"(?<!\S)[a-z]*+(?=\S)\S*?(?:{VALUE_MARKS})\S*", WILDCARD)
+    if_worded = let(masked, lambda rest: _split(F.when(rest.rlike(r"\p{L}"), rest).otherwise(line)))
+    return F.when(line.rlike("[0-9@:]"), if_worded).otherwise(_split(line))
+
+
+def _split(line: Column) -> Column:
+    """The words. Most lines have only spaces between them, and then no word needs a match."""
+    by_spaces = F.array_remove(F.split(line, " "), "")
+    return F.when(line.rlike(r"[\x09-\x0D]"), words_of(line)).otherwise(by_spaces)
 
 
 def _parse_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -164,14 +172,70 @@ def _crowded(shapes: DataFrame, node: str, min_lines: int, min_shapes: int) -> D
 
 
 def _distinct_clusters(members: DataFrame) -> DataFrame:
-    """One of the clusters that have the same shapes, as long lines that hardly differ have many."""
+    """One of the clusters that have the same shapes, as long lines that hardly differ have many.
+
+    Each member gets its cluster's ``n_shapes``, and its number of lines as ``voters``.
+    """
+    sizes = F.count("*").alias("n_shapes"), F.sum("n_lines").alias("voters")
     kept = (
         members.groupBy("cluster")
-        .agg(F.bit_xor("shape").alias("shapes"), F.min("shape").alias("first"))
-        .groupBy("shapes", "first")
+        .agg(F.bit_xor("shape").alias("shapes"), F.min("shape").alias("first"), *sizes)
+        .groupBy("shapes", "first", "n_shapes", "voters")
         .agg(F.min("cluster").alias("cluster"))
     )
-    return join_salted(members, kept.select("cluster"), ["cluster"])
+    return join_salted(members, kept.drop("shapes", "first"), ["cluster"])
+
+
+def _fits_a_row() -> Column:
+    return F.col("n_shapes") * F.size("tokens") <= GATHERED_TOKENS
+
+
+def _vote_in_rows(spelt: DataFrame) -> DataFrame:
+    """The ``fixed`` tokens of each small cluster, by Boyer and Moore's majority vote."""
+
+    def leading(token: Column, lead: Column) -> Column:
+        return F.struct(token.alias("token"), lead.cast("long").alias("lead"))
+
+    def candidate(_: Column, position: Column) -> Column:
+        def vote(best: Column, shape: Column) -> Column:
+            token = F.get(shape.tokens, position)
+            return (
+                F.when(token == best.token, leading(token, best.lead + shape.n_lines))
+                .when(best.lead >= shape.n_lines, leading(best.token, best.lead - shape.n_lines))
+                .otherwise(leading(token, shape.n_lines - best.lead))
+            )
+
+        best = F.aggregate("shapes", leading(F.lit(""), F.lit(0)), vote)
+        return F.struct(position.alias("position"), best.token.alias("token"))
+
+    def has_majority(it: Column) -> Column:
+        def add(votes: Column, shape: Column) -> Column:
+            agrees = F.get(shape.tokens, it.position) == it.token
+            return F.when(agrees, votes + shape.n_lines).otherwise(votes)
+
+        return 2 * F.aggregate("shapes", F.lit(0).cast("long"), add) > F.col("voters")
+
+    gathered = (
+        spelt.where(_fits_a_row())
+        .groupBy("cluster", "voters")
+        .agg(F.collect_list(F.struct("n_lines", "tokens")).alias("shapes"))
+    )
+    fixed = F.filter(F.transform(F.col("shapes")[0].tokens, candidate), has_majority)
+    voted = computed_once(gathered, "fixed", fixed)
+    return voted.where("size(fixed) > 0").select("cluster", "fixed")
+
+
+def _vote_by_shuffle(spelt: DataFrame) -> DataFrame:
+    """The ``fixed`` tokens of each large cluster, whose votes are counted over many tasks."""
+    return (
+        spelt.where(~_fits_a_row())
+        .select("cluster", "voters", "n_lines", F.posexplode("tokens").alias("position", "token"))
+        .groupBy("cluster", "voters", "position", "token")
+        .agg(F.sum("n_lines").alias("votes"))
+        .where("2 * votes > voters")
+        .groupBy("cluster")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "token"))).alias("fixed"))
+    )
 
 
 def _generalise(
@@ -194,18 +258,7 @@ def _generalise(
     )
     spelt = checkpoint_and_release(spelt)
 
-    votes = (
-        spelt.select("cluster", "n_lines", F.posexplode("tokens").alias("position", "token"))
-        .groupBy("cluster", "position", "token")
-        .agg(F.sum("n_lines").alias("votes"))
-    )
-    voters = members.groupBy("cluster").agg(F.sum("n_lines").alias("voters"))
-    templates = (
-        join_salted(votes, voters, ["cluster"])
-        .where("2 * votes > voters")
-        .groupBy("cluster")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "token"))).alias("fixed"))
-    )
+    templates = _vote_in_rows(spelt).union(_vote_by_shuffle(spelt))
     agreeing = F.size(F.filter("fixed", lambda it: F.get("tokens", it.position) == it.token))
     degrees = F.array(
         F.when(F.col("agreeing") >= tree.sure_fixed, min_lines),

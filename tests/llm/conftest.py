@@ -17,6 +17,7 @@ def tiny_limits(monkeypatch):
         "llm.frames.LANE_ROWS": 2,
         "llm.frames.SALTED_KEYS": 3,
         "llm.html_text.LANE_PAGES": 20,
+        "llm.lines.GATHERED_TOKENS": 60,
         "llm.neighbours.SHARD_ENTRIES": 50,
         "llm.neighbours.QUERIES_AT_ONCE": 5,
         "llm.simhash.TILE_POINTS": 2,

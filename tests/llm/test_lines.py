@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from sheetmill.llm.lines import drop_template_lines
 from sheetmill.llm.queries import line_dedup
 from tests.llm.corpus import ODD_TEXTS, keeps_extra_columns, prose, runs_python, words
+from tests.support.traffic import shuffled
 
 NAMES = "ada bo cy dee eli fay gus hal".split()
 TOPICS = "food news food art tech news cars film".split()
@@ -134,3 +135,13 @@ def test_long_lines_have_more_fields_and_set_phrases_make_short_templates(corpus
     corpus.documents(texts + versions)
     rows = sorted(corpus.run(line_dedup))
     assert [row.text for row in rows] == [*expected, versions[0], "", versions[2]]
+
+
+def test_small_clusters_find_their_template_without_a_row_for_each_token(spark, corpus):
+    passages = [prose(n, 500, 500) for n in range(10)]
+    texts = [f"{passage} {name}" for name in NAMES[:2] for passage in passages]
+    docs = corpus.documents(texts)
+    with shuffled(spark) as totals:
+        rows = sorted(drop_template_lines(docs).select("doc_id", "text").collect())
+    assert [row.text for row in rows] == texts[:10] + [""] * 10
+    assert totals["rows"] < 10 * 500
